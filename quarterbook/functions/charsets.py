@@ -1,0 +1,36 @@
+"""Decoding of single-byte code pages, which Spark's own readers refuse."""
+
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def byte_text(data: Column) -> Column:
+    """Bytes as text, one character per byte, so patterns can run before the charset is known."""
+    return F.decode(data.cast("binary"), "ISO-8859-1")
+
+
+def utf8_from_byte_text(text: Column) -> Column:
+    """Read the result of `byte_text` as UTF-8."""
+    return F.encode(text, "ISO-8859-1").cast("string")
+
+
+class CodePage:
+    """A single-byte superset of ASCII, named as Python's codecs name it."""
+
+    def __init__(self, name: str):
+        characters = bytes(range(256)).decode(name, errors="replace")
+        if len(characters) != 256 or characters[:128] != bytes(range(128)).decode("ascii"):
+            raise ValueError(f"{name} is not a single-byte superset of ASCII")
+        self.name = name
+        self._upper_half = {chr(byte): characters[byte] for byte in range(128, 256)}
+
+    def can_decode(self, text: Column) -> Column:
+        """Whether the code page defines every byte in the result of `byte_text`."""
+        undefined = "".join(byte for byte, char in self._upper_half.items() if char == "\ufffd")
+        return ~text.rlike(f"[{re.escape(undefined)}]") if undefined else F.lit(True)
+
+    def decode(self, text: Column) -> Column:
+        """Read the result of `byte_text` in this code page."""
+        return F.translate(text, "".join(self._upper_half), "".join(self._upper_half.values()))

@@ -1,0 +1,31 @@
+"""The header line of each raw file, without reading the rest of the file."""
+
+import codecs
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quarterbook.operators.file_tasks import run_file_tasks
+from quarterbook.session import shuffle_width
+from quarterbook.sources.listing import visible_files
+from quarterbook.storage import TaskFolder
+
+_READ_BYTES = 1 << 14
+
+
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `file_name` with its first non-empty line as `header`; null if it has none."""
+    work = visible_files(spark, folder).repartition(shuffle_width(spark), "file_name")
+    return run_file_tasks(work, _first_line, "file_name string, header string", folder)
+
+
+def _first_line(row: dict, folder: TaskFolder) -> Iterable[dict]:
+    line = ""
+    chunks = folder.read_chunks(row["file_name"], _READ_BYTES)
+    for text in codecs.iterdecode(chunks, "utf-8-sig", errors="replace"):
+        start, *rest = re.split("[\r\n]", text if line else text.lstrip("\r\n"), maxsplit=1)
+        line += start
+        if rest:
+            break
+    yield {"file_name": row["file_name"], "header": line or None}
