@@ -1,5 +1,6 @@
 """Decoding of single-byte code pages, which Spark's own readers refuse."""
 
+import codecs
 import re
 
 from pyspark.sql import Column
@@ -20,8 +21,10 @@ class CodePage:
     """A single-byte superset of ASCII, named as Python's codecs name it."""
 
     def __init__(self, name: str):
-        characters = bytes(range(256)).decode(name, errors="replace")
-        if len(characters) != 256 or characters[:128] != bytes(range(128)).decode("ascii"):
+        # A multi-byte decoder gives nothing for a lead byte, as it waits for the rest.
+        decoder = codecs.getincrementaldecoder(name)
+        characters = [decoder("replace").decode(bytes([byte])) for byte in range(256)]
+        if "" in characters or characters[:128] != [chr(byte) for byte in range(128)]:
             raise ValueError(f"{name} is not a single-byte superset of ASCII")
         self.name = name
         self._upper_half = {chr(byte): characters[byte] for byte in range(128, 256)}

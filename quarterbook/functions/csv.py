@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+_QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 _AT_FIELD_START = r"(?<![^,\r\n])"
 _FIELD = rf',((?:{_QUOTED_TEXT}"?)?[^,]*+)'
 _RECORD = rf'(?<![^\r\n])(?! *+(?:[\r\n]|\z))(?:[^"\r\n]++|{_AT_FIELD_START}{_QUOTED_TEXT}"?|")++'
@@ -30,10 +31,10 @@ def split_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The text that a written field stands for."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(
-        field
-    )
+    """The text that a written field stands for. Anything behind its closing quote is literal."""
+    quoted, behind = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    text = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), behind)
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
 def field_value(field: Column) -> Column:

@@ -14,7 +14,7 @@ _ROWS_PER_BATCH = 4096
 
 
 def run_file_tasks(
-    work: DataFrame, action: Callable[..., Iterable[dict]], schema: str, *folders: str
+    work: DataFrame, action: Callable[..., Iterable[dict]], schema: StructType, *folders: str
 ) -> DataFrame:
     """Call `action(row, *folders)` for each row, in the task that holds it, and gather its rows.
 
@@ -22,7 +22,7 @@ def run_file_tasks(
     repeat, and a result with side effects should be materialized before it is used twice.
     """
     uris = [Location(work.sparkSession, folder).uri for folder in folders]
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = [TaskFolder(uri) for uri in uris]

@@ -10,6 +10,7 @@ from quarterbook.functions.csv import split_fields
 from quarterbook.notices import warn_about
 from quarterbook.operators.lookup import lookup
 from quarterbook.plans.ingest import fetch_resources, supplied_files
+from quarterbook.schema import unique_names
 from quarterbook.session import materialize
 from quarterbook.sources.catalog import listed_resources
 from quarterbook.sources.inference import convert, infer_types, present_value
@@ -70,14 +71,12 @@ def _first_file_schema(records: DataFrame, shapes: DataFrame) -> StructType:
     first = shapes.where("is_readable AND data_rows > 0").orderBy("listed_at").first()
     if first is None:
         return StructType()
-    columns = infer_types(records.where(F.col("file_name") == first.file_name)).collect()
-    schema = StructType()
-    for column in sorted(columns, key=lambda column: column.column_no):
-        name = re.sub(r"\W+", "_", column.header_name).strip("_").lower() or "column"
-        while name in schema.names:
-            name = f"{name}_{column.column_no}"
-        schema.add(StructField(name, DataType.fromDDL(column.inferred_type)))
-    return schema
+    inferred = infer_types(records.where(F.col("file_name") == first.file_name)).collect()
+    inferred.sort(key=lambda column: column.column_no)
+    headers = (re.sub(r"\W+", "_", column.header_name).strip("_").lower() for column in inferred)
+    names = unique_names(header or "column" for header in headers)
+    types = (DataType.fromDDL(column.inferred_type) for column in inferred)
+    return StructType(list(map(StructField, names, types)))
 
 
 def _typed_rows(records: DataFrame, schema: StructType) -> DataFrame:

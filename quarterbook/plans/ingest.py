@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from quarterbook.notices import log, warn_about
 from quarterbook.operators.picking import last_per_key
 from quarterbook.plans.changes import change_counts, classify_changes
+from quarterbook.schema import STATE_SCHEMA
 from quarterbook.session import materialize
 from quarterbook.sinks.landing import incoming_folder, is_plain_name, land_files
 from quarterbook.sinks.snapshots import Snapshots
-from quarterbook.sources.catalog import STATE_SCHEMA, listed_resources, warn_about_rejected
+from quarterbook.sources.catalog import listed_resources, warn_about_rejected
 from quarterbook.sources.portal import Portal
 from quarterbook.storage import check_apart
 

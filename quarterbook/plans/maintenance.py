@@ -5,7 +5,6 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quarterbook.functions.csv import parse_integer
 from quarterbook.functions.fiscal import is_served
@@ -14,9 +13,10 @@ from quarterbook.functions.rows import row_count
 from quarterbook.operators.cleaning import postings
 from quarterbook.operators.compare import differing_years
 from quarterbook.plans.serving import SCAN_LIMIT_BYTES
-from quarterbook.schema import SILVER_SCHEMA
+from quarterbook.plans.silver import read_silver
 from quarterbook.session import materialize
-from quarterbook.sinks.tables import in_partitions, read_for_update, replace_partitions
+from quarterbook.sinks.tables import finish_interrupted_swaps, in_partitions, replace_partitions
+from quarterbook.storage import Location
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -48,19 +48,15 @@ def scan_sizes(objects: DataFrame, prefix: str = "silver/FISCAL_YEAR=") -> DataF
     )
 
 
-def compact(
-    spark: SparkSession,
-    silver: str,
-    schema: StructType = SILVER_SCHEMA,
-    file_bytes: int = TARGET_FILE_BYTES,
-) -> DataFrame:
+def compact(spark: SparkSession, silver: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each year into at most one file per started `file_bytes` of its stored size.
 
     Years that already meet this are left alone. The new files take over only once their counts,
     totals and row hashes match the old ones. Returns each year's rows, source files and total as
     now stored, with its `files_before` and `files_after`.
     """
-    stored = read_for_update(spark, silver, schema)
+    finish_interrupted_swaps(Location(spark, silver))
+    stored = read_silver(spark, silver)
     before = materialize(_layout(spark, silver))
     plan = before.withColumn("wanted", F.ceil(F.col("bytes") / file_bytes)).where("files > wanted")
     wanted = {year.fiscal_year: year.wanted for year in plan.collect()}

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.functions.fiscal import is_served
-from quarterbook.schema import FIRST_SERVED_YEAR, LAST_SERVED_YEAR, SILVER_SCHEMA
+from quarterbook.plans.silver import read_silver
+from quarterbook.schema import FIRST_SERVED_YEAR, LAST_SERVED_YEAR
 from quarterbook.sinks.exports import export_csv
-from quarterbook.sinks.tables import read_table
 from quarterbook.storage import Location
 
 SCAN_LIMIT_BYTES = 1 << 30
@@ -35,33 +35,30 @@ class QueryResult:
     scan_bytes: int
 
 
-def read_years(
-    spark: SparkSession, silver: str, first: int, last: int, schema: StructType = SILVER_SCHEMA
-) -> DataFrame:
+def read_years(spark: SparkSession, silver: str, first: int, last: int) -> DataFrame:
     """The served rows of the years `first` to `last`. No file of another year is opened."""
     year = F.col("fiscal_year")
-    return read_table(spark, silver, schema).where(is_served(year) & year.between(first, last))
+    return read_silver(spark, silver).where(is_served(year) & year.between(first, last))
 
 
-def declare_database(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database unless it exists."""
-    folder = Location(spark, location).uri
+def declare_database(spark: SparkSession, database: str, parent: str) -> None:
+    """Create the database unless it exists.
+
+    It gets a folder of its own below `parent`, because dropping a database deletes its folder.
+    """
+    folder = (Location(spark, parent) / f"{database}.db").uri
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {{at}}", at=folder)
 
 
 def publish_table(
-    spark: SparkSession,
-    silver: str,
-    database: str,
-    table: str = "general_ledger",
-    schema: StructType = SILVER_SCHEMA,
+    spark: SparkSession, silver: str, database: str, table: str = "general_ledger"
 ) -> str:
     """Declare silver as an external table and return its name. Repeat this after each write.
 
     The table's partitions are the served years found in the folder. Null and other years stay
     stored but unseen. Dropping the table keeps its files.
     """
-    folder = Location(spark, silver)
+    folder, schema = Location(spark, silver), read_silver(spark, silver).schema
     name = f"{_quoted(database)}.{_quoted(table)}"
     declare_database(spark, database, folder.parent.uri)
     if spark.catalog.tableExists(name) and not _is_declared_as(spark, name, folder, schema):

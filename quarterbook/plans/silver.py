@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators.cleaning import to_silver
 from quarterbook.quality.profile import empty_columns, profile_columns
-from quarterbook.schema import DROPPED_COLUMNS, LEDGER_COLUMNS
+from quarterbook.schema import DROPPED_COLUMNS, LEDGER_COLUMNS, SILVER_SCHEMA, columns
 from quarterbook.sinks.exports import write_manifest
-from quarterbook.sinks.tables import replace_partitions, replace_table
+from quarterbook.sinks.tables import read_table, replace_partitions, replace_table
 from quarterbook.sources.ledger_csv import read_ledger_csv, read_typed_csv
-from quarterbook.storage import Location, check_apart
+from quarterbook.storage import Location, check_apart, is_hidden
+
+
+def read_silver(spark: SparkSession, silver: str) -> DataFrame:
+    """The stored table with whichever columns it was built with; the usual ones if it is empty."""
+    if not _has_years(spark, silver):
+        return read_table(spark, silver, SILVER_SCHEMA)
+    stored = spark.read.parquet(silver).drop("fiscal_year").schema
+    return read_table(spark, silver, columns(stored, fiscal_year="integer"))
 
 
 def raw_to_silver(spark: SparkSession, raw: str, silver: str, manifest: str) -> DataFrame:
@@ -18,7 +26,9 @@ def raw_to_silver(spark: SparkSession, raw: str, silver: str, manifest: str) ->
     would erase the other quarters of its year. Nothing is shuffled. Returns the stored table.
     """
     _check_locations(spark, silver, manifest, raw=raw)
-    stored = replace_partitions(to_silver(read_ledger_csv(spark, raw)), silver, "fiscal_year")
+    rows = to_silver(read_ledger_csv(spark, raw))
+    check_same_columns(rows, silver)
+    stored = replace_partitions(rows, silver, "fiscal_year")
     write_manifest(spark, manifest, DROPPED_COLUMNS)
     return stored
 
@@ -50,8 +60,23 @@ def rebuild_without_empty_columns(ledger: DataFrame, silver: str, manifest: str)
     return dropped
 
 
+def check_same_columns(rows: DataFrame, silver: str) -> None:
+    """Refuse to mix rows into a table that was built in another shape, which would break reads."""
+    spark = rows.sparkSession
+    if _has_years(spark, silver):
+        if differing := set(rows.dtypes) ^ set(read_silver(spark, silver).dtypes):
+            raise ValueError(f"{silver} was built with other columns: {sorted(differing)}")
+
+
+def _has_years(spark: SparkSession, silver: str) -> bool:
+    return not all(is_hidden(name) for name in Location(spark, silver).names())
+
+
 def _check_locations(spark: SparkSession, silver: str, manifest: str, **inputs: str) -> None:
     check_apart(spark, silver=silver, manifest=manifest, **inputs)
+    for role, path in inputs.items():
+        if not Location(spark, path).matches_anything():
+            raise ValueError(f"{role} ({path}) does not exist")
     table = Location(spark, silver)
     if table.exists() and not table.is_folder():
         raise ValueError(f"silver ({table}) must be a folder")

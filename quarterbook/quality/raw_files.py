@@ -24,7 +24,8 @@ def header_drift(spark: SparkSession, raw: str) -> DataFrame:
     outer spaces do not matter.
     """
     declared = F.lit(list(LEDGER_COLUMNS))
-    positions = F.arrays_zip(declared.alias("name"), split_fields(F.col("header")).alias("field"))
+    fields = F.coalesce(split_fields(F.col("header")), F.array())
+    positions = F.arrays_zip(declared.alias("name"), fields.alias("field"))
     expected, found = F.col("expected_name"), F.col("found_name")
     folded = F.translate(F.trim(found), ascii_uppercase, ascii_lowercase)
     drift = (

@@ -7,7 +7,7 @@ from quarterbook.functions.fiscal import clean_integer
 from quarterbook.functions.rows import row_count
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.picking import last_per_key
-from quarterbook.schema import LEDGER_COLUMNS, LOADED_SCHEMA
+from quarterbook.schema import LEDGER_COLUMNS, LOADED_SCHEMA, columns
 from quarterbook.session import materialize
 from quarterbook.sinks.snapshots import Snapshots
 from quarterbook.sinks.tables import (
@@ -50,7 +50,7 @@ class KeyedLedger:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._table = f"{path}/rows"
-        self._schema = f"{LOADED_SCHEMA.toDDL()}, {_PARTITION} int"
+        self._schema = columns(LOADED_SCHEMA, **{_PARTITION: "integer"})
         self._quarantine = Snapshots(spark, f"{path}/quarantine", LOADED_SCHEMA)
 
     def rows(self) -> DataFrame:

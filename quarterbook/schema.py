@@ -1,14 +1,8 @@
 """The layout of the published ledger and of the tables made from it."""
 
-from pyspark.sql.types import (
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from collections.abc import Iterable
+
+from pyspark.sql.types import StructType
 
 # The fields of a published file, in file order.
 LEDGER_COLUMNS = (
@@ -91,32 +85,53 @@ LAST_SERVED_YEAR = 2050
 POSTED_AMOUNT = "posted_total_amt"
 TEXT_COLUMNS = tuple(name for name in LEDGER_COLUMNS if name != POSTED_AMOUNT)
 
-LEDGER_SCHEMA = StructType(
-    [
-        StructField(name, DoubleType() if name == POSTED_AMOUNT else StringType())
-        for name in LEDGER_COLUMNS
-    ]
-)
+
+def columns(*leading: StructType, **types: str) -> StructType:
+    """A schema: the `leading` schemas' columns, then nullable ones by name and simple type."""
+    schema = StructType([field for other in leading for field in other])
+    for name, data_type in types.items():
+        schema.add(name, data_type)
+    return schema
+
+
+def unique_names(names: Iterable[str]) -> list[str]:
+    """The names, with its position added to each that repeats an earlier one in any case."""
+    taken = {}
+    for position, name in enumerate(names, 1):
+        while name.lower() in taken:
+            name = f"{name}_{position}"
+        taken[name.lower()] = name
+    return list(taken.values())
+
+
+_LEDGER_TYPES = dict.fromkeys(LEDGER_COLUMNS, "string") | {POSTED_AMOUNT: "double"}
+_KEPT_TYPES = {
+    name: "integer" if name == "accounting_period" else data_type
+    for name, data_type in _LEDGER_TYPES.items()
+    if name not in (*DROPPED_COLUMNS, "fiscal_year")
+}
 
 # A loaded line: where and when it came from, and its fields before any cleaning.
-LOADED_SCHEMA = StructType(
-    [
-        StructField("source_file", StringType()),
-        StructField("retrieved_at", TimestampNTZType()),
-        StructField("line_no", LongType()),
-        *LEDGER_SCHEMA,
-    ]
+LOADED_SCHEMA = columns(
+    source_file="string", retrieved_at="timestamp_ntz", line_no="long", **_LEDGER_TYPES
+)
+
+# A cleaned row, with the partition column last.
+SILVER_SCHEMA = columns(
+    **_KEPT_TYPES, source_file="string", extracted_quarter="string", fiscal_year="integer"
+)
+
+# The catalog's answer for one dataset.
+RESPONSE_SCHEMA = columns(
+    dataset_id="long", fetched_at="timestamp_ntz", http_status="integer", body="string"
 )
 
-SILVER_SCHEMA = StructType(
-    [
-        StructField(field.name, IntegerType()) if field.name == "accounting_period" else field
-        for field in LEDGER_SCHEMA
-        if field.name not in (*DROPPED_COLUMNS, "fiscal_year")
-    ]
-    + [
-        StructField("source_file", StringType()),
-        StructField("extracted_quarter", StringType()),
-        StructField("fiscal_year", IntegerType()),
-    ]
+# What is remembered of a landed resource: its entry as listed then, and the time of landing.
+STATE_SCHEMA = columns(
+    resource_id="string",
+    resource_name="string",
+    url="string",
+    last_modified="string",
+    attributes="string",
+    retrieved_at="string",
 )

@@ -4,8 +4,12 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.functions.text import named
+from quarterbook.schema import unique_names
+from quarterbook.session import materialize
 from quarterbook.sinks.tables import staged_swap
 from quarterbook.storage import Location
 
@@ -18,16 +22,22 @@ _EXPORT_DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_AS_TEXT = {"binary": F.hex, **dict.fromkeys(("array", "map", "struct", "variant"), F.to_json)}
 
 
 def export_csv(result: DataFrame, path: str) -> DataFrame:
     """Write a result as CSV files with a header, and return what those files hold.
 
-    Text is never trimmed. Null is written as nothing and empty text as `""`.
+    Text is never trimmed. Null is written as nothing and empty text as `""`. Nested values become
+    JSON, bytes become hexadecimal, and a repeated column name gets its position added.
     """
+    result = _flatten(result)
+    names = result.columns
+    if len(names) == 1:
+        result = _keep_null_lines(result)
     with staged_swap(result.sparkSession, path) as staging:
         result.write.options(**_EXPORT_DIALECT).csv(staging)
-    return read_export(result.sparkSession, path, result.schema)
+    return read_export(result.sparkSession, path, result.schema).select(*map(named, names))
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,3 +50,23 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def write_manifest(spark: SparkSession, path: str, dropped: Iterable[str]) -> None:
     """Record dropped columns, one per line, in upper case as the published headers have them."""
     Location(spark, path).write_text("".join(f"{name.upper()}\n" for name in dropped))
+
+
+def _flatten(result: DataFrame) -> DataFrame:
+    result = result.toDF(*unique_names(result.columns))
+    return result.withColumns(
+        {
+            field.name: as_text(named(field.name))
+            for field in result.schema
+            if (as_text := _AS_TEXT.get(field.dataType.typeName()))
+        }
+    )
+
+
+def _keep_null_lines(column: DataFrame) -> DataFrame:
+    """A lone null would be an empty line, which CSV tools skip. An empty second field keeps it."""
+    column = materialize(column)
+    if column.where(named(column.columns[0]).isNull()).isEmpty():
+        return column
+    padded = column.select("*", F.lit(None).cast("string"))
+    return padded.toDF(*unique_names([*column.columns, "_"]))

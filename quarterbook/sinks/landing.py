@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators.file_tasks import run_file_tasks
+from quarterbook.schema import columns
 from quarterbook.session import shuffle_width
 from quarterbook.storage import Location, TaskFolder
 
 LONGEST_NAME_BYTES = 255
 
+_DONE = columns(file_name="string")
+
 
 def is_plain_name(name: Column) -> Column:
     """Whether a file of this name can be stored, and would lie directly in its folder."""
@@ -30,7 +33,7 @@ def land_files(copies: DataFrame, incoming: str, folder: str) -> None:
     spark = copies.sparkSession
     Location(spark, folder).make_folder()
     work = copies.select("copy_name", "file_name").repartition(shuffle_width(spark), "file_name")
-    run_file_tasks(work, _rename, "file_name string", incoming, folder).count()
+    run_file_tasks(work, _rename, _DONE, incoming, folder).count()
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
@@ -38,7 +41,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     spark = files.sparkSession
     Location(spark, folder).make_folder()
     work = files.select("file_name", "body")
-    run_file_tasks(work, _store, "file_name string", incoming_folder(spark, folder), folder).count()
+    run_file_tasks(work, _store, _DONE, incoming_folder(spark, folder), folder).count()
 
 
 def _rename(row: dict, incoming: TaskFolder, folder: TaskFolder) -> Iterable[dict]:

@@ -19,10 +19,10 @@ class Snapshots:
     A version that is written again, as after a restart, still counts once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark = spark
         self._root = Location(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = schema
 
     def versions(self) -> list[int]:
         return sorted(self._folders())

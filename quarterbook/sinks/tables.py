@@ -26,13 +26,12 @@ _REPLACED = "_replaced"
 _OUTGOING = "_outgoing.json"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table with its columns in the order of `schema`, even if it has no files."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def read_for_update(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_for_update(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """`read_table` for a job that will rewrite it: first completes a swap that was stopped."""
     finish_interrupted_swaps(Location(spark, path).make_folder())
     return read_table(spark, path, schema)

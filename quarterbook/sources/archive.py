@@ -6,10 +6,9 @@ tables works on a copy restored into scratch space.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.schema import LOADED_SCHEMA, SILVER_SCHEMA
+from quarterbook.schema import LOADED_SCHEMA, RESPONSE_SCHEMA, SILVER_SCHEMA, STATE_SCHEMA, columns
 from quarterbook.session import scratch_folder
 from quarterbook.sinks.landing import unpack_files
-from quarterbook.sources.catalog import RESPONSE_SCHEMA, STATE_SCHEMA
 
 TABLES = {
     # The lines of every file loaded so far, split into fields but not cleaned.
@@ -19,16 +18,16 @@ TABLES = {
     # Silver as earlier runs left it.
     "silver_ledger": SILVER_SCHEMA,
     # The raw folder.
-    "raw_files": "file_name string, modified_at timestamp_ntz, body binary",
+    "raw_files": columns(file_name="string", modified_at="timestamp_ntz", body="binary"),
     # What the publisher answers for each address.
-    "portal_files": "url string, http_status int, body binary",
+    "portal_files": columns(url="string", http_status="integer", body="binary"),
     # The latest catalog answer for each dataset, and the earlier ones.
     "catalog_responses": RESPONSE_SCHEMA,
     "catalog_history": RESPONSE_SCHEMA,
     # The resources that earlier runs landed.
     "ingest_state": STATE_SCHEMA,
     # A listing of the object store.
-    "store_objects": "object_key string, size_bytes bigint, modified_at timestamp_ntz",
+    "store_objects": columns(object_key="string", size_bytes="long", modified_at="timestamp_ntz"),
 }
 
 

@@ -6,14 +6,6 @@ from pyspark.sql import functions as F
 from quarterbook.notices import warn_about
 from quarterbook.operators.picking import last_per_key
 
-RESPONSE_SCHEMA = "dataset_id bigint, fetched_at timestamp_ntz, http_status int, body string"
-
-# What is remembered of a landed resource: its entry as listed then, and the time of landing.
-STATE_SCHEMA = (
-    "resource_id string, resource_name string, url string, last_modified string, "
-    "attributes string, retrieved_at string"
-)
-
 
 def with_response_status(responses: DataFrame) -> DataFrame:
     """Add `response_status`: `http_error`, `bad_envelope` (no `result.resources` array) or `ok`."""

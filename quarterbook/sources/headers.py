@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators.file_tasks import run_file_tasks
+from quarterbook.schema import columns
 from quarterbook.session import shuffle_width
 from quarterbook.sources.listing import visible_files
 from quarterbook.storage import TaskFolder
@@ -17,7 +18,7 @@ _READ_BYTES = 1 << 14
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each `file_name` with its first non-empty line as `header`; null if it has none."""
     work = visible_files(spark, folder).repartition(shuffle_width(spark), "file_name")
-    return run_file_tasks(work, _first_line, "file_name string, header string", folder)
+    return run_file_tasks(work, _first_line, columns(file_name="string", header="string"), folder)
 
 
 def _first_line(row: dict, folder: TaskFolder) -> Iterable[dict]:

@@ -41,13 +41,15 @@ def read_typed_csv(
 
 
 def stream_ledger_csv(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`read_ledger_csv` as a stream of the files that appear in the folder, each name once."""
+    """`read_ledger_csv` as a stream of the files that appear below the folder, each once."""
     reader = spark.readStream.options(
         **RAW_FOLDER_OPTIONS,
         **_DIALECT,
         maxFilesPerTrigger=files_per_batch,
         # By default a file dated a week before the newest one would be passed over silently.
         maxFileAge="36500d",
+        # Without this, one name holding a glob character such as `[` doubles its whole batch.
+        recursiveFileLookup=True,
     )
     return _ledger_rows(reader.csv(folder, _ALL_TEXT, header=True))
 

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.text import is_hidden_name
 from quarterbook.operators.file_tasks import run_file_tasks
+from quarterbook.schema import columns
 from quarterbook.session import materialize, shuffle_width
 from quarterbook.storage import TaskFolder
 
-_ENTRY_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp_ntz, is_file boolean"
+_ENTRY_SCHEMA = columns(
+    object_key="string", size_bytes="long", modified_at="timestamp_ntz", is_file="boolean"
+)
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +45,7 @@ def visible_files(spark: SparkSession, folder: str) -> DataFrame:
 def with_sha256(files: DataFrame, folder: str) -> DataFrame:
     """Add the digest of each of the `visible_files`, reading it in pieces."""
     work = files.repartition(shuffle_width(files.sparkSession), "file_name")
-    schema = "file_name string, size_bytes bigint, modified_at timestamp_ntz, sha256 string"
-    return run_file_tasks(work, _digest, schema, folder)
+    return run_file_tasks(work, _digest, columns(files.schema, sha256="string"), folder)
 
 
 def _top_level(spark: SparkSession, root: str) -> DataFrame:

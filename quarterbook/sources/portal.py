@@ -13,12 +13,12 @@ from urllib.request import urlopen
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators.file_tasks import run_file_tasks
+from quarterbook.schema import RESPONSE_SCHEMA, columns
 from quarterbook.session import materialize, shuffle_width
-from quarterbook.sources.catalog import RESPONSE_SCHEMA
 from quarterbook.storage import CHUNK_BYTES, TaskFolder
 
-DOWNLOAD_SCHEMA = (
-    "resource_id string, copy_name string, size_bytes bigint, sha256 string, error string"
+DOWNLOAD_SCHEMA = columns(
+    resource_id="string", copy_name="string", size_bytes="long", sha256="string", error="string"
 )
 
 _TRANSFER_ERRORS = (OSError, HTTPException, ValueError)

@@ -44,6 +44,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Like `exists`, but the path may be a glob."""
+        return bool(self._fs.globStatus(self._path))
+
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 

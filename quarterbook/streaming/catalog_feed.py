@@ -7,17 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from quarterbook.operators.lookup import lookup
 from quarterbook.operators.picking import last_per_key
 from quarterbook.operators.versions import comparison_sides, with_previous_time
+from quarterbook.schema import RESPONSE_SCHEMA, columns
 from quarterbook.sinks.snapshots import Snapshots
-from quarterbook.sources.catalog import (
-    RESPONSE_SCHEMA,
-    csv_entries,
-    rejected_responses,
-    with_response_status,
-)
+from quarterbook.sources.catalog import csv_entries, rejected_responses, with_response_status
 from quarterbook.streaming.job import StreamJob
 
 _RESPONSE = ["dataset_id", "fetched_at"]
-_KEY_SCHEMA = "batch_id bigint, dataset_id bigint, fetched_at timestamp_ntz, resource_id string"
+_KEY = columns(batch_id="long", dataset_id="long", fetched_at="timestamp_ntz", resource_id="string")
+_LISTING_SCHEMA = columns(_KEY, last_modified="string")
+_CHANGE_SCHEMA = columns(_KEY, change_type="string", old_modified="string", new_modified="string")
+_REJECTED_SCHEMA = columns(RESPONSE_SCHEMA, response_status="string")
 
 
 class CatalogFeed(StreamJob):
@@ -29,19 +28,11 @@ class CatalogFeed(StreamJob):
     listing, or a comparison that now finds nothing, leaves a trace.
     """
 
-    INPUT_COLUMNS = (*_RESPONSE, "http_status", "body")
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._listings = Snapshots(spark, f"{path}/listings", f"{_KEY_SCHEMA}, last_modified string")
-        self._changes = Snapshots(
-            spark,
-            f"{path}/changes",
-            f"{_KEY_SCHEMA}, change_type string, old_modified string, new_modified string",
-        )
-        self._rejected = Snapshots(
-            spark, f"{path}/rejected", f"{RESPONSE_SCHEMA}, response_status string"
-        )
+        self._listings = Snapshots(spark, f"{path}/listings", _LISTING_SCHEMA)
+        self._changes = Snapshots(spark, f"{path}/changes", _CHANGE_SCHEMA)
+        self._rejected = Snapshots(spark, f"{path}/rejected", _REJECTED_SCHEMA)
 
     def result(self) -> DataFrame:
         newest_first = Window.partitionBy(*_RESPONSE).orderBy(F.desc("batch_id"))

@@ -5,6 +5,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from quarterbook.functions.fiscal import is_served
 from quarterbook.functions.money import is_finite
@@ -12,7 +13,7 @@ from quarterbook.functions.rows import row_count
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.cleaning import clean_year_and_period
 from quarterbook.operators.reshape import stack_codes, stack_pairs
-from quarterbook.schema import AUDITED_PAIRS, DIMENSION_PAIRS, POSTED_AMOUNT
+from quarterbook.schema import AUDITED_PAIRS, DIMENSION_PAIRS, POSTED_AMOUNT, columns
 from quarterbook.session import materialize
 from quarterbook.sinks.snapshots import Snapshots
 from quarterbook.streaming.job import StreamJob
@@ -30,7 +31,7 @@ class Monitor(StreamJob):
     """
 
     INPUT_COLUMNS: tuple[str, ...]
-    REPORT_SCHEMA: str
+    REPORT_SCHEMA: StructType
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -63,9 +64,13 @@ class MonthlyQuality(Monitor):
     """
 
     INPUT_COLUMNS = (*_LINE, "fiscal_year", "accounting_period", POSTED_AMOUNT)
-    REPORT_SCHEMA = (
-        "month_start date, row_count bigint, file_count bigint, "
-        "bad_year_rows bigint, bad_period_rows bigint, no_amount_rows bigint"
+    REPORT_SCHEMA = columns(
+        month_start="date",
+        row_count="long",
+        file_count="long",
+        bad_year_rows="long",
+        bad_period_rows="long",
+        no_amount_rows="long",
     )
 
     def _aggregate(self, rows: DataFrame) -> DataFrame:
@@ -92,9 +97,13 @@ class DescriptionConflicts(Monitor):
     """One alert per code that has a second description. Late rows correct which two came first."""
 
     INPUT_COLUMNS = ("retrieved_at", *(name for pair in AUDITED_PAIRS for name in pair))
-    REPORT_SCHEMA = (
-        "code_column string, code string, first_description string, second_description string, "
-        "conflict_at timestamp_ntz, description_count bigint"
+    REPORT_SCHEMA = columns(
+        code_column="string",
+        code="string",
+        first_description="string",
+        second_description="string",
+        conflict_at="timestamp_ntz",
+        description_count="long",
     )
 
     def _aggregate(self, rows: DataFrame) -> DataFrame:
@@ -125,9 +134,13 @@ class UnknownCodes(Monitor):
     """A register of the arriving codes that `silver` did not hold when the job was set up."""
 
     INPUT_COLUMNS = (*_LINE, *_CODE_COLUMNS)
-    REPORT_SCHEMA = (
-        "code_column string, code string, row_count bigint, "
-        "first_seen timestamp_ntz, last_seen timestamp_ntz, first_file string"
+    REPORT_SCHEMA = columns(
+        code_column="string",
+        code="string",
+        row_count="long",
+        first_seen="timestamp_ntz",
+        last_seen="timestamp_ntz",
+        first_file="string",
     )
 
     def __init__(self, spark: SparkSession, path: str, silver: DataFrame):

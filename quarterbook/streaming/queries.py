@@ -20,7 +20,7 @@ def stream_raw_to_silver(spark: SparkSession, archive: str) -> DataFrame:
 def stream_catalog_changes(spark: SparkSession, archive: str) -> DataFrame:
     """The feed of new, updated and removed resources over the catalog's history."""
     job = CatalogFeed(spark, scratch_folder(spark, "feed"))
-    return replay_rows(load(spark, archive, "catalog_history").select(*job.INPUT_COLUMNS), job)
+    return replay_rows(load(spark, archive, "catalog_history"), job)
 
 
 def stream_current_totals(spark: SparkSession, archive: str) -> DataFrame:
