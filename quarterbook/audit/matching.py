@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import AMOUNT_TYPE, TOTAL_TYPE
-from quarterbook.functions.text import is_blank
+from quarterbook.functions.text import is_filled
 from quarterbook.operators.cleaning import served_actuals, served_postings
 from quarterbook.operators.lookup import lookup
 from quarterbook.operators.running import line_block, number_rows
@@ -70,7 +70,7 @@ def double_postings(ledger: DataFrame) -> DataFrame:
     repeats = (F.col("posting_count") - 1).cast("decimal(19,0)")
     return (
         served_actuals(ledger)
-        .where((F.col("amount") > 0) & ~is_blank(F.col("rowid")))
+        .where((F.col("amount") > 0) & is_filled(F.col("rowid")))
         .select(*payment, "rowid")
         .distinct()
         .groupBy(*payment)

@@ -2,7 +2,8 @@ WITH numbered AS (
     SELECT source_file, line_no, year, amount,
            dense_rank() OVER (ORDER BY year, ledger, agencynbr, fund_code, deptid, account,
                                        abs(amount)) AS entry,
-           row_number() OVER (PARTITION BY year, ledger, agencynbr, fund_code, deptid, account, amount
+           row_number() OVER (PARTITION BY year, ledger, agencynbr, fund_code, deptid, account,
+                                           amount
                               ORDER BY period NULLS LAST, source_file, line_no) AS turn
     FROM (SELECT DISTINCT * FROM served WHERE amount != 0)
 )

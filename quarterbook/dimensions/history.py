@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.fiscal import month_label
-from quarterbook.functions.text import is_blank
+from quarterbook.functions.text import is_filled
 from quarterbook.operators.cleaning import in_months, served_postings
 from quarterbook.operators.picking import commonest
 from quarterbook.operators.reshape import stack_pairs
@@ -23,7 +23,7 @@ def description_history(ledger: DataFrame) -> DataFrame:
     valid_from = month_label(F.col("month"))
     return (
         stack_pairs(in_months(served_postings(ledger)), DIMENSION_PAIRS, keep=["month"])
-        .where(~is_blank(F.col("code")) & ~is_blank(F.col("description")))
+        .where(is_filled(F.col("code")) & is_filled(F.col("description")))
         .groupBy(*code, "month", "description")
         .count()
         .groupBy(*code, "month")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.text import is_blank, normal_spelling
+from quarterbook.functions.text import is_filled, normal_spelling
 from quarterbook.operators.lookup import lookup
 from quarterbook.operators.near_matches import near_matches
 from quarterbook.operators.picking import commonest
@@ -23,7 +23,7 @@ def with_standard_name(
     A row keeps its own name if its code is blank or never has a name.
     """
     standards = (
-        ledger.where(~is_blank(F.col(code)) & ~is_blank(F.col(name)))
+        ledger.where(is_filled(F.col(code)) & is_filled(F.col(name)))
         .groupBy(code, name)
         .count()
         .groupBy(code)

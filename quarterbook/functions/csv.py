@@ -5,6 +5,8 @@ field a doubled quote is one quote. All repetition is possessive, so matching ta
 constant stack however long a field is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,21 +27,16 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record as written, quotes included. See `unquote`."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The text that a written field stands for. Anything behind its closing quote is literal."""
-    quoted, behind = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
-    text = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), behind)
-    return F.when(field.startswith('"'), text).otherwise(field)
+    """The fields of a record, unquoted and untrimmed."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(
+        F.split(record, ",")
+    )
 
 
-def field_value(field: Column) -> Column:
-    """Like `unquote`, but an empty field is null, whether or not it is quoted."""
-    return F.when(~field.isin("", '"', '""'), unquote(field))
+def split_values(record: Column, missing: Sequence[str] = ("",)) -> Column:
+    """`split_fields` with null for each field that stands for a `missing` value."""
+    return F.transform(split_fields(record), lambda field: F.when(~field.isin(*missing), field))
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
@@ -61,3 +58,14 @@ def parse_amount(text: Column) -> Column:
 def parse_integer(text: Column) -> Column:
     """An optional sign and digits, and nothing else, as a 32-bit integer; otherwise null."""
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
+
+
+def _unquote(field: Column) -> Column:
+    """The text that a written field stands for. Anything behind its closing quote is literal."""
+    quoted, behind = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(field.endswith('"') & ~inner.contains('"'), inner)
+        .otherwise(F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), behind))
+    )

@@ -9,15 +9,19 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def is_filled(text: Column) -> Column:
+    """Whether the text has anything but Unicode white space; null for null."""
+    return text.rlike(r"\P{IsWhite_Space}")
+
+
 def is_blank(text: Column) -> Column:
     """Null, empty or only Unicode white space. Never null itself."""
-    # Most values start with visible ASCII, which a byte comparison settles without the pattern.
-    return text.isNull() | (~text.between("!", "~") & text.rlike(r"\A\p{IsWhite_Space}*+\z"))
+    return text.isNull() | ~is_filled(text)
 
 
 def blank_to_null(text: Column) -> Column:
     """Null for blank text; any other value exactly as it is."""
-    return F.when(~is_blank(text), text)
+    return F.when(is_filled(text), text)
 
 
 def is_integer_text(text: Column) -> Column:

@@ -19,7 +19,7 @@ _LINE = ("source_file", "line_no", "agencynbr", "fiscal_year", "accounting_perio
 
 
 def score_postings(ledger: DataFrame) -> DataFrame:
-    """Each actual line with its `code_score`, `timing_score`, `amount_score` and their sum, `score`."""
+    """Each actual line's `score`: the sum of `code_score`, `timing_score` and `amount_score`."""
     lines = materialize(served_actuals(ledger).select(*_LINE, *CODE_TRAITS).distinct())
     parts = {
         **dict.fromkeys(CODE_TRAITS, "code_score"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.lookup import lookup
-from quarterbook.session import materialize
+from quarterbook.session import materialize, shuffle_width
 
 MAX_EDITS = 2
 
@@ -43,7 +43,7 @@ def near_matches(texts: DataFrame, group: str, crowd: int = 128) -> DataFrame:
 
     settled = []
     while True:
-        members = materialize(_in_shared_buckets(_cut(pending), crowd))
+        members = materialize(_in_shared_buckets(_cut(_spread(pending)), crowd))
         settled.append(members.where("NOT is_crowded"))
         crowded = members.where("is_crowded")
         if crowded.isEmpty():
@@ -51,6 +51,11 @@ def near_matches(texts: DataFrame, group: str, crowd: int = 128) -> DataFrame:
         pending = _strip_common_ends(crowded)
 
 
+def _spread(pending: DataFrame) -> DataFrame:
+    """Cutting makes about fifty rows of one, so the input's size understates the work."""
+    return pending.repartition(shuffle_width(pending.sparkSession), "text_id")
+
+
 def _cut(pending: DataFrame) -> DataFrame:
     """One row for each way to leave out two segments: the bucket, and what was left out."""
     ways = [

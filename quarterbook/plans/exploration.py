@@ -2,18 +2,18 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from quarterbook.functions.csv import split_fields
+from quarterbook.functions.csv import split_fields, split_values
 from quarterbook.notices import warn_about
 from quarterbook.operators.lookup import lookup
 from quarterbook.plans.ingest import fetch_resources, supplied_files
 from quarterbook.schema import unique_names
 from quarterbook.session import materialize
 from quarterbook.sources.catalog import listed_resources
-from quarterbook.sources.inference import convert, infer_types, present_value
+from quarterbook.sources.inference import MISSING_TOKENS, convert, infer_types
 from quarterbook.sources.portal import Portal
 from quarterbook.sources.records import decode_folder
 from quarterbook.storage import Location
@@ -37,14 +37,13 @@ def load_exploration_table(
         F.col("file_name").alias("listed_name"),
         F.struct("dataset_id", "entry_no").alias("listed_at"),
     )
-    records = materialize(
-        decode_folder(spark, downloads).records.withColumn("width", F.size(_fields()))
-    )
+    width = F.size(split_fields(F.col("record")))
+    records = materialize(decode_folder(spark, downloads).records.withColumn("width", width))
     shapes = materialize(files.join(_measure(records), "file_name", "left"))
 
     schema = _first_file_schema(records, shapes)
     typed = _typed_rows(records, schema)
-    report = materialize(_judge(shapes, typed, len(schema)))
+    report = materialize(_outcomes(shapes, typed, len(schema)))
     is_appended = F.col("outcome") == "appended"
     if schema.fields:
         spark.catalog.createTable(table, source="parquet", schema=schema)
@@ -54,10 +53,6 @@ def load_exploration_table(
     return report.select(F.col("listed_name").alias("file_name"), "outcome", "rows_loaded")
 
 
-def _fields() -> Column:
-    return split_fields(F.col("record"))
-
-
 def _measure(records: DataFrame) -> DataFrame:
     header_width = F.max(F.when(F.col("is_header"), F.col("width")))
     return records.groupBy("file_name").agg(
@@ -83,17 +78,18 @@ def _typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
     """Each data record as a `row` of the schema, and whether it `fits` without losing a value."""
     columns, fits = [], F.lit(True)
     for index, field in enumerate(schema):
-        value = present_value(F.get("fields", index))
+        value = F.get("values", index)
         inferred_type = field.dataType.simpleString()
         converted = convert(value, inferred_type)
         columns.append(converted.alias(field.name))
         if inferred_type != "string":
             fits &= value.isNull() | converted.isNotNull()
-    data = records.where("NOT is_header").withColumn("fields", _fields())
+    values = split_values(F.col("record"), MISSING_TOKENS)
+    data = records.where("NOT is_header").withColumn("values", values)
     return data.select("file_name", F.struct(*columns).alias("row"), fits.alias("fits"))
 
 
-def _judge(shapes: DataFrame, typed: DataFrame, table_width: int) -> DataFrame:
+def _outcomes(shapes: DataFrame, typed: DataFrame, table_width: int) -> DataFrame:
     fitting = typed.groupBy("file_name").agg(F.bool_and("fits").alias("fits"))
     outcome = (
         F.when(~F.col("is_readable").eqNullSafe(True), "unreadable")

@@ -100,7 +100,8 @@ def land_changes(
 def fetch_resources(resources: DataFrame, portal: Portal, folder: str) -> DataFrame:
     """Download into `folder` now, and add `copy_name`, `size_bytes` and `sha256`, or `error`."""
     has_plain_name = is_plain_name(F.col("resource_name"))
-    downloads = portal.download(resources.where(has_plain_name), folder)
+    # The hint keeps the transfers out of a broadcast, which would have a time limit.
+    downloads = portal.download(resources.where(has_plain_name), folder).hint("merge")
     error = F.when(~has_plain_name, "its name is not a plain file name").when(
         F.col("copy_name").isNull(), F.coalesce("error", F.lit("no answer"))
     )

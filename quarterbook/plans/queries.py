@@ -1,4 +1,4 @@
-"""Named queries that run the ingest, silver and serving jobs on a store restored from an archive."""
+"""Named queries that run the ingest, silver and serving jobs on a restored archive."""
 
 import uuid
 
@@ -9,7 +9,7 @@ from quarterbook.functions.money import total
 from quarterbook.functions.rows import row_count
 from quarterbook.operators.cleaning import postings
 from quarterbook.plans import changes, exploration, maintenance, serving, silver
-from quarterbook.plans.ingest import ingest, open_state, supplied_files
+from quarterbook.plans.ingest import ingest, supplied_files
 from quarterbook.plans.refresh import refresh
 from quarterbook.plans.restore import archived_publisher, restore_store
 from quarterbook.schema import DROPPED_COLUMNS, LEDGER_COLUMNS
@@ -17,7 +17,6 @@ from quarterbook.session import scratch_folder
 from quarterbook.sources.archive import load
 from quarterbook.sources.catalog import listed_resources
 from quarterbook.sources.listing import folder_files
-from quarterbook.sources.portal import SavedPortal
 
 FUND_TOTALS = """
     SELECT fiscal_year, fund_code, funddescr, count(*) AS row_count,
@@ -85,13 +84,14 @@ def rebuild_silver_typed(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def silver_detect_empty_columns(spark: SparkSession, archive: str) -> DataFrame:
-    """Build silver without the columns that really are empty, and set them beside the fixed list."""
+    """Build silver without the columns that really are empty, and compare with the fixed list."""
     store = restore_store(spark, archive)
     ledger = load(spark, archive).select(*LEDGER_COLUMNS, "source_file")
     dropped = silver.rebuild_without_empty_columns(ledger, store.silver, store.manifest)
     name = F.col("column_name")
     line = F.array_position(F.lit(dropped).cast("array<string>"), name).cast("int")
-    return spark.tvf.explode(F.lit(list(LEDGER_COLUMNS))).toDF("column_name").select(
+    names = spark.tvf.explode(F.lit(list(LEDGER_COLUMNS))).toDF("column_name")
+    return names.select(
         name,
         (line > 0).alias("dropped"),
         name.isin(*DROPPED_COLUMNS).alias("on_fixed_list"),

@@ -13,7 +13,7 @@ from quarterbook.schema import NUMERIC_CODE_COLUMNS
 
 
 def distinct_codes(ledger: DataFrame, columns: Sequence[str] = NUMERIC_CODE_COLUMNS) -> DataFrame:
-    """Every code of each column with its `row_count` and `is_integer`. Blanks form one null code."""
+    """Each column's codes with their `row_count` and `is_integer`. Blanks form one null code."""
     return (
         stack_codes(ledger, columns, "column_name")
         .groupBy("column_name", blank_to_null(F.col("code")).alias("code"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.money import ratio
 from quarterbook.functions.rows import row_count
-from quarterbook.functions.text import is_blank
+from quarterbook.functions.text import is_filled
 from quarterbook.operators.cleaning import blanks_to_null
 from quarterbook.operators.lookup import lookup
 from quarterbook.operators.picking import commonest
@@ -78,7 +78,7 @@ def shared_descriptions(ledger: DataFrame, pairs: Pairs = AUDITED_PAIRS) -> Data
     """The descriptions that several codes use, with the `main_code` that uses each most."""
     return (
         description_counts(ledger, pairs)
-        .where(~is_blank(F.col("code")) & ~is_blank(F.col("description")))
+        .where(is_filled(F.col("code")) & is_filled(F.col("description")))
         .groupBy("code_column", "description")
         .agg(
             F.count("*").alias("code_count"),
@@ -98,19 +98,19 @@ def dependency_strengths(
     share that would remain. Rows in which either value is blank do not count.
     """
     direction = ["from_column", "to_column"]
-    # Each unordered pair is counted once over the ledger. Only its counts are mirrored.
-    entries = [F.struct(F.lit(a), F.lit(b), a, b) for a, b in combinations(columns, 2)]
-    entry = "struct<from_column: string, to_column: string, from_value: string, to_value: string>"
+    pairs = list(combinations(columns, 2))
+    values = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))
+    # Combinations of codes recur, so they are counted before being taken apart into pairs. Each
+    # unordered pair is counted once, and only its counts are mirrored.
     counts = (
-        blanks_to_null(ledger.select(*columns))
-        .select(F.inline(F.array(*(each.cast(entry) for each in entries))))
-        .dropna()
-        .groupBy(*direction, "from_value", "to_value")
-        .count()
-    )
-    both_ways = F.stack(
-        F.lit(2), "from_column", "to_column", "from_value", "to_column", "from_column", "to_value"
+        blanks_to_null(ledger.groupBy(*(F.col(c).cast("string") for c in columns)).count())
+        .select(F.posexplode(values).alias("pair_no", "values"), "count")
+        .where("values.a IS NOT NULL AND values.b IS NOT NULL")
+        .groupBy("pair_no", "values.a", "values.b")
+        .agg(F.sum("count").alias("count"))
     )
+    first, second = (F.get(F.lit(list(names)), "pair_no") for names in zip(*pairs))
+    both_ways = F.stack(F.lit(2), first, second, "a", second, first, "b")
     found = (
         counts.select(both_ways.alias(*direction, "from_value"), "count")
         .groupBy(*direction, "from_value")

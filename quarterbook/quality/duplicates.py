@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.rows import fingerprint
-from quarterbook.functions.text import is_blank
+from quarterbook.functions.text import is_filled
 from quarterbook.operators.lookup import lookup
 from quarterbook.operators.overlaps import overlapping_sets
 from quarterbook.schema import LEDGER_COLUMNS
 
 
 def repeated_rowids(ledger: DataFrame) -> DataFrame:
-    """The rowids that label several rows. A `version_count` of 1 means that all are plain copies."""
-    # Two halves make a 128-bit fingerprint, which is shuffled in place of the 36 columns.
-    version = F.struct(*(fingerprint(LEDGER_COLUMNS, seed) for seed in (0, 1))).alias("version")
-    labelled = ledger.where(~is_blank(F.col("rowid"))).select("rowid", "source_file", version)
+    """The rowids that label several rows. A `version_count` of 1 means plain copies."""
+    labelled = ledger.where(is_filled(F.col("rowid")))
     repeated = labelled.groupBy("rowid").count().where("count > 1").drop("count")
+    # The two halves of a 128-bit fingerprint are shuffled in place of the 36 columns.
+    halves = [fingerprint(LEDGER_COLUMNS, seed).alias(f"half_{seed}") for seed in (0, 1)]
+    versions = labelled.select("rowid", "source_file", *halves)
     return (
-        lookup(labelled, repeated, ["rowid"], "semi")
+        lookup(versions, repeated, ["rowid"], "semi")
+        .groupBy(*versions.columns)
+        .count()
         .groupBy("rowid")
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("count").alias("row_count"),
             F.count_distinct("source_file").alias("file_count"),
-            F.count_distinct("version").alias("version_count"),
+            F.count_distinct("half_0", "half_1").alias("version_count"),
             F.min("source_file").alias("first_file"),
         )
     )
@@ -35,7 +38,7 @@ def overlapping_files(ledger: DataFrame, least_share: Fraction = Fraction(1, 10)
 
     A `containment` near 1 with a low `jaccard` is an extract; both near 1 is a renamed copy.
     """
-    members = ledger.where(~is_blank(F.col("rowid"))).select(
+    members = ledger.where(is_filled(F.col("rowid"))).select(
         F.col("source_file").alias("name"), F.col("rowid").alias("element")
     )
     shared = F.col("shared")

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.text import blank_to_null, is_blank, named
+from quarterbook.functions.text import blank_to_null, is_filled, named
 from quarterbook.schema import DROPPED_COLUMNS, LEDGER_COLUMNS
 from quarterbook.session import materialize
 
@@ -18,16 +18,16 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     entries = []
     for number, (name, data_type) in enumerate(rows.dtypes, 1):
-        missing = F.count_if(_is_missing(name, data_type))
-        nulls = F.count_if(named(name).isNull()) if data_type == "string" else missing
+        filled = F.count_if(_has_value(name, data_type))
+        not_null = F.count(named(name)) if data_type == "string" else filled
         entries.append(
             F.struct(
-                (F.count("*") - missing).alias("filled_count"),
+                filled.alias("filled_count"),
                 F.lit(name).alias("column_name"),
                 F.lit(number).alias("column_no"),
                 F.lit(data_type).alias("data_type"),
-                nulls.alias("null_count"),
-                (missing - nulls).alias("blank_count"),
+                (F.count("*") - not_null).alias("null_count"),
+                (not_null - filled).alias("blank_count"),
             )
         )
     counted = rows.agg(F.count("*").alias("row_count"), F.array(*entries).alias("entries"))
@@ -72,7 +72,9 @@ def missing_rate_drift(
 ) -> DataFrame:
     """Files in which a column's missing rate is more than `tolerance` from that of all others."""
     types = dict(ledger.dtypes)
-    counts = [F.count_if(_is_missing(name, types[name])).alias(name) for name in columns]
+    counts = [
+        (F.count("*") - F.count_if(_has_value(name, types[name]))).alias(name) for name in columns
+    ]
     files = materialize(
         ledger.groupBy("source_file").agg(F.count("*").alias("file_rows"), *counts)
     ).unpivot(["source_file", "file_rows"], None, "column_name", "file_missing")
@@ -121,8 +123,8 @@ def dropped_column_loss(ledger: DataFrame, dropped: Sequence[str] = DROPPED_COLU
     return counted.where(~is_row_count).join(file_rows, "source_file")
 
 
-def _is_missing(name: str, data_type: str) -> Column:
+def _has_value(name: str, data_type: str) -> Column:
     value = named(name)
-    if data_type == "string":
-        return is_blank(value)
-    return value.isNull() | F.isnan(value) if data_type in ("float", "double") else value.isNull()
+    if data_type in ("float", "double"):
+        return value.isNotNull() & ~F.isnan(value)
+    return is_filled(value) if data_type == "string" else value.isNotNull()

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbook.functions.csv import BYTE_ORDER_MARK, field_value, is_decimal, split_fields
+from quarterbook.functions.csv import BYTE_ORDER_MARK, is_decimal, split_fields
 from quarterbook.functions.fiscal import clean_integer
 from quarterbook.operators.lookup import lookup
 from quarterbook.schema import LEDGER_COLUMNS, POSTED_AMOUNT
@@ -71,8 +71,7 @@ def _with_fault(lines: DataFrame) -> DataFrame:
     """Decode each line and add the first `fault` that shows without looking at other lines."""
     text, width = F.col("text"), F.size("fields")
     year, amount = (
-        field_value(F.get("fields", LEDGER_COLUMNS.index(name)))
-        for name in ("fiscal_year", POSTED_AMOUNT)
+        F.get("fields", LEDGER_COLUMNS.index(name)) for name in ("fiscal_year", POSTED_AMOUNT)
     )
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     fault = (
@@ -80,7 +79,7 @@ def _with_fault(lines: DataFrame) -> DataFrame:
         .when(quotes % 2 == 1, "odd_quotes")
         .when(width < len(LEDGER_COLUMNS), "too_few_fields")
         .when(width > len(LEDGER_COLUMNS), "too_many_fields")
-        .when(~is_decimal(amount), "bad_amount")
+        .when((amount != "") & ~is_decimal(amount), "bad_amount")
         .when(clean_integer(year).isNull(), "bad_year")
     )
     return (

@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.csv import split_fields, unquote
+from quarterbook.functions.csv import split_fields
 from quarterbook.functions.text import is_hidden_name
 from quarterbook.operators.lookup import lookup
 from quarterbook.schema import LEDGER_COLUMNS
@@ -41,7 +41,7 @@ def header_drift(spark: SparkSession, raw: str) -> DataFrame:
             "file_name",
             (F.col("pos") + 1).alias("column_no"),
             F.col("col.name").alias("expected_name"),
-            unquote(F.col("col.field")).alias("found_name"),
+            F.col("col.field").alias("found_name"),
         )
         .where(~folded.eqNullSafe(expected))
         .withColumn("drift", drift)
@@ -75,8 +75,8 @@ def csv_damage(spark: SparkSession, raw: str) -> DataFrame:
         )
     )
 
-    # A file without any line is empty, or holds nothing but a byte order mark.
-    charset = F.coalesce("charset", F.when(F.col("size_bytes") == 0, "ascii").otherwise("utf-8"))
+    # Only the listing knows of empty files.
+    charset = F.coalesce("charset", F.lit("ascii"))
     is_decoded = charset != UNDECODABLE
     return (
         visible_files(spark, raw)

@@ -48,7 +48,10 @@ def _against_files(files: DataFrame, state: DataFrame) -> DataFrame:
     doubtful_names = LookupTable(
         items.unionByName(files.select("file_name"), allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(F.count("resource_id").alias("items"), F.bool_or(F.isnull("resource_id")).alias("found"))
+        .agg(
+            F.count("resource_id").alias("items"),
+            F.bool_or(F.isnull("resource_id")).alias("found"),
+        )
         .where("items != 1 OR NOT found")
     )
     checked = doubtful_names.join_to(items, ["file_name"], "left")
@@ -110,13 +113,14 @@ def late_postings(ledger: DataFrame) -> DataFrame:
     """
     period = F.col("accounting_period")
     posted = quarter_index(F.col("fiscal_year"), F.col("fiscal_quarter"))
+    lag = named_quarter(F.col("source_file")) - posted
     return (
         served_postings(ledger)
         .where(is_month(period))
         .groupBy("source_file", "fiscal_year", quarter_of_period(period).alias("fiscal_quarter"))
         .agg(row_count(), total("amount").alias("total_amount"))
         # As a generator's output the lag is worked out per group, and not pushed down to each row.
-        .withColumn("lag_quarters", F.explode(F.array(named_quarter(F.col("source_file")) - posted)))
+        .withColumn("lag_quarters", F.explode(F.array(lag)))
         .where("lag_quarters != 0")
         .select(
             "source_file",

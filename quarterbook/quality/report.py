@@ -23,8 +23,10 @@ from quarterbook.session import materialize
 
 @dataclass(frozen=True)
 class QualityReport:
-    """`findings` has `check_name`, `column_name`, `example` and `n`, the largest `n` of each
-    check first. `cleaned` is the table with blanks as null and without its empty columns.
+    """The outcome of `check_quality`.
+
+    `findings` has `check_name`, `column_name`, `example` and `n`, the largest `n` of each check
+    first. `cleaned` is the table with blanks as null and without its empty columns.
     """
 
     findings: DataFrame
@@ -61,8 +63,9 @@ def check_quality(
             example="code",
         ),
     ]
+    findings = reduce(DataFrame.union, checks)
     return QualityReport(
-        reduce(DataFrame.union, checks).orderBy("check_name", F.desc("n"), "column_name", "example"),
+        findings.orderBy("check_name", F.desc("n"), "column_name", "example"),
         blanks_to_null(ledger, present).drop(*empty_columns(profile)),
     )
 

@@ -9,5 +9,6 @@ SELECT fiscal_year, agencynbr, (row_number() OVER ranked)::INTEGER AS spend_rank
            AS cumulative_share
 FROM accounts
 WINDOW whole AS (PARTITION BY fiscal_year, agencynbr),
-       ranked AS (PARTITION BY fiscal_year, agencynbr ORDER BY total_amount DESC, account NULLS LAST)
+       ranked AS (PARTITION BY fiscal_year, agencynbr
+                  ORDER BY total_amount DESC, account NULLS LAST)
 QUALIFY spend_rank <= 10

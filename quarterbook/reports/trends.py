@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.fiscal import month_label, period_of_month, year_of_month
 from quarterbook.functions.money import or_zero, ratio, total
-from quarterbook.functions.text import is_blank
+from quarterbook.functions.text import is_filled
 from quarterbook.operators.cleaning import in_months, served_actuals
 from quarterbook.session import materialize
 
@@ -45,8 +45,9 @@ def year_over_year(ledger: DataFrame) -> DataFrame:
 
 
 def rolling_annual_spend(ledger: DataFrame) -> DataFrame:
-    """Each department's spending in every month from its first to its last, idle ones included,
-    with the total of the twelve months that end there.
+    """Each department's monthly spending, with the total of the twelve months that end there.
+
+    Every month from its first to its last has a row, idle ones included.
     """
     month = F.col("month")
     in_order = Window.partitionBy("agencynbr", "deptid").orderBy(month)
@@ -81,7 +82,7 @@ def project_lifetimes(ledger: DataFrame) -> DataFrame:
     steps = F.zip_with(months, F.slice(months, 2, F.size(months)), lambda this, later: later - this)
     return (
         in_months(served_actuals(ledger))
-        .where(~is_blank(F.col("project_id")))
+        .where(is_filled(F.col("project_id")))
         .groupBy("project_id")
         .agg(
             F.sort_array(F.collect_set("month")).alias("months"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.text import is_blank
+from quarterbook.functions.text import is_filled
 from quarterbook.operators.lookup import lookup
 from quarterbook.operators.versions import comparison_sides, with_previous_time
 from quarterbook.revisions.deliveries import DELIVERY, all_deliveries
@@ -22,7 +22,7 @@ def delivery_differences(ledger: DataFrame, revisions: DataFrame) -> DataFrame:
     pairs = with_previous_time(deliveries, *DELIVERY).where("previous_at IS NOT NULL")
     sides = comparison_sides(pairs, *DELIVERY).join(deliveries, list(DELIVERY))
     # This join also drops the files that were delivered only once, before anything is shuffled.
-    compared = lookup(rows.where(~is_blank(F.col("rowid"))), sides, deliveries.columns)
+    compared = lookup(rows.where(is_filled(F.col("rowid"))), sides, deliveries.columns)
 
     content, is_later = F.struct(*LEDGER_COLUMNS), F.col("is_later")
     old, new = F.col("old"), F.col("new")

@@ -1,5 +1,6 @@
 WITH known AS (
-    SELECT * FROM (SELECT *, make_date(unnest(range(2022, 2027)), 7, 1) AS as_of_date FROM delivered)
+    SELECT *
+    FROM (SELECT *, make_date(unnest(range(2022, 2027)), 7, 1) AS as_of_date FROM delivered)
     WHERE retrieved_at < as_of_date
     QUALIFY retrieved_at = max(retrieved_at) OVER (PARTITION BY as_of_date, source_file)
 )

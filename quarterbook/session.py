@@ -1,12 +1,16 @@
 """The Spark session and its shared scratch space."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quarterbook.storage import Location
+from quarterbook.storage import Location, TemporaryFolder
+
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
 def build_session(name: str = "quarterbook") -> SparkSession:
@@ -30,9 +34,39 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that every executor can reach. It lasts as long as the application."""
-    folder = Location(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
-    return folder.make_temporary_folder().uri
+    """A new, empty folder that every executor can reach.
+
+    It lasts until the application ends, or the `scratch_scope` in which it was made.
+    """
+    folder = Location(spark, _shared_root(spark)).make_temporary_folder(label)
+    _scoped_folders.get([]).append(folder)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Clear the scratch folders made in this block at its end, for applications that run long."""
+    folders = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.clear_away()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
+    """For the length of the block, apply those of the settings that the session has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,7 +85,7 @@ def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="quarterbook-"))

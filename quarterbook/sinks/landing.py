@@ -24,8 +24,7 @@ def is_plain_name(name: Column) -> Column:
 
 def incoming_folder(spark: SparkSession, folder: str) -> str:
     """A new place for unfinished files: outside `folder`, but only a rename away from it."""
-    beside = Location(spark, folder).parent / f"_incoming-{uuid.uuid4().hex}"
-    return beside.make_temporary_folder().uri
+    return Location(spark, folder).parent.make_temporary_folder("_incoming").uri
 
 
 def land_files(copies: DataFrame, incoming: str, folder: str) -> None:

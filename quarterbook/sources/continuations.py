@@ -1,0 +1,95 @@
+"""Rejoin CSV lines that were broken inside quotes, in files that are read by many tasks.
+
+Whether a line break lies inside quotes depends on everything before it. That is worked out here on
+two flags per line, block by block. Only the text of lines that do continue is regrouped.
+"""
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from quarterbook.functions.csv import ends_inside_quotes
+from quarterbook.operators.lookup import lookup
+
+
+def with_quote_effects(lines: DataFrame) -> DataFrame:
+    """Add to `scan_lines` whether a line ends inside quotes if it starts outside, or inside."""
+    return lines.withColumns(
+        {
+            "open_from_outside": ends_inside_quotes(F.col("text"), starts_inside=False),
+            "open_from_inside": ends_inside_quotes(F.col("text"), starts_inside=True),
+        }
+    )
+
+
+def join_continued_lines(lines: DataFrame) -> DataFrame:
+    """`file_name`, first `line_id` and `text` of each run of lines that ends outside quotes.
+
+    `lines` is the materialized result of `with_quote_effects`.
+    """
+    tagged = lookup(lines, _continued_lines(lines), ["line_id"], "left")
+    single = tagged.where("run_no IS NULL").select("file_name", "line_id", "text")
+    parts = F.sort_array(F.collect_list(F.struct("block", "line_id", "text")))
+    joined = (
+        tagged.where("run_no IS NOT NULL")
+        .groupBy("file_name", "run_no")
+        .agg(parts[0]["line_id"].alias("line_id"), F.array_join(parts["text"], "\n").alias("text"))
+    )
+    return single.unionByName(joined.drop("run_no"))
+
+
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The `line_id` of each line that starts or ends inside quotes, and its `run_no` in the file.
+
+    A block cannot know whether it starts inside quotes, so it is first traced under both
+    assumptions. One summary row per block then settles which of them holds.
+    """
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_id")
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    traced = _trace_quotes(lines, in_block)
+
+    summaries = traced.groupBy("file_name", "block").agg(
+        F.max_by("open_from_outside", "line_id").alias("open_from_outside"),
+        F.max_by("open_from_inside", "line_id").alias("open_from_inside"),
+        F.count_if(~F.col("open_from_outside")).alias("runs_from_outside"),
+        F.count_if(~F.col("open_from_inside")).alias("runs_from_inside"),
+    )
+    blocks = (
+        _trace_quotes(summaries, in_file)
+        .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(in_file))
+        .withColumn("runs", F.expr("if(starts_inside, runs_from_inside, runs_from_outside)"))
+        .withColumn("earlier_runs", F.sum("runs").over(in_file) - F.col("runs"))
+        .select("file_name", "block", "starts_inside", "earlier_runs")
+    )
+
+    ends_run = (~F.col("open_after")).cast("int")
+    open_before = F.coalesce(F.lag("open_after").over(in_block), "starts_inside")
+    run_no = F.col("earlier_runs") + F.sum(ends_run).over(in_block) - ends_run
+    return (
+        traced.join(blocks, ["file_name", "block"])
+        .withColumn("open_after", F.expr("if(starts_inside, open_from_inside, open_from_outside)"))
+        .withColumns({"open_before": open_before, "run_no": run_no})
+        .where("open_before OR open_after")
+        .select("line_id", "run_no")
+    )
+
+
+def _trace_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn each step's own effect on the quote state into that of all steps up to it.
+
+    A step keeps the state, flips it, or forces it whatever it was. So the state is the one last
+    forced, or else the starting one, flipped once for every flip since.
+    """
+    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
+    flipped, forced = F.col("flipped"), F.col("forced")
+    forces = F.when(from_outside == from_inside, from_outside != flipped)
+    return (
+        steps.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(order) % 2 == 1)
+        .withColumn("forced", F.last(forces, ignorenulls=True).over(order))
+        .withColumns(
+            {
+                "open_from_outside": F.coalesce(forced, F.lit(False)) != flipped,
+                "open_from_inside": F.coalesce(forced, F.lit(True)) != flipped,
+            }
+        )
+        .drop("flipped", "forced")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.csv import is_decimal, split_fields, unquote
+from quarterbook.functions.csv import is_decimal, split_fields
 
 # Fields that stand for a missing value.
 MISSING_TOKENS = ("", "N/A", "NA", "NULL", "NaN")
@@ -18,44 +18,36 @@ def infer_types(records: DataFrame) -> DataFrame:
     `records` are those of a `DecodedFolder`. The type is the narrowest that holds all of the
     column's values, and `string` if it has none.
     """
-    value = F.col("value")
-    width = F.when(value.rlike(r"\A *[+-]?[0-9]{1,18} *\z"), 0).when(is_decimal(value), 1)
-    columns = (
-        _cells(records.where("NOT is_header"))
-        .where(~value.isin(*MISSING_TOKENS))
-        .groupBy("file_name", "column_no")
-        .agg(F.max(width.otherwise(2)).alias("width"), F.count("*").alias("value_count"))
+    field, is_header = F.col("field"), F.col("is_header")
+    type_no = (
+        F.when(is_header | field.isin(*MISSING_TOKENS), None)
+        .when(field.rlike(r"\A *[+-]?[0-9]{1,18} *\z"), _TYPES.index("bigint"))
+        .when(is_decimal(field), _TYPES.index("double"))
+        .otherwise(_TYPES.index("string"))
     )
-    headers = _cells(records.where("is_header"))
-    return headers.join(columns, ["file_name", "column_no"], "left").select(
-        "file_name",
-        "column_no",
-        value.alias("header_name"),
-        F.coalesce(F.get(F.lit(list(_TYPES)), "width"), F.lit("string")).alias("inferred_type"),
-        F.coalesce("value_count", F.lit(0)).alias("value_count"),
+    fields = F.posexplode(split_fields(F.col("record"))).alias("position", "field")
+    widest = F.get(F.lit(list(_TYPES)), F.max("type_no"))
+    return (
+        records.select("file_name", is_header, fields)
+        .withColumns({"type_no": type_no, "header_name": F.when(is_header, field)})
+        # With the name among the keys, the pass over all values needs only a hash table.
+        .groupBy("file_name", "position", "header_name")
+        .agg(F.max("type_no").alias("type_no"), F.count("type_no").alias("value_count"))
+        .groupBy("file_name", (F.col("position") + 1).alias("column_no"))
+        .agg(
+            F.max("header_name").alias("header_name"),
+            F.coalesce(widest, F.lit("string")).alias("inferred_type"),
+            F.sum("value_count").alias("value_count"),
+        )
+        .where("header_name IS NOT NULL")
     )
 
 
-def present_value(field: Column) -> Column:
-    """The text of a written field; null if it is absent or stands for a missing value."""
-    value = unquote(field)
-    return F.when(~value.isin(*MISSING_TOKENS), value)
-
-
 def convert(value: Column, inferred_type: str) -> Column:
-    """A `present_value` in an inferred type; null if it does not fit. `7.0` fits an integer."""
+    """A value in an inferred type; null if it does not fit. `7.0` fits an integer."""
     if inferred_type == "bigint":
         is_whole = value.rlike(r"\A *[+-]?[0-9]{1,18} *(?:\.0+)?\z")
         return F.when(is_whole, F.substring_index(value, ".", 1).try_cast("bigint"))
     if inferred_type == "double":
         return F.when(is_decimal(value), value.try_cast("double"))
     return value
-
-
-def _cells(records: DataFrame) -> DataFrame:
-    fields = F.posexplode(split_fields(F.col("record"))).alias("position", "field")
-    return records.select("file_name", fields).select(
-        "file_name",
-        (F.col("position") + 1).alias("column_no"),
-        unquote(F.col("field")).alias("value"),
-    )

@@ -66,9 +66,14 @@ def scanned_file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
+def is_visible_file() -> Column:
+    """Rules out the hidden files that Spark would still read: those with `=` in the name."""
+    return ~is_hidden_name(F.col("_metadata.file_name"))
+
+
 def _ledger_rows(fields: DataFrame) -> DataFrame:
     rows = fields.withColumn("source_file", scanned_file_name())
-    return _with_amount(rows.where(~is_hidden_name(F.col("_metadata.file_name"))))
+    return _with_amount(rows.where(is_visible_file()))
 
 
 def _with_amount(rows: DataFrame) -> DataFrame:

@@ -1,27 +1,44 @@
-"""Raw files as tables of physical lines, in a known order, however the files are split."""
+"""Raw files undecoded: whole, or as physical lines in a known order however they are split."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.text import is_hidden_name
-from quarterbook.sources.ledger_csv import RAW_FOLDER_OPTIONS, scanned_file_name
+from quarterbook.sources.ledger_csv import RAW_FOLDER_OPTIONS, is_visible_file, scanned_file_name
 
 
-def scan_lines(spark: SparkSession, folder: str, separator: str | None = None) -> DataFrame:
+def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file that is not empty: `file_name`, `file_size` and the undecoded `text`.
+
+    A file that a condition on its size rules out is not opened.
+    """
+    files = spark.read.options(**RAW_FOLDER_OPTIONS).format("binaryFile").load(folder)
+    return files.where(is_visible_file()).select(
+        scanned_file_name().alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("content").cast("string").alias("text"),
+    )
+
+
+def scan_lines(
+    spark: SparkSession, folder: str, separator: str | None = None, only: Column | None = None
+) -> DataFrame:
     """One row per line: `file_name`, `file_size`, `block`, `line_id` and the undecoded `text`.
 
-    Lines end at LF, CRLF or CR, or only at `separator`. A file's byte order mark is dropped.
+    Lines end at LF, CRLF or CR, or only at `separator`. A file's byte order mark is dropped. `only`
+    chooses files by name or size.
+
     A block is the part of a file that one task reads. Within it, line ids are consecutive, so
     `line_order` gives the order in the file. Materialize the result before joining on the ids.
     """
-    lines = spark.read.options(**RAW_FOLDER_OPTIONS).text(folder, lineSep=separator)
-    return lines.where(~is_hidden_name(F.col("_metadata.file_name"))).select(
+    scan = spark.read.options(**RAW_FOLDER_OPTIONS).text(folder, lineSep=separator)
+    lines = scan.where(is_visible_file()).select(
         scanned_file_name().alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("text"),
     )
+    chosen = lines if only is None else lines.where(only)
+    return chosen.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def line_order() -> Column:

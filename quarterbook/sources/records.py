@@ -1,40 +1,39 @@
 """The faithful reader: each file in its own charset, with line breaks inside quotes kept.
 
-Spark's multi-line CSV reader takes one charset for all files and gives each file to one task. This
-reader scans lines, which splits large files, and works out afterwards which lines belong together.
-Only lines that are part of a longer record are regrouped.
+Spark's multi-line CSV reader takes one charset for all files, and gives each file to one task
+however large it is. Here only small files are read in one piece. Large ones are scanned as lines
+by many tasks, and their charset and records are worked out from those lines.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.charsets import CodePage, byte_text, utf8_from_byte_text
-from quarterbook.functions.csv import (
-    BYTE_ORDER_MARK,
-    ends_inside_quotes,
-    field_value,
-    split_fields,
-    split_records,
-)
+from quarterbook.functions.csv import BYTE_ORDER_MARK, split_records, split_values
 from quarterbook.notices import warn_about
-from quarterbook.operators.lookup import lookup
+from quarterbook.operators.lookup import LookupTable
 from quarterbook.schema import LEDGER_COLUMNS
 from quarterbook.session import materialize
-from quarterbook.sources.lines import line_order, scan_lines
+from quarterbook.sources.continuations import join_continued_lines, with_quote_effects
+from quarterbook.sources.lines import line_order, scan_files, scan_lines
 
 UNDECODABLE = "undecodable"
 
+# Files up to this size are held in memory whole.
+WHOLE_FILE_BYTES = 8 << 20
+
 _MARK_BYTES = BYTE_ORDER_MARK.encode("utf-8").decode("iso-8859-1")
+_CHARSET_FLAGS = ("is_ascii", "is_utf8", "fits_code_page")
 
 
 @dataclass(frozen=True)
 class DecodedFolder:
     """The CSV files of a folder, decoded.
 
-    `charsets` has `file_name` and `charset` for each file with any line. `records` has `file_name`,
-    `charset`, `is_header` and the `record` text, for the files that could be decoded.
+    `charsets` has `file_name` and `charset` for each file that is not empty. `records` has
+    `file_name`, `charset`, `is_header` and the `record` text, for the files that could be decoded.
     """
 
     charsets: DataFrame
@@ -42,15 +41,12 @@ class DecodedFolder:
 
     def ledger_rows(self) -> DataFrame:
         """The data records, with their fields as untrimmed text in the ledger's columns."""
-        data = self.records.where("NOT is_header").withColumn(
-            "fields", split_fields(F.col("record"))
-        )
-        written = data.select(
+        data = self.records.where("NOT is_header")
+        return data.withColumn("values", split_values(F.col("record"))).select(
             F.col("file_name").alias("source_file"),
             "charset",
-            *(F.get("fields", index).alias(name) for index, name in enumerate(LEDGER_COLUMNS)),
+            *(F.get("values", index).alias(name) for index, name in enumerate(LEDGER_COLUMNS)),
         )
-        return written.withColumns({name: field_value(F.col(name)) for name in LEDGER_COLUMNS})
 
     def warn_about_undecodable(self) -> int:
         """Log the files that were left out, and return their number."""
@@ -63,140 +59,92 @@ def decode_folder(
 ) -> DecodedFolder:
     """Read each file as ASCII, else UTF-8, else the `fallback` code page, else not at all."""
     code_page = CodePage(fallback)
-    lines = materialize(_inspect_lines(scan_lines(spark, folder, "\n"), code_page))
-    files = _describe_files(lines, code_page)
-    readable = files.where(F.col("charset") != UNDECODABLE)
-    texts = lookup(_join_continued_lines(lines), readable, ["file_name"])
+    files, is_large = scan_files(spark, folder), F.col("file_size") > WHOLE_FILE_BYTES
+    charsets, pieces = _read_whole(files.where(~is_large), code_page)
+    if not files.where(is_large).isEmpty():
+        lines = scan_lines(spark, folder, separator="\n", only=is_large)
+        more_charsets, more_pieces = _read_split(lines, code_page)
+        charsets, pieces = charsets.union(more_charsets), pieces.union(more_pieces)
+
+    charset, is_first, text = F.col("charset"), F.col("is_first"), F.col("text")
+    has_mark = is_first & text.startswith(_MARK_BYTES)
+    unmarked = F.when(has_mark, F.substr(text, F.lit(len(_MARK_BYTES) + 1))).otherwise(text)
+    decoded = (
+        F.when(charset == "ascii", text)
+        .when(charset == "utf-8", utf8_from_byte_text(unmarked))
+        .when(charset == code_page.name, code_page.decode(text))
+    )
+    records = pieces.select("*", F.posexplode(split_records(decoded)).alias("position", "record"))
+    is_header = (is_first & (F.col("position") == 0)).alias("is_header")
+    return DecodedFolder(charsets, records.select("file_name", charset, is_header, "record"))
+
+
+def _read_whole(files: DataFrame, code_page: CodePage) -> tuple[DataFrame, DataFrame]:
+    """The files' charsets, and each file as one undecoded piece."""
+    files = _with_charset_flags(files, code_page).withColumn("charset", _charset(code_page))
+    pieces = files.select("file_name", "charset", F.lit(True).alias("is_first"), "text")
+    return files.select("file_name", "charset"), pieces
+
+
+def _read_split(lines: DataFrame, code_page: CodePage) -> tuple[DataFrame, DataFrame]:
+    """The files' charsets, and their undecoded text in pieces that end between records."""
+    sized = lines.withColumn("size", F.octet_length("text"))
+    lines = materialize(
+        with_quote_effects(_with_charset_flags(sized, code_page)).withColumn(
+            "is_filled", F.col("text").rlike(r"[^ \r]")
+        )
+    )
+    files = LookupTable(_describe_files(lines, code_page))
 
+    # Put back what the scan took: the byte order mark, which is ordinary text in a code page, and
+    # the final line feed, which belongs to the last field if that field's quote is never closed.
     is_first = F.col("line_id") == F.col("first_line_id")
-    in_code_page = F.col("charset") == code_page.name
-    # The scan took the byte order mark, which is ordinary text in a code page, and the final line
-    # feed, which belongs to the last field if that field's quote is never closed.
-    written = F.concat(
-        F.when(is_first & in_code_page & F.col("has_mark"), _MARK_BYTES).otherwise(""),
+    text = F.concat(
+        F.when(is_first & F.col("has_mark"), _MARK_BYTES).otherwise(""),
         "text",
         F.when(F.col("ends_in_line_feed"), "\n").otherwise(""),
     )
-    decoded = (
-        F.when(in_code_page, code_page.decode(written))
-        .when(F.col("charset") == "utf-8", utf8_from_byte_text(written))
-        .otherwise(written)
-    )
-    records = texts.select("*", F.posexplode(split_records(decoded)).alias("position", "record"))
-    is_header = (is_first & (F.col("position") == 0)).alias("is_header")
-    return DecodedFolder(
-        files.select("file_name", "charset"),
-        records.select("file_name", "charset", is_header, "record"),
+    pieces = files.join_to(join_continued_lines(lines), ["file_name"]).select(
+        "file_name", "charset", is_first.alias("is_first"), text.alias("text")
     )
+    return files.rows.select("file_name", "charset"), pieces
 
 
-def _inspect_lines(lines: DataFrame, code_page: CodePage) -> DataFrame:
-    """Everything that later steps need to know about a line without reading its text again."""
+def _with_charset_flags(pieces: DataFrame, code_page: CodePage) -> DataFrame:
+    """Turn `text` into `byte_text`, and add the `_CHARSET_FLAGS` of its bytes."""
     raw, text = F.col("raw"), F.col("text")
     is_ascii = F.octet_length(text) == F.octet_length(raw)
+    flags = (is_ascii, is_ascii | F.is_valid_utf8(raw), is_ascii | code_page.can_decode(text))
     return (
-        lines.withColumnRenamed("text", "raw")
+        pieces.withColumnRenamed("text", "raw")
         .withColumn("text", byte_text(raw))
-        .withColumns(
-            {
-                "size": F.octet_length(raw),
-                "is_blank": ~text.rlike(r"[^ \r]"),
-                "is_ascii": is_ascii,
-                "is_utf8": is_ascii | F.is_valid_utf8(raw),
-                "fits_code_page": is_ascii | code_page.can_decode(text),
-                "open_from_outside": ends_inside_quotes(text, starts_inside=False),
-                "open_from_inside": ends_inside_quotes(text, starts_inside=True),
-            }
-        )
+        .withColumns(dict(zip(_CHARSET_FLAGS, flags)))
         .drop("raw")
     )
 
 
-def _describe_files(lines: DataFrame, code_page: CodePage) -> DataFrame:
-    # Beyond its lines and one line feed each, a file has three more bytes if it starts with a byte
-    # order mark, and one less if its last line is not terminated.
-    spare_bytes = F.max("file_size") - F.sum(F.col("size") + 1)
-    has_mark = spare_bytes > 0
-    charset = (
-        F.when(F.bool_and("is_ascii") & ~has_mark, "ascii")
-        .when(F.bool_and("is_utf8"), "utf-8")
-        .when(F.bool_and("fits_code_page"), code_page.name)
-        .otherwise(UNDECODABLE)
-    )
-    return lines.groupBy("file_name").agg(
-        charset.alias("charset"),
-        has_mark.alias("has_mark"),
-        spare_bytes.isin(0, 3).alias("ends_in_line_feed"),
-        F.min_by("line_id", F.when(~F.col("is_blank"), line_order())).alias("first_line_id"),
-    )
-
-
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """`file_name`, first `line_id` and `text` of each run of lines that ends outside quotes."""
-    tagged = lookup(lines, _continued_lines(lines), ["line_id"], "left")
-    single = tagged.where("run_no IS NULL").select("file_name", "line_id", "text")
-    parts = F.sort_array(F.collect_list(F.struct("block", "line_id", "text")))
-    joined = (
-        tagged.where("run_no IS NOT NULL")
-        .groupBy("file_name", "run_no")
-        .agg(parts[0]["line_id"].alias("line_id"), F.array_join(parts["text"], "\n").alias("text"))
-    )
-    return single.unionByName(joined.drop("run_no"))
-
-
-def _continued_lines(lines: DataFrame) -> DataFrame:
-    """The `line_id` of each line that starts or ends inside quotes, and its `run_no` in the file.
-
-    A block cannot know whether it starts inside quotes, so it is first traced under both
-    assumptions. One summary row per block then settles which of them holds.
-    """
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_id")
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    traced = _trace_quotes(lines, in_block)
-
-    summaries = traced.groupBy("file_name", "block").agg(
-        F.max_by("open_from_outside", "line_id").alias("open_from_outside"),
-        F.max_by("open_from_inside", "line_id").alias("open_from_inside"),
-        F.count_if(~F.col("open_from_outside")).alias("runs_from_outside"),
-        F.count_if(~F.col("open_from_inside")).alias("runs_from_inside"),
-    )
-    blocks = (
-        _trace_quotes(summaries, in_file)
-        .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(in_file))
-        .withColumn("runs", F.expr("if(starts_inside, runs_from_inside, runs_from_outside)"))
-        .withColumn("earlier_runs", F.sum("runs").over(in_file) - F.col("runs"))
-        .select("file_name", "block", "starts_inside", "earlier_runs")
-    )
-
-    ends_run = (~F.col("open_after")).cast("int")
-    open_before = F.coalesce(F.lag("open_after").over(in_block), "starts_inside")
-    run_no = F.col("earlier_runs") + F.sum(ends_run).over(in_block) - ends_run
+def _charset(code_page: CodePage) -> Column:
+    """The first charset that a whole file's flags allow."""
     return (
-        traced.join(blocks, ["file_name", "block"])
-        .withColumn("open_after", F.expr("if(starts_inside, open_from_inside, open_from_outside)"))
-        .withColumns({"open_before": open_before, "run_no": run_no})
-        .where("open_before OR open_after")
-        .select("line_id", "run_no")
+        F.when(F.col("is_ascii"), "ascii")
+        .when(F.col("is_utf8"), "utf-8")
+        .when(F.col("fits_code_page"), code_page.name)
+        .otherwise(UNDECODABLE)
     )
 
 
-def _trace_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each step's own effect on the quote state into that of all steps up to it.
-
-    A step keeps the state, flips it, or forces it whatever it was. So the state is the one last
-    forced, or else the starting one, flipped once for every flip since.
-    """
-    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
-    flipped, forced = F.col("flipped"), F.col("forced")
-    forces = F.when(from_outside == from_inside, from_outside != flipped)
+def _describe_files(lines: DataFrame, code_page: CodePage) -> DataFrame:
+    # Beyond its lines and one line feed each, a file has three more bytes if it starts with a byte
+    # order mark, and one less if its last line is not terminated.
+    spare_bytes = F.max("file_size") - F.sum(F.col("size") + 1)
     return (
-        steps.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(order) % 2 == 1)
-        .withColumn("forced", F.last(forces, ignorenulls=True).over(order))
-        .withColumns(
-            {
-                "open_from_outside": F.coalesce(forced, F.lit(False)) != flipped,
-                "open_from_inside": F.coalesce(forced, F.lit(True)) != flipped,
-            }
+        lines.groupBy("file_name")
+        .agg(
+            *(F.bool_and(flag).alias(flag) for flag in _CHARSET_FLAGS),
+            (spare_bytes > 0).alias("has_mark"),
+            spare_bytes.isin(0, 3).alias("ends_in_line_feed"),
+            F.min_by("line_id", F.when(F.col("is_filled"), line_order())).alias("first_line_id"),
         )
-        .drop("flipped", "forced")
+        .withColumn("is_ascii", F.col("is_ascii") & ~F.col("has_mark"))
+        .withColumn("charset", _charset(code_page))
     )

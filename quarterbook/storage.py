@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
@@ -19,7 +20,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         if not str(path).strip():
             raise ValueError("a location must not be empty")
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._spark = spark
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -65,13 +66,9 @@ class Location:
             raise OSError(f"could not create {self}")
         return self
 
-    def make_temporary_folder(self) -> Location:
-        """Create this folder, which must be new, and have it cleared when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
-        return self
+    def make_temporary_folder(self, label: str) -> TemporaryFolder:
+        """Create a folder with a fresh name inside this one."""
+        return TemporaryFolder(self, label)
 
     def move_to(self, target: Location) -> None:
         """Rename to `target`, which must not exist yet."""
@@ -95,6 +92,19 @@ class Location:
             stream.close()
 
 
+class TemporaryFolder(Location):
+    """A folder that this run made, and the only kind it deletes, at the latest when it ends."""
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent._spark, f"{parent.uri.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def clear_away(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
 def check_apart(spark: SparkSession, **paths: str) -> None:
     """Refuse locations that are the same or lie inside each other."""
     locations = {role: Location(spark, path) for role, path in paths.items()}

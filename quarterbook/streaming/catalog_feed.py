@@ -8,6 +8,7 @@ from quarterbook.operators.lookup import lookup
 from quarterbook.operators.picking import last_per_key
 from quarterbook.operators.versions import comparison_sides, with_previous_time
 from quarterbook.schema import RESPONSE_SCHEMA, columns
+from quarterbook.session import scratch_scope
 from quarterbook.sinks.snapshots import Snapshots
 from quarterbook.sources.catalog import csv_entries, rejected_responses, with_response_status
 from quarterbook.streaming.job import StreamJob
@@ -50,6 +51,7 @@ class CatalogFeed(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._apply)
 
+    @scratch_scope()
     def _apply(self, responses: DataFrame, batch_id: int) -> None:
         batch = F.lit(batch_id).cast("bigint")
         self._rejected.write(rejected_responses(responses), batch_id)

@@ -1,12 +1,13 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quarterbook.session import default_settings, shuffle_width
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -33,23 +34,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start in the background. `trigger` is passed on to `DataStreamWriter.trigger`."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.path}/_checkpoint")
-        with _state_on_disk(self.spark):
+        # State without a watermark outgrows the heap, so it is kept on disk.
+        with default_settings(stream.sparkSession, {_STATE_STORE: _ROCKSDB}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived, stop, and return the `result`."""
-        self.start(stream, availableNow=True).awaitTermination()
+        # A backlog has many files, and Spark would start a task just to look up each of them.
+        with default_settings(stream.sparkSession, {_LISTING_TASKS: shuffle_width(self.spark)}):
+            self.start(stream, availableNow=True).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows the heap, so use RocksDB unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

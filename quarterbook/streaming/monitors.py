@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 from quarterbook.functions.fiscal import is_served
 from quarterbook.functions.money import is_finite
 from quarterbook.functions.rows import row_count
-from quarterbook.functions.text import is_blank
+from quarterbook.functions.text import is_filled
 from quarterbook.operators.cleaning import clean_year_and_period
 from quarterbook.operators.reshape import stack_codes, stack_pairs
 from quarterbook.schema import AUDITED_PAIRS, DIMENSION_PAIRS, POSTED_AMOUNT, columns
-from quarterbook.session import materialize
+from quarterbook.session import materialize, scratch_scope
 from quarterbook.sinks.snapshots import Snapshots
 from quarterbook.streaming.job import StreamJob
 
@@ -44,6 +44,7 @@ class Monitor(StreamJob):
         running = self._aggregate(stream.select(*self.INPUT_COLUMNS))
         return running.writeStream.outputMode("complete").foreachBatch(self._store)
 
+    @scratch_scope()
     def _store(self, aggregate: DataFrame, batch_id: int) -> None:
         # Reading a batch commits its state, so it is read exactly once.
         self._reports.write(self._report(materialize(aggregate)), batch_id)
@@ -150,7 +151,7 @@ class UnknownCodes(Monitor):
     def _aggregate(self, rows: DataFrame) -> DataFrame:
         return (
             stack_codes(rows.dropDuplicates(list(_LINE)), _CODE_COLUMNS, "code_column", _LINE)
-            .where(~is_blank(F.col("code")))
+            .where(is_filled(F.col("code")))
             .groupBy(*_CODE)
             .agg(
                 row_count(),

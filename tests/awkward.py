@@ -195,7 +195,8 @@ def _entry(random: Random, number: int) -> dict:
 def _response(random: Random, dataset: int, time: datetime) -> dict:
     entries = [_entry(random, random.randrange(60)) for _ in range(random.choice([0, 6, 9, 14]))]
     body = json.dumps({"result": {"resources": entries + random.choice([[], [None, 3, "x"]])}})
-    broken = [None, body[:-2], body + " more", f"[{body}]", '{"result": {"resources": {}}}', "<html>"]
+    broken = [None, "<html>", body[:-2], body + " more"]
+    broken += [f"[{body}]", '{"result": {"resources": {}}}']
     return {
         "dataset_id": dataset,
         "fetched_at": time,

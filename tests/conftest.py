@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from quarterbook.sources import records
 from quarterbook.storage import Location
 from tests import awkward
 from tests.support import Stopped, write_archive
@@ -74,8 +75,9 @@ def no_broadcasts(configure):
 
 
 @pytest.fixture
-def tiny_splits(configure):
-    """Cut every file into many blocks, as happens to a very large one."""
+def tiny_splits(configure, monkeypatch):
+    """Cut all but the very smallest files into many blocks, as happens to a large one."""
+    monkeypatch.setattr(records, "WHOLE_FILE_BYTES", 10)
     configure("spark.sql.files.maxPartitionBytes", 512)
     configure("spark.sql.files.maxPartitionNum", 16)
 

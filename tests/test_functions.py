@@ -80,10 +80,7 @@ def test_other_charsets_are_refused_as_code_pages(name):
 @given(st.lists(st.text('a ,""\r\n', max_size=14), min_size=100, max_size=200))
 def test_splitting_agrees_with_a_character_by_character_parser(spark, texts):
     def parse(value):
-        return F.transform(
-            csv.split_records(value),
-            lambda record: F.transform(csv.split_fields(record), csv.unquote),
-        )
+        return F.transform(csv.split_records(value), csv.split_fields)
 
     assert apply(spark, parse, texts) == [naive.parse_csv(each) for each in texts]
 

@@ -125,7 +125,7 @@ class UnreliablePortal(WebPortal):
 
 def publish(folder: Path, names: list[str]) -> str:
     site = write_files(folder, {"good file.csv": b"a,b\r\n\x8a\n"})
-    entries = [{"resource_id": name, "name": name, "url": f"file://{site}/{name}"} for name in names]
+    entries = [{"resource_id": n, "name": n, "url": f"file://{site}/{n}"} for n in names]
     (folder / "catalog.json").write_text(json.dumps({"result": {"resources": entries}}))
     return f"file://{site}/catalog.json"
 
@@ -139,7 +139,7 @@ def test_failed_downloads_are_reported_and_leave_no_trace(spark, tmp_path, caplo
     responses = portal.catalog(spark, [listing, "file:///busy", "file:///nowhere"])
     report = ingest(responses, portal, store.state, store.raw)
 
-    assert [row.http_status for row in responses.orderBy("dataset_id").collect()] == [200, 503, None]
+    assert [row.http_status for row in sorted(responses.collect())] == [200, 503, None]
     assert (report.new_count, report.failed_count, report.rejected_responses) == (4, 3, 2)
     files, state = actual_store(spark, store)
     assert files == {"good file.csv": b"a,b\r\n\x8a\n", "cut.csv": b"earlier version"}

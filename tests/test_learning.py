@@ -33,7 +33,8 @@ def test_every_uncoded_and_test_line_gets_a_training_class(spark, archive):
     expected = [row | {"row_role": role(row)} for row in lines["impute"] + lines["test"]]
     assert_same_rows(result.drop("predicted_class", "confidence"), expected)
     classes = {row["class_fld"] for row in lines["train"]}
-    assert all(row.predicted_class in classes and 0 < row.confidence < 1 for row in result.collect())
+    for row in result.collect():
+        assert row.predicted_class in classes and 0 < row.confidence < 1
 
 
 def test_suggestions_beat_the_funds_commonest_class(spark, sample_archive):
@@ -83,8 +84,7 @@ def test_forecast_beats_repeating_last_year(spark, sample_archive, year):
 def test_forecast_does_not_see_the_future(spark, sample_archive):
     ledger = load(spark, sample_archive)
     past = ledger.where(~F.col("fiscal_year").rlike("202[5-9]"))
-    with_future, without = (forecast_year(rows, 2025).drop("actual_amount") for rows in (ledger, past))
-    assert_same_rows(with_future, without)
+    assert_same_rows(forecast_year(ledger, 2025).drop("actual_amount"), forecast_year(past, 2025))
 
 
 def test_peer_groups_are_tight_and_settled(spark, sample_archive):
@@ -121,7 +121,9 @@ def test_each_distinct_profile_gets_a_group_while_groups_last(spark, kinds):
 
 
 def test_unusual_is_judged_within_the_agency(spark):
-    usual = [line(n, accounting_period=str(1 + n % 3), posted_total_amt=40.0 + n) for n in range(50)]
+    usual = [
+        line(n, accounting_period=str(1 + n % 3), posted_total_amt=40.0 + n) for n in range(50)
+    ]
     large = [line(n, agencynbr=None, posted_total_amt=9e6) for n in range(50, 100)]
     odd = [
         line(100, posted_total_amt=9e6),
@@ -132,8 +134,8 @@ def test_unusual_is_judged_within_the_agency(spark):
     assert scored.count() == 103
     assert scored.where("agencynbr IS NULL AND score > 0").isEmpty()
     top = records(most_unusual(scored, 3).where("agencynbr IS NOT NULL"))
-    parts = ("amount_score", "code_score", "timing_score")
-    assert {row["line_no"]: max(parts, key=row.get) for row in top} == dict(zip(range(100, 103), parts))
+    parts = {100: "amount_score", 101: "code_score", 102: "timing_score"}
+    assert {row["line_no"]: max(parts.values(), key=row.get) for row in top} == parts
 
 
 def test_each_agency_gets_a_ranked_work_list(spark, archive):

@@ -64,14 +64,15 @@ def test_previous_time_within_and_across_days(spark):
     times = [(hour % 3, datetime(2024, 1, 1) + timedelta(hours=hour)) for hour in hours]
     rows = spark.createDataFrame(times, "key int, at timestamp_ntz")
     previous = F.lag("at").over(Window.partitionBy("key").orderBy("at"))
-    assert_same_rows(with_previous_time(rows, "key", "at"), rows.withColumn("previous_at", previous))
+    expected = rows.withColumn("previous_at", previous)
+    assert_same_rows(with_previous_time(rows, "key", "at"), expected)
 
 
 def test_components_of_long_chains_and_hubs_spread_over_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     random = Random(3)
     chain = random.sample([f"n{number}" for number in range(1_500)], 1_500)
-    links = [(node, f"step {number}") for number, pair in enumerate(pairwise(chain)) for node in pair]
+    links = [(node, f"step {n}") for n, pair in enumerate(pairwise(chain)) for node in pair]
     links += [(f"spoke {number}", "hub") for number in range(800)]
     links += [(f"é{random.randrange(300)}", f"r{random.randrange(300)}") for _ in range(350)]
     links += [("\N{GRINNING FACE}", "wide"), ("\N{REPLACEMENT CHARACTER}", "wide")]
@@ -103,7 +104,7 @@ def check_near_matches(spark, texts: set[str], frame: str = "{}", **options) ->
         if naive.within_edits(*pair, 2)
     ]
     assert expected
-    assert_same_rows(found.select("a.text", "b.text", "edit_distance").toDF("a", "b", "d"), expected)
+    assert_same_rows(found.selectExpr("a.text AS a", "b.text AS b", "edit_distance"), expected)
 
 
 @pytest.mark.parametrize("crowd", [2, 128])

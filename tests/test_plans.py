@@ -55,7 +55,8 @@ def test_rank_limits_apply_before_the_shuffle(spark, awkward_archive, name):
 
 def test_cleaning_raw_files_shuffles_nothing(spark, awkward_archive):
     raw = restore_store(spark, awkward_archive, raw=True).raw
-    assert not re.search("Exchange|Python|Arrow", physical_plan(to_silver(read_ledger_csv(spark, raw))))
+    plan = physical_plan(to_silver(read_ledger_csv(spark, raw)))
+    assert not re.search("Exchange|Python|Arrow", plan)
 
 
 def test_reports_on_silver_push_their_filters_into_the_scan(spark, awkward_archive):

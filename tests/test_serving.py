@@ -79,7 +79,8 @@ def test_scan_size_counts_every_scan_after_pruning(spark, silver, database):
 
 
 def test_a_query_over_the_limit_is_refused_before_it_runs(spark, silver, database, tmp_path):
-    sql = f"SELECT rowid FROM {serving.publish_table(spark, silver, database)} WHERE fiscal_year > :y;"
+    table = serving.publish_table(spark, silver, database)
+    sql = f"SELECT rowid FROM {table} WHERE fiscal_year > :y;"
     results, limit = tmp_path / "results", stored_bytes(silver, 2050)
     with pytest.raises(serving.QueryRefused, match="would scan"):
         serving.run_query(spark, sql, str(results), {"y": 2020}, limit)

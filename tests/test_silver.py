@@ -66,7 +66,7 @@ def test_a_rerun_after_a_stop_gives_the_same_table(spark, awkward_archive, stopp
         ("nowhere", "silver", "list.txt"),
     ],
 )
-def test_bad_locations_are_refused_before_anything_is_written(spark, tmp_path, raw, table, manifest):
+def test_bad_locations_are_refused_before_writing(spark, tmp_path, raw, table, manifest):
     for name in ("raw", "folder"):
         (tmp_path / name).mkdir()
     with pytest.raises(ValueError):
@@ -94,7 +94,8 @@ def test_typed_rebuild_stores_a_small_year_in_one_file(spark, sample_archive):
 
 def test_one_filled_value_keeps_a_column(spark, tmp_path):
     store = Store(str(tmp_path))
-    ledger = frame(spark, [line(1, fiscal_year=None, rcat=" "), line(2, fiscal_year="", restype="x")])
+    rows = [line(1, fiscal_year=None, rcat=" "), line(2, fiscal_year="", restype="x")]
+    ledger = frame(spark, rows)
     dropped = silver.rebuild_without_empty_columns(ledger, store.silver, store.manifest)
     stored = silver.read_silver(spark, store.silver)
     assert "rcat" in dropped and not set(dropped) & set(stored.columns)
@@ -121,7 +122,9 @@ def test_refresh_can_be_restarted_and_repeated(spark, awkward_archive, stopped_a
 
 def test_exploration_outcomes(spark, archive):
     files = {name: naive.decode(body)[1] for name, body in landed_files(archive, []).items()}
-    readable = {n: rows for n, rows in files.items() if rows and max(map(len, rows)) <= len(rows[0])}
+    readable = {
+        name: rows for name, rows in files.items() if rows and max(map(len, rows)) <= len(rows[0])
+    }
     first = next((rows for rows in readable.values() if rows[1:]), [[]])
     types = [naive.inferred_type(naive.column_values(first, i)) for i in range(len(first[0]))]
     fits = {

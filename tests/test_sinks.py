@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from quarterbook.plans import maintenance
 from quarterbook.schema import columns
-from quarterbook.session import scratch_folder
+from quarterbook.session import materialize, scratch_folder, scratch_scope
 from quarterbook.sinks.snapshots import Snapshots
 from quarterbook.sinks.tables import read_for_update, replace_partitions, replace_table
-from tests.support import assert_same_rows, data_files, records
+from quarterbook.sources.archive import load
+from tests.support import assert_same_rows, data_files, local, records
 
 SCHEMA = columns(value="string", year="integer")
 OLD = [("old", None), ("old", 1), ("old", 2), ("old", 3)]
@@ -40,7 +41,8 @@ def test_a_table_can_be_rewritten_from_itself(spark, table):
 def test_a_stop_leaves_the_old_table_or_the_new_one(spark, table, stopped_at_move, move):
     with stopped_at_move(move):
         replace_partitions(spark.createDataFrame(NEW, SCHEMA), table, "year", also=[2])
-    assert_same_rows(read_for_update(spark, table, SCHEMA), OLD if move == 1 else [*NEW, ("old", 3)])
+    expected = OLD if move == 1 else [*NEW, ("old", 3)]
+    assert_same_rows(read_for_update(spark, table, SCHEMA), expected)
 
 
 def test_a_failed_check_leaves_the_table_alone(spark, table):
@@ -58,14 +60,24 @@ def test_snapshots_count_each_complete_version_once(spark, tmp_path):
     snapshots.write(spark.createDataFrame(OLD, SCHEMA))
     for _ in range(2):
         snapshots.write(spark.createDataFrame(NEW, SCHEMA), version=1)
+    failing = snapshots.latest().withColumn("value", F.raise_error("midway").cast("string"))
     with pytest.raises(Exception, match="midway"):
-        snapshots.write(snapshots.latest().withColumn("value", F.raise_error("midway").cast("string")))
+        snapshots.write(failing)
     assert snapshots.versions() == [0, 1]
     assert_same_rows(snapshots.latest(), NEW)
     assert_same_rows(snapshots.latest(before=1), OLD)
     assert_same_rows(snapshots.history(), OLD + NEW)
 
 
+def test_a_scope_clears_its_own_scratch_folders_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope():
+        folder = local(scratch_folder(spark, "batch"))
+        assert folder.is_dir()
+    assert not folder.exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -74,7 +86,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.fixture
 def fragmented(spark, sample_archive, tmp_path) -> str:
-    rows = spark.read.parquet(f"{sample_archive}/silver_ledger.parquet").withColumn("extra", F.lit(1))
+    rows = load(spark, sample_archive, "silver_ledger").withColumn("extra", F.lit(1))
     rows.repartition(6).write.parquet(str(tmp_path / "silver"), partitionBy="fiscal_year")
     return str(tmp_path / "silver")
 
