@@ -21,7 +21,7 @@ from quarterbook.quality.report import check_quality
 from quarterbook.session import build_session
 from quarterbook.sinks.tables import replace_table
 from quarterbook.sources.ledger_csv import stream_ledger_csv
-from quarterbook.sources.portal import Portal, SavedPortal, WebPortal
+from quarterbook.sources.portal import Portal, SavedPortal, WebClient, WebPortal
 from quarterbook.streaming.silver import SilverAppender
 
 # The exit status of a run that finished but had to leave something out.
@@ -130,7 +130,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publisher(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Portal]:
-    web = WebPortal(args.timeout)
+    web = WebPortal(WebClient(args.timeout))
     portal = SavedPortal(spark.read.parquet(args.saved_portal)) if args.saved_portal else web
     if args.saved_catalog:
         return spark.read.parquet(args.saved_catalog), portal

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterbook.schema import FIRST_SERVED_YEAR, LAST_SERVED_YEAR
+from quarterbook.schema import SERVED_YEARS
 
 PERIODS = range(1, 13)
 
@@ -24,13 +24,19 @@ def quarter_from_path(path: Column) -> Column:
 
 
 def is_served(year: Column) -> Column:
-    """Whether queries may see this year. False for null."""
-    return year.isNotNull() & year.between(FIRST_SERVED_YEAR, LAST_SERVED_YEAR)
+    """Whether queries may see this year; null for null."""
+    # Unlike a range test, a list has Spark work out a cleaned year only once.
+    return year.isin(*SERVED_YEARS)
+
+
+def is_unserved(year: Column) -> Column:
+    """Whether the year is null or one that queries may not see."""
+    return ~is_served(year).eqNullSafe(True)
 
 
 def is_month(period: Column) -> Column:
     """Whether a period is a calendar month, unlike the opening (0) and closing (998) periods."""
-    return period.between(PERIODS[0], PERIODS[-1])
+    return period.isin(*PERIODS)
 
 
 def month_index(year: Column, period: Column) -> Column:

@@ -1,5 +1,7 @@
 """Exact money. Amounts are published as doubles, whose sums would depend on the row order."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,12 @@ def is_finite(posted: Column) -> Column:
 
 def to_cents(posted: Column) -> Column:
     """The amount to the cent, halves going away from zero; null unless it is finite."""
-    return F.when(is_finite(posted), posted.try_cast(AMOUNT_TYPE))
+    # Casting a double goes through its text, which is slow. Nearly all amounts are whole cents of
+    # under 15 digits, and for those integer arithmetic gives the same result.
+    cents = F.rint(posted * 100)
+    is_whole_cents = (F.abs(cents) < 1e15) & (cents / 100 == posted)
+    from_cents = cents.try_cast("bigint").try_cast("decimal(15,0)") * Decimal("0.01")
+    return F.when(is_whole_cents, from_cents).when(is_finite(posted), posted.try_cast(AMOUNT_TYPE))
 
 
 def or_zero(amount: Column) -> Column:

@@ -8,13 +8,12 @@ of whichever of its contexts is surest.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.fiscal import account_family
+from quarterbook.functions.fiscal import account_family, is_served
 from quarterbook.functions.rows import fingerprint, row_count
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.cleaning import clean_year_and_period
 from quarterbook.operators.lookup import lookup
 from quarterbook.operators.picking import commonest
-from quarterbook.schema import FIRST_SERVED_YEAR
 
 BASELINE_CONTEXT = ("fund_code",)
 CONTEXTS = (
@@ -42,7 +41,7 @@ def suggest_classes(ledger: DataFrame, test_year: int) -> DataFrame:
     role = (
         F.when(is_blank(label) | (label == "N/A"), "impute")
         .when(year == test_year, "test")
-        .when(year.between(FIRST_SERVED_YEAR, test_year - 1), "train")
+        .when(is_served(year) & (year < test_year), "train")
     )
     line = ("source_file", "line_no", "row_role", "class_fld")
     rows = (

@@ -5,12 +5,13 @@ its information content, less that of the agency's average posting, in bits. So
 stands out in an agency that uses three accounts, and much less in one that uses three hundred.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.rows import fingerprint
 from quarterbook.operators.cleaning import served_actuals
 from quarterbook.operators.lookup import lookup
+from quarterbook.operators.picking import top_per_key
 from quarterbook.session import materialize
 
 CODE_TRAITS = ("fund_code", "class_fld", "deptid", "account")
@@ -52,9 +53,8 @@ def score_postings(ledger: DataFrame) -> DataFrame:
 
 def most_unusual(scored: DataFrame, per_agency: int = 25) -> DataFrame:
     """A work list for auditors: each agency's highest scores, numbered by `agency_rank`."""
-    order = Window.partitionBy("agencynbr").orderBy(F.desc("score"), "source_file", "line_no")
-    ranked = scored.withColumn("agency_rank", F.row_number().over(order))
-    return ranked.where(F.col("agency_rank") <= per_agency)
+    order = [F.desc("score"), "source_file", "line_no"]
+    return top_per_key(scored, ["agencynbr"], order, per_agency, "agency_rank")
 
 
 def _size_class(amount: Column) -> Column:

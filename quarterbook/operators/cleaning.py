@@ -78,5 +78,4 @@ def served_actuals(ledger: DataFrame) -> DataFrame:
 def in_months(served: DataFrame) -> DataFrame:
     """The served postings of periods 1 to 12, with their `month_index` as `month`."""
     year, period = F.col("fiscal_year"), F.col("accounting_period")
-    month = F.when(is_served(year) & is_month(period), month_index(year, period))
-    return served.where(is_month(period)).withColumn("month", month)
+    return served.where(is_month(period)).withColumn("month", month_index(year, period))

@@ -112,10 +112,18 @@ def _strip_common_ends(members: DataFrame) -> DataFrame:
     length = F.max("anchor_length")
     head = F.least(_common_start(F.min("rest"), F.max("rest")), length)
     tail = F.least(_common_start(F.min(backwards), F.max(backwards)), length - head)
-    ends = members.groupBy("bucket").agg(head.alias("head"), tail.alias("tail"))
+    # Different cuts often crowd the same texts together. Merging buckets loses no pair, so these
+    # are named after their anchors and then divided once.
+    anchors = F.bit_xor(F.when(F.col("is_anchor"), F.xxhash64("text_id")))
+    ends = members.groupBy("bucket").agg(
+        head.alias("head"), tail.alias("tail"), anchors.alias("merged")
+    )
     middle = F.substr("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
-    return lookup(members, ends, ["bucket"]).select(
-        "text_id", "bucket", middle.alias("rest"), "extra", "is_anchor"
+    return (
+        lookup(members, ends, ["bucket"])
+        .withColumns({"bucket": F.col("merged"), "rest": middle})
+        .select("text_id", "bucket", "rest", "extra", "is_anchor")
+        .distinct()
     )
 
 

@@ -1,16 +1,26 @@
-"""Pick one row or value per key. Both aggregate before the shuffle, so hot keys cost nothing."""
+"""Pick one row or value per key. Each task picks before the shuffle, so hot keys cost nothing."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
+    """Each key's first `count` rows by `order`, numbered from 1 as `name`.
+
+    For counts up to `spark.sql.optimizer.windowGroupLimitThreshold` (1,000), Spark applies the
+    limit on the map side, so a key's task gets only `count` rows from each other task.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= count)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that sorts last by `order`."""
-    others = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
-    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*rows.columns)
+    return top_per_key(rows, keys, [F.desc(name) for name in order], 1, "_place").drop("_place")
 
 
 def commonest(value: Column | str, count: Column | str) -> Column:

@@ -1,19 +1,16 @@
 """Load every published file into one typed table, to look at a dataset before declaring it."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from quarterbook.functions.csv import split_fields, split_values
+from quarterbook.functions.csv import split_fields
 from quarterbook.notices import warn_about
 from quarterbook.operators.lookup import lookup
-from quarterbook.plans.ingest import fetch_resources, supplied_files
-from quarterbook.schema import unique_names
+from quarterbook.plans.ingest import fetch_resources, supplied_files, warn_about_failures
 from quarterbook.session import materialize
 from quarterbook.sources.catalog import listed_resources
-from quarterbook.sources.inference import MISSING_TOKENS, convert, infer_types
+from quarterbook.sources.inference import infer_schema, typed_rows
 from quarterbook.sources.portal import Portal
 from quarterbook.sources.records import decode_folder
 from quarterbook.storage import Location
@@ -31,6 +28,7 @@ def load_exploration_table(
     spark = responses.sparkSession
     Location(spark, downloads).make_folder()
     fetched = fetch_resources(listed_resources(responses), portal, downloads)
+    warn_about_failures(fetched)
     # From here on a file goes by the name of its download, which no reader mistakes for hidden.
     files = supplied_files(fetched).select(
         F.col("copy_name").alias("file_name"),
@@ -42,7 +40,7 @@ def load_exploration_table(
     shapes = materialize(files.join(_measure(records), "file_name", "left"))
 
     schema = _first_file_schema(records, shapes)
-    typed = _typed_rows(records, schema)
+    typed = typed_rows(records, schema)
     report = materialize(_outcomes(shapes, typed, len(schema)))
     is_appended = F.col("outcome") == "appended"
     if schema.fields:
@@ -66,27 +64,7 @@ def _first_file_schema(records: DataFrame, shapes: DataFrame) -> StructType:
     first = shapes.where("is_readable AND data_rows > 0").orderBy("listed_at").first()
     if first is None:
         return StructType()
-    inferred = infer_types(records.where(F.col("file_name") == first.file_name)).collect()
-    inferred.sort(key=lambda column: column.column_no)
-    headers = (re.sub(r"\W+", "_", column.header_name).strip("_").lower() for column in inferred)
-    names = unique_names(header or "column" for header in headers)
-    types = (DataType.fromDDL(column.inferred_type) for column in inferred)
-    return StructType(list(map(StructField, names, types)))
-
-
-def _typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
-    """Each data record as a `row` of the schema, and whether it `fits` without losing a value."""
-    columns, fits = [], F.lit(True)
-    for index, field in enumerate(schema):
-        value = F.get("values", index)
-        inferred_type = field.dataType.simpleString()
-        converted = convert(value, inferred_type)
-        columns.append(converted.alias(field.name))
-        if inferred_type != "string":
-            fits &= value.isNull() | converted.isNotNull()
-    values = split_values(F.col("record"), MISSING_TOKENS)
-    data = records.where("NOT is_header").withColumn("values", values)
-    return data.select("file_name", F.struct(*columns).alias("row"), fits.alias("fits"))
+    return infer_schema(records.where(F.col("file_name") == first.file_name))
 
 
 def _outcomes(shapes: DataFrame, typed: DataFrame, table_width: int) -> DataFrame:

@@ -63,12 +63,9 @@ def ingest(
     outcomes = land_changes(responses, portal, known, raw_path)
     state.write(upsert_state(known, outcomes.where("outcome = 'landed'"), retrieved_at))
 
-    has_failed = F.col("outcome") == "failed"
-    counts = outcomes.agg(*change_counts(), F.count_if(has_failed).alias("failed_count")).first()
-    report = IngestReport(outcomes, **counts.asDict(), rejected_responses=rejected)
-    if report.failed_count:
-        failures = outcomes.where(has_failed).select("resource_id", "resource_name", "error")
-        warn_about(failures, "failed resources")
+    counts = outcomes.agg(*change_counts()).first().asDict()
+    failed = warn_about_failures(outcomes)
+    report = IngestReport(outcomes, **counts, failed_count=failed, rejected_responses=rejected)
     log.info("ingest finished, %s", report)
     return report
 
@@ -108,6 +105,12 @@ def fetch_resources(resources: DataFrame, portal: Portal, folder: str) -> DataFr
     return materialize(resources.join(downloads, "resource_id", "left").withColumn("error", error))
 
 
+def warn_about_failures(fetched: DataFrame) -> int:
+    """Log the resources that could not be fetched, and return their number."""
+    failures = fetched.where("error IS NOT NULL").select("resource_id", "resource_name", "error")
+    return warn_about(failures, "failed resources")
+
+
 def supplied_files(fetched: DataFrame) -> DataFrame:
     """One row per `file_name`: the last resource in listing order that was fetched under it."""
     successes = fetched.where("copy_name IS NOT NULL")

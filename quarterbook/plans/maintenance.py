@@ -1,13 +1,13 @@
 """Keep silver's files few and its years affordable to query."""
 
 import re
-from itertools import accumulate
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.csv import parse_integer
-from quarterbook.functions.fiscal import is_served
+from quarterbook.functions.fiscal import is_unserved
 from quarterbook.functions.money import total
 from quarterbook.functions.rows import row_count
 from quarterbook.operators.cleaning import postings
@@ -20,8 +20,6 @@ from quarterbook.storage import Location
 
 TARGET_FILE_BYTES = 128 << 20
 
-# Neighbouring rows move to their new file together, which keeps them as compressible as they were.
-_ROWS_MOVED_TOGETHER_LOG2 = 10
 _LISTING_SCHEMA = (
     "path string, modificationTime timestamp, length bigint, content binary, fiscal_year int"
 )
@@ -44,7 +42,7 @@ def scan_sizes(objects: DataFrame, prefix: str = "silver/FISCAL_YEAR=") -> DataF
             F.count_if(F.col("size_bytes") < TARGET_FILE_BYTES).alias("small_files"),
         )
         .withColumn("over_budget", F.col("total_bytes") > SCAN_LIMIT_BYTES)
-        .withColumn("served", is_served(F.col("fiscal_year")))
+        .withColumn("served", ~is_unserved(F.col("fiscal_year")))
     )
 
 
@@ -67,9 +65,7 @@ def compact(spark: SparkSession, silver: str, file_bytes: int = TARGET_FILE_BYTE
             if years := differing_years(old, new):
                 raise RuntimeError(f"compaction would change the rows of {years}")
 
-        gathered = old.withColumn("_file", _new_file(wanted))
-        gathered = gathered.repartitionById(sum(wanted.values()), "_file").drop("_file")
-        stored = replace_partitions(gathered, silver, "fiscal_year", check=check)
+        stored = replace_partitions(_gather(stored, wanted), silver, "fiscal_year", check=check)
     return _report(stored, before, _layout(spark, silver))
 
 
@@ -99,13 +95,13 @@ def _layout(spark: SparkSession, silver: str) -> DataFrame:
     )
 
 
-def _new_file(wanted: dict[int | None, int]) -> Column:
-    """The number of a row's new file, where each year has its own range of `wanted` numbers."""
-    stretch = F.shiftright("_metadata.row_index", _ROWS_MOVED_TOGETHER_LOG2)
-    turn = F.hash("_metadata.file_path").cast("bigint") + stretch
-    ranges = zip(wanted.items(), accumulate(wanted.values(), initial=0))
-    choices = [
-        F.when(F.col("fiscal_year").eqNullSafe(year), first + F.pmod(turn, files))
-        for (year, files), first in ranges
+def _gather(stored: DataFrame, wanted: dict[int | None, int]) -> DataFrame:
+    """The rows of the `wanted` years, each year in no more than that many tasks."""
+    # A year that fills several files is not shuffled: each task just reads several old files.
+    large = [
+        stored.where(in_partitions("fiscal_year", [year])).coalesce(files)
+        for year, files in wanted.items()
+        if files > 1
     ]
-    return F.coalesce(*choices).cast("int")
+    small = in_partitions("fiscal_year", [year for year, files in wanted.items() if files == 1])
+    return reduce(DataFrame.union, large, stored.where(small).repartition("fiscal_year"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.money import total
 from quarterbook.functions.rows import row_count
 from quarterbook.operators.cleaning import postings
-from quarterbook.plans import changes, exploration, maintenance, serving, silver
-from quarterbook.plans.ingest import ingest, supplied_files
+from quarterbook.plans import changes, exploration, ingest, maintenance, serving, silver
 from quarterbook.plans.refresh import refresh
 from quarterbook.plans.restore import archived_publisher, restore_store
 from quarterbook.schema import DROPPED_COLUMNS, LEDGER_COLUMNS
@@ -51,10 +50,18 @@ def change_summary(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
+def fetch_resources(spark: SparkSession, archive: str) -> DataFrame:
+    """A link check: try every listed file, and give its size and digest or why it failed."""
+    responses, portal = archived_publisher(spark, archive)
+    downloads = scratch_folder(spark, "downloads")
+    fetched = ingest.fetch_resources(listed_resources(responses), portal, downloads)
+    return fetched.select("resource_id", "url", "size_bytes", "sha256", "error")
+
+
 def ingest_incremental(spark: SparkSession, archive: str) -> DataFrame:
     """Run the monthly ingest, and tell what became of each listed resource."""
     store = restore_store(spark, archive, raw=True, state=True)
-    report = ingest(*archived_publisher(spark, archive), store.state, store.raw)
+    report = ingest.ingest(*archived_publisher(spark, archive), store.state, store.raw)
     return report.outcomes.withColumnRenamed("resource_name", "file_name").select(
         "resource_id", "file_name", "change_status", "outcome", "size_bytes", "sha256"
     )
@@ -63,8 +70,8 @@ def ingest_incremental(spark: SparkSession, archive: str) -> DataFrame:
 def ingest_backfill(spark: SparkSession, archive: str) -> DataFrame:
     """Run a first load into an empty store, and list the raw folder with each file's supplier."""
     store = restore_store(spark, archive)
-    report = ingest(*archived_publisher(spark, archive), store.state, store.raw)
-    suppliers = supplied_files(report.outcomes).select("file_name", "resource_id", "sha256")
+    report = ingest.ingest(*archived_publisher(spark, archive), store.state, store.raw)
+    suppliers = ingest.supplied_files(report.outcomes).select("file_name", "resource_id", "sha256")
     stored = folder_files(spark, store.raw)
     return stored.join(suppliers, "file_name", "left").select(
         "file_name", "resource_id", "size_bytes", "sha256"

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from quarterbook.functions.fiscal import is_served
 from quarterbook.plans.silver import read_silver
-from quarterbook.schema import FIRST_SERVED_YEAR, LAST_SERVED_YEAR
+from quarterbook.schema import SERVED_YEARS
 from quarterbook.sinks.exports import export_csv
 from quarterbook.storage import Location
 
@@ -69,7 +69,7 @@ def publish_table(
         at=folder.uri,
     )
 
-    served = {f"fiscal_year={year}" for year in range(FIRST_SERVED_YEAR, LAST_SERVED_YEAR + 1)}
+    served = {f"fiscal_year={year}" for year in SERVED_YEARS}
     stored = served.intersection(folder.names())
     declared = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     for partition in sorted(stored - declared):

@@ -5,11 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.operators.cleaning import to_silver
 from quarterbook.quality.profile import empty_columns, profile_columns
 from quarterbook.schema import DROPPED_COLUMNS, LEDGER_COLUMNS, SILVER_SCHEMA, columns
+from quarterbook.session import default_settings
 from quarterbook.sinks.exports import write_manifest
 from quarterbook.sinks.tables import read_table, replace_partitions, replace_table
 from quarterbook.sources.ledger_csv import read_ledger_csv, read_typed_csv
 from quarterbook.storage import Location, check_apart, is_hidden
 
+# Shuffled rows shrink to between a quarter and an eighth when they are stored as Parquet.
+_LARGE_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "768m"}
+
 
 def read_silver(spark: SparkSession, silver: str) -> DataFrame:
     """The stored table with whichever columns it was built with; the usual ones if it is empty."""
@@ -36,12 +40,13 @@ def raw_to_silver(spark: SparkSession, raw: str, silver: str, manifest: str) ->
 def rebuild_typed(spark: SparkSession, raw: str, silver: str, manifest: str) -> DataFrame:
     """Replace all of silver from the `.csv` files, with integer department and account.
 
-    Rows are gathered by year. A small year becomes one file, and a large one is split among tasks
-    by the session's advisory partition size. Returns the stored table.
+    Rows are gathered by year. A small year becomes one file, and a large one is split among as many
+    tasks as give large files. Returns the stored table.
     """
     _check_locations(spark, silver, manifest, raw=raw)
     rows = to_silver(read_typed_csv(spark, raw)).hint("rebalance", "fiscal_year")
-    stored = replace_table(rows, silver, "fiscal_year")
+    with default_settings(spark, _LARGE_FILES):
+        stored = replace_table(rows, silver, "fiscal_year")
     write_manifest(spark, manifest, DROPPED_COLUMNS)
     return stored
 

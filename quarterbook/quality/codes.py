@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.fiscal import clean_integer
 from quarterbook.functions.rows import row_count
 from quarterbook.functions.text import blank_to_null, is_integer_text
+from quarterbook.operators.picking import top_per_key
 from quarterbook.operators.reshape import stack_codes
 from quarterbook.schema import NUMERIC_CODE_COLUMNS
 
@@ -26,15 +27,9 @@ def non_integer_codes(
     ledger: DataFrame, columns: Sequence[str] = NUMERIC_CODE_COLUMNS, examples: int = 5
 ) -> DataFrame:
     """The first few codes of each column that are not integers, in text order with null first."""
-    # Spark applies a rank limit before the shuffle, so each task sends only its own first few.
-    position = F.row_number().over(Window.partitionBy("column_name").orderBy("code"))
-    return (
-        distinct_codes(ledger, columns)
-        .where("NOT is_integer")
-        .withColumn("example_no", position)
-        .where(F.col("example_no") <= examples)
-        .select("column_name", "example_no", "code", "row_count")
-    )
+    odd = distinct_codes(ledger, columns).where("NOT is_integer")
+    first = top_per_key(odd, ["column_name"], ["code"], examples, "example_no")
+    return first.select("column_name", "example_no", "code", "row_count")
 
 
 def year_and_period_spellings(ledger: DataFrame) -> DataFrame:

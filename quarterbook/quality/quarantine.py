@@ -34,7 +34,7 @@ def quarantine_lines(spark: SparkSession, raw: str, clean: str, quarantine: str)
     """
     check_apart(spark, raw=raw, clean=clean, quarantine=quarantine)
     lines = materialize(_with_fault(scan_lines(spark, raw)))
-    blocks = _describe_blocks(lines)
+    blocks = materialize(_describe_blocks(lines))
 
     # A header nearly always has a fault of its own. Only the rare one that looks like data has to
     # be searched for among the sound lines, so those need not be shuffled.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.fiscal import (
     is_month,
     is_served,
+    is_unserved,
     named_quarter,
     quarter_index,
     quarter_of_period,
@@ -97,11 +98,11 @@ def control_totals(ledger: DataFrame) -> DataFrame:
             row_count("raw_rows"),
             F.count_if(is_served(year)).alias("served_rows"),
             F.count_if(year.isNull()).alias("null_year_rows"),
-            F.count_if(year.isNotNull() & ~is_served(year)).alias("out_of_range_rows"),
+            F.count_if(~is_served(year)).alias("out_of_range_rows"),
             F.count_if(F.isnull("amount")).alias("no_amount_rows"),
             total("amount").alias("raw_amount"),
             total("amount", where=is_served(year)).alias("served_amount"),
-            total("amount", where=~is_served(year)).alias("hidden_amount"),
+            total("amount", where=is_unserved(year)).alias("hidden_amount"),
         )
     )
 

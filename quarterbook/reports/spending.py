@@ -1,6 +1,6 @@
 """Who spent how much on what, year by year."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.fiscal import PERIODS, is_month, quarter_from_path
@@ -8,6 +8,7 @@ from quarterbook.functions.money import ratio, total
 from quarterbook.functions.rows import row_count
 from quarterbook.operators.cleaning import served_actuals, served_postings
 from quarterbook.operators.lookup import lookup
+from quarterbook.operators.picking import top_per_key
 from quarterbook.session import materialize
 
 
@@ -37,7 +38,7 @@ def spend_rollup(ledger: DataFrame) -> DataFrame:
         .agg(depth, F.sum("row_count").alias("row_count"), total("amount").alias("total_amount"))
     )
 
-    def line_at(level):
+    def line_at(level: Column) -> Column:
         path = (F.when(level > index, F.col(name)).alias(name) for index, name in enumerate(levels))
         return F.struct(level.alias("level"), *path).alias("parent")
 
@@ -84,13 +85,10 @@ def top_accounts(ledger: DataFrame, count: int = 10) -> DataFrame:
         .select(agency_year, "account", "total_amount")
     )
     spent = accounts.groupBy("agency_year").agg(F.sum("total_amount").alias("spent"))
-    largest_first = Window.partitionBy("agency_year").orderBy(
-        F.desc("total_amount"), F.asc_nulls_last("account")
-    )
-    so_far = F.sum("total_amount").over(largest_first)
+    largest_first = [F.desc("total_amount"), F.asc_nulls_last("account")]
+    so_far = F.sum("total_amount").over(Window.partitionBy("agency_year").orderBy("spend_rank"))
     return (
-        accounts.withColumn("spend_rank", F.row_number().over(largest_first))
-        .where(F.col("spend_rank") <= count)
+        top_per_key(accounts, ["agency_year"], largest_first, count, "spend_rank")
         .withColumn("so_far", so_far)
         .join(spent, "agency_year")
         .select(

@@ -79,8 +79,7 @@ AUDITED_PAIRS = (
 NUMERIC_CODE_COLUMNS = ("class_fld", "deptid", "account")
 
 # The fiscal years that queries may see. Rows of other years are stored but not served.
-FIRST_SERVED_YEAR = 2020
-LAST_SERVED_YEAR = 2050
+SERVED_YEARS = range(2020, 2050 + 1)
 
 POSTED_AMOUNT = "posted_total_amt"
 TEXT_COLUMNS = tuple(name for name in LEDGER_COLUMNS if name != POSTED_AMOUNT)

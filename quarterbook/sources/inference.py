@@ -1,9 +1,15 @@
-"""Infer column types from every value of every file, and convert fields to them."""
+"""Infer column types from every value of every file, and convert records to them."""
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-from quarterbook.functions.csv import is_decimal, split_fields
+from quarterbook.functions.csv import is_decimal, split_fields, split_values
+from quarterbook.operators.picking import commonest
+from quarterbook.schema import unique_names
+from quarterbook.sources.records import decode_folder
 
 # Fields that stand for a missing value.
 MISSING_TOKENS = ("", "N/A", "NA", "NULL", "NaN")
@@ -12,6 +18,13 @@ MISSING_TOKENS = ("", "N/A", "NA", "NULL", "NaN")
 _TYPES = ("bigint", "double", "string")
 
 
+def read_inferred_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files of an undeclared layout as one table, by position, in types that lose no value."""
+    decoded = decode_folder(spark, folder)
+    decoded.warn_about_undecodable()
+    return typed_rows(decoded.records, infer_schema(decoded.records)).select("row.*")
+
+
 def infer_types(records: DataFrame) -> DataFrame:
     """Per `file_name` and `column_no`: the `header_name`, `inferred_type` and `value_count`.
 
@@ -43,7 +56,38 @@ def infer_types(records: DataFrame) -> DataFrame:
     )
 
 
-def convert(value: Column, inferred_type: str) -> Column:
+def infer_schema(records: DataFrame) -> StructType:
+    """One schema for all the files: per position the commonest name and the widest type."""
+    has_values = F.col("value_count") > 0
+    type_no = F.when(has_values, F.array_position(F.lit(list(_TYPES)), F.col("inferred_type")))
+    found = (
+        infer_types(records)
+        .groupBy("column_no", "header_name")
+        .agg(F.count("*").alias("files"), F.max(type_no).alias("type_no"))
+        .groupBy("column_no")
+        .agg(commonest("header_name", "files").alias("name"), F.max("type_no").alias("type_no"))
+    )
+    columns = sorted(found.collect())
+    names = (re.sub(r"\W+", "_", column.name).strip("_").lower() or "column" for column in columns)
+    types = (_TYPES[column.type_no - 1] if column.type_no else "string" for column in columns)
+    return StructType(list(map(StructField, unique_names(names), map(DataType.fromDDL, types))))
+
+
+def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
+    """Each data record's `file_name`, its `row` in an inferred schema, and whether it `fits`."""
+    columns, fits = [], F.lit(True)
+    for index, field in enumerate(schema):
+        value, inferred_type = F.get("values", index), field.dataType.simpleString()
+        converted = _convert(value, inferred_type)
+        columns.append(converted.alias(field.name))
+        if inferred_type != "string":
+            fits &= value.isNull() | converted.isNotNull()
+    values = split_values(F.col("record"), MISSING_TOKENS)
+    data = records.where("NOT is_header").withColumn("values", values)
+    return data.select("file_name", F.struct(*columns).alias("row"), fits.alias("fits"))
+
+
+def _convert(value: Column, inferred_type: str) -> Column:
     """A value in an inferred type; null if it does not fit. `7.0` fits an integer."""
     if inferred_type == "bigint":
         is_whole = value.rlike(r"\A *[+-]?[0-9]{1,18} *(?:\.0+)?\z")

@@ -1,9 +1,10 @@
 """Fetch published files. Executors download in parallel, straight into shared storage."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -36,45 +37,23 @@ class Portal(Protocol):
 
 
 @dataclass(frozen=True)
-class WebPortal:
-    """The live publisher. Addresses come from its catalog, so only `schemes` are followed."""
+class WebClient:
+    """How tasks reach the publisher. Its catalog names the addresses, so only `schemes` are used.
+
+    `opener` works like `urlopen`; pass another to add credentials or a proxy.
+    """
 
     timeout_seconds: float = 60
     schemes: tuple[str, ...] = ("http", "https")
+    opener: Callable = urlopen
 
-    def catalog(self, spark: SparkSession, urls: Sequence[str]) -> DataFrame:
-        """Ask for each dataset's listing once. Datasets are numbered from 1 in the order given."""
-        datasets = spark.createDataFrame(list(enumerate(urls, 1)), "dataset_id bigint, url string")
-        return materialize(run_file_tasks(datasets, self._ask, RESPONSE_SCHEMA))
-
-    def download(self, resources: DataFrame, folder: str) -> DataFrame:
-        work = _spread(resources.select("resource_id", "url"))
-        return run_file_tasks(work, self._copy, DOWNLOAD_SCHEMA, folder)
-
-    def open(self, url: str):
-        """Start a request. Override this to add credentials or a proxy."""
-        return urlopen(quote(url, safe="%/:?#[]@!$&'()*+,;="), timeout=self.timeout_seconds)
-
-    def _ask(self, row: dict) -> Iterable[dict]:
-        answer = {**row, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
-        try:
-            body = b"".join(self._chunks(row["url"])).decode("utf-8-sig", errors="replace")
-            answer.update(http_status=200, body=body)
-        except _TRANSFER_ERRORS as error:
-            answer.update(http_status=error.code if isinstance(error, HTTPError) else None)
-        return [answer]
-
-    def _copy(self, row: dict, folder: TaskFolder) -> Iterable[dict]:
-        try:
-            return [_save(row["resource_id"], self._chunks(row["url"]), folder)]
-        except _TRANSFER_ERRORS as error:
-            return [{"resource_id": row["resource_id"], "error": str(error)}]
-
-    def _chunks(self, url: str) -> Iterator[bytes]:
+    def chunks(self, url: str) -> Iterator[bytes]:
+        """The body at an address, piece by piece. Raises if it ends before its announced length."""
         if urlsplit(url).scheme not in self.schemes:
             raise ValueError(f"only {', '.join(self.schemes)} addresses are fetched")
         received = 0
-        with self.open(url) as response:
+        escaped = quote(url, safe="%/:?#[]@!$&'()*+,;=")
+        with self.opener(escaped, timeout=self.timeout_seconds) as response:
             while chunk := response.read(CHUNK_BYTES):
                 received += len(chunk)
                 yield chunk
@@ -83,6 +62,22 @@ class WebPortal:
             raise OSError(f"the transfer ended after {received} of {announced} bytes")
 
 
+@dataclass(frozen=True)
+class WebPortal:
+    """The live publisher."""
+
+    client: WebClient = WebClient()
+
+    def catalog(self, spark: SparkSession, urls: Sequence[str]) -> DataFrame:
+        """Ask for each dataset's listing once. Datasets are numbered from 1 in the order given."""
+        datasets = spark.createDataFrame(list(enumerate(urls, 1)), "dataset_id bigint, url string")
+        return materialize(run_file_tasks(datasets, partial(_ask, self.client), RESPONSE_SCHEMA))
+
+    def download(self, resources: DataFrame, folder: str) -> DataFrame:
+        work = _spread(resources.select("resource_id", "url"))
+        return run_file_tasks(work, partial(_copy_live, self.client), DOWNLOAD_SCHEMA, folder)
+
+
 @dataclass(frozen=True)
 class SavedPortal:
     """A table of the publisher's answers (`url`, `http_status`, `body`), for runs offline."""
@@ -94,6 +89,23 @@ class SavedPortal:
         return run_file_tasks(work, _copy_saved, DOWNLOAD_SCHEMA, folder)
 
 
+def _ask(client: WebClient, row: dict) -> Iterable[dict]:
+    answer = {**row, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+    try:
+        body = b"".join(client.chunks(row["url"])).decode("utf-8-sig", errors="replace")
+        answer.update(http_status=200, body=body)
+    except _TRANSFER_ERRORS as error:
+        answer.update(http_status=error.code if isinstance(error, HTTPError) else None)
+    return [answer]
+
+
+def _copy_live(client: WebClient, row: dict, folder: TaskFolder) -> Iterable[dict]:
+    try:
+        return [_save(row["resource_id"], client.chunks(row["url"]), folder)]
+    except _TRANSFER_ERRORS as error:
+        return [{"resource_id": row["resource_id"], "error": str(error)}]
+
+
 def _copy_saved(row: dict, folder: TaskFolder) -> Iterable[dict]:
     status = row["http_status"]
     if status == 200 and row["body"] is not None:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.session import scratch_folder
-from quarterbook.sources import catalog, ledger_csv
+from quarterbook.sources import catalog, inference, ledger_csv
 from quarterbook.sources.archive import load, restore_raw_folder
-from quarterbook.sources.inference import infer_types
 from quarterbook.sources.listing import list_objects
 from quarterbook.sources.records import decode_folder
 
@@ -43,4 +42,9 @@ def read_mixed_encoding(spark: SparkSession, archive: str) -> DataFrame:
 
 def infer_file_types(spark: SparkSession, archive: str) -> DataFrame:
     """The type that each raw file's values give each of its columns, to see where files differ."""
-    return infer_types(decode_folder(spark, restore_raw_folder(spark, archive)).records)
+    return inference.infer_types(decode_folder(spark, restore_raw_folder(spark, archive)).records)
+
+
+def read_inferred_csv(spark: SparkSession, archive: str) -> DataFrame:
+    """The raw folder as one table, with names and types inferred instead of declared."""
+    return inference.read_inferred_csv(spark, restore_raw_folder(spark, archive))

@@ -2,16 +2,17 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from quarterbook.functions.fiscal import is_served
+from quarterbook.functions.fiscal import is_unserved
 from quarterbook.functions.money import is_finite
 from quarterbook.functions.rows import row_count
 from quarterbook.functions.text import is_filled
 from quarterbook.operators.cleaning import clean_year_and_period
+from quarterbook.operators.picking import top_per_key
 from quarterbook.operators.reshape import stack_codes, stack_pairs
 from quarterbook.schema import AUDITED_PAIRS, DIMENSION_PAIRS, POSTED_AMOUNT, columns
 from quarterbook.session import materialize, scratch_scope
@@ -81,7 +82,7 @@ class MonthlyQuality(Monitor):
             .groupBy(month, "source_file")
             .agg(
                 row_count(),
-                F.count_if(~is_served(F.col("fiscal_year"))).alias("bad_year_rows"),
+                F.count_if(is_unserved(F.col("fiscal_year"))).alias("bad_year_rows"),
                 F.count_if(F.isnull("accounting_period")).alias("bad_period_rows"),
                 F.count_if(~is_finite(F.col(POSTED_AMOUNT))).alias("no_amount_rows"),
             )
@@ -117,10 +118,8 @@ class DescriptionConflicts(Monitor):
 
     def _report(self, aggregate: DataFrame) -> DataFrame:
         counts = aggregate.groupBy(*_CODE).agg(row_count("description_count"))
-        in_order = Window.partitionBy(*_CODE).orderBy("first_seen", "description")
         return (
-            aggregate.withColumn("turn", F.row_number().over(in_order))
-            .where("turn <= 2")
+            top_per_key(aggregate, _CODE, ["first_seen", "description"], 2, "turn")
             .groupBy(*_CODE)
             .agg(
                 F.min_by("description", "turn").alias("first_description"),

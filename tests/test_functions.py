@@ -48,6 +48,15 @@ def test_amounts_are_exact_to_the_cent(spark):
     check(spark, money.to_cents, cases | dict.fromkeys(unusable), "double")
 
 
+@settings(max_examples=6, deadline=None, database=None)
+@given(st.lists(st.floats() | st.integers(-(10**16), 10**16).map(lambda n: n / 100), min_size=200))
+def test_quick_and_slow_rounding_agree(spark, amounts):
+    def both(posted):
+        return F.struct(money.to_cents(posted), posted.try_cast("decimal(17,2)"))
+
+    assert all(quick == slow for quick, slow in apply(spark, both, amounts, "double"))
+
+
 def test_only_plain_numbers_are_amounts(spark):
     good = {"1.20E+03": 1200.0, " -.5 ": -0.5, "7.": 7.0}
     bad = ["1,234.50", "(12.00)", "$12.00", "Inf", "12d", "0x1p3", ".", " "]

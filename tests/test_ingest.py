@@ -2,6 +2,7 @@ import io
 import json
 from pathlib import Path
 from urllib.error import HTTPError
+from urllib.request import urlopen
 
 import pytest
 
@@ -10,7 +11,7 @@ from quarterbook.plans.ingest import ingest, open_state
 from quarterbook.plans.restore import archived_publisher, restore_store
 from quarterbook.plans.store import Store
 from quarterbook.sinks.landing import land_files
-from quarterbook.sources.portal import WebPortal
+from quarterbook.sources.portal import WebClient, WebPortal
 from quarterbook.storage import Location
 from tests import naive
 from tests.support import Stopped, raw_files, read_files, read_rows, records, write_files
@@ -110,17 +111,15 @@ def test_state_may_not_lie_in_the_raw_folder(spark, awkward_archive, tmp_path):
         ingest(*archived_publisher(spark, awkward_archive), f"{tmp_path}/state", str(tmp_path))
 
 
-class UnreliablePortal(WebPortal):
+def unreliable_open(url: str, timeout: float):
     """Serves local files, but fails in the ways a web server does if the address says so."""
-
-    def open(self, url: str):
-        if "busy" in url:
-            raise HTTPError(url, 503, "Service Unavailable", {}, None)
-        if "cut" in url:
-            response = io.BytesIO(b"half")
-            response.headers = {"Content-Length": "8"}
-            return response
-        return super().open(url)
+    if url.endswith("busy.csv"):
+        raise HTTPError(url, 503, "Service Unavailable", {}, None)
+    if url.endswith("cut.csv"):
+        response = io.BytesIO(b"half")
+        response.headers = {"Content-Length": "8"}
+        return response
+    return urlopen(url, timeout=timeout)
 
 
 def publish(folder: Path, names: list[str]) -> str:
@@ -134,9 +133,9 @@ def test_failed_downloads_are_reported_and_leave_no_trace(spark, tmp_path, caplo
     listing = publish(tmp_path / "site", ["good file.csv", "busy.csv", "cut.csv", "gone.csv"])
     store = Store(str(tmp_path / "my store"))
     write_files(Path(store.raw), {"cut.csv": b"earlier version"})
-    portal = UnreliablePortal(schemes=("file",))
+    portal = WebPortal(WebClient(schemes=("file",), opener=unreliable_open))
 
-    responses = portal.catalog(spark, [listing, "file:///busy", "file:///nowhere"])
+    responses = portal.catalog(spark, [listing, "file:///busy.csv", "file:///nowhere"])
     report = ingest(responses, portal, store.state, store.raw)
 
     assert [row.http_status for row in sorted(responses.collect())] == [200, 503, None]
@@ -149,7 +148,7 @@ def test_failed_downloads_are_reported_and_leave_no_trace(spark, tmp_path, caplo
 
 def test_a_catalog_cannot_make_executors_read_their_own_files(spark, tmp_path):
     listing = publish(tmp_path / "site", ["good file.csv"])
-    responses = WebPortal(schemes=("file",)).catalog(spark, [listing])
+    responses = WebPortal(WebClient(schemes=("file",))).catalog(spark, [listing])
     store = Store(str(tmp_path / "store"))
     assert ingest(responses, WebPortal(), store.state, store.raw).failed_count == 1
     assert read_files(store.raw) == {}

@@ -1,5 +1,6 @@
 """The skew-proof building blocks, against obvious versions and on inputs built to overload them."""
 
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 from fractions import Fraction
@@ -14,6 +15,7 @@ from quarterbook.operators import near_matches as matching
 from quarterbook.operators import overlaps
 from quarterbook.operators.components import linked_components
 from quarterbook.operators.lookup import lookup
+from quarterbook.operators.picking import last_per_key
 from quarterbook.operators.running import number_rows
 from quarterbook.operators.versions import with_previous_time
 from tests import naive
@@ -48,6 +50,12 @@ def test_a_small_lookup_shuffles_nothing(skewed, keyed):
     assert "Exchange hashpartitioning" not in physical_plan(lookup(skewed, keyed, ["key"]))
 
 
+def test_the_last_row_of_a_key_is_picked_before_the_shuffle(keyed):
+    rows = keyed.withColumn("key", F.col("key") % 3)
+    plan = physical_plan(last_per_key(rows, ["key"], ["value"]))
+    assert re.search(r"(?s)Exchange.*WindowGroupLimit [^\n]* Partial", plan)
+
+
 def test_numbering_in_blocks_equals_one_window(skewed):
     rows = skewed.withColumn("n", F.monotonically_increasing_id()).withColumn(
         "block", F.nullif(F.col("n") % 7, F.lit(3))

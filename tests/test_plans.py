@@ -62,5 +62,5 @@ def test_cleaning_raw_files_shuffles_nothing(spark, awkward_archive):
 def test_reports_on_silver_push_their_filters_into_the_scan(spark, awkward_archive):
     silver = read_silver(spark, restore_store(spark, awkward_archive, silver=True).silver)
     plan = physical_plan(spending.fund_period_crosstab(silver))
-    assert re.search(r"PartitionFilters: \[[^\]]*>= 2020", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*INSET 2020", plan)
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(ledger,ACTUALS\)", plan)

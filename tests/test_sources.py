@@ -4,6 +4,7 @@ from random import Random
 import pytest
 
 from quarterbook.sources import queries
+from quarterbook.sources.inference import read_inferred_csv
 from quarterbook.sources.ledger_csv import read_ledger_csv
 from quarterbook.sources.listing import list_objects
 from quarterbook.sources.records import decode_folder
@@ -103,3 +104,24 @@ def test_inferred_types(spark, archive):
             values = naive.column_values(rows, index)
             expected.append((name, index + 1, header, naive.inferred_type(values), len(values)))
     assert_same_rows(queries.infer_file_types(spark, archive), expected)
+
+
+def test_one_inferred_schema_holds_every_file(spark, tmp_path):
+    files = {
+        "a": b"Id,Amount,Note,Unused\n007,1,2,\n",
+        "b": b"Id,Amount,Note,Unused\nN/A,1e1,x\n",
+        "c": b"Key,Sum\n-3, .5\n",
+    }
+    rows = read_inferred_csv(spark, write_files(tmp_path, files))
+    assert rows.schema.simpleString() == "struct<id:bigint,amount:double,note:string,unused:string>"
+    assert_same_rows(rows, [(7, 1.0, "2", None), (None, 10.0, "x", None), (-3, 0.5, None, None)])
+
+
+def test_inferred_reading_loses_no_value(spark, sample_archive):
+    files = [naive.decode(body)[1] for body in naive.visible(raw_files(sample_archive)).values()]
+    table = queries.read_inferred_csv(spark, sample_archive).toArrow()
+    assert table.num_rows == sum(len(rows[1:]) for rows in files)
+    for index, column in enumerate(table.columns):
+        convert = {"int64": int, "double": float, "string": str}[str(column.type)]
+        written = (value for rows in files for value in naive.column_values(rows, index))
+        assert sorted(column.drop_null().to_pylist()) == sorted(map(convert, written))

@@ -106,3 +106,10 @@ def test_unusable_responses_are_set_aside(spark, awkward_archive, tmp_path):
     replay_rows(responses, feed)
     assert not feed.rejected().isEmpty()
     assert_same_rows(feed.rejected(), rejected_responses(responses.distinct()))
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_archive, tmp_path):
+    settings = spark.conf.getAll
+    replay_rows(load(spark, awkward_archive), MonthlyQuality(spark, str(tmp_path)), instalments=1)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "_checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == settings
