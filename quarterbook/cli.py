@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,10 @@ from quarterbook.quality.quarantine import quarantine_lines
 from quarterbook.quality.report import check_quality
 from quarterbook.session import build_session
 from quarterbook.sinks.tables import replace_table
+from quarterbook.sources.archive import table_path
 from quarterbook.sources.ledger_csv import stream_ledger_csv
+from quarterbook.sources.lines import read_loaded_lines
+from quarterbook.sources.listing import visible_files
 from quarterbook.sources.portal import Portal, SavedPortal, WebClient, WebPortal
 from quarterbook.streaming.silver import SilverAppender
 
@@ -29,6 +33,7 @@ INCOMPLETE = 3
 
 SHOWN_ROWS = 100
 
+_CHANGED_ONLY = "parse only the raw files that changed since the last such run"
 _PATHS = {
     "archive": "folder of archived Parquet tables",
     "downloads": "folder to download into",
@@ -64,13 +69,19 @@ def _ingest(spark: SparkSession, args: Namespace) -> int | None:
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw folder into silver."""
-    build = silver.rebuild_typed if args.typed else silver.raw_to_silver
-    build(spark, args.raw, args.silver, args.manifest)
+    args.build(spark, args.raw, args.silver, args.manifest)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Ingest, transform and publish: the whole monthly run."""
-    return _status(refresh(*_publisher(spark, args), Store(args.store), args.database).ingest)
+    report = refresh(*_publisher(spark, args), Store(args.store), args.database, args.changed_only)
+    return _status(report.ingest)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Store the raw folder's numbered lines as an archive's ledger, for the named queries."""
+    lines = read_loaded_lines(spark, args.raw, visible_files(spark, args.raw))
+    _deliver(lines, table_path(args.archive, "ledger_raw"))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -165,11 +176,19 @@ def _parser() -> ArgumentParser:
     option = command("ingest", _ingest, "state", "raw", publisher=True).add_argument
     option("--dry-run", action="store_true", help="only count the changes per dataset")
 
-    option = command("transform", _transform, "raw", "silver", "manifest").add_argument
-    option("--typed", action="store_true", help="replace all years, with integer codes")
+    transform = command("transform", _transform, "raw", "silver", "manifest")
+    transform.set_defaults(build=silver.raw_to_silver)
+    option = partial(
+        transform.add_mutually_exclusive_group().add_argument, dest="build", action="store_const"
+    )
+    option("--changed-only", const=silver.update_changed_files, help=_CHANGED_ONLY)
+    option("--typed", const=silver.rebuild_typed, help="replace all years, with integer codes")
 
     option = command("refresh", _refresh, "store", publisher=True).add_argument
     option("--database", default="quarterbook", help="database to publish the table in")
+    option("--changed-only", action="store_true", help=_CHANGED_ONLY)
+
+    command("load", _load, "raw", "archive")
 
     option = command("stream", _stream, "raw", "silver").add_argument
     option("--every", metavar="INTERVAL", help="keep running, such as every '10 minutes'")

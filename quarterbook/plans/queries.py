@@ -117,6 +117,14 @@ def refresh_ledger(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
+def update_changed_files(spark: SparkSession, archive: str) -> DataFrame:
+    """Build silver, ingest, then parse only what was landed and rewrite only its years."""
+    store = restore_store(spark, archive, raw=True, state=True)
+    silver.update_changed_files(spark, store.raw, store.silver, store.manifest)
+    ingest.ingest(*archived_publisher(spark, archive), store.state, store.raw)
+    return silver.update_changed_files(spark, store.raw, store.silver, store.manifest)
+
+
 def load_exploration_table(spark: SparkSession, archive: str) -> DataFrame:
     """Load all listed files into a table typed after the first, and tell which of them fitted."""
     database = _new_database_name()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from quarterbook.notices import log
 from quarterbook.plans.ingest import IngestReport, ingest
 from quarterbook.plans.serving import publish_table
-from quarterbook.plans.silver import raw_to_silver
+from quarterbook.plans.silver import raw_to_silver, update_changed_files
 from quarterbook.plans.store import Store
 from quarterbook.sources.portal import Portal
 
@@ -20,15 +20,18 @@ class RefreshReport:
     table: str
 
 
-def refresh(responses: DataFrame, portal: Portal, store: Store, database: str) -> RefreshReport:
-    """Ingest, rebuild silver and publish it.
+def refresh(
+    responses: DataFrame, portal: Portal, store: Store, database: str, changed_only: bool = False
+) -> RefreshReport:
+    """Ingest, rebuild silver from all raw files or from the `changed_only`, and publish it.
 
-    Silver is rebuilt even if nothing was landed, because an earlier run may have stopped after its
-    ingest. So whatever went wrong, running again is the way to recover.
+    The transform runs even if nothing was landed, because an earlier run may have stopped after
+    its ingest. So whatever went wrong, running again is the way to recover.
     """
     spark = responses.sparkSession
     report = ingest(responses, portal, store.state, store.raw)
-    raw_to_silver(spark, store.raw, store.silver, store.manifest)
+    transform = update_changed_files if changed_only else raw_to_silver
+    transform(spark, store.raw, store.silver, store.manifest)
     table = publish_table(spark, store.silver, database)
     log.info("published %s", table)
     return RefreshReport(report, table)

@@ -1,14 +1,30 @@
 """Build silver, the cleaned ledger, from the raw folder."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quarterbook.notices import log
 from quarterbook.operators.cleaning import to_silver
+from quarterbook.operators.compare import differing_years
+from quarterbook.operators.lookup import LookupTable
 from quarterbook.quality.profile import empty_columns, profile_columns
 from quarterbook.schema import DROPPED_COLUMNS, LEDGER_COLUMNS, SILVER_SCHEMA, columns
-from quarterbook.session import default_settings
+from quarterbook.session import default_settings, materialize
 from quarterbook.sinks.exports import write_manifest
-from quarterbook.sinks.tables import read_table, replace_partitions, replace_table
+from quarterbook.sinks.snapshots import Snapshots
+from quarterbook.sinks.tables import (
+    in_partitions,
+    partitions_of,
+    read_for_update,
+    read_table,
+    replace_partitions,
+    replace_table,
+)
 from quarterbook.sources.ledger_csv import read_ledger_csv, read_typed_csv
+from quarterbook.sources.listing import visible_files
 from quarterbook.storage import Location, check_apart, is_hidden
 
 # Shuffled rows shrink to between a quarter and an eighth when they are stored as Parquet.
@@ -23,6 +39,15 @@ def read_silver(spark: SparkSession, silver: str) -> DataFrame:
     return read_table(spark, silver, columns(stored, fiscal_year="integer"))
 
 
+def open_for_update(spark: SparkSession, silver: str, schema: StructType) -> DataFrame:
+    """`read_for_update`, refusing a table built in another shape, as mixed files break reads."""
+    stored = read_for_update(spark, silver, schema)
+    if _has_years(spark, silver):
+        if differing := set(stored.dtypes) ^ set(read_silver(spark, silver).dtypes):
+            raise ValueError(f"{silver} was built with other columns: {sorted(differing)}")
+    return stored
+
+
 def raw_to_silver(spark: SparkSession, raw: str, silver: str, manifest: str) -> DataFrame:
     """Clean every raw file into silver, replacing the years they hold and keeping all others.
 
@@ -30,13 +55,56 @@ def raw_to_silver(spark: SparkSession, raw: str, silver: str, manifest: str) ->
     would erase the other quarters of its year. Nothing is shuffled. Returns the stored table.
     """
     _check_locations(spark, silver, manifest, raw=raw)
-    rows = to_silver(read_ledger_csv(spark, raw))
-    check_same_columns(rows, silver)
-    stored = replace_partitions(rows, silver, "fiscal_year")
+    open_for_update(spark, silver, SILVER_SCHEMA)
+    stored = replace_partitions(to_silver(read_ledger_csv(spark, raw)), silver, "fiscal_year")
     write_manifest(spark, manifest, DROPPED_COLUMNS)
     return stored
 
 
+def update_changed_files(spark: SparkSession, raw: str, silver: str, manifest: str) -> DataFrame:
+    """Like `raw_to_silver`, but parse only the files that are new or changed since the last call.
+
+    A changed file's rows replace its stored ones. Unlike in a full run, stored rows of files that
+    have left the raw folder stay. Returns the stored table.
+    """
+    _check_locations(spark, silver, manifest, raw=raw)
+    stored = open_for_update(spark, silver, SILVER_SCHEMA)
+    files = materialize(visible_files(spark, raw))
+    loaded = Snapshots(spark, f"{silver}/_loaded_files", files.schema)
+    changed = materialize(files.join(loaded.latest(), files.columns, "anti"))
+
+    if oldest := changed.agg(F.min("modified_at")).first()[0]:
+        since = (oldest - timedelta(seconds=1)).isoformat(timespec="seconds")
+        recent = to_silver(read_ledger_csv(spark, raw, modifiedAfter=since, timeZone="UTC"))
+        names = LookupTable(changed.select(F.col("file_name").alias("source_file")))
+        incoming = names.join_to(recent, ["source_file"], "semi")
+        stored = replace_files(stored, names, incoming, silver)
+        # Recorded last, so that after a stop the same files count as changed again.
+        loaded.write(files)
+    write_manifest(spark, manifest, DROPPED_COLUMNS)
+    return stored
+
+
+def replace_files(
+    stored: DataFrame, files: LookupTable, incoming: DataFrame, silver: str
+) -> DataFrame:
+    """Put `incoming` in place of the stored rows of each `source_file` in `files`.
+
+    Only years that gain or lose rows are rewritten, together with their other files' rows.
+    """
+    incoming = materialize(incoming.select(*stored.columns))
+    outgoing = files.join_to(stored, ["source_file"], "semi")
+    # A scan of one column finds the files' years, so that no other year is read in full.
+    outgoing = outgoing.where(in_partitions("fiscal_year", partitions_of(outgoing, "fiscal_year")))
+    years = differing_years(outgoing, incoming)
+    log.info("rewriting the years %s", years)
+    if not years:
+        return stored
+    rows = incoming.unionByName(files.join_to(stored, ["source_file"], "anti"))
+    rewritten = rows.where(in_partitions("fiscal_year", years))
+    return replace_partitions(rewritten, silver, "fiscal_year", also=years)
+
+
 def rebuild_typed(spark: SparkSession, raw: str, silver: str, manifest: str) -> DataFrame:
     """Replace all of silver from the `.csv` files, with integer department and account.
 
@@ -65,14 +133,6 @@ def rebuild_without_empty_columns(ledger: DataFrame, silver: str, manifest: str)
     return dropped
 
 
-def check_same_columns(rows: DataFrame, silver: str) -> None:
-    """Refuse to mix rows into a table that was built in another shape, which would break reads."""
-    spark = rows.sparkSession
-    if _has_years(spark, silver):
-        if differing := set(rows.dtypes) ^ set(read_silver(spark, silver).dtypes):
-            raise ValueError(f"{silver} was built with other columns: {sorted(differing)}")
-
-
 def _has_years(spark: SparkSession, silver: str) -> bool:
     return not all(is_hidden(name) for name in Location(spark, silver).names())
 

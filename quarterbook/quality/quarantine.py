@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.csv import BYTE_ORDER_MARK, is_decimal, split_fields
@@ -12,7 +12,7 @@ from quarterbook.schema import LEDGER_COLUMNS, POSTED_AMOUNT
 from quarterbook.session import materialize
 from quarterbook.sinks.tables import replace_table
 from quarterbook.sources.ledger_csv import parse_lines
-from quarterbook.sources.lines import has_content, scan_lines
+from quarterbook.sources.lines import describe_blocks, has_content, scan_lines
 from quarterbook.storage import check_apart
 
 _BLANK = "blank"
@@ -34,7 +34,7 @@ def quarantine_lines(spark: SparkSession, raw: str, clean: str, quarantine: str)
     """
     check_apart(spark, raw=raw, clean=clean, quarantine=quarantine)
     lines = materialize(_with_fault(scan_lines(spark, raw)))
-    blocks = materialize(_describe_blocks(lines))
+    blocks = materialize(describe_blocks(lines, ["text", "fault"]))
 
     # A header nearly always has a fault of its own. Only the rare one that looks like data has to
     # be searched for among the sound lines, so those need not be shuffled.
@@ -57,7 +57,7 @@ def quarantine_lines(spark: SparkSession, raw: str, clean: str, quarantine: str)
         .where("line_id != header.line_id")
         .select(
             "file_name",
-            (F.col("line_id") - F.col("first_id") + F.col("lines_before") + 1).alias("line_no"),
+            (F.col("line_id") + F.col("id_offset")).alias("line_no"),
             F.when(is_repeat, "repeated_header").otherwise(F.col("fault")).alias("reason"),
             F.col("text").alias("line_text"),
         )
@@ -87,25 +87,3 @@ def _with_fault(lines: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(text))
         .select("file_name", "block", "line_id", "text", fault.alias("fault"))
     )
-
-
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Per block of a file: its `first_id`, the `lines_before` it, and the file's `header` line."""
-    line = F.struct("line_id", "text", "fault")
-    filled_id = F.when(~F.col("fault").eqNullSafe(_BLANK), F.col("line_id"))
-    so_far = Window.partitionBy("file_name").orderBy("block")
-    return (
-        lines.groupBy("file_name", "block")
-        .agg(
-            F.min("line_id").alias("first_id"),
-            F.count("*").alias("lines"),
-            F.min_by(line, filled_id).alias("first_filled"),
-        )
-        .select(
-            "file_name",
-            "block",
-            "first_id",
-            (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before"),
-            F.first("first_filled", ignorenulls=True).over(so_far).alias("header"),
-        )
-    )

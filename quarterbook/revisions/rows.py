@@ -12,6 +12,7 @@ from quarterbook.session import materialize
 from quarterbook.sinks.snapshots import Snapshots
 from quarterbook.sinks.tables import (
     in_partitions,
+    partitions_of,
     read_for_update,
     read_table,
     replace_partitions,
@@ -73,8 +74,7 @@ class KeyedLedger:
         stored = read_for_update(self._spark, self._table, self._schema)
         offered = materialize(self._admit(revisions))
         winners = materialize(_winners(stored.join(offered, "rowid", "semi"), offered))
-        touched = winners.select(F.explode("touched_years").alias("year")).distinct()
-        if years := [row.year for row in touched.collect()]:
+        if years := partitions_of(winners, F.explode("touched_years")):
             kept = stored.where(in_partitions(_PARTITION, years)).join(winners, "rowid", "anti")
             rows = winners.select(*stored.columns).unionByName(kept)
             replace_partitions(rows, self._table, _PARTITION, also=years)

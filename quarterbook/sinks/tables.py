@@ -65,6 +65,11 @@ def replace_partitions(
     return read_table(spark, path, rows.schema)
 
 
+def partitions_of(rows: DataFrame, column: Column | str) -> list[int | None]:
+    """The values of a partition column that occur in `rows`: one for each folder."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
+
+
 def in_partitions(column: str, values: Iterable[int | None]) -> Column:
     """A filter that prunes a scan to these partitions, of which null may be one."""
     values = set(values)
@@ -79,6 +84,8 @@ def staged_swap(spark: SparkSession, path: str, only: set[str] | None = None) ->
     With `only`, entries of `path` stay unless they are named in it or have a staged namesake.
     """
     table = Location(spark, path)
+    if (table / "_spark_metadata").exists():
+        raise ValueError(f"{table} belongs to a stream, whose log would not know the new files")
     finish_interrupted_swaps(table)
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     staging = table / f"{_STAGING}/{run}"

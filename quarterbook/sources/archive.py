@@ -31,9 +31,14 @@ TABLES = {
 }
 
 
+def table_path(archive: str, table: str) -> str:
+    """Where an archive keeps a table, as one Parquet file or as a folder of them."""
+    return f"{archive}/{table}.parquet"
+
+
 def load(spark: SparkSession, archive: str, table: str = "ledger_raw") -> DataFrame:
     """One of the archive's `TABLES`."""
-    return spark.read.schema(TABLES[table]).parquet(f"{archive}/{table}.parquet")
+    return spark.read.schema(TABLES[table]).parquet(table_path(archive, table))
 
 
 def restore_raw_folder(spark: SparkSession, archive: str, store: str | None = None) -> str:

@@ -4,7 +4,7 @@ Files are read as UTF-8 and every line break ends a row, so large files split ac
 a pass over them first. `quarterbook.sources.records` is the slower, faithful reader.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,13 @@ _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 _ALL_TEXT = ", ".join(f"{name} string" for name in LEDGER_COLUMNS)
 
 
-def read_ledger_csv(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
+def read_ledger_csv(spark: SparkSession, folder: str, **file_filters: str) -> DataFrame:
     """The ledger columns and `source_file` of each data line in a folder or glob.
 
     Short lines are padded with nulls, long ones are cut, and an unreadable amount is null.
+    `file_filters` are Spark's options for choosing files, such as `pathGlobFilter`.
     """
-    reader = spark.read.options(**RAW_FOLDER_OPTIONS, **_DIALECT, pathGlobFilter=name_pattern)
+    reader = spark.read.options(**RAW_FOLDER_OPTIONS, **_DIALECT, **file_filters)
     return _ledger_rows(reader.csv(folder, _ALL_TEXT, header=True))
 
 
@@ -36,7 +37,7 @@ def read_typed_csv(
     spark: SparkSession, folder: str, integers: Iterable[str] = ("deptid", "account")
 ) -> DataFrame:
     """`read_ledger_csv` for `*.csv` only, with some codes as integers (null where they are not)."""
-    rows = read_ledger_csv(spark, folder, "*.csv")
+    rows = read_ledger_csv(spark, folder, pathGlobFilter="*.csv")
     return rows.withColumns({name: parse_integer(F.col(name)) for name in integers})
 
 
@@ -54,11 +55,11 @@ def stream_ledger_csv(spark: SparkSession, folder: str, files_per_batch: int = 1
     return _ledger_rows(reader.csv(folder, _ALL_TEXT, header=True))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Rows of `file_name` and `text` as `read_ledger_csv` would give them."""
+def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of `file_name` and `text` as `read_ledger_csv` would give them, and their `keep`."""
     fields = F.from_csv("text", _ALL_TEXT, _DIALECT).alias("fields")
-    parsed = lines.select(fields, F.col("file_name").alias("source_file"))
-    return _with_amount(parsed.select("fields.*", "source_file"))
+    parsed = lines.select(fields, F.col("file_name").alias("source_file"), *keep)
+    return _with_amount(parsed.select("fields.*", "source_file", *keep))
 
 
 def scanned_file_name() -> Column:

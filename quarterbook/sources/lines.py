@@ -1,9 +1,19 @@
 """Raw files undecoded: whole, or as physical lines in a known order however they are split."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbook.sources.ledger_csv import RAW_FOLDER_OPTIONS, is_visible_file, scanned_file_name
+from quarterbook.operators.lookup import lookup
+from quarterbook.schema import LOADED_SCHEMA
+from quarterbook.session import materialize
+from quarterbook.sources.ledger_csv import (
+    RAW_FOLDER_OPTIONS,
+    is_visible_file,
+    parse_lines,
+    scanned_file_name,
+)
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +59,43 @@ def line_order() -> Column:
 def has_content(text: Column) -> Column:
     """Whether the production reader counts this line. It passes over blank ones."""
     return text.rlike(r"[^\x00-\x20]")
+
+
+def describe_blocks(lines: DataFrame, header_columns: Sequence[str] = ()) -> DataFrame:
+    """One row per `file_name` and `block` of materialized lines.
+
+    A line's id plus its block's `id_offset` is its number in the file, from 1. `header` holds the
+    `line_id` and the `header_columns` of the file's first line with content.
+    """
+    filled_id = F.when(has_content(F.col("text")), F.col("line_id"))
+    so_far = Window.partitionBy("file_name").orderBy("block")
+    return (
+        lines.groupBy("file_name", "block")
+        .agg(
+            F.max("line_id").alias("last_id"),
+            F.count("*").alias("lines"),
+            F.min_by(F.struct("line_id", *header_columns), filled_id).alias("first_filled"),
+        )
+        .select(
+            "file_name",
+            "block",
+            (F.sum("lines").over(so_far) - F.col("last_id")).alias("id_offset"),
+            F.first("first_filled", ignorenulls=True).over(so_far).alias("header"),
+        )
+    )
+
+
+def read_loaded_lines(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """The rows of `read_ledger_csv`, each with its `line_no` and its file's `retrieved_at`.
+
+    This is the form that the revision and audit jobs take. `files` names the files to load, with
+    the time of landing as `modified_at`, as a listing of the folder does.
+    """
+    lines = materialize(scan_lines(spark, folder).withColumn("text", F.make_valid_utf8("text")))
+    times = files.select("file_name", F.col("modified_at").alias("retrieved_at"))
+    data = (
+        lookup(lines, describe_blocks(lines).join(times, "file_name"), ["file_name", "block"])
+        .where(has_content(F.col("text")) & (F.col("line_id") != F.col("header.line_id")))
+        .withColumn("line_no", F.col("line_id") + F.col("id_offset"))
+    )
+    return parse_lines(data, keep=["retrieved_at", "line_no"]).select(*LOADED_SCHEMA.names)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.session import scratch_folder
 from quarterbook.sources import catalog, inference, ledger_csv
 from quarterbook.sources.archive import load, restore_raw_folder
+from quarterbook.sources.lines import read_loaded_lines
 from quarterbook.sources.listing import list_objects
 from quarterbook.sources.records import decode_folder
 
@@ -33,6 +34,12 @@ def read_typed_csv(spark: SparkSession, archive: str) -> DataFrame:
     return ledger_csv.read_typed_csv(spark, restore_raw_folder(spark, archive))
 
 
+def read_numbered_lines(spark: SparkSession, archive: str) -> DataFrame:
+    """The raw folder's rows with line number and time of landing, for revisions and audits."""
+    files = load(spark, archive, "raw_files")
+    return read_loaded_lines(spark, restore_raw_folder(spark, archive), files)
+
+
 def read_mixed_encoding(spark: SparkSession, archive: str) -> DataFrame:
     """Every record of the raw folder intact, whatever its charset and inner line breaks."""
     decoded = decode_folder(spark, restore_raw_folder(spark, archive))

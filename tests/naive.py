@@ -6,6 +6,8 @@ import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import duckdb
+
 from quarterbook.schema import LEDGER_COLUMNS, SILVER_SCHEMA
 
 DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
@@ -177,12 +179,19 @@ def grouped(rows, key) -> dict:
     return groups
 
 
-def within_edits(a: str, b: str, edits: int) -> bool:
-    if a == b or abs(len(a) - len(b)) > edits or edits == 0:
-        return a == b
-    same = next((i for i, pair in enumerate(zip(a, b)) if pair[0] != pair[1]), min(len(a), len(b)))
-    a, b = a[same:], b[same:]
-    return any(within_edits(a[i:], b[j:], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
+def near(texts) -> list[tuple[str, str, int]]:
+    """Measure every pair of texts, and give those within two edits, in order."""
+    # DuckDB counts bytes, so each character is first given a one-byte stand-in.
+    stand_ins = {ord(char): number for number, char in enumerate(set("".join(texts)), 1)}
+    assert len(stand_ins) < 128
+    originals = {text.translate(stand_ins): text for text in texts}
+    pairs = duckdb.execute(
+        "SELECT a, b, levenshtein(a, b) AS edits FROM unnest($1::TEXT[]) x(a) "
+        "JOIN unnest($1::TEXT[]) y(b) ON a < b "
+        "WHERE CASE WHEN abs(length(a) - length(b)) <= 2 THEN edits <= 2 END",
+        [list(originals)],
+    )
+    return [(*sorted([originals[a], originals[b]]), edits) for a, b, edits in pairs.fetchall()]
 
 
 def components(links: list[tuple]) -> dict:

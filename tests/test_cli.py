@@ -48,6 +48,11 @@ def test_commands_on_a_raw_folder(spark, tmp_path):
     quarantine = read(f"{tmp_path}/reports/quarantine").drop("line_text")
     assert_same_rows(quarantine, [("a.csv", 3, "bad_year")])
 
+    archive = ["--archive", f"{tmp_path}/archive"]
+    main(["load", *raw, *archive])
+    main(["query", "monetary_unit_sample", *archive, "--output", f"{tmp_path}/sample"])
+    assert_same_rows(read(f"{tmp_path}/sample").select("line_no", "hits"), [(2, 200)])
+
 
 def test_named_queries_can_be_listed_and_stored(spark, awkward_archive, tmp_path, capsys):
     main(["list"])

@@ -1,5 +1,4 @@
 from collections import Counter
-from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,11 +18,7 @@ def test_similar_descriptions(spark, archive):
     rows, expected = read_rows(archive), []
     for _, name in DIMENSION_PAIRS:
         texts = Counter(" ".join(row[name].upper().split()) for row in rows if filled(row[name]))
-        expected += [
-            (name, a, b, 1 if naive.within_edits(a, b, 1) else 2, texts[a], texts[b])
-            for a, b in combinations(sorted(texts), 2)
-            if naive.within_edits(a, b, 2)
-        ]
+        expected += [(name, a, b, edits, texts[a], texts[b]) for a, b, edits in naive.near(texts)]
     assert_same_rows(queries.similar_descriptions(spark, archive), expected)
 
 

@@ -106,11 +106,7 @@ def check_near_matches(spark, texts: set[str], frame: str = "{}", **options) ->
     """Every text stands in the same frame, which changes no distance."""
     rows = [("g", frame.format(text)) for text in texts] + [("other", "ab")]
     found = matching.near_matches(spark.createDataFrame(rows, ["g", "text"]), "g", **options)
-    expected = [
-        (*sorted(map(frame.format, pair)), 1 if naive.within_edits(*pair, 1) else 2)
-        for pair in combinations(texts, 2)
-        if naive.within_edits(*pair, 2)
-    ]
+    expected = [(*sorted(map(frame.format, pair)), edits) for *pair, edits in naive.near(texts)]
     assert expected
     assert_same_rows(found.selectExpr("a.text AS a", "b.text AS b", "edit_distance"), expected)
 

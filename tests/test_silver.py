@@ -1,3 +1,4 @@
+import os
 import re
 from collections import Counter
 from pathlib import Path
@@ -12,6 +13,7 @@ from quarterbook.plans.store import Store
 from tests import naive
 from tests.support import (
     assert_same_rows,
+    csv_file,
     data_files,
     frame,
     line,
@@ -19,6 +21,7 @@ from tests.support import (
     publisher_of,
     raw_files,
     read_rows,
+    write_files,
 )
 
 
@@ -120,6 +123,35 @@ def test_refresh_can_be_restarted_and_repeated(spark, awkward_archive, stopped_a
         assert_same_rows(spark.table(table), served_after_refresh(awkward_archive))
 
 
+def test_updating_changed_files_equals_a_full_build(spark, archive):
+    files = raw_files(archive) | landed_files(archive, read_rows(archive, "ingest_state"))
+    assert_same_rows(queries.update_changed_files(spark, archive), naive.silver_after(files, []))
+
+
+def test_an_update_touches_only_changed_files_and_their_years(spark, tmp_path, stopped_at_move):
+    def land(time: int, **files: dict) -> None:
+        write_files(tmp_path / "raw", {name: csv_file(row) for name, row in files.items()})
+        for name in files:
+            os.utime(tmp_path / "raw" / name, (time, time))
+
+    def update():
+        return silver.update_changed_files(spark, store.raw, store.silver, store.manifest)
+
+    store = Store(str(tmp_path))
+    land(10**9, a=line(1), b=line(2, fiscal_year="2022"), c=line(3, fiscal_year="2021"))
+    update()
+    before = data_files(store.silver)
+    # With its size and date as before, only reading `a` again could notice this change.
+    land(10**9, a=line(9))
+    land(10**9 + 60, c=line(4))
+    with stopped_at_move(3):
+        update()
+
+    stored = update().select("rowid", "fiscal_year")
+    assert_same_rows(stored, [("R1", 2023), ("R2", 2022), ("R4", 2023)])
+    assert [name[:16] for name in before & data_files(store.silver)] == ["fiscal_year=2022"]
+
+
 def test_exploration_outcomes(spark, archive):
     files = {name: naive.decode(body)[1] for name, body in landed_files(archive, []).items()}
     readable = {

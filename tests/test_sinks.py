@@ -54,6 +54,12 @@ def test_a_failed_check_leaves_the_table_alone(spark, table):
     assert_same_rows(read_for_update(spark, table, SCHEMA), OLD)
 
 
+def test_a_streams_table_is_not_rewritten_behind_its_log(spark, table):
+    (Path(table) / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        replace_table(spark.createDataFrame(NEW, SCHEMA), table, "year")
+
+
 def test_snapshots_count_each_complete_version_once(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path / "new"), SCHEMA)
     assert_same_rows(snapshots.latest(), [])

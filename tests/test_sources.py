@@ -57,6 +57,24 @@ def test_production_reader_on_split_files(spark, awkward_archive, tmp_path, tiny
     assert_same_rows(read_ledger_csv(spark, write_files(tmp_path, files)), naive.ledger_rows(files))
 
 
+def numbered_rows(archive: str) -> list[dict]:
+    times = {row["file_name"]: row["modified_at"] for row in read_rows(archive, "raw_files")}
+    return [
+        naive.ledger_row(name, text) | {"line_no": number, "retrieved_at": times[name]}
+        for name, body in naive.visible(raw_files(archive)).items()
+        for number, text in naive.numbered_lines(body)[1:]
+    ]
+
+
+def test_numbered_lines(spark, archive):
+    assert_same_rows(queries.read_numbered_lines(spark, archive), numbered_rows(archive))
+
+
+def test_numbered_lines_of_split_files(spark, awkward_archive, tiny_splits, no_broadcasts):
+    rows = queries.read_numbered_lines(spark, awkward_archive)
+    assert_same_rows(rows, numbered_rows(awkward_archive))
+
+
 def test_typed_reader(spark, archive):
     assert_same_rows(queries.read_typed_csv(spark, archive), naive.typed_rows(raw_files(archive)))
 
