@@ -49,6 +49,7 @@ def department_peer_groups(ledger: DataFrame, groups: int = 6, least_rows: int =
         "features", array_to_vector(F.col("profile"))
     )
     assigned = _fit(profiles, groups).transform(profiles)
+    # One row per group, so it is safe to broadcast.
     centres = assigned.groupBy("cluster_id").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )

@@ -25,7 +25,7 @@ _LISTING_SCHEMA = (
 )
 
 
-def scan_sizes(objects: DataFrame, prefix: str = "silver/FISCAL_YEAR=") -> DataFrame:
+def scan_sizes(objects: DataFrame, prefix: str = "silver/fiscal_year=") -> DataFrame:
     """Files and bytes per year in a store listing, flagging years too large for one query.
 
     A data file is a visible `.parquet` file directly in a folder named `prefix` plus a value.

@@ -156,7 +156,7 @@ def adhoc_sql(spark: SparkSession, archive: str) -> DataFrame:
 
 def scan_size_report(spark: SparkSession, archive: str) -> DataFrame:
     """Files and bytes per year of silver, flagging years whose full scan is over the limit."""
-    return maintenance.scan_sizes(load(spark, archive, "store_objects"))
+    return maintenance.scan_sizes(load(spark, archive, "store_objects"), "silver/FISCAL_YEAR=")
 
 
 def _new_database_name() -> str:

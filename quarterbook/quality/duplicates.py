@@ -2,14 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.rows import fingerprint
 from quarterbook.functions.text import is_filled
 from quarterbook.operators.lookup import lookup
 from quarterbook.operators.overlaps import overlapping_sets
-from quarterbook.schema import LEDGER_COLUMNS
+from quarterbook.schema import POSTED_AMOUNT, TEXT_COLUMNS
 
 
 def repeated_rowids(ledger: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def repeated_rowids(ledger: DataFrame) -> DataFrame:
     labelled = ledger.where(is_filled(F.col("rowid")))
     repeated = labelled.groupBy("rowid").count().where("count > 1").drop("count")
     # The two halves of a 128-bit fingerprint are shuffled in place of the 36 columns.
-    halves = [fingerprint(LEDGER_COLUMNS, seed).alias(f"half_{seed}") for seed in (0, 1)]
+    halves = [_content_hash(seed).alias(f"half_{seed}") for seed in (0, 1)]
     versions = labelled.select("rowid", "source_file", *halves)
     return (
         lookup(versions, repeated, ["rowid"], "semi")
@@ -33,6 +32,12 @@ def repeated_rowids(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _content_hash(seed: int) -> Column:
+    # Arrays are hashed in a loop. Column by column, the generated code runs several times slower.
+    nulls = F.array(*map(F.isnull, TEXT_COLUMNS))
+    return F.xxhash64(F.lit(seed), F.array(*TEXT_COLUMNS), nulls, POSTED_AMOUNT)
+
+
 def overlapping_files(ledger: DataFrame, least_share: Fraction = Fraction(1, 10)) -> DataFrame:
     """Pairs of files that share at least `least_share` of the smaller one's rowids.
 

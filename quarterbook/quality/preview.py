@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -42,7 +42,7 @@ def select_by_type(rows: DataFrame, type_group: str) -> DataFrame:
 def cells_by_type(lines: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
     """One row per cell of `first_lines`, with text and numbers in separate columns."""
 
-    def cell(name: str, type_group: str):
+    def cell(name: str, type_group: str) -> Column:
         text, number = (name, F.lit(None)) if type_group == "text" else (F.lit(None), name)
         return F.struct(F.lit(name), F.lit(type_group), text, number).cast(
             "struct<column_name: string, type_group: string, "

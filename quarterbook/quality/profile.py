@@ -78,6 +78,7 @@ def missing_rate_drift(
     files = materialize(
         ledger.groupBy("source_file").agg(F.count("*").alias("file_rows"), *counts)
     ).unpivot(["source_file", "file_rows"], None, "column_name", "file_missing")
+    # One row per column, so it is safe to broadcast.
     per_column = files.groupBy("column_name").agg(
         F.sum("file_rows").alias("all_rows"), F.sum("file_missing").alias("all_missing")
     )

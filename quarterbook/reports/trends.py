@@ -21,6 +21,7 @@ def year_over_year(ledger: DataFrame) -> DataFrame:
         .groupBy(year, "agencynbr", "account")
         .agg(F.sum("amount").alias("amount"))
     )
+    # At most the 31 served years.
     years = set(totals.agg(F.collect_set(year)).first()[0])
     now, before = F.col("total_amount"), F.col("prior_amount")
     presence = (

@@ -27,7 +27,7 @@ def warn_about_rejected(responses: DataFrame) -> int:
     rejected = rejected_responses(responses).select(
         "dataset_id", F.col("fetched_at").cast("string"), "response_status"
     )
-    return warn_about(rejected, "rejected catalog responses")
+    return warn_about(rejected.distinct(), "rejected catalog responses")
 
 
 def resource_entries(responses: DataFrame) -> DataFrame:
@@ -65,8 +65,7 @@ def listed_resources(responses: DataFrame) -> DataFrame:
 
 def _resources() -> Column:
     """The `result.resources` array of a successful response, or null."""
-    # The parser stops after one value. Inside brackets it has to account for any text behind it.
-    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    values = F.try_variant_get(document, "$", "array<variant>")
-    resources = F.try_variant_get(document, "$[0].result.resources", "array<variant>")
-    return F.when((F.size(values) == 1) & (F.col("http_status") == 200), resources)
+    # The parser stops after one value. Nested like this, it must account for any text behind it.
+    nested = F.try_parse_json(F.concat(F.lit('[{"body":'), "body", F.lit("}]")))
+    resources = F.try_variant_get(nested, "$[0].body.result.resources", "array<variant>")
+    return F.when(F.col("http_status") == 200, resources)

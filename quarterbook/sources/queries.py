@@ -12,9 +12,9 @@ from quarterbook.sources.records import decode_folder
 
 def catalog_resources(spark: SparkSession, archive: str) -> DataFrame:
     """Every entry of every saved catalog answer, with the CSV files marked."""
-    responses = load(spark, archive, "catalog_history").distinct()
+    responses = load(spark, archive, "catalog_history")
     catalog.warn_about_rejected(responses)
-    return catalog.resource_entries(responses)
+    return catalog.resource_entries(responses.distinct())
 
 
 def file_inventory(spark: SparkSession, archive: str) -> DataFrame:

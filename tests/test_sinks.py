@@ -11,6 +11,7 @@ from quarterbook.session import materialize, scratch_folder, scratch_scope
 from quarterbook.sinks.snapshots import Snapshots
 from quarterbook.sinks.tables import read_for_update, replace_partitions, replace_table
 from quarterbook.sources.archive import load
+from quarterbook.sources.listing import list_objects
 from tests.support import assert_same_rows, data_files, local, records
 
 SCHEMA = columns(value="string", year="integer")
@@ -97,6 +98,13 @@ def fragmented(spark, sample_archive, tmp_path) -> str:
     return str(tmp_path / "silver")
 
 
+def test_scan_sizes_of_a_live_store(spark, fragmented, tmp_path):
+    years = maintenance.scan_sizes(list_objects(spark, str(tmp_path))).collect()
+    sizes = [(Path(fragmented) / name).stat().st_size for name in data_files(fragmented)]
+    assert sum(year.file_count for year in years) == len(sizes)
+    assert sum(year.total_bytes for year in years) == sum(sizes)
+
+
 def test_compaction_meets_the_file_budget_and_keeps_every_row(spark, fragmented):
     rows, sizes = records(spark.read.parquet(fragmented)), Counter()
     for name in data_files(fragmented):
