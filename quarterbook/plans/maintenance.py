@@ -20,10 +20,6 @@ from quarterbook.storage import Location
 
 TARGET_FILE_BYTES = 128 << 20
 
-_LISTING_SCHEMA = (
-    "path string, modificationTime timestamp, length bigint, content binary, fiscal_year int"
-)
-
 
 def scan_sizes(objects: DataFrame, prefix: str = "silver/fiscal_year=") -> DataFrame:
     """Files and bytes per year in a store listing, flagging years too large for one query.
@@ -89,8 +85,9 @@ def _report(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame
 
 def _layout(spark: SparkSession, silver: str) -> DataFrame:
     """`files` and `bytes` per year, from the file listing alone."""
-    files = spark.read.format("binaryFile").schema(_LISTING_SCHEMA).load(silver)
-    return files.groupBy("fiscal_year").agg(
+    files = spark.read.format("binaryFile").load(silver, recursiveFileLookup=True)
+    year = parse_integer(F.regexp_extract("path", "/fiscal_year=([^/]*)/[^/]*$", 1))
+    return files.groupBy(year.alias("fiscal_year")).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes")
     )
 

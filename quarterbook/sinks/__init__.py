@@ -1 +1 @@
-"""Writers. None of them deletes stored data, and a stop at any point loses none."""
+"""Writers for tables, landed files and exports. A stop at any point loses no stored data."""

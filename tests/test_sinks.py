@@ -119,6 +119,10 @@ def test_compaction_meets_the_file_budget_and_keeps_every_row(spark, fragmented)
     assert_same_rows(spark.read.parquet(fragmented).select(*rows[0]), rows)
 
 
+def test_an_empty_table_needs_no_compaction(spark, tmp_path):
+    assert_same_rows(maintenance.compact(spark, str(tmp_path)), [])
+
+
 def test_compact_years_are_left_alone(spark, fragmented):
     maintenance.compact(spark, fragmented)
     files = data_files(fragmented)
