@@ -1,15 +1,19 @@
 """The Spark session and its shared scratch space."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quarterbook.storage import Location, TemporaryFolder
 
+# Spark otherwise keeps a finished write's shuffle files until the JVM next collects its garbage.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
@@ -75,10 +79,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives lost executors, cuts the lineage, pins down generated ids, and tells the
     optimizer its real size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def keeping_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a DataFrame: materialize its result, and clear its other scratch data."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "rows")
+        with scratch_scope():
+            return _store(step(rows, *arguments, **options), folder)
+
+    return run
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    with default_settings(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:

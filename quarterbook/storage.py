@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
+from pyarrow import NativeFile
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -141,6 +142,10 @@ class TaskFolder:
             while chunk := source.read(size):
                 yield chunk
 
+    def open(self, key: str) -> NativeFile:
+        """Open a file for reading at any offset."""
+        return self._fs.open_input_file(f"{self._root}/{key}")
+
     def write_chunks(self, key: str, chunks: Iterable[bytes]) -> dict:
         """Store the bytes unchanged, and return their `size_bytes` and `sha256`."""
         size, digest = 0, hashlib.sha256()
