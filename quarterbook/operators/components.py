@@ -35,15 +35,23 @@ def linked_components(members: DataFrame, link: Sequence[str]) -> DataFrame:
         .where(F.col("nodes") > 1)
     )
     spokes = lookup(members, hubs, link).where(F.col("node") != F.col("parent"))
-    edges = _shorten_paths(spokes)
-    while not _is_settled(edges):
-        edges = _shorten_paths(_small_star(materialize(_large_star(edges))))
     nodes = members.select("node").distinct()
-    return nodes.join(edges, "node", "left").select(
+    return nodes.join(smallest_connected(spokes), "node", "left").select(
         "node", F.coalesce("parent", "node").alias("component")
     )
 
 
+def smallest_connected(edges: DataFrame) -> DataFrame:
+    """From edges of any sortable type, one edge per node to the smallest node of its component.
+
+    The smallest nodes themselves have no edge.
+    """
+    edges = _shorten_paths(edges)
+    while not _is_settled(edges):
+        edges = _shorten_paths(_small_star(materialize(_large_star(edges))))
+    return edges
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at its parent's smallest parent."""
     above = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "above")
@@ -74,7 +82,7 @@ def _is_settled(edges: DataFrame) -> bool:
 def _shorten_paths(edges: DataFrame) -> DataFrame:
     """Collapse the paths that happen to lie within one task, which saves whole passes."""
     distinct = edges.select("node", "parent").distinct()
-    return materialize(distinct.mapInArrow(_collapse, "node string, parent string"))
+    return materialize(distinct.mapInArrow(_collapse, distinct.schema.toNullable()))
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

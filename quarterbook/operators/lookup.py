@@ -56,11 +56,13 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """Keys with more than one task's fair share of the rows, and how many shares each has.
 
-    There are always fewer such keys than tasks, so the result is safe to broadcast.
+    There are always fewer such keys than tasks, so the result is safe to broadcast. The total comes
+    from the same shuffle as the counts, so `rows` is computed once.
     """
-    fair_share = rows.select(F.count("*") / shuffle_width(rows.sparkSession)).scalar()
-    salts = F.ceil(F.col("count") / fair_share).cast("int").alias("_salts")
-    return rows.groupBy(*on).count().select(*on, salts).where(F.col("_salts") > 1)
+    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    fair_share = counts.select(F.sum("_rows") / shuffle_width(rows.sparkSession)).scalar()
+    salts = F.ceil(F.col("_rows") / fair_share).cast("int").alias("_salts")
+    return counts.select(*on, salts).where(F.col("_salts") > 1)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
