@@ -89,12 +89,17 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(batches, BATCHES_AT_A_TIME)):
         ends = pa.chunked_array([batch[end] for end in ("node", "parent") for batch in some])
         names = ends.unique().sort()
-        node, parent = pc.index_in(ends, names).to_numpy().reshape(2, -1)
-        root = np.arange(len(names))
-        while (root[node] != root[parent]).any():
-            one, other = root[node], root[parent]
-            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-            while (root[root] != root).any():
-                root = root[root]
+        root = local_roots(len(names), *pc.index_in(ends, names).to_numpy().reshape(2, -1))
         below = np.flatnonzero(root != np.arange(len(names)))
         yield pa.record_batch({"node": names.take(below), "parent": names.take(root[below])})
+
+
+def local_roots(nodes: int, node: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Within a task: the smallest node that these edges connect to each of `range(nodes)`."""
+    root = np.arange(nodes)
+    while (root[node] != root[parent]).any():
+        one, other = root[node], root[parent]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
