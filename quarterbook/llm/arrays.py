@@ -61,6 +61,19 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*keys)), len(keys[0]))
 
 
+def order_within_runs(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The order by run and then by value, several times faster than `lexsort`."""
+    by_value = np.argsort(values)
+    by_run = np.sort(runs.take(by_value) << 32 | np.arange(len(values)))
+    return by_value.take(by_run & 0xFFFFFFFF)
+
+
+def run_totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each run; 0 for an empty one."""
+    totals = np.add.reduceat(np.append(values, values.dtype.type(0)), offsets[:-1])
+    return np.where(np.diff(offsets) > 0, totals, 0)
+
+
 def longest_first(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For stepping through all runs at once: their order, and how many reach each step."""
     still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
