@@ -3,10 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm.corpus import benchmark, documents
+from quarterbook.llm.corpus import benchmark, documents, embeddings
 from quarterbook.llm.decontamination import find_contamination
 from quarterbook.llm.language_id import fit_languages, identify_languages
 from quarterbook.llm.licences import scan_licences
+from quarterbook.llm.line_dedup import dedupe_lines
+from quarterbook.llm.lm_scoring import fit_text_model, score_texts
+from quarterbook.llm.near_duplicates import near_duplicate_classes
+from quarterbook.llm.neighbours import nearest_neighbours
+from quarterbook.llm.personal_data import PATTERN_KINDS, bootstrap_tagger, find_personal_data
 from quarterbook.llm.segmentation import sample_pieces
 from quarterbook.llm.token_store import read_token_store, write_token_store
 from quarterbook.session import scratch_folder
@@ -23,6 +28,11 @@ def licence_scan(spark: SparkSession, corpus: str) -> DataFrame:
     return scan_licences(documents(spark, corpus))
 
 
+def deduplicated_lines(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document without the lines that match an earlier line of the corpus."""
+    return dedupe_lines(documents(spark, corpus).select("doc_id", "text"))
+
+
 def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's predicted language, with a third of the documents held out of training."""
     docs = documents(spark, corpus).withColumn("held_out", _is_held_out(3))
@@ -30,6 +40,18 @@ def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the pattern matches, and all spans."""
+    docs = documents(spark, corpus)
+    proven, fields = F.col("pattern_spans"), ("kind", "start", "end")
+    return find_personal_data(docs, bootstrap_tagger(docs)).select(
+        "doc_id",
+        *(_occurrences(proven.kind, kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed(proven, *fields), 256).alias("base_sha256"),
+        _listed(F.col("spans"), *fields).alias("spans"),
+    )
+
+
 def stored_tokens(spark: SparkSession, corpus: str) -> DataFrame:
     """Write a token store, and give each document's place and checksum as read back from it."""
     store = scratch_folder(spark, "tokens")
@@ -51,6 +73,30 @@ def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's log10 probability, with a fifth of the documents held out of training."""
+    docs = documents(spark, corpus).select("doc_id", _is_held_out(5).alias("held_out"), "text")
+    model = fit_text_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document with its class of exact and near copies."""
+    return near_duplicate_classes(documents(spark, corpus))
+
+
+def embedding_neighbours(spark: SparkSession, corpus: str) -> DataFrame:
+    """The ten nearest of all vectors, for each vector whose id is divisible by 100."""
+    return nearest_neighbours(embeddings(spark, corpus), F.col("vec_id") % 100 == 0)
+
+
+def _occurrences(values: Column, value: str) -> Column:
+    return (F.size(values) - F.size(F.array_remove(values, value))).cast("long")
+
+
 def _is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
