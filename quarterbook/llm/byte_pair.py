@@ -49,6 +49,7 @@ class Encoder:
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = self._starts_word.take(data.take(spaces + 1))
+        is_cut[offsets - 1] = False
         # A mark that follows a letter starts a token too, and would multiply the distinct words.
         marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
         is_cut[marks] = (data.take(marks - 1) | 0x20) - np.uint8(ord("a")) < 26
