@@ -25,8 +25,8 @@ def fit_tagger(
     max_features: int = 1 << 15,
     shards: int = 4,
     averagings: int = 2,
-    epochs: int = 4,
-    rate: float = 0.5,
+    epochs: int = 8,
+    rate: float = 1.0,
 ) -> Field:
     """Learn from at most `max_documents` rows of `text` and `spans` (kind, start, end).
 

@@ -113,6 +113,6 @@ def _sentences(chance: random.Random) -> list[tuple[str, str, str | None]]:
         (chance.choice(_INTRODUCTIONS), person, "person"),
         *mentions(chance.choice([surname, person]), "person"),
         *mentions(word(), None),
-        *mentions(f"{word()} {word()}", None),
+        *mentions(" ".join(word() for _ in range(chance.choice([2, 2, 3, 5]))), None),
         *((chance.choice(_SETTINGS[kind]), values[kind], kind) for kind in chance.sample(list(values), 3)),
     ]

@@ -19,6 +19,8 @@ SPACED, PUNCTUATED, SKIP = EDGE_KINDS = range(3)
 _SWEEPS = 8
 _PLAIN = 0
 _LONGEST_GAP = 4
+# A word that recurs within fewer tokens is a stutter. Its tight loops would only echo a belief.
+_LEAST_SKIP = 4
 _LENGTH_BANDS = [2, 3, 4, 5, 6, 13, 20]
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
@@ -54,8 +56,11 @@ class Graph:
         before = hash_spans(words.data, np.maximum(opening, starts - _LONGEST_GAP), starts)
         after = hash_spans(words.data, ends, np.minimum(closing, ends + _LONGEST_GAP))
         word, form = ({n: at(n, values) for n in range(-2, 3)} for values in (spelling, shape))
+        stems = at(0, stem)
+        near = (shift for shift in range(1 - _LEAST_SKIP, _LEAST_SKIP) if shift)
+        stutters = np.logical_or.reduce([at(shift, stem) == stems for shift in near])
         templates = [
-            (form[0],),
+            (form[0], stutters),
             (word[0],),
             (before, form[0], after),
             (word[-1], before, form[0] >> 3),
@@ -71,9 +76,10 @@ class Graph:
 
         gap = closing[:-1] - ends[:-1]
         adjacent = (np.diff(tokens) == 1) & (np.diff(documents) == 0) & (gap <= 2)
+        adjacent &= ~(stutters[:-1] & stutters[1:])
         is_space = (gap == 1) & (words.data[ends[:-1]] == ord(" "))
         chains = [np.flatnonzero(adjacent & kind) + [[0], [1]] for kind in (is_space, ~is_space)]
-        skips = _skip_edges(np.flatnonzero(ends - starts >= 3), documents, at(0, stem))
+        skips = _skip_edges(np.flatnonzero((ends - starts >= 3) & ~stutters), documents, stems)
         spans = (words.code_points(documents, places) for places in (starts, ends))
         return cls(documents, *spans, np.stack(features), [*chains, skips])
 
