@@ -1,4 +1,4 @@
-"""The publisher's CSV dialect as expressions, for checks that need more than parsed values.
+"""The publisher's CSV dialect as expressions. Every reader and check uses it.
 
 A quote opens a quoted field only at the start of a field; elsewhere it is literal. Inside a quoted
 field a doubled quote is one quote. All repetition is possessive, so matching takes linear time and
@@ -6,6 +6,7 @@ constant stack however long a field is.
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,33 +17,49 @@ _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 _AT_FIELD_START = r"(?<![^,\r\n])"
 _FIELD = rf',((?:{_QUOTED_TEXT}"?)?[^,]*+)'
-_RECORD = rf'(?<![^\r\n])(?! *+(?:[\r\n]|\z))(?:[^"\r\n]++|{_AT_FIELD_START}{_QUOTED_TEXT}"?|")++'
-_UNCLOSED = rf'\A(?:[^"]++|{_AT_FIELD_START}{_QUOTED_TEXT}"|(?<=[^,\r\n])")*+"'
+# A record whose quotes all stand around whole fields, and the text of such a field.
+_TIDY_RECORD = r'\A(?:(?:"[^"]*+"|[^,"]*+),)*+(?:"[^"]*+"|[^,"]*+)\z'
+_TIDY_FIELD = r',"?+((?<=")[^"]*+|[^,]*+)'
+UNCLOSED_QUOTE = rf'\A(?:[^"]++|{_AT_FIELD_START}{_QUOTED_TEXT}"|(?<=[^,\r\n])")*+"'
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-
-
-def split_records(text: Column) -> Column:
-    """The records of a text: split at line breaks outside quotes, without blank lines."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+_MONEY = r"\$?(?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]++)(?:\.[0-9]++)?"
 
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, unquoted and untrimmed."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(
-        F.split(record, ",")
+    led = F.concat(F.lit(","), record)
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_TIDY_RECORD), F.regexp_extract_all(led, F.lit(_TIDY_FIELD), 1))
+        .otherwise(F.transform(F.regexp_extract_all(led, F.lit(_FIELD), 1), _unquote))
     )
 
 
-def split_values(record: Column, missing: Sequence[str] = ("",)) -> Column:
-    """`split_fields` with null for each field that stands for a `missing` value."""
-    return F.transform(split_fields(record), lambda field: F.when(~field.isin(*missing), field))
+def value_at(fields: Column, index: int, missing: Sequence[str] = ("",)) -> Column:
+    """One of the `split_fields`; null if there is none or it stands for a `missing` value."""
+    field = F.get(fields, index)
+    return F.when(~field.isin(*missing), field)
+
+
+def join_fields(fields: Column) -> Column:
+    """The record that has these fields, with quotes where they are needed. Null is left empty."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), ",", "")
+
+
+def header_name(field: Column) -> Column:
+    """A header's field as it is compared with column names: no outer spaces or ASCII capitals."""
+    return F.translate(F.trim(field), ascii_uppercase, ascii_lowercase)
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a quoted field is open at the end of a line, given whether one was at its start."""
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    return F.when(line.contains('"'), text.rlike(_UNCLOSED)).otherwise(starts_inside)
+def plain_amount(text: Column) -> Column:
+    """An accountant's `($1,234.50)` or `-$1,234.50` as `-1234.50`. Other text stays as it is."""
+    is_formatted = text.rlike(rf"\A(?:-?{_MONEY}|\({_MONEY}\))\z")
+    return F.when(is_formatted, F.translate(text, "($,)", "-")).otherwise(text)
 
 
 def is_decimal(text: Column) -> Column:

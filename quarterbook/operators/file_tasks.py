@@ -18,8 +18,9 @@ def run_file_tasks(
 ) -> DataFrame:
     """Call `action(row, *folders)` for each row, in the task that holds it, and gather its rows.
 
-    The folders arrive as `TaskFolder`s. Spark may repeat a task, so `action` must be safe to
-    repeat, and a result with side effects should be materialized before it is used twice.
+    The folders arrive as `TaskFolder`s, and rows are given back as dicts or, faster, as tuples.
+    Spark may repeat a task, so `action` must be safe to repeat, and a result with side effects
+    should be materialized before it is used twice.
     """
     uris = [Location(work.sparkSession, folder).uri for folder in folders]
     arrow_schema = to_arrow_schema(schema)
@@ -29,6 +30,9 @@ def run_file_tasks(
         rows = (row for batch in batches for row in batch.to_pylist())
         results = (result for row in rows for result in action(row, *opened))
         while some := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+            if isinstance(some[0], dict):
+                yield pa.RecordBatch.from_pylist(some, arrow_schema)
+            else:
+                yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
     return work.mapInArrow(run, schema)

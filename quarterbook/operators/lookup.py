@@ -1,12 +1,12 @@
 """Join a large table to a keyed table of unknown size without overloading any task."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from copy import copy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.session import materialize, scratch_folder, shuffle_width
+from quarterbook.session import materialize, scratch_folder, shuffle_width, size_setting
 from quarterbook.storage import Location
 
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
@@ -22,7 +22,8 @@ class LookupTable:
         plain = {"compression": "none", "parquet.enable.dictionary": "false"}
         table.write.mode("append").options(**plain).parquet(folder)
         self.rows = spark.read.schema(table.schema).parquet(folder)
-        self._is_small = Location(spark, folder).size_bytes() <= _broadcast_limit(spark)
+        limit = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+        self._is_small = Location(spark, folder).size_bytes() <= limit
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """`rows.join(table, on, how)`, however many of `rows` share one key.
@@ -36,6 +37,16 @@ class LookupTable:
             return rows.join(F.broadcast(self.rows), list(on), how)
         return _salted_join(rows, self.rows, list(on), how)
 
+    def join_each(self, rows: DataFrame, key: str, wanted: Mapping[str, Column]) -> DataFrame:
+        """Add a struct for each name in `wanted`: the row with that value of `key`, or null."""
+        for name, value in wanted.items():
+            entries = copy(self)
+            entries.rows = self.rows.select(F.col(key).alias("_key"), F.struct("*").alias(name))
+            rows = entries.join_to(rows.withColumn("_key", value), ["_key"], "left").drop("_key")
+            if not self._is_small:
+                rows = materialize(rows)
+        return rows
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """`LookupTable.join_to` for a table that is needed only once."""
@@ -63,9 +74,3 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     fair_share = counts.select(F.sum("_rows") / shuffle_width(rows.sparkSession)).scalar()
     salts = F.ceil(F.col("_rows") / fair_share).cast("int").alias("_salts")
     return counts.select(*on, salts).where(F.col("_salts") > 1)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

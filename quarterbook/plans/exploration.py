@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.functions.csv import split_fields
 from quarterbook.notices import warn_about
 from quarterbook.operators.lookup import lookup
 from quarterbook.plans.ingest import fetch_resources, supplied_files, warn_about_failures
-from quarterbook.session import materialize
+from quarterbook.session import keeping_only_result, materialize
 from quarterbook.sources.catalog import listed_resources
 from quarterbook.sources.inference import infer_schema, typed_rows
 from quarterbook.sources.portal import Portal
@@ -16,6 +15,7 @@ from quarterbook.sources.records import decode_folder
 from quarterbook.storage import Location
 
 
+@keeping_only_result
 def load_exploration_table(
     responses: DataFrame, portal: Portal, downloads: str, table: str
 ) -> DataFrame:
@@ -35,8 +35,8 @@ def load_exploration_table(
         F.col("file_name").alias("listed_name"),
         F.struct("dataset_id", "entry_no").alias("listed_at"),
     )
-    width = F.size(split_fields(F.col("record")))
-    records = materialize(decode_folder(spark, downloads).records.withColumn("width", width))
+    records = decode_folder(spark, downloads).records.withColumn("width", F.size("fields"))
+    records = materialize(records.select("file_name", "is_header", "width", "fields"))
     shapes = materialize(files.join(_measure(records), "file_name", "left"))
 
     schema = _first_file_schema(records, shapes)

@@ -1,6 +1,6 @@
 """Build silver, the cleaned ledger, from the raw folder."""
 
-from datetime import timedelta
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from quarterbook.operators.compare import differing_years
 from quarterbook.operators.lookup import LookupTable
 from quarterbook.quality.profile import empty_columns, profile_columns
 from quarterbook.schema import DROPPED_COLUMNS, LEDGER_COLUMNS, SILVER_SCHEMA, columns
-from quarterbook.session import default_settings, materialize
+from quarterbook.session import default_settings, materialize, scratch_scope
 from quarterbook.sinks.exports import write_manifest
 from quarterbook.sinks.snapshots import Snapshots
 from quarterbook.sinks.tables import (
@@ -23,7 +23,7 @@ from quarterbook.sinks.tables import (
     replace_partitions,
     replace_table,
 )
-from quarterbook.sources.ledger_csv import read_ledger_csv, read_typed_csv
+from quarterbook.sources.ledger_csv import read_ledger_csv, read_ledger_files, read_typed_csv
 from quarterbook.sources.listing import visible_files
 from quarterbook.storage import Location, check_apart, is_hidden
 
@@ -52,7 +52,7 @@ def raw_to_silver(spark: SparkSession, raw: str, silver: str, manifest: str) ->
     """Clean every raw file into silver, replacing the years they hold and keeping all others.
 
     Files are quarters but partitions are years, so all files are read: writing only a changed one
-    would erase the other quarters of its year. Nothing is shuffled. Returns the stored table.
+    would erase the other quarters of its year. No row is shuffled. Returns the stored table.
     """
     _check_locations(spark, silver, manifest, raw=raw)
     open_for_update(spark, silver, SILVER_SCHEMA)
@@ -61,6 +61,7 @@ def raw_to_silver(spark: SparkSession, raw: str, silver: str, manifest: str) ->
     return stored
 
 
+@scratch_scope()
 def update_changed_files(spark: SparkSession, raw: str, silver: str, manifest: str) -> DataFrame:
     """Like `raw_to_silver`, but parse only the files that are new or changed since the last call.
 
@@ -73,12 +74,12 @@ def update_changed_files(spark: SparkSession, raw: str, silver: str, manifest: s
     loaded = Snapshots(spark, f"{silver}/_loaded_files", files.schema)
     changed = materialize(files.join(loaded.latest(), files.columns, "anti"))
 
-    if oldest := changed.agg(F.min("modified_at")).first()[0]:
-        since = (oldest - timedelta(seconds=1)).isoformat(timespec="seconds")
-        recent = to_silver(read_ledger_csv(spark, raw, modifiedAfter=since, timeZone="UTC"))
+    if not changed.isEmpty():
         names = LookupTable(changed.select(F.col("file_name").alias("source_file")))
-        incoming = names.join_to(recent, ["source_file"], "semi")
-        stored = replace_files(stored, names, incoming, silver)
+        # A scan of one column finds the files' years, so that no other year is read in full.
+        held = partitions_of(names.join_to(stored, ["source_file"], "semi"), "fiscal_year")
+        incoming = to_silver(read_ledger_files(changed, raw))
+        stored = replace_files(stored, names, incoming, silver, held)
         # Recorded last, so that after a stop the same files count as changed again.
         loaded.write(files)
     write_manifest(spark, manifest, DROPPED_COLUMNS)
@@ -86,17 +87,23 @@ def update_changed_files(spark: SparkSession, raw: str, silver: str, manifest: s
 
 
 def replace_files(
-    stored: DataFrame, files: LookupTable, incoming: DataFrame, silver: str
+    stored: DataFrame,
+    files: LookupTable,
+    incoming: DataFrame,
+    silver: str,
+    held: Collection[int | None],
+    changed: Collection[int | None] = (),
 ) -> DataFrame:
     """Put `incoming` in place of the stored rows of each `source_file` in `files`.
 
-    Only years that gain or lose rows are rewritten, together with their other files' rows.
+    Those lie in the years `held`. Only years that gain or lose rows are rewritten, together with
+    their other files' rows. Years that are known to be `changed` are not compared first.
     """
     incoming = materialize(incoming.select(*stored.columns))
-    outgoing = files.join_to(stored, ["source_file"], "semi")
-    # A scan of one column finds the files' years, so that no other year is read in full.
-    outgoing = outgoing.where(in_partitions("fiscal_year", partitions_of(outgoing, "fiscal_year")))
-    years = differing_years(outgoing, incoming)
+    doubtful = stored.where(in_partitions("fiscal_year", set(held) - set(changed)))
+    outgoing = files.join_to(doubtful, ["source_file"], "semi")
+    is_changed = in_partitions("fiscal_year", changed).eqNullSafe(True)
+    years = [*changed, *differing_years(outgoing, incoming.where(~is_changed))]
     log.info("rewriting the years %s", years)
     if not years:
         return stored

@@ -5,18 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.csv import BYTE_ORDER_MARK, is_decimal, split_fields
+from quarterbook.functions.csv import is_decimal, split_fields
 from quarterbook.functions.fiscal import clean_integer
-from quarterbook.operators.lookup import lookup
 from quarterbook.schema import LEDGER_COLUMNS, POSTED_AMOUNT
-from quarterbook.session import materialize
+from quarterbook.session import scratch_scope
 from quarterbook.sinks.tables import replace_table
-from quarterbook.sources.ledger_csv import parse_lines
-from quarterbook.sources.lines import describe_blocks, has_content, scan_lines
+from quarterbook.sources.ledger_csv import from_fields
+from quarterbook.sources.lines import numbered_lines
+from quarterbook.sources.listing import visible_files
 from quarterbook.storage import check_apart
 
-_BLANK = "blank"
-
 
 @dataclass(frozen=True)
 class SortedLines:
@@ -26,6 +24,7 @@ class SortedLines:
     quarantine: DataFrame
 
 
+@scratch_scope()
 def quarantine_lines(spark: SparkSession, raw: str, clean: str, quarantine: str) -> SortedLines:
     """Write the raw folder's sound lines to `clean` as ledger rows, and the rest to `quarantine`.
 
@@ -33,57 +32,28 @@ def quarantine_lines(spark: SparkSession, raw: str, clean: str, quarantine: str)
     `odd_quotes`, `repeated_header`, `too_few_fields`, `too_many_fields`, `bad_amount`, `bad_year`.
     """
     check_apart(spark, raw=raw, clean=clean, quarantine=quarantine)
-    lines = materialize(_with_fault(scan_lines(spark, raw)))
-    blocks = materialize(describe_blocks(lines, ["text", "fault"]))
-
-    # A header nearly always has a fault of its own. Only the rare one that looks like data has to
-    # be searched for among the sound lines, so those need not be shuffled.
-    bare_text = F.ltrim("text", F.lit(BYTE_ORDER_MARK))
-    lookalikes = blocks.where("header.fault IS NULL").select(
-        "file_name", F.col("header.text").alias("bare_text"), F.lit(True).alias("is_lookalike")
-    )
-    marked = lookup(
-        lines.withColumn("bare_text", bare_text),
-        lookalikes.distinct(),
-        ["file_name", "bare_text"],
-        "left",
-    )
-    is_sound = F.col("fault").isNull() & F.col("is_lookalike").isNull()
-
-    is_repeat = (bare_text == F.col("header.text")) & ~F.col("fault").eqNullSafe("odd_quotes")
-    failed = (
-        marked.where(~is_sound & ~F.col("fault").eqNullSafe(_BLANK))
-        .join(blocks, ["file_name", "block"])
-        .where("line_id != header.line_id")
-        .select(
-            "file_name",
-            (F.col("line_id") + F.col("id_offset")).alias("line_no"),
-            F.when(is_repeat, "repeated_header").otherwise(F.col("fault")).alias("reason"),
-            F.col("text").alias("line_text"),
-        )
-    )
+    lines = _with_reason(numbered_lines(visible_files(spark, raw), raw))
+    failed = lines.where("reason IS NOT NULL").withColumnRenamed("text", "line_text")
     return SortedLines(
-        replace_table(parse_lines(marked.where(is_sound)), clean), replace_table(failed, quarantine)
+        replace_table(from_fields(lines.where("reason IS NULL")), clean),
+        replace_table(failed.select("file_name", "line_no", "reason", "line_text"), quarantine),
     )
 
 
-def _with_fault(lines: DataFrame) -> DataFrame:
-    """Decode each line and add the first `fault` that shows without looking at other lines."""
+def _with_reason(lines: DataFrame) -> DataFrame:
     text, width = F.col("text"), F.size("fields")
     year, amount = (
         F.get("fields", LEDGER_COLUMNS.index(name)) for name in ("fiscal_year", POSTED_AMOUNT)
     )
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    fault = (
-        F.when(~has_content(text), _BLANK)
-        .when(quotes % 2 == 1, "odd_quotes")
+    reason = (
+        F.when(quotes % 2 == 1, "odd_quotes")
+        .when(F.col("repeats_header"), "repeated_header")
         .when(width < len(LEDGER_COLUMNS), "too_few_fields")
         .when(width > len(LEDGER_COLUMNS), "too_many_fields")
         .when((amount != "") & ~is_decimal(amount), "bad_amount")
         .when(clean_integer(year).isNull(), "bad_year")
     )
-    return (
-        lines.withColumn("text", F.make_valid_utf8(text))
-        .withColumn("fields", split_fields(text))
-        .select("file_name", "block", "line_id", "text", fault.alias("fault"))
-    )
+    # Coming from a generator, the fields are split once and not again for each use in a filter.
+    split = lines.withColumn("fields", F.explode_outer(F.array(split_fields(text))))
+    return split.withColumn("reason", reason)

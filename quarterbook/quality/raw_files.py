@@ -1,17 +1,14 @@
 """Checks of the raw folder, file by file."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.csv import split_fields
+from quarterbook.functions.csv import header_name, split_fields
 from quarterbook.functions.text import is_hidden_name
 from quarterbook.operators.lookup import lookup
 from quarterbook.schema import LEDGER_COLUMNS
 from quarterbook.session import materialize
-from quarterbook.sources.headers import read_headers
-from quarterbook.sources.lines import has_content, line_order, scan_lines
+from quarterbook.sources.lines import read_headers
 from quarterbook.sources.listing import visible_files, with_sha256
 from quarterbook.sources.records import UNDECODABLE, decode_folder
 
@@ -27,7 +24,7 @@ def header_drift(spark: SparkSession, raw: str) -> DataFrame:
     fields = F.coalesce(split_fields(F.col("header")), F.array())
     positions = F.arrays_zip(declared.alias("name"), fields.alias("field"))
     expected, found = F.col("expected_name"), F.col("found_name")
-    folded = F.translate(F.trim(found), ascii_uppercase, ascii_lowercase)
+    folded = header_name(found)
     drift = (
         F.when(found.isNull(), "missing")
         .when(expected.isNull(), "extra")
@@ -55,16 +52,6 @@ def csv_damage(spark: SparkSession, raw: str) -> DataFrame:
     `record_rows` are the true records and `split_records` those that span lines; both are null if
     the file cannot be decoded.
     """
-    is_garbled = (~F.is_valid_utf8("text")).cast("bigint")
-    by_line = (
-        scan_lines(spark, raw)
-        .where(has_content(F.col("text")))
-        .groupBy("file_name")
-        .agg(
-            (F.count("*") - 1).alias("line_rows"),
-            (F.sum(is_garbled) - F.min_by(is_garbled, line_order())).alias("garbled_rows"),
-        )
-    )
     decoded = decode_folder(spark, raw)
     by_record = (
         decoded.records.where("NOT is_header")
@@ -74,21 +61,15 @@ def csv_damage(spark: SparkSession, raw: str) -> DataFrame:
             F.count_if(F.col("record").rlike(r"[\r\n]")).alias("split_records"),
         )
     )
-
-    # Only the listing knows of empty files.
-    charset = F.coalesce("charset", F.lit("ascii"))
-    is_decoded = charset != UNDECODABLE
+    is_decoded = F.col("charset") != UNDECODABLE
     return (
-        visible_files(spark, raw)
-        .join(decoded.charsets, "file_name", "left")
-        .join(by_line, "file_name", "left")
-        .join(by_record, "file_name", "left")
+        decoded.files.join(by_record, "file_name", "left")
         .fillna(0)
         .select(
             "file_name",
-            charset.alias("charset"),
-            "line_rows",
-            "garbled_rows",
+            "charset",
+            F.col("data_lines").alias("line_rows"),
+            F.col("garbled_lines").alias("garbled_rows"),
             F.when(is_decoded, F.col("record_rows")).alias("record_rows"),
             F.when(is_decoded, F.col("split_records")).alias("split_records"),
         )

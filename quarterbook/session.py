@@ -1,5 +1,6 @@
 """The Spark session and its shared scratch space."""
 
+import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -32,6 +33,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as `128MB`, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -42,7 +50,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lasts until the application ends, or the `scratch_scope` in which it was made.
     """
-    folder = Location(spark, _shared_root(spark)).make_temporary_folder(label)
+    folder = Location(spark, shared_root(spark)).make_temporary_folder(label)
     _scoped_folders.get([]).append(folder)
     return folder.uri
 
@@ -83,7 +91,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def keeping_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Decorate a function of a DataFrame: materialize its result, and clear its other scratch data."""
+    """Decorate a function of a DataFrame: store its result, and clear its other scratch data."""
 
     @wraps(step)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
@@ -100,7 +108,8 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster shares; under a local master, one is made if none is set."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:

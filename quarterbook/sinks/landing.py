@@ -44,12 +44,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
 
 def _rename(row: dict, incoming: TaskFolder, folder: TaskFolder) -> Iterable[dict]:
-    try:
-        incoming.move(row["copy_name"], folder, row["file_name"])
-    except FileNotFoundError:
-        # An earlier attempt of this task may have moved it already.
-        if not folder.has_file(row["file_name"]):
-            raise
+    incoming.move_once(row["copy_name"], folder, row["file_name"])
     yield row
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from quarterbook.functions.csv import is_decimal, split_fields, split_values
+from quarterbook.functions.csv import is_decimal, value_at
 from quarterbook.operators.picking import commonest
 from quarterbook.schema import unique_names
 from quarterbook.sources.records import decode_folder
@@ -31,6 +31,10 @@ def infer_types(records: DataFrame) -> DataFrame:
     `records` are those of a `DecodedFolder`. The type is the narrowest that holds all of the
     column's values, and `string` if it has none.
     """
+    return _types_by_position(records).where("header_name IS NOT NULL")
+
+
+def _types_by_position(records: DataFrame) -> DataFrame:
     field, is_header = F.col("field"), F.col("is_header")
     type_no = (
         F.when(is_header | field.isin(*MISSING_TOKENS), None)
@@ -38,7 +42,7 @@ def infer_types(records: DataFrame) -> DataFrame:
         .when(is_decimal(field), _TYPES.index("double"))
         .otherwise(_TYPES.index("string"))
     )
-    fields = F.posexplode(split_fields(F.col("record"))).alias("position", "field")
+    fields = F.posexplode("fields").alias("position", "field")
     widest = F.get(F.lit(list(_TYPES)), F.max("type_no"))
     return (
         records.select("file_name", is_header, fields)
@@ -52,23 +56,26 @@ def infer_types(records: DataFrame) -> DataFrame:
             F.coalesce(widest, F.lit("string")).alias("inferred_type"),
             F.sum("value_count").alias("value_count"),
         )
-        .where("header_name IS NOT NULL")
     )
 
 
 def infer_schema(records: DataFrame) -> StructType:
-    """One schema for all the files: per position the commonest name and the widest type."""
+    """One schema for all the files: per position the commonest name and the widest type.
+
+    Fields beyond their own file's header count too, and get a column even if no header names one.
+    """
     has_values = F.col("value_count") > 0
     type_no = F.when(has_values, F.array_position(F.lit(list(_TYPES)), F.col("inferred_type")))
     found = (
-        infer_types(records)
+        _types_by_position(records)
         .groupBy("column_no", "header_name")
         .agg(F.count("*").alias("files"), F.max(type_no).alias("type_no"))
         .groupBy("column_no")
         .agg(commonest("header_name", "files").alias("name"), F.max("type_no").alias("type_no"))
     )
     columns = sorted(found.collect())
-    names = (re.sub(r"\W+", "_", column.name).strip("_").lower() or "column" for column in columns)
+    words = (re.sub(r"\W+", "_", column.name or "") for column in columns)
+    names = (word.strip("_").lower() or "column" for word in words)
     types = (_TYPES[column.type_no - 1] if column.type_no else "string" for column in columns)
     return StructType(list(map(StructField, unique_names(names), map(DataType.fromDDL, types))))
 
@@ -77,13 +84,13 @@ def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
     """Each data record's `file_name`, its `row` in an inferred schema, and whether it `fits`."""
     columns, fits = [], F.lit(True)
     for index, field in enumerate(schema):
-        value, inferred_type = F.get("values", index), field.dataType.simpleString()
+        value = value_at(F.col("fields"), index, MISSING_TOKENS)
+        inferred_type = field.dataType.simpleString()
         converted = _convert(value, inferred_type)
         columns.append(converted.alias(field.name))
         if inferred_type != "string":
             fits &= value.isNull() | converted.isNotNull()
-    values = split_values(F.col("record"), MISSING_TOKENS)
-    data = records.where("NOT is_header").withColumn("values", values)
+    data = records.where("NOT is_header")
     return data.select("file_name", F.struct(*columns).alias("row"), fits.alias("fits"))
 
 

@@ -6,77 +6,84 @@ a pass over them first. `quarterbook.sources.records` is the slower, faithful re
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.csv import parse_amount, parse_integer
+from quarterbook.functions.csv import parse_amount, parse_integer, split_fields, value_at
 from quarterbook.functions.text import is_hidden_name
-from quarterbook.schema import LEDGER_COLUMNS, POSTED_AMOUNT
+from quarterbook.schema import LEDGER_COLUMNS, LOADED_SCHEMA, POSTED_AMOUNT
+from quarterbook.sources.lines import data_lines, numbered_lines
+from quarterbook.sources.listing import matching_files
+from quarterbook.storage import Location
 
-# Landed files have no checksum files, and looking for one fails if the name holds a colon.
-RAW_FOLDER_OPTIONS = {
+_STREAM_OPTIONS = {
+    # Landed files have no checksum files, and looking for one fails if the name holds a colon.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
+    # By default a file dated a week before the newest one would be passed over silently.
+    "maxFileAge": "36500d",
+    # Without this, one name holding a glob character such as `[` doubles its whole batch.
+    "recursiveFileLookup": "true",
 }
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
-_ALL_TEXT = ", ".join(f"{name} string" for name in LEDGER_COLUMNS)
 
-
-def read_ledger_csv(spark: SparkSession, folder: str, **file_filters: str) -> DataFrame:
-    """The ledger columns and `source_file` of each data line in a folder or glob.
+def read_ledger_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger columns and `source_file` of each data line in a folder, or in `folder/*.csv`.
 
     Short lines are padded with nulls, long ones are cut, and an unreadable amount is null.
-    `file_filters` are Spark's options for choosing files, such as `pathGlobFilter`.
     """
-    reader = spark.read.options(**RAW_FOLDER_OPTIONS, **_DIALECT, **file_filters)
-    return _ledger_rows(reader.csv(folder, _ALL_TEXT, header=True))
+    return read_ledger_files(*matching_files(spark, folder))
+
+
+def read_ledger_files(files: DataFrame, folder: str) -> DataFrame:
+    """`read_ledger_csv` for some rows of the folder's listing."""
+    return parse_lines(data_lines(files, folder))
 
 
 def read_typed_csv(
     spark: SparkSession, folder: str, integers: Iterable[str] = ("deptid", "account")
 ) -> DataFrame:
     """`read_ledger_csv` for `*.csv` only, with some codes as integers (null where they are not)."""
-    rows = read_ledger_csv(spark, folder, pathGlobFilter="*.csv")
+    files, folder = matching_files(spark, folder)
+    rows = read_ledger_files(files.where(F.col("file_name").endswith(".csv")), folder)
     return rows.withColumns({name: parse_integer(F.col(name)) for name in integers})
 
 
-def stream_ledger_csv(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`read_ledger_csv` as a stream of the files that appear below the folder, each once."""
-    reader = spark.readStream.options(
-        **RAW_FOLDER_OPTIONS,
-        **_DIALECT,
-        maxFilesPerTrigger=files_per_batch,
-        # By default a file dated a week before the newest one would be passed over silently.
-        maxFileAge="36500d",
-        # Without this, one name holding a glob character such as `[` doubles its whole batch.
-        recursiveFileLookup=True,
-    )
-    return _ledger_rows(reader.csv(folder, _ALL_TEXT, header=True))
-
-
-def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Rows of `file_name` and `text` as `read_ledger_csv` would give them, and their `keep`."""
-    fields = F.from_csv("text", _ALL_TEXT, _DIALECT).alias("fields")
-    parsed = lines.select(fields, F.col("file_name").alias("source_file"), *keep)
-    return _with_amount(parsed.select("fields.*", "source_file", *keep))
+def read_loaded_lines(files: DataFrame, folder: str) -> DataFrame:
+    """`read_ledger_files` with each row's `line_no`, and its file's `modified_at` as
+    `retrieved_at`.
 
+    This is the form that the revision and audit jobs take.
+    """
+    lines = numbered_lines(files, folder).withColumnRenamed("modified_at", "retrieved_at")
+    return parse_lines(lines, keep=["retrieved_at", "line_no"]).select(*LOADED_SCHEMA.names)
 
-def scanned_file_name() -> Column:
-    """The name of the file that a row comes from, without the percent-encoding Spark gives it."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
+def stream_ledger_csv(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """`read_ledger_csv` as a stream of the files that appear below the folder, each once.
 
-def is_visible_file() -> Column:
-    """Rules out the hidden files that Spark would still read: those with `=` in the name."""
-    return ~is_hidden_name(F.col("_metadata.file_name"))
+    Spark's file stream only finds the files. It takes a name that ends in `._COPYING_` for an
+    upload in progress, and waits until that is renamed.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_STREAM_OPTIONS)
+    found = reader.load(folder, maxFilesPerTrigger=files_per_batch)
+    below = F.substr("path", F.lit(len(Location(spark, folder).uri.rstrip("/")) + 2))
+    files = found.select(below.alias("file_name"), F.col("length").alias("size_bytes"))
+    name = F.substring_index("file_name", "/", -1)
+    lines = data_lines(files.where(~is_hidden_name(name)), folder)
+    return parse_lines(lines.withColumn("file_name", name))
 
 
-def _ledger_rows(fields: DataFrame) -> DataFrame:
-    rows = fields.withColumn("source_file", scanned_file_name())
-    return _with_amount(rows.where(is_visible_file()))
+def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of `file_name` and `text` as `read_ledger_csv` would give them, and their `keep`."""
+    return from_fields(lines.withColumn("fields", split_fields(F.col("text"))), keep)
 
 
-def _with_amount(rows: DataFrame) -> DataFrame:
+def from_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`parse_lines` for lines that are split into `fields` already."""
+    values = {name: value_at(F.col("fields"), index) for index, name in enumerate(LEDGER_COLUMNS)}
     # Spark's own conversion would also accept `Inf`, `12d` and hexadecimal numbers.
-    return rows.withColumn(POSTED_AMOUNT, parse_amount(F.col(POSTED_AMOUNT)))
+    values[POSTED_AMOUNT] = parse_amount(values[POSTED_AMOUNT])
+    values["source_file"] = F.col("file_name")
+    return lines.select(*(value.alias(name) for name, value in values.items()), *keep)

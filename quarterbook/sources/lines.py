@@ -1,101 +1,79 @@
-"""Raw files undecoded: whole, or as physical lines in a known order however they are split."""
+"""Raw files as physical lines of UTF-8 text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbook.operators.lookup import lookup
-from quarterbook.schema import LOADED_SCHEMA
+from quarterbook.schema import columns
 from quarterbook.session import materialize
-from quarterbook.sources.ledger_csv import (
-    RAW_FOLDER_OPTIONS,
-    is_visible_file,
-    parse_lines,
-    scanned_file_name,
+from quarterbook.sources.blocks import (
+    MARK,
+    cut_into_blocks,
+    decode,
+    find_header,
+    has_content,
+    lines_of,
+    read_blocks,
 )
+from quarterbook.sources.listing import visible_files
+from quarterbook.storage import TaskFolder
 
+_LINE = columns(file_name="string", text="string")
+_NUMBERED_LINE = columns(
+    _LINE, line_no="long", repeats_header="boolean", modified_at="timestamp_ntz"
+)
 
-def scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file that is not empty: `file_name`, `file_size` and the undecoded `text`.
 
-    A file that a condition on its size rules out is not opened.
-    """
-    files = spark.read.options(**RAW_FOLDER_OPTIONS).format("binaryFile").load(folder)
-    return files.where(is_visible_file()).select(
-        scanned_file_name().alias("file_name"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("content").cast("string").alias("text"),
-    )
+def data_lines(files: DataFrame, folder: str) -> DataFrame:
+    """`file_name` and `text` of the lines after each header that are not empty or all spaces.
 
+    `files` has `file_name` and `size_bytes`, and may be a stream. No line is shuffled.
+    """
+    return read_blocks(cut_into_blocks(files), folder, _read, _LINE)
 
-def scan_lines(
-    spark: SparkSession, folder: str, separator: str | None = None, only: Column | None = None
-) -> DataFrame:
-    """One row per line: `file_name`, `file_size`, `block`, `line_id` and the undecoded `text`.
 
-    Lines end at LF, CRLF or CR, or only at `separator`. A file's byte order mark is dropped. `only`
-    chooses files by name or size.
+def numbered_lines(files: DataFrame, folder: str) -> DataFrame:
+    """`data_lines` with `line_no`, `repeats_header` and their file's `modified_at`.
 
-    A block is the part of a file that one task reads. Within it, line ids are consecutive, so
-    `line_order` gives the order in the file. Materialize the result before joining on the ids.
+    Numbers count all lines from 1. A first pass stores just how many each block has.
     """
-    scan = spark.read.options(**RAW_FOLDER_OPTIONS).text(folder, lineSep=separator)
-    lines = scan.where(is_visible_file()).select(
-        scanned_file_name().alias("file_name"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("text"),
-    )
-    chosen = lines if only is None else lines.where(only)
-    return chosen.withColumn("line_id", F.monotonically_increasing_id())
+    blocks = cut_into_blocks(files)
+    counted = read_blocks(blocks, folder, _count, columns(blocks.schema, lines="long"))
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("start"))
+    placed = materialize(counted.withColumn("first_no", so_far - F.col("lines") + 1))
+    return read_blocks(placed, folder, _read_numbered, _NUMBERED_LINE)
 
 
-def line_order() -> Column:
-    """Sorts the lines of one file as they stand in it."""
-    return F.struct("block", "line_id")
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `file_name` with its `header`, null if it has none, without reading the rest."""
+    headers = read_blocks(visible_files(spark, folder), folder, _read_header, _LINE)
+    return headers.withColumnRenamed("text", "header")
 
 
-def has_content(text: Column) -> Column:
-    """Whether the production reader counts this line. It passes over blank ones."""
-    return text.rlike(r"[^\x00-\x20]")
+def _read(block: dict, folder: TaskFolder) -> Iterable[tuple]:
+    name = block["file_name"]
+    header_at, _ = find_header(folder, name)
+    for offset, line in lines_of(block, folder):
+        if offset > header_at and has_content(line):
+            yield name, decode(line.rstrip("\r\n"))
 
 
-def describe_blocks(lines: DataFrame, header_columns: Sequence[str] = ()) -> DataFrame:
-    """One row per `file_name` and `block` of materialized lines.
+def _count(block: dict, folder: TaskFolder) -> Iterable[dict]:
+    yield {**block, "lines": sum(1 for _ in lines_of(block, folder))}
 
-    A line's id plus its block's `id_offset` is its number in the file, from 1. `header` holds the
-    `line_id` and the `header_columns` of the file's first line with content.
-    """
-    filled_id = F.when(has_content(F.col("text")), F.col("line_id"))
-    so_far = Window.partitionBy("file_name").orderBy("block")
-    return (
-        lines.groupBy("file_name", "block")
-        .agg(
-            F.max("line_id").alias("last_id"),
-            F.count("*").alias("lines"),
-            F.min_by(F.struct("line_id", *header_columns), filled_id).alias("first_filled"),
-        )
-        .select(
-            "file_name",
-            "block",
-            (F.sum("lines").over(so_far) - F.col("last_id")).alias("id_offset"),
-            F.first("first_filled", ignorenulls=True).over(so_far).alias("header"),
-        )
-    )
-
-
-def read_loaded_lines(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """The rows of `read_ledger_csv`, each with its `line_no` and its file's `retrieved_at`.
-
-    This is the form that the revision and audit jobs take. `files` names the files to load, with
-    the time of landing as `modified_at`, as a listing of the folder does.
-    """
-    lines = materialize(scan_lines(spark, folder).withColumn("text", F.make_valid_utf8("text")))
-    times = files.select("file_name", F.col("modified_at").alias("retrieved_at"))
-    data = (
-        lookup(lines, describe_blocks(lines).join(times, "file_name"), ["file_name", "block"])
-        .where(has_content(F.col("text")) & (F.col("line_id") != F.col("header.line_id")))
-        .withColumn("line_no", F.col("line_id") + F.col("id_offset"))
-    )
-    return parse_lines(data, keep=["retrieved_at", "line_no"]).select(*LOADED_SCHEMA.names)
+
+def _read_numbered(block: dict, folder: TaskFolder) -> Iterable[tuple]:
+    name = block["file_name"]
+    header_at, header = find_header(folder, name)
+    for number, (offset, line) in enumerate(lines_of(block, folder), block["first_no"]):
+        if offset > header_at and has_content(line):
+            text = line.rstrip("\r\n")
+            yield name, decode(text), number, text.removeprefix(MARK) == header, block[
+                "modified_at"
+            ]
+
+
+def _read_header(file: dict, folder: TaskFolder) -> Iterable[tuple]:
+    _, header = find_header(folder, file["file_name"])
+    yield file["file_name"], header and decode(header)

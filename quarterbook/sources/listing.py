@@ -1,5 +1,6 @@
 """Folders as tables of files. Spark's own file sources leave out empty and hidden files."""
 
+import fnmatch
 import hashlib
 from collections.abc import Iterable
 from functools import reduce
@@ -11,7 +12,7 @@ from quarterbook.functions.text import is_hidden_name
 from quarterbook.operators.file_tasks import run_file_tasks
 from quarterbook.schema import columns
 from quarterbook.session import materialize, shuffle_width
-from quarterbook.storage import TaskFolder
+from quarterbook.storage import Location, TaskFolder
 
 _ENTRY_SCHEMA = columns(
     object_key="string", size_bytes="long", modified_at="timestamp_ntz", is_file="boolean"
@@ -26,11 +27,24 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """
     levels = [materialize(_top_level(spark, root))]
     while not (folders := levels[-1].where("NOT is_file")).isEmpty():
-        work = folders.select("object_key").repartition(shuffle_width(spark), "object_key")
-        levels.append(materialize(run_file_tasks(work, _list_folder, _ENTRY_SCHEMA, root)))
+        levels.append(materialize(list_folders(folders, root)))
     return reduce(DataFrame.union, levels).where("is_file").drop("is_file")
 
 
+def list_folders(folders: DataFrame, root: str) -> DataFrame:
+    """What lies directly in each folder `object_key`, as in `list_objects` and with `is_file`."""
+    work = folders.select("object_key").repartition(
+        shuffle_width(folders.sparkSession), "object_key"
+    )
+    return run_file_tasks(work, _list_folder, _ENTRY_SCHEMA, root)
+
+
+def visible_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The `name` of each file and folder directly in `folder` that is not hidden from readers."""
+    entries = _top_level(spark, folder).select(F.col("object_key").alias("name"))
+    return entries.where(~is_hidden_name(F.col("name")))
+
+
 def folder_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in `folder`: `file_name`, `size_bytes` and `modified_at`."""
     files = _top_level(spark, folder).where("is_file").drop("is_file")
@@ -42,6 +56,17 @@ def visible_files(spark: SparkSession, folder: str) -> DataFrame:
     return folder_files(spark, folder).where(~is_hidden_name(F.col("file_name")))
 
 
+def matching_files(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """The `visible_files` of a folder, or of a pattern such as `folder/*.csv`, and that folder."""
+    location = Location(spark, path)
+    if location.is_folder():
+        return visible_files(spark, path), path
+    if not location.matches_anything():
+        raise FileNotFoundError(location.uri)
+    folder, pattern = location.parent.uri, fnmatch.translate(location.uri.rpartition("/")[2])
+    return visible_files(spark, folder).where(F.col("file_name").rlike(rf"\A{pattern}")), folder
+
+
 def with_sha256(files: DataFrame, folder: str) -> DataFrame:
     """Add the digest of each of the `visible_files`, reading it in pieces."""
     work = files.repartition(shuffle_width(files.sparkSession), "file_name")

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.session import scratch_folder
 from quarterbook.sources import catalog, inference, ledger_csv
 from quarterbook.sources.archive import load, restore_raw_folder
-from quarterbook.sources.lines import read_loaded_lines
-from quarterbook.sources.listing import list_objects
+from quarterbook.sources.listing import list_objects, visible_files
 from quarterbook.sources.records import decode_folder
 
 
@@ -36,8 +35,9 @@ def read_typed_csv(spark: SparkSession, archive: str) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, archive: str) -> DataFrame:
     """The raw folder's rows with line number and time of landing, for revisions and audits."""
-    files = load(spark, archive, "raw_files")
-    return read_loaded_lines(spark, restore_raw_folder(spark, archive), files)
+    raw, times = restore_raw_folder(spark, archive), load(spark, archive, "raw_files").drop("body")
+    files = visible_files(spark, raw).drop("modified_at").join(times, "file_name")
+    return ledger_csv.read_loaded_lines(files, raw)
 
 
 def read_mixed_encoding(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,150 +1,214 @@
 """The faithful reader: each file in its own charset, with line breaks inside quotes kept.
 
 Spark's multi-line CSV reader takes one charset for all files, and gives each file to one task
-however large it is. Here only small files are read in one piece. Large ones are scanned as lines
-by many tasks, and their charset and records are worked out from those lines.
+however large it is. Here a first pass sums up each block in one row. Those rows settle each file's
+charset and which blocks start inside quotes, and then every block can be read on its own. No text
+is shuffled or stored in between.
 """
 
+import codecs
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbook.functions.charsets import CodePage, byte_text, utf8_from_byte_text
-from quarterbook.functions.csv import BYTE_ORDER_MARK, split_records, split_values
+from quarterbook.functions.csv import split_fields, value_at
 from quarterbook.notices import warn_about
-from quarterbook.operators.lookup import LookupTable
-from quarterbook.schema import LEDGER_COLUMNS
+from quarterbook.schema import LEDGER_COLUMNS, columns
 from quarterbook.session import materialize
-from quarterbook.sources.continuations import join_continued_lines, with_quote_effects
-from quarterbook.sources.lines import line_order, scan_files, scan_lines
+from quarterbook.sources.blocks import (
+    BYTE_TEXT,
+    MARK,
+    cut_into_blocks,
+    decode,
+    ends_inside_quotes,
+    find_header,
+    has_content,
+    lines_from,
+    lines_of,
+    read_blocks,
+)
+from quarterbook.sources.listing import visible_files
+from quarterbook.storage import TaskFolder
 
 UNDECODABLE = "undecodable"
 
-# Files up to this size are held in memory whole.
-WHOLE_FILE_BYTES = 8 << 20
-
-_MARK_BYTES = BYTE_ORDER_MARK.encode("utf-8").decode("iso-8859-1")
-_CHARSET_FLAGS = ("is_ascii", "is_utf8", "fits_code_page")
+_SUMMARY = columns(
+    file_name="string",
+    start="long",
+    end="long",
+    data_lines="long",
+    garbled_lines="long",
+    is_ascii="boolean",
+    is_utf8="boolean",
+    fits_code_page="boolean",
+    open_from_outside="boolean",
+    open_from_inside="boolean",
+)
+_RECORD = columns(
+    file_name="string",
+    charset="string",
+    block="long",
+    offset="long",
+    is_header="boolean",
+    record="string",
+)
 
 
 @dataclass(frozen=True)
 class DecodedFolder:
     """The CSV files of a folder, decoded.
 
-    `charsets` has `file_name` and `charset` for each file that is not empty. `records` has
-    `file_name`, `charset`, `is_header` and the `record` text, for the files that could be decoded.
+    `files` has each `file_name` with its `charset`, its `data_lines`, and how many of those are
+    `garbled_lines` if read as UTF-8. `records` has, for the files that could be decoded,
+    `file_name`, `charset`, `block`, byte `offset`, `is_header`, the `record` text and its `fields`.
+    `headers` has the first record of each file, found without reading the rest.
     """
 
-    charsets: DataFrame
+    files: DataFrame
     records: DataFrame
+    headers: DataFrame
 
     def ledger_rows(self) -> DataFrame:
         """The data records, with their fields as untrimmed text in the ledger's columns."""
-        data = self.records.where("NOT is_header")
-        return data.withColumn("values", split_values(F.col("record"))).select(
+        return self.records.where("NOT is_header").select(
             F.col("file_name").alias("source_file"),
             "charset",
-            *(F.get("values", index).alias(name) for index, name in enumerate(LEDGER_COLUMNS)),
+            *(value_at(F.col("fields"), n).alias(name) for n, name in enumerate(LEDGER_COLUMNS)),
         )
 
     def warn_about_undecodable(self) -> int:
-        """Log the files that were left out, and return their number."""
-        skipped = self.charsets.where(F.col("charset") == UNDECODABLE).select("file_name")
+        """Report the files that were left out, and return their number."""
+        skipped = self.files.where(F.col("charset") == UNDECODABLE).select("file_name")
         return warn_about(skipped, "undecodable files")
 
 
 def decode_folder(
     spark: SparkSession, folder: str, fallback: str = "windows-1250"
 ) -> DecodedFolder:
-    """Read each file as ASCII, else UTF-8, else the `fallback` code page, else not at all."""
-    code_page = CodePage(fallback)
-    files, is_large = scan_files(spark, folder), F.col("file_size") > WHOLE_FILE_BYTES
-    charsets, pieces = _read_whole(files.where(~is_large), code_page)
-    if not files.where(is_large).isEmpty():
-        lines = scan_lines(spark, folder, separator="\n", only=is_large)
-        more_charsets, more_pieces = _read_split(lines, code_page)
-        charsets, pieces = charsets.union(more_charsets), pieces.union(more_pieces)
-
-    charset, is_first, text = F.col("charset"), F.col("is_first"), F.col("text")
-    has_mark = is_first & text.startswith(_MARK_BYTES)
-    unmarked = F.when(has_mark, F.substr(text, F.lit(len(_MARK_BYTES) + 1))).otherwise(text)
-    decoded = (
-        F.when(charset == "ascii", text)
-        .when(charset == "utf-8", utf8_from_byte_text(unmarked))
-        .when(charset == code_page.name, code_page.decode(text))
-    )
-    records = pieces.select("*", F.posexplode(split_records(decoded)).alias("position", "record"))
-    is_header = (is_first & (F.col("position") == 0)).alias("is_header")
-    return DecodedFolder(charsets, records.select("file_name", charset, is_header, "record"))
-
-
-def _read_whole(files: DataFrame, code_page: CodePage) -> tuple[DataFrame, DataFrame]:
-    """The files' charsets, and each file as one undecoded piece."""
-    files = _with_charset_flags(files, code_page).withColumn("charset", _charset(code_page))
-    pieces = files.select("file_name", "charset", F.lit(True).alias("is_first"), "text")
-    return files.select("file_name", "charset"), pieces
-
+    """Read each file as ASCII, else UTF-8, else the `fallback` code page, else not at all.
 
-def _read_split(lines: DataFrame, code_page: CodePage) -> tuple[DataFrame, DataFrame]:
-    """The files' charsets, and their undecoded text in pieces that end between records."""
-    sized = lines.withColumn("size", F.octet_length("text"))
-    lines = materialize(
-        with_quote_effects(_with_charset_flags(sized, code_page)).withColumn(
-            "is_filled", F.col("text").rlike(r"[^ \r]")
-        )
-    )
-    files = LookupTable(_describe_files(lines, code_page))
-
-    # Put back what the scan took: the byte order mark, which is ordinary text in a code page, and
-    # the final line feed, which belongs to the last field if that field's quote is never closed.
-    is_first = F.col("line_id") == F.col("first_line_id")
-    text = F.concat(
-        F.when(is_first & F.col("has_mark"), _MARK_BYTES).otherwise(""),
-        "text",
-        F.when(F.col("ends_in_line_feed"), "\n").otherwise(""),
+    A quote that is never closed makes the rest of its file one record.
+    """
+    _check_code_page(fallback)
+    blocks = cut_into_blocks(visible_files(spark, folder))
+    summaries = read_blocks(blocks, folder, partial(_summarize, fallback), _SUMMARY)
+    settled = materialize(_settle(summaries, fallback))
+    counts = (F.sum(name).alias(name) for name in ("data_lines", "garbled_lines"))
+    decodable, fields = (
+        settled.where(F.col("charset") != UNDECODABLE), split_fields(F.col("record"))
     )
-    pieces = files.join_to(join_continued_lines(lines), ["file_name"]).select(
-        "file_name", "charset", is_first.alias("is_first"), text.alias("text")
+    records = read_blocks(decodable, folder, _read, _RECORD)
+    headers = read_blocks(decodable.where("start = 0"), folder, _read_header, _RECORD)
+    return DecodedFolder(
+        settled.groupBy("file_name", "charset").agg(*counts),
+        records.withColumn("fields", fields),
+        headers.withColumn("fields", fields),
     )
-    return files.rows.select("file_name", "charset"), pieces
 
 
-def _with_charset_flags(pieces: DataFrame, code_page: CodePage) -> DataFrame:
-    """Turn `text` into `byte_text`, and add the `_CHARSET_FLAGS` of its bytes."""
-    raw, text = F.col("raw"), F.col("text")
-    is_ascii = F.octet_length(text) == F.octet_length(raw)
-    flags = (is_ascii, is_ascii | F.is_valid_utf8(raw), is_ascii | code_page.can_decode(text))
-    return (
-        pieces.withColumnRenamed("text", "raw")
-        .withColumn("text", byte_text(raw))
-        .withColumns(dict(zip(_CHARSET_FLAGS, flags)))
-        .drop("raw")
-    )
+def _check_code_page(name: str) -> None:
+    # A multi-byte decoder gives nothing for a lead byte, as it waits for the rest.
+    decoder = codecs.getincrementaldecoder(name)
+    characters = [decoder("replace").decode(bytes([byte])) for byte in range(256)]
+    if "" in characters or characters[:128] != [chr(byte) for byte in range(128)]:
+        raise ValueError(f"{name} is not a single-byte superset of ASCII")
 
 
-def _charset(code_page: CodePage) -> Column:
-    """The first charset that a whole file's flags allow."""
-    return (
-        F.when(F.col("is_ascii"), "ascii")
-        .when(F.col("is_utf8"), "utf-8")
-        .when(F.col("fits_code_page"), code_page.name)
+def _summarize(code_page: str, block: dict, folder: TaskFolder) -> Iterable[tuple]:
+    """A block cannot know whether it starts inside quotes, so it is traced both ways.
+
+    A file's first block has another doubt: a byte order mark is ordinary text in a code page. Its
+    second trace is for that case.
+    """
+    header_at, _ = find_header(folder, block["file_name"])
+    data = garbled = 0
+    is_ascii = is_utf8 = fits = True
+    outside, inside = False, True
+    for offset, line in lines_of(block, folder):
+        is_data = offset > header_at and has_content(line)
+        data += is_data
+        if not line.isascii():
+            is_ascii, fits = False, fits and _is_valid(line, code_page)
+            if not _is_valid(line, "utf-8"):
+                is_utf8, garbled = False, garbled + is_data
+        if not offset:
+            outside, inside = (
+                ends_inside_quotes(x, False) for x in (line.removeprefix(MARK), line)
+            )
+        elif outside == inside:
+            outside = inside = ends_inside_quotes(line, inside)
+        else:
+            outside, inside = ends_inside_quotes(line, outside), ends_inside_quotes(line, inside)
+    place = block["file_name"], block["start"], block["end"]
+    yield *place, data, garbled, is_ascii, is_utf8, fits, outside, inside
+
+
+def _is_valid(line: str, charset: str) -> bool:
+    try:
+        line.encode(BYTE_TEXT).decode(charset)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _settle(summaries: DataFrame, code_page: str) -> DataFrame:
+    """Add the file's `charset`, and whether the block `starts_inside` quotes.
+
+    A block keeps the quote state, flips it, or forces it whatever it was. So the state is the one
+    last forced, or else the starting one, flipped once for every flip since.
+    """
+    file = Window.partitionBy("file_name")
+    so_far = file.orderBy("start")
+    charset = (
+        F.when(F.bool_and("is_ascii").over(file), "ascii")
+        .when(F.bool_and("is_utf8").over(file), "utf-8")
+        .when(F.bool_and("fits_code_page").over(file), code_page)
         .otherwise(UNDECODABLE)
     )
-
-
-def _describe_files(lines: DataFrame, code_page: CodePage) -> DataFrame:
-    # Beyond its lines and one line feed each, a file has three more bytes if it starts with a byte
-    # order mark, and one less if its last line is not terminated.
-    spare_bytes = F.max("file_size") - F.sum(F.col("size") + 1)
+    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
+    flipped = F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1
+    forces = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
+    forced = F.coalesce(F.last(forces, True).over(so_far), F.col("charset") == code_page)
     return (
-        lines.groupBy("file_name")
-        .agg(
-            *(F.bool_and(flag).alias(flag) for flag in _CHARSET_FLAGS),
-            (spare_bytes > 0).alias("has_mark"),
-            spare_bytes.isin(0, 3).alias("ends_in_line_feed"),
-            F.min_by("line_id", F.when(F.col("is_filled"), line_order())).alias("first_line_id"),
-        )
-        .withColumn("is_ascii", F.col("is_ascii") & ~F.col("has_mark"))
-        .withColumn("charset", _charset(code_page))
+        summaries.withColumns({"charset": charset, "flipped": flipped})
+        .withColumn("ends_inside", forced != F.col("flipped"))
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(so_far))
     )
+
+
+def _read(block: dict, folder: TaskFolder) -> Iterable[tuple]:
+    name, charset = block["file_name"], block["charset"]
+    mark = MARK if charset == "utf-8" else ""
+    header_at, _ = find_header(folder, name, mark)
+    for offset, record in _records_of(block, folder, mark):
+        if has_content(record):
+            yield name, charset, block["start"], offset, offset == header_at, decode(
+                record, charset
+            )
+
+
+def _read_header(block: dict, folder: TaskFolder) -> Iterable[tuple]:
+    return islice(_read(block | {"end": float("inf")}, folder), 1)
+
+
+def _records_of(block: dict, folder: TaskFolder, mark: str) -> Iterable[tuple[int, str]]:
+    """The records that start in the block. The last one may run on beyond it."""
+    parts, inside = [], block["starts_inside"]
+    for offset, line in lines_from(folder, block["file_name"], block["start"]):
+        if not parts:
+            start = offset
+        if start >= block["end"]:
+            break
+        line = line if offset else line.removeprefix(mark)
+        if parts or not inside:
+            parts.append(line)
+        inside = ends_inside_quotes(line, inside)
+        if parts and not inside:
+            yield start, "".join(parts).rstrip("\r\n")
+            parts = []
+    if parts:
+        yield start, "".join(parts)

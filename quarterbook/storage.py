@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 20
 
+# File systems with real folders. The others rename a folder by copying file after file.
+_HIERARCHICAL = ("file:", "hdfs:", "viewfs:", "abfs:", "abfss:")
+
 
 class Location:
     """A path for folder-level bookkeeping. Rows never pass through it; Spark moves those."""
@@ -22,13 +25,13 @@ class Location:
         if not str(path).strip():
             raise ValueError("a location must not be empty")
         given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._spark = spark
+        self.spark = spark
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.uri.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
     def __repr__(self) -> str:
         return self.uri
@@ -37,7 +40,7 @@ class Location:
     def parent(self) -> Location:
         if self._path.isRoot():
             raise ValueError(f"{self} is the root of its file system; use a folder below it")
-        return Location(self._spark, self._path.getParent().toString())
+        return Location(self.spark, self._path.getParent().toString())
 
     def contains(self, other: Location) -> bool:
         """Whether `other` is this location or lies below it."""
@@ -53,11 +56,26 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def names(self) -> list[str]:
-        """The names directly inside this folder; none if it does not exist."""
+    def renames_folders_at_once(self) -> bool:
+        return self.uri.startswith(_HIERARCHICAL)
+
+    def names(self, glob: str = "*") -> list[str]:
+        """The matching names directly inside this folder; none if it does not exist."""
+        return sorted(status.getPath().getName() for status in self._entries(glob))
+
+    def any_name(self, glob: str) -> str | None:
+        """One of the `names`, without fetching the others."""
+        return next((status.getPath().getName() for status in self._entries(glob)), None)
+
+    def count(self, glob: str) -> int:
+        """How many `names` there are, without fetching them."""
+        return len(self._entries(glob))
+
+    def _entries(self, glob: str):
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
+        return self._fs.listStatus(self._path, matching)
 
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
@@ -78,6 +96,10 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def delete_own(self) -> None:
+        """Delete a folder that this run made, and that holds only what this run wrote."""
+        self._fs.delete(self._path, True)
+
     def write_text(self, text: str) -> None:
         stream = self._fs.create(self._path, True)
         try:
@@ -94,15 +116,19 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A folder that this run made, and the only kind it deletes, at the latest when it ends."""
+    """A folder that this run made, and deletes at the latest when it ends."""
 
     def __init__(self, parent: Location, label: str):
-        super().__init__(parent._spark, f"{parent.uri.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"{parent.uri.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def clear_away(self) -> None:
-        self._fs.delete(self._path, True)
+        self.delete_own()
+        self.keep()
+
+    def keep(self) -> None:
+        """Leave the folder alone when the application ends."""
         self._fs.cancelDeleteOnExit(self._path)
 
 
@@ -149,16 +175,25 @@ class TaskFolder:
     def write_chunks(self, key: str, chunks: Iterable[bytes]) -> dict:
         """Store the bytes unchanged, and return their `size_bytes` and `sha256`."""
         size, digest = 0, hashlib.sha256()
-        with self._fs.open_output_stream(f"{self._root}/{key}", compression=None) as target:
+        path = f"{self._root}/{key}"
+        with self._fs.open_output_stream(path, compression=None, buffer_size=1 << 16) as target:
             for chunk in chunks:
                 target.write(chunk)
                 digest.update(chunk)
                 size += len(chunk)
         return {"size_bytes": size, "sha256": digest.hexdigest()}
 
-    def has_file(self, key: str) -> bool:
-        return self._fs.get_file_info(f"{self._root}/{key}").is_file
+    def has(self, key: str) -> bool:
+        return self._fs.get_file_info(f"{self._root}/{key}").type != arrow_fs.FileType.NotFound
 
     def move(self, key: str, target: TaskFolder, target_key: str) -> None:
         """Rename a file into a folder on the same file system, taking the place of a namesake."""
         self._fs.move(f"{self._root}/{key}", f"{target._root}/{target_key}")
+
+    def move_once(self, key: str, target: TaskFolder, target_key: str) -> None:
+        """`move`, unless an earlier attempt of this task has done it."""
+        try:
+            self.move(key, target, target_key)
+        except FileNotFoundError:
+            if not target.has(target_key):
+                raise

@@ -65,7 +65,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "silver_ledger": silver,
         "raw_files": [
             {"file_name": name, "modified_at": random.choice(TIMES), "body": body}
-            for name, body in zip(RAW_NAMES, bodies + bodies)
+            for name, body in [*zip(RAW_NAMES, bodies + bodies), *_MISLEADING_FILES.items()]
         ],
         "portal_files": [
             {
@@ -148,6 +148,14 @@ _ODD_FILES = [
     b"A,B\n1,undefined \x81 byte\n",
     b'\xef\xbb\xbf"A",B\n1,"cut off in \xc5\n',
 ]
+# Plain files with names that Spark's readers decompress or skip, and lines they drop or reject.
+UPLOAD_IN_PROGRESS = "FY23_QTR2.csv._COPYING_"
+_MISLEADING_FILES = {
+    "plain.csv.gz": b'  \nA,B\n\t\n\x1a\n1,"\n"a"b,"c" ,d"\n,,,2023\n',
+    "plain.bz2": b"A,B\r" + b"1,2,3,2022\r" * 200,
+    UPLOAD_IN_PROGRESS: b"A,B\n1,2,3,2024\n",
+    "wide.csv": b"A,B\n" + b"," * 21_000 + b"\n",
+}
 _AMOUNT_TEXTS = ["1.50", "-2", " 3.25 ", "1.20E+03", ".5", "7.", "NaN", "", "1,234.50", "Inf", "1d"]
 
 

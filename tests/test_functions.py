@@ -1,11 +1,10 @@
 from decimal import Decimal
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarterbook.functions import charsets, csv, fiscal, money, text
+from quarterbook.functions import csv, fiscal, money, text
 from quarterbook.functions.rows import fingerprint
 from tests import naive
 
@@ -68,33 +67,26 @@ def test_fingerprint_notices_where_the_null_is(spark):
     assert rows.select(fingerprint(["a", "b"])).distinct().count() == 3
 
 
-@pytest.mark.parametrize("name", ["windows-1250", "windows-1252", "koi8-r"])
-def test_code_pages_decode_as_python_does(spark, name):
-    page, singles = charsets.CodePage(name), [bytes([byte]) for byte in range(256)]
-
-    def decode(data):
-        written = charsets.byte_text(data)
-        return F.when(page.can_decode(written), page.decode(written)).otherwise("")
-
-    assert apply(spark, decode, singles, "binary") == [b.decode(name, "ignore") for b in singles]
-
-
-@pytest.mark.parametrize("name", ["utf-8", "utf-16", "shift_jis", "cp037"])
-def test_other_charsets_are_refused_as_code_pages(name):
-    with pytest.raises(ValueError, match="single-byte"):
-        charsets.CodePage(name)
+def test_formatted_amounts_become_plain(spark):
+    mended = {"($1,234.50)": "-1234.50", "-$7": "-7", "1,234,567": "1234567", "(12.00)": "-12.00"}
+    kept = ["$-7", "1,23", "(-7)", "(7", " $7", "1.20E+03", "$", None]
+    check(spark, csv.plain_amount, mended | dict(zip(kept, kept)))
 
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.text('a ,""\r\n', max_size=14), min_size=100, max_size=200))
 def test_splitting_agrees_with_a_character_by_character_parser(spark, texts):
-    def parse(value):
-        return F.transform(csv.split_records(value), csv.split_fields)
+    def is_one_record(text: str) -> bool:
+        return len(naive.parse_csv(text)) == len(naive.parse_csv(f"x,{text},x")) == 1
 
-    assert apply(spark, parse, texts) == [naive.parse_csv(each) for each in texts]
+    texts = list(filter(is_one_record, texts))
+    expected = [naive.parse_csv(each)[0] for each in texts]
+    assert apply(spark, csv.split_fields, texts) == expected
+    rewritten = apply(spark, csv.join_fields, expected, "array<string>")
+    assert apply(spark, csv.split_fields, rewritten) == expected
 
 
 def test_very_long_fields_do_not_overflow_the_stack(spark):
     record = '"' + 'a""b,' * 200_000 + '",x'
-    fields = apply(spark, lambda v: F.size(csv.split_fields(csv.split_records(v)[0])), [record])
-    assert fields == [2]
+    fields = apply(spark, lambda v: F.size(csv.split_fields(v)), [record, '"a",' * 200_000])
+    assert fields == [2, 200_001]
