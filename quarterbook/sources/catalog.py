@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from quarterbook.notices import warn_about
 from quarterbook.operators.picking import last_per_key
 
+_ENTRY = "resource_id string, name string, url string, last_modified string"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
 
 def with_response_status(responses: DataFrame) -> DataFrame:
     """Add `response_status`: `http_error`, `bad_envelope` (no `result.resources` array) or `ok`."""
@@ -23,7 +27,7 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 
 def warn_about_rejected(responses: DataFrame) -> int:
-    """Log the responses that cannot be used, and return their number."""
+    """Report the responses that cannot be used, and return their number."""
     rejected = rejected_responses(responses).select(
         "dataset_id", F.col("fetched_at").cast("string"), "response_status"
     )
@@ -37,9 +41,9 @@ def resource_entries(responses: DataFrame) -> DataFrame:
     )
 
     def field(name: str) -> Column:
-        return F.try_variant_get("entry", f"$.{name}", "string")
+        return F.col("parsed")[name]
 
-    return entries.select(
+    return entries.withColumn("parsed", F.from_json("entry", _ENTRY)).select(
         "dataset_id",
         "fetched_at",
         "entry_no",
@@ -48,7 +52,7 @@ def resource_entries(responses: DataFrame) -> DataFrame:
         field("url").alias("url"),
         field("last_modified").alias("last_modified"),
         F.coalesce(field("url").rlike(r"(?i)\.csv\z"), F.lit(False)).alias("is_csv"),
-        F.coalesce(F.to_json("entry"), F.lit("null")).alias("attributes"),
+        F.coalesce("entry", F.lit("null")).alias("attributes"),
     )
 
 
@@ -64,8 +68,28 @@ def listed_resources(responses: DataFrame) -> DataFrame:
 
 
 def _resources() -> Column:
-    """The `result.resources` array of a successful response, or null."""
-    # The parser stops after one value. Nested like this, it must account for any text behind it.
-    nested = F.try_parse_json(F.concat(F.lit('[{"body":'), "body", F.lit("}]")))
-    resources = F.try_variant_get(nested, "$[0].body.result.resources", "array<variant>")
+    """The JSON text of each element of a successful response's `result.resources`, or null.
+
+    If a key is repeated, its last value counts.
+    """
+    # The parser stops after one value. So the body is followed by a second that it cannot forge,
+    # its own digest, and the two must be all there is.
+    body, seal = F.col("body"), F.sha2("body", 256)
+    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    values = F.from_json(
+        sealed, "array<struct<result struct<resources array<string>>, seal string>>", _STRICT
+    )
+
+    def entries(pair: Column) -> Column:
+        is_whole = (F.size(pair) == 2) & (F.get(pair, 1).seal == seal)
+        return F.when(is_whole, pair[0].result.resources)
+
+    # An element that is a string comes back without its quotes. Marking all strings tells which.
+    marked = F.regexp_replace(body, _JSON_STRING, '"_$1"')
+    marks = F.from_json(marked, "_result struct<_resources array<string>>")["_result"]["_resources"]
+
+    def as_json(entry: Column, mark: Column) -> Column:
+        return F.when(mark.startswith("_"), F.to_json(entry.cast("variant"))).otherwise(entry)
+
+    resources = F.zip_with(F.transform(F.array(values), entries)[0], marks, as_json)
     return F.when(F.col("http_status") == 200, resources)
