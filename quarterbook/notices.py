@@ -1,18 +1,47 @@
-"""Tell whoever runs a job about input that it set aside."""
+"""Tell whoever runs a job about input that it set aside, and how well its models did.
+
+Each report is stored in full as a Parquet table, and the log says where. The tables go below the
+folder that the setting `spark.quarterbook.reports` names, or else below the shared checkpoint
+folder.
+"""
 
 import logging
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
+from quarterbook.session import shared_root
+from quarterbook.storage import Location
 
 log = logging.getLogger("quarterbook")
 
-LOGGED_EXAMPLES = 10
+REPORTS_SETTING = "spark.quarterbook.reports"
 
 
 def warn_about(problems: DataFrame, what: str) -> int:
-    """Log how many rows `problems` has, with a few of them, and return that number."""
-    examples = [tuple(row) for row in problems.orderBy(*problems.columns).take(LOGGED_EXAMPLES)]
-    count = len(examples) if len(examples) < LOGGED_EXAMPLES else problems.count()
+    """Store all `problems`, if there are any, log where, and return their number."""
+    count, first, path = _store(problems, what)
     if count:
-        log.warning("%s: %d, such as %s", what, count, examples)
+        log.warning("%s: %d, such as %s; all are listed in %s", what, count, first, path)
     return count
+
+
+def report_figures(figures: DataFrame, what: str) -> None:
+    """Store one row of figures, and log it at a level that shows without any logging set-up."""
+    _, first, path = _store(figures, what)
+    log.warning("%s: %s, stored in %s", what, first, path)
+
+
+def _store(rows: DataFrame, what: str) -> tuple[int, str | None, str]:
+    spark = rows.sparkSession
+    root = spark.conf.get(REPORTS_SETTING, None) or f"{shared_root(spark)}/reports"
+    kind = Location(spark, root) / what.replace(" ", "_")
+    folder, seen = kind.make_temporary_folder(f"{datetime.now(UTC):%Y%m%dT%H%M%S}"), Observation()
+    first = F.min(F.to_json(F.struct("*"))).alias("first")
+    rows.observe(seen, F.count("*").alias("count"), first).write.mode("append").parquet(folder.uri)
+    if seen.get["count"]:
+        folder.keep()
+    else:
+        folder.clear_away()
+    return seen.get["count"], seen.get["first"], folder.uri

@@ -95,18 +95,25 @@ def land_changes(
 
 
 def fetch_resources(resources: DataFrame, portal: Portal, folder: str) -> DataFrame:
-    """Download into `folder` now, and add `copy_name`, `size_bytes` and `sha256`, or `error`."""
+    """Download into `folder` now, and add `copy_name`, `size_bytes` and `sha256`.
+
+    A resource that fails gets an `error` message instead, and its kind as `failure`.
+    """
     has_plain_name = is_plain_name(F.col("resource_name"))
     # The hint keeps the transfers out of a broadcast, which would have a time limit.
     downloads = portal.download(resources.where(has_plain_name), folder).hint("merge")
     error = F.when(~has_plain_name, "its name is not a plain file name").when(
         F.col("copy_name").isNull(), F.coalesce("error", F.lit("no answer"))
     )
-    return materialize(resources.join(downloads, "resource_id", "left").withColumn("error", error))
+    failure = F.when(~has_plain_name, "bad_name").when(
+        F.col("copy_name").isNull(), F.coalesce("failure", F.lit("no_answer"))
+    )
+    fetched = resources.join(downloads, "resource_id", "left")
+    return materialize(fetched.withColumns({"error": error, "failure": failure}))
 
 
 def warn_about_failures(fetched: DataFrame) -> int:
-    """Log the resources that could not be fetched, and return their number."""
+    """Report the resources that could not be fetched, and return their number."""
     failures = fetched.where("error IS NOT NULL").select("resource_id", "resource_name", "error")
     return warn_about(failures, "failed resources")
 

@@ -9,6 +9,7 @@ from quarterbook.functions.money import total
 from quarterbook.functions.rows import row_count
 from quarterbook.operators.cleaning import postings
 from quarterbook.plans import changes, exploration, ingest, maintenance, serving, silver
+from quarterbook.plans.problems import store_problems
 from quarterbook.plans.refresh import refresh
 from quarterbook.plans.restore import archived_publisher, restore_store
 from quarterbook.schema import DROPPED_COLUMNS, LEDGER_COLUMNS
@@ -78,6 +79,14 @@ def ingest_backfill(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
+def ingest_problem_report(spark: SparkSession, archive: str) -> DataFrame:
+    """Run the monthly ingest, and list every response, resource and file that was of no use."""
+    store = restore_store(spark, archive, raw=True, state=True)
+    responses, portal = archived_publisher(spark, archive)
+    report = ingest.ingest(responses, portal, store.state, store.raw)
+    return store_problems(responses, report.outcomes, store.raw, f"{store.reports}/problems")
+
+
 def raw_to_silver(spark: SparkSession, archive: str) -> DataFrame:
     """Clean the raw folder into silver, replacing only the years it holds, and return silver."""
     store = restore_store(spark, archive, raw=True, silver=True)

@@ -4,11 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quarterbook.notices import log
+from quarterbook.notices import REPORTS_SETTING, log
 from quarterbook.plans.ingest import IngestReport, ingest
 from quarterbook.plans.serving import publish_table
 from quarterbook.plans.silver import raw_to_silver, update_changed_files
 from quarterbook.plans.store import Store
+from quarterbook.session import default_settings
 from quarterbook.sources.portal import Portal
 
 
@@ -29,7 +30,8 @@ def refresh(
     its ingest. So whatever went wrong, running again is the way to recover.
     """
     spark = responses.sparkSession
-    report = ingest(responses, portal, store.state, store.raw)
+    with default_settings(spark, {REPORTS_SETTING: store.reports}):
+        report = ingest(responses, portal, store.state, store.raw)
     transform = update_changed_files if changed_only else raw_to_silver
     transform(spark, store.raw, store.silver, store.manifest)
     table = publish_table(spark, store.silver, database)

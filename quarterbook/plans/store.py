@@ -33,3 +33,8 @@ class Store:
     def results(self) -> str:
         """Exported query results."""
         return f"{self.root}/query-results"
+
+    @property
+    def reports(self) -> str:
+        """What runs had to set aside, with one table for each kind of problem and run."""
+        return f"{self.root}/reports"

@@ -19,7 +19,12 @@ from quarterbook.session import materialize, shuffle_width
 from quarterbook.storage import CHUNK_BYTES, TaskFolder
 
 DOWNLOAD_SCHEMA = columns(
-    resource_id="string", copy_name="string", size_bytes="long", sha256="string", error="string"
+    resource_id="string",
+    copy_name="string",
+    size_bytes="long",
+    sha256="string",
+    error="string",
+    failure="string",
 )
 
 _TRANSFER_ERRORS = (OSError, HTTPException, ValueError)
@@ -103,7 +108,8 @@ def _copy_live(client: WebClient, row: dict, folder: TaskFolder) -> Iterable[dic
     try:
         return [_save(row["resource_id"], client.chunks(row["url"]), folder)]
     except _TRANSFER_ERRORS as error:
-        return [{"resource_id": row["resource_id"], "error": str(error)}]
+        failure = "http_error" if isinstance(error, HTTPError) else "no_answer"
+        return [{"resource_id": row["resource_id"], "error": str(error), "failure": failure}]
 
 
 def _copy_saved(row: dict, folder: TaskFolder) -> Iterable[dict]:
@@ -111,7 +117,8 @@ def _copy_saved(row: dict, folder: TaskFolder) -> Iterable[dict]:
     if status == 200 and row["body"] is not None:
         return [_save(row["resource_id"], [row["body"]], folder)]
     error = "no answer" if status in (None, 200) else f"HTTP Error {status}"
-    return [{"resource_id": row["resource_id"], "error": error}]
+    failure = {None: "no_answer", 200: "no_body"}.get(status, "http_error")
+    return [{"resource_id": row["resource_id"], "error": error, "failure": failure}]
 
 
 def _save(resource_id: str, chunks: Iterable[bytes], folder: TaskFolder) -> dict:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from quarterbook.sources import records
+from quarterbook.notices import REPORTS_SETTING
 from quarterbook.storage import Location
 from tests import awkward
 from tests.support import Stopped, write_archive
@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
     """A realistic archive of about 20,000 ledger rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -84,13 +86,20 @@ def no_broadcasts(configure):
 
 
 @pytest.fixture
-def tiny_splits(configure, monkeypatch):
+def tiny_splits(configure):
     """Cut all but the very smallest files into many blocks, as happens to a large one."""
-    monkeypatch.setattr(records, "WHOLE_FILE_BYTES", 10)
     configure("spark.sql.files.maxPartitionBytes", 512)
     configure("spark.sql.files.maxPartitionNum", 16)
 
 
+@pytest.fixture
+def stored_report(spark, configure, tmp_path_factory):
+    """Reads what the jobs of this test reported under a given name."""
+    folder = tmp_path_factory.mktemp("reports")
+    configure(REPORTS_SETTING, str(folder))
+    return lambda name: spark.read.parquet(*map(str, folder.glob(f"{name}/*")))
+
+
 @pytest.fixture
 def stopped_at_move(monkeypatch):
     """A context in which the job must reach its n-th rename, and is stopped just before it."""

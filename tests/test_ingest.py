@@ -6,7 +6,9 @@ from urllib.request import urlopen
 
 import pytest
 
+from quarterbook.named_queries import result_sql
 from quarterbook.plans import ingest as job
+from quarterbook.plans import queries
 from quarterbook.plans.ingest import ingest, open_state
 from quarterbook.plans.restore import archived_publisher, restore_store
 from quarterbook.plans.store import Store
@@ -14,7 +16,17 @@ from quarterbook.sinks.landing import land_files
 from quarterbook.sources.portal import WebClient, WebPortal
 from quarterbook.storage import Location
 from tests import naive
-from tests.support import Stopped, raw_files, read_files, read_rows, records, write_files
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    publisher_of,
+    raw_files,
+    read_files,
+    read_rows,
+    records,
+    run_sql,
+    write_files,
+)
 
 RUN_TIME = "2026-05-15T06:00:00+00:00"
 
@@ -152,3 +164,47 @@ def test_a_catalog_cannot_make_executors_read_their_own_files(spark, tmp_path):
     store = Store(str(tmp_path / "store"))
     assert ingest(responses, WebPortal(), store.state, store.raw).failed_count == 1
     assert read_files(store.raw) == {}
+
+
+def test_every_failed_resource_is_stored(spark, tmp_path, stored_report):
+    files, store = {f"../{number}.csv": b"A" for number in range(25)}, Store(str(tmp_path))
+    assert ingest(*publisher_of(spark, files), store.state, store.raw).failed_count == 25
+    assert_same_rows(stored_report("failed_resources").select("resource_name"), zip(files))
+
+
+def test_problem_report(spark, archive):
+    datasets = run_sql(result_sql(queries.change_summary), archive).to_pylist()
+    expected = [
+        ("catalog", str(row["dataset_id"]), None, row["response_status"]) for row in datasets
+    ]
+
+    tables = [
+        read_rows(archive, name) for name in ("catalog_responses", "portal_files", "ingest_state")
+    ]
+    suppliers = {entry["name"]: entry["resource_id"] for entry, _ in naive.landed(*tables)}
+    answers = {row["url"]: (row["http_status"], row["body"]) for row in tables[1]}
+    for row in run_sql(result_sql(queries.classify_changes), archive).to_pylist():
+        name, (status, body) = row["resource_name"], answers.get(row["url"], (None, None))
+        reasons = {
+            "bad_name": name in (None, "", ".", "..") or "/" in name,
+            "no_answer": status is None,
+            "http_error": status != 200,
+            "no_body": body is None,
+            "overwritten": suppliers.get(name) != row["resource_id"],
+        }
+        if row["change_status"] != "unchanged":
+            expected.append(
+                ("fetch", row["resource_id"], name, next(filter(reasons.get, reasons), "ok"))
+            )
+
+    for name, body in expected_store(archive)[0].items():
+        charset, rows = naive.decode(body)
+        reasons = {
+            "hidden": name[0] in "_.",
+            "undecodable": charset == "undecodable",
+            "no_records": not rows[1:],
+        }
+        expected.append(("read", name, name, next(filter(reasons.get, reasons), "ok")))
+    assert_same_rows(
+        queries.ingest_problem_report(spark, archive), [row for row in expected if row[3] != "ok"]
+    )

@@ -2,14 +2,15 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from quarterbook.sources import queries
+from quarterbook.sources import catalog, queries
 from quarterbook.sources.inference import read_inferred_csv
 from quarterbook.sources.ledger_csv import read_ledger_csv
 from quarterbook.sources.listing import list_objects
 from quarterbook.sources.records import decode_folder
 from tests import naive
-from tests.support import assert_same_rows, raw_files, read_rows, records, write_files
+from tests.support import assert_same_rows, frame, raw_files, read_rows, records, write_files
 
 
 def test_catalog_entries(spark, archive):
@@ -27,10 +28,47 @@ def test_catalog_entries(spark, archive):
     assert {row[:3]: (*row[3:-1], json.loads(row.attributes)) for row in rows} == expected
 
 
-def test_rejected_responses_are_reported(spark, awkward_archive, caplog):
+def responses(spark, *bodies: str):
+    rows = [{"dataset_id": n, "http_status": 200, "body": body} for n, body in enumerate(bodies)]
+    return frame(spark, rows, "catalog_responses")
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    entry = '{"url": "a.txt", "format": "CSV", "format": "csv", "url": "a.csv"}'
+    body = f'{{"result": 1, "result": {{"resources": [{entry}, {json.dumps(entry)}]}}}}'
+    found = catalog.resource_entries(responses(spark, body)).collect()
+    assert [(row.url, json.loads(row.attributes)) for row in found] == [
+        ("a.csv", json.loads(entry)), (None, entry)
+    ]
+
+
+def test_text_behind_the_body_is_a_bad_envelope(spark):
+    tails = {" \n": "ok"} | dict.fromkeys(
+        [',"x":1', "}]<html>", "]", ',{"seal":""}]', "{}"], "bad_envelope"
+    )
+    rows = responses(spark, *('{"result": {"resources": []}}' + tail for tail in tails))
+    assert [
+        row.response_status for row in catalog.with_response_status(rows).collect()
+    ] == list(tails.values())
+
+
+def test_rejected_responses_are_reported(spark, awkward_archive, caplog, stored_report):
     queries.catalog_resources(spark, awkward_archive)
     assert "rejected catalog responses" in caplog.text
-    assert "bad_envelope" in caplog.text
+    assert "bad_envelope" in {
+        row[-1] for row in stored_report("rejected_catalog_responses").collect()
+    }
+
+
+def test_reports_list_every_problem(spark, tmp_path, stored_report):
+    assert catalog.warn_about_rejected(responses(spark, *["<html>"] * 25)) == 25
+    assert_same_rows(
+        stored_report("rejected_catalog_responses").select("dataset_id"), zip(range(25))
+    )
+    # The bytes are made up so that no charset has them.
+    files = {f"{number}.csv": b"A\n\x81" for number in range(25)}
+    assert decode_folder(spark, write_files(tmp_path, files)).warn_about_undecodable() == 25
+    assert_same_rows(stored_report("undecodable_files"), zip(files))
 
 
 def test_inventory_has_every_file(spark, archive):
@@ -57,6 +95,42 @@ def test_production_reader_on_split_files(spark, awkward_archive, tmp_path, tiny
     assert_same_rows(read_ledger_csv(spark, write_files(tmp_path, files)), naive.ledger_rows(files))
 
 
+def test_a_pattern_chooses_files(spark, tmp_path):
+    folder = write_files(tmp_path, dict.fromkeys(["a.csv", "b a.csv", "a.txt"], b"A\n1"))
+    assert_same_rows(read_ledger_csv(spark, f"{folder}/a*.csv").select("source_file"), [("a.csv",)])
+    with pytest.raises(FileNotFoundError):
+        read_ledger_csv(spark, f"{folder}/nowhere")
+
+
+def test_a_file_of_carriage_returns_is_read_by_several_tasks(spark, tmp_path, tiny_splits):
+    folder = write_files(tmp_path, {"a.bz2": b"A,B\r" + b"1,2\r" * 2000})
+    for rows in (read_ledger_csv(spark, folder), decode_folder(spark, folder).ledger_rows()):
+        counts = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(counts) == 2000 and max(counts) < 500
+
+
+@pytest.mark.parametrize("name", ["windows-1250", "windows-1252", "koi8-r"])
+def test_code_pages_decode_as_python_does(spark, tmp_path, name):
+    singles = {str(byte): bytes([byte]) for byte in range(128, 256)}
+    found = decode_folder(spark, write_files(tmp_path, singles), name).records
+    decoded = [(file, byte.decode(name, "ignore")) for file, byte in singles.items()]
+    assert_same_rows(found.select("file_name", "record"), [row for row in decoded if row[1]])
+
+
+@pytest.mark.parametrize("name", ["utf-8", "utf-16", "shift_jis", "cp037"])
+def test_other_charsets_are_refused_as_code_pages(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="single-byte"):
+        decode_folder(spark, str(tmp_path), name)
+
+
+def test_a_byte_order_mark_is_text_in_a_code_page(spark, tmp_path, tiny_splits):
+    body = b'\xef\xbb\xbf"A\n' + b"x\n" * 600 + b'B",C\n1,2\n'
+    files = {"marked": body, "code page": body + b"\xe9"}
+    found = records(decode_folder(spark, write_files(tmp_path, files)).records.orderBy("offset"))
+    for name, body in files.items():
+        assert [row["fields"] for row in found if row["file_name"] == name] == naive.decode(body)[1]
+
+
 def numbered_rows(archive: str) -> list[dict]:
     times = {row["file_name"]: row["modified_at"] for row in read_rows(archive, "raw_files")}
     return [
@@ -135,6 +209,12 @@ def test_one_inferred_schema_holds_every_file(spark, tmp_path):
     assert_same_rows(rows, [(7, 1.0, "2", None), (None, 10.0, "x", None), (-3, 0.5, None, None)])
 
 
+def test_fields_beyond_a_header_are_inferred_too(spark, tmp_path):
+    rows = read_inferred_csv(spark, write_files(tmp_path, {"a": b"A,B\n1,2\n", "b": b"A\n3,x,4\n"}))
+    assert rows.schema.simpleString() == "struct<a:bigint,b:string,column:bigint>"
+    assert_same_rows(rows, [(1, "2", None), (3, "x", 4)])
+
+
 def test_inferred_reading_loses_no_value(spark, sample_archive):
     files = [naive.decode(body)[1] for body in naive.visible(raw_files(sample_archive)).values()]
     table = queries.read_inferred_csv(spark, sample_archive).toArrow()
