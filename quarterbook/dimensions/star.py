@@ -17,7 +17,8 @@ from quarterbook.operators.picking import commonest
 from quarterbook.operators.reshape import stack_pairs
 from quarterbook.schema import DIMENSION_PAIRS, POSTED_AMOUNT
 from quarterbook.session import materialize
-from quarterbook.sinks.tables import read_table, staged_swap
+from quarterbook.sinks.swaps import staged_swap
+from quarterbook.sinks.tables import read_table
 
 # Each code column's dimension: the table is `dim_<name>`, and facts refer to it by `<name>_key`.
 DIMENSION_NAMES = {

@@ -15,7 +15,10 @@ from quarterbook.operators.compare import differing_years
 from quarterbook.plans.serving import SCAN_LIMIT_BYTES
 from quarterbook.plans.silver import read_silver
 from quarterbook.session import materialize
-from quarterbook.sinks.tables import finish_interrupted_swaps, in_partitions, replace_partitions
+from quarterbook.sinks.swaps import finish_interrupted_swaps, reclaim
+from quarterbook.sinks.tables import in_partitions, replace_partitions
+from quarterbook.sources.footers import with_footer_sizes
+from quarterbook.sources.listing import list_objects
 from quarterbook.storage import Location
 
 TARGET_FILE_BYTES = 128 << 20
@@ -65,6 +68,32 @@ def compact(spark: SparkSession, silver: str, file_bytes: int = TARGET_FILE_BYTE
     return _report(stored, before, _layout(spark, silver))
 
 
+def reclaim_storage(spark: SparkSession, silver: str) -> DataFrame:
+    """Free this application's replaced and abandoned files, and give `held_storage`."""
+    reclaim(Location(spark, silver))
+    return held_storage(spark, silver)
+
+
+def held_storage(spark: SparkSession, silver: str) -> DataFrame:
+    """Each year's `row_count` and `total_amount`, beside the `held_rows` and `held_bytes` of all
+    its data files, hidden ones included. What is held beyond the rows is replaced or abandoned
+    data.
+    """
+    folder = F.regexp_extract("object_key", r"(?:\A|/)fiscal_year=([^/]*)/[^/]*\.parquet\z", 1)
+    year = F.struct("fiscal_year").alias("year")
+    held = (
+        with_footer_sizes(list_objects(spark, silver).where(folder != ""), silver)
+        .withColumn("fiscal_year", parse_integer(folder))
+        .groupBy(year)
+        .agg(F.sum("rows").alias("held_rows"), F.sum("size_bytes").alias("held_bytes"))
+    )
+    live = postings(read_silver(spark, silver)).groupBy(year)
+    both = live.agg(row_count(), total("amount").alias("total_amount")).join(held, "year", "right")
+    return both.select("year.fiscal_year", "*").drop("year").fillna(
+        {"row_count": 0, "total_amount": 0}
+    )
+
+
 def _report(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     # Inside a struct, the null year matches itself in a join.
     year = F.struct("fiscal_year").alias("year")

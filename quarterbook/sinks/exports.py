@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 
 from quarterbook.functions.text import named
 from quarterbook.schema import unique_names
-from quarterbook.session import materialize
-from quarterbook.sinks.tables import staged_swap
+from quarterbook.sinks.swaps import staged_swap
 from quarterbook.storage import Location
 
 _EXPORT_DIALECT = {
@@ -22,6 +21,7 @@ _EXPORT_DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_LONE_NULL = r"\N"
 _AS_TEXT = {"binary": F.hex, **dict.fromkeys(("array", "map", "struct", "variant"), F.to_json)}
 
 
@@ -30,21 +30,27 @@ def export_csv(result: DataFrame, path: str) -> DataFrame:
 
     Text is never trimmed. Null is written as nothing and empty text as `""`. Nested values become
     JSON, bytes become hexadecimal, and a repeated column name gets its position added.
+
+    In a result of one column, a null would be an empty line, which CSV tools skip. It is written
+    as `\\N` there, as in database dumps, and text of that form gets one more backslash.
     """
-    result = _flatten(result)
-    names = result.columns
-    if len(names) == 1:
-        result = _keep_null_lines(result)
+    result, options = _flatten(result), _EXPORT_DIALECT
+    if len(result.columns) == 1:
+        result, options = _respelled(result, r"\A(?=\\+N\z)", r"\\"), options | {
+            "nullValue": _LONE_NULL
+        }
     with staged_swap(result.sparkSession, path) as staging:
-        result.write.options(**_EXPORT_DIALECT).csv(staging)
-    return read_export(result.sparkSession, path, result.schema).select(*map(named, names))
+        result.write.options(**options).csv(staging)
+    return read_export(result.sparkSession, path, result.schema)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `export_csv` wrote."""
+    reader = spark.read.options(**_EXPORT_DIALECT, multiLine=True).schema(schema)
+    if len(schema) == 1:
+        return _respelled(reader.csv(path, nullValue=_LONE_NULL), r"\A\\(?=\\+N\z)", "")
     # An absent field is null anyway. A null token that matches nothing keeps `""` as empty text.
-    reader = spark.read.options(**_EXPORT_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.schema(schema).csv(path)
+    return reader.csv(path, nullValue=uuid.uuid4().hex)
 
 
 def write_manifest(spark: SparkSession, path: str, dropped: Iterable[str]) -> None:
@@ -63,10 +69,8 @@ def _flatten(result: DataFrame) -> DataFrame:
     )
 
 
-def _keep_null_lines(column: DataFrame) -> DataFrame:
-    """A lone null would be an empty line, which CSV tools skip. An empty second field keeps it."""
-    column = materialize(column)
-    if column.where(named(column.columns[0]).isNull()).isEmpty():
+def _respelled(column: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    ((name, data_type),) = column.dtypes
+    if data_type != "string":
         return column
-    padded = column.select("*", F.lit(None).cast("string"))
-    return padded.toDF(*unique_names([*column.columns, "_"]))
+    return column.select(F.regexp_replace(named(name), pattern, replacement).alias(name))

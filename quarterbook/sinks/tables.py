@@ -1,33 +1,31 @@
 """Replace a Parquet table, or some of its partitions, by writing aside and then swapping.
 
 Spark's overwrite modes delete before they move. They cannot rewrite a table from itself, empty a
-partition, or wait for a check of the new files, and a stop in between loses rows. Here new files
-are written under `_staging` inside the table's folder and swapped in afterwards, and the old ones
-are kept under `_replaced`. Readers pass over both, so the folder stays an ordinary Parquet table.
-A table must have one writer at a time.
+partition, or wait for a check of the new files, and a stop in between loses rows. See `swaps`.
 """
 
-import json
-import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.storage import Location, is_hidden
+from quarterbook.sinks.swaps import (
+    check_no_swap_is_unfinished,
+    finish_interrupted_swaps,
+    staged_swap,
+)
+from quarterbook.storage import Location
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_STAGING = "_staging"
-_REPLACED = "_replaced"
-_OUTGOING = "_outgoing.json"
-
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table with its columns in the order of `schema`, even if it has no files."""
+    """A stored table with its columns in the order of `schema`, even if it has no files.
+
+    Raises `UnfinishedSwap` rather than give part of the rows.
+    """
+    check_no_swap_is_unfinished(Location(spark, path))
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -75,51 +73,3 @@ def in_partitions(column: str, values: Iterable[int | None]) -> Column:
     values = set(values)
     listed = F.col(column).isin(sorted(values - {None}))
     return listed | F.col(column).isNull() if None in values else listed
-
-
-@contextmanager
-def staged_swap(spark: SparkSession, path: str, only: set[str] | None = None) -> Iterator[str]:
-    """Yield a folder to write to; if that succeeds, its content takes the place of `path`'s.
-
-    With `only`, entries of `path` stay unless they are named in it or have a staged namesake.
-    """
-    table = Location(spark, path)
-    if (table / "_spark_metadata").exists():
-        raise ValueError(f"{table} belongs to a stream, whose log would not know the new files")
-    finish_interrupted_swaps(table)
-    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    staging = table / f"{_STAGING}/{run}"
-    yield staging.uri
-
-    outgoing = set(_visible_names(table))
-    if only is not None:
-        outgoing &= only.union(_visible_names(staging))
-    # Once this list exists the swap is decided, and any later writer can complete it.
-    draft = staging / f"{_OUTGOING}.draft"
-    draft.write_text(json.dumps(sorted(outgoing)))
-    draft.move_to(staging / _OUTGOING)
-    _swap(table, run)
-
-
-def finish_interrupted_swaps(table: Location) -> None:
-    """Complete swaps that were decided but stopped. Undecided staging folders are passed over."""
-    for run in (table / _STAGING).names():
-        if (table / f"{_STAGING}/{run}/{_OUTGOING}").exists():
-            _swap(table, run)
-
-
-def _swap(table: Location, run: str) -> None:
-    staging = table / f"{_STAGING}/{run}"
-    replaced = (table / f"{_REPLACED}/{run}").make_folder()
-    outgoing = set(json.loads((staging / _OUTGOING).read_text())).difference(replaced.names())
-    incoming = set(_visible_names(staging))
-    for name in sorted(outgoing | incoming):
-        if name in outgoing:
-            (table / name).move_to(replaced / name)
-        if name in incoming:
-            (staging / name).move_to(table / name)
-    staging.move_to(replaced / "_swap")
-
-
-def _visible_names(folder: Location) -> list[str]:
-    return [name for name in folder.names() if not is_hidden(name)]

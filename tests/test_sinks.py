@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from quarterbook.plans import maintenance
 from quarterbook.schema import columns
 from quarterbook.session import materialize, scratch_folder, scratch_scope
+from quarterbook.sinks import swaps
 from quarterbook.sinks.snapshots import Snapshots
-from quarterbook.sinks.tables import read_for_update, replace_partitions, replace_table
+from quarterbook.sinks.tables import read_for_update, read_table, replace_partitions, replace_table
 from quarterbook.sources.archive import load
 from quarterbook.sources.listing import list_objects
-from tests.support import assert_same_rows, data_files, local, records
+from quarterbook.storage import Location
+from tests.support import Stopped, assert_same_rows, data_files, local, records
 
 SCHEMA = columns(value="string", year="integer")
 OLD = [("old", None), ("old", 1), ("old", 2), ("old", 3)]
@@ -21,7 +23,8 @@ NEW = [("new", None), ("new", 1), ("new", 4)]
 
 @pytest.fixture
 def table(spark, tmp_path) -> str:
-    replace_table(spark.createDataFrame(OLD, SCHEMA), str(tmp_path), "year")
+    """A table as an earlier application left it."""
+    spark.createDataFrame(OLD, SCHEMA).write.parquet(str(tmp_path), "append", "year")
     return str(tmp_path)
 
 
@@ -42,10 +45,56 @@ def test_a_table_can_be_rewritten_from_itself(spark, table):
 def test_a_stop_leaves_the_old_table_or_the_new_one(spark, table, stopped_at_move, move):
     with stopped_at_move(move):
         replace_partitions(spark.createDataFrame(NEW, SCHEMA), table, "year", also=[2])
+    if move > 1:
+        with pytest.raises(swaps.UnfinishedSwap):
+            read_table(spark, table, SCHEMA)
     expected = OLD if move == 1 else [*NEW, ("old", 3)]
     assert_same_rows(read_for_update(spark, table, SCHEMA), expected)
 
 
+def test_many_files_are_moved_by_the_executors(spark, tmp_path, monkeypatch):
+    moves, move = [], Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda *ends: moves.append(move(*ends)))
+    for start in (0, 100):
+        rows = spark.range(start, start + 100, numPartitions=swaps.DIRECT_MOVES + 1)
+        assert_same_rows(replace_table(rows, str(tmp_path)), rows)
+    assert len(moves) == 4
+    assert len(list(tmp_path.rglob("*.parquet"))) == swaps.DIRECT_MOVES + 1
+
+
+def test_partitions_are_swapped_where_folders_cannot_be_renamed(spark, table, monkeypatch):
+    monkeypatch.setattr(Location, "renames_folders_at_once", lambda _: False)
+    stored = replace_partitions(spark.createDataFrame(NEW, SCHEMA), table, "year", also=[2])
+    assert_same_rows(stored, [*NEW, ("old", 3)])
+
+
+def test_only_this_applications_replaced_files_are_freed(spark, table):
+    def held() -> set[str]:
+        return {f"{path.parent.name}/{path.name}" for path in Path(table).rglob("*.parquet")}
+
+    earlier = held()
+    for _ in range(3):
+        replace_partitions(spark.createDataFrame(NEW, SCHEMA), table, "year")
+        assert earlier < held() and len(held()) == len(OLD + NEW)
+    (Path(table) / "year=1" / "_somebody's note").touch()
+    replace_partitions(spark.createDataFrame(NEW, SCHEMA), table, "year")
+    assert list(Path(table).rglob("_somebody's note"))
+
+
+def test_a_stop_while_freeing_loses_nothing(spark, tmp_path, monkeypatch):
+    def stop(_):
+        raise Stopped
+
+    replace_table(spark.createDataFrame(OLD, SCHEMA), str(tmp_path), "year")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "delete_own", stop)
+        replace_table(spark.createDataFrame(NEW, SCHEMA), str(tmp_path), "year")
+    for _ in range(2):
+        assert_same_rows(read_table(spark, str(tmp_path), SCHEMA), NEW)
+        swaps.reclaim(Location(spark, str(tmp_path)))
+        assert len(list(tmp_path.rglob("*.parquet"))) == len(NEW)
+
+
 def test_a_failed_check_leaves_the_table_alone(spark, table):
     def refuse(rows):
         raise RuntimeError(f"{rows.count()} rows")
