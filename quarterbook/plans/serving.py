@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.functions.fiscal import is_served
+from quarterbook.plans.scan_cost import file_bytes, scan_bytes
 from quarterbook.plans.silver import read_silver
 from quarterbook.schema import SERVED_YEARS
 from quarterbook.sinks.exports import export_csv
@@ -19,8 +20,6 @@ from quarterbook.storage import Location
 
 SCAN_LIMIT_BYTES = 1 << 30
 
-_SCAN_NODES = ("LogicalRelation", "HiveTableRelation", "DataSourceV2ScanRelation")
-
 
 class QueryRefused(ValueError):
     """The statement is not a query, or would read more than is allowed."""
@@ -28,7 +27,7 @@ class QueryRefused(ValueError):
 
 @dataclass(frozen=True)
 class QueryResult:
-    """Where a result was exported, the rows of that export, and the size of the files in scope."""
+    """Where a result was exported, the rows of that export, and a bound on the bytes read."""
 
     path: str
     rows: DataFrame
@@ -95,37 +94,23 @@ def run_query(
     """
     sql, parameters = sql.strip().rstrip(";"), dict(parameters or {})
     try:
-        # Spark runs a command as soon as it is parsed, but only a query can stand in parentheses.
-        spark.sql(f"SELECT 1 FROM (\n{sql}\n)", parameters)
+        # Spark runs a command as soon as it is parsed, but only a query can be given a name.
+        spark.sql(f"SELECT 1 FROM (WITH _asked AS (\n{sql}\n) SELECT 1)", parameters)
     except ParseException as error:
         raise QueryRefused(f"not a single well-formed query: {error.getMessage()}") from error
     answer = spark.sql(sql, parameters)
-    size = scan_bytes(answer)
+    size = file_bytes(answer)
+    if scan_limit is not None and size > scan_limit:
+        size = scan_bytes(answer)
     if scan_limit is not None and size > scan_limit:
         raise QueryRefused(
             f"the query would scan {size:,} bytes but the limit is {scan_limit:,}; "
-            "narrow it with a condition on fiscal_year"
+            "choose fewer columns, or add a condition on fiscal_year"
         )
     path = f"{results}/{uuid.uuid4()}"
     return QueryResult(path, export_csv(answer, path), size)
 
 
-def scan_bytes(query: DataFrame) -> int:
-    """The size of the files left after partition pruning, over all of a query's scans.
-
-    It is an upper bound, since Parquet scans also skip columns and row groups.
-    """
-    plan = query._jdf.queryExecution().optimizedPlan()
-    plans = [plan, *_items(plan.subqueriesAll())]
-    leaves = [leaf for each in plans for leaf in _items(each.collectLeaves())]
-    scans = [leaf for leaf in leaves if leaf.nodeName() in _SCAN_NODES]
-    return sum(int(str(scan.stats().sizeInBytes())) for scan in scans)
-
-
-def _items(sequence) -> list:
-    return [sequence.apply(index) for index in range(sequence.size())]
-
-
 def _is_declared_as(spark: SparkSession, name: str, folder: Location, schema: StructType) -> bool:
     details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     return (

@@ -2,6 +2,7 @@ import uuid
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from quarterbook.plans import serving
 from quarterbook.session import scratch_folder
 from quarterbook.sinks.exports import export_csv
+from quarterbook.sinks.swaps import UnfinishedSwap
 from quarterbook.sinks.tables import replace_partitions, replace_table
 from tests.support import assert_same_rows, data_files, frame
 
@@ -34,6 +36,14 @@ def stored_bytes(silver: str, *chosen: int) -> int:
     return sum(path.stat().st_size for path in files)
 
 
+def column_bytes(silver: str, column: str, *chosen: int) -> int:
+    sql = "SELECT sum(total_compressed_size) FROM parquet_metadata(?) WHERE path_in_schema LIKE ?"
+    return sum(
+        duckdb.execute(sql, [f"{silver}/*={year}/*.parquet", column]).fetchone()[0]
+        for year in chosen
+    )
+
+
 def test_year_range_opens_no_other_year(spark, silver):
     rows = serving.read_years(spark, silver, 2019, 2020)
     for name in data_files(silver):
@@ -75,13 +85,34 @@ def test_scan_size_counts_every_scan_after_pruning(spark, silver, database):
         f"{one_year} 2020 AND rowid IN ({one_year} 2021)": (2020, 2021),
     }
     for sql, chosen in cases.items():
-        assert serving.scan_bytes(spark.sql(sql)) == stored_bytes(silver, *chosen), sql
+        assert serving.file_bytes(spark.sql(sql)) == stored_bytes(silver, *chosen), sql
+        column = "%" if "*" in sql else "rowid"
+        assert serving.scan_bytes(spark.sql(sql)) == column_bytes(silver, column, *chosen), sql
+
+
+def test_only_the_columns_that_are_read_count_against_the_limit(spark, silver, database, tmp_path):
+    table = serving.publish_table(spark, silver, database)
+    limit = column_bytes(silver, "rowid", 2020, 2021, 2050)
+    for chosen in ("rowid", "count(*)"):
+        serving.run_query(spark, f"SELECT {chosen} FROM {table}", str(tmp_path), scan_limit=limit)
+    with pytest.raises(serving.QueryRefused, match="fewer columns"):
+        serving.run_query(spark, f"SELECT * FROM {table}", str(tmp_path), scan_limit=limit)
+
+
+@pytest.mark.parametrize("move", range(2, 7))
+def test_a_half_swapped_table_is_not_served(spark, silver, database, stopped_at_move, move):
+    with stopped_at_move(move):
+        replace_partitions(years(spark, 2020, 2021), silver, "fiscal_year")
+    with pytest.raises(UnfinishedSwap):
+        serving.read_years(spark, silver, 2020, 2021)
+    with pytest.raises(UnfinishedSwap):
+        serving.publish_table(spark, silver, database)
 
 
 def test_a_query_over_the_limit_is_refused_before_it_runs(spark, silver, database, tmp_path):
     table = serving.publish_table(spark, silver, database)
     sql = f"SELECT rowid FROM {table} WHERE fiscal_year > :y;"
-    results, limit = tmp_path / "results", stored_bytes(silver, 2050)
+    results, limit = tmp_path / "results", column_bytes(silver, "rowid", 2050)
     with pytest.raises(serving.QueryRefused, match="would scan"):
         serving.run_query(spark, sql, str(results), {"y": 2020}, limit)
     assert not results.exists()
@@ -94,6 +125,8 @@ def test_a_query_over_the_limit_is_refused_before_it_runs(spark, silver, databas
     "statement",
     [
         "DROP TABLE {}",
+        "USE default",
+        "RESET",
         "WITH t AS (SELECT * FROM {0}) INSERT INTO {0} SELECT * FROM t",
         "SELECT 1; DROP TABLE {}",
         "EXECUTE IMMEDIATE 'DROP TABLE {}'",
@@ -130,5 +163,6 @@ def test_export_loses_nothing(spark, values):
 
 
 def test_export_of_one_column_keeps_null_and_blank_rows(spark, tmp_path):
-    values = [(None,), ("",), (" ",), ("x",), (None,)]
+    values = [(None,), ("",), (" ",), ("x",), (None,), (r"\N",), (r"\\N",)]
     assert_same_rows(export_csv(spark.createDataFrame(values, "a string"), str(tmp_path)), values)
+    assert {path.read_text().split("\n")[0] for path in tmp_path.glob("*.csv")} == {"a"}
