@@ -9,23 +9,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.named_queries import all_queries
-from quarterbook.notices import log
+from quarterbook.notices import REPORTS_SETTING, log
 from quarterbook.plans import maintenance, serving, silver
 from quarterbook.plans.changes import summarize_changes
 from quarterbook.plans.exploration import load_exploration_table
 from quarterbook.plans.ingest import IngestReport, ingest, open_state
+from quarterbook.plans.problems import store_problems
 from quarterbook.plans.refresh import refresh
 from quarterbook.plans.store import Store
 from quarterbook.quality import raw_files
 from quarterbook.quality.quarantine import quarantine_lines
+from quarterbook.quality.repair import repair_files
 from quarterbook.quality.report import check_quality
-from quarterbook.session import build_session
+from quarterbook.session import build_session, default_settings
 from quarterbook.sinks.tables import replace_table
 from quarterbook.sources.archive import table_path
-from quarterbook.sources.ledger_csv import stream_ledger_csv
-from quarterbook.sources.lines import read_loaded_lines
+from quarterbook.sources.ledger_csv import read_loaded_lines, stream_ledger_csv
 from quarterbook.sources.listing import visible_files
 from quarterbook.sources.portal import Portal, SavedPortal, WebClient, WebPortal
+from quarterbook.storage import Location
 from quarterbook.streaming.silver import SilverAppender
 
 # The exit status of a run that finished but had to leave something out.
@@ -34,11 +36,14 @@ INCOMPLETE = 3
 SHOWN_ROWS = 100
 
 _CHANGED_ONLY = "parse only the raw files that changed since the last such run"
+_OUTPUT = {"metavar": "PATH", "help": "store the whole result instead of showing its start"}
 _PATHS = {
     "archive": "folder of archived Parquet tables",
     "downloads": "folder to download into",
     "manifest": "text file that lists the dropped columns",
     "raw": "folder of published CSV files",
+    "rejects": "table of the files and records that could not be mended",
+    "repaired": "folder that gets the mended copies",
     "reports": "folder that gets one table per check",
     "results": "folder under which query results are exported",
     "silver": "the cleaned Parquet table",
@@ -63,8 +68,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> int | None:
     """Land the catalog's new and changed CSV files, and record them."""
     responses, portal = _publisher(spark, args)
     if args.dry_run:
-        return _deliver(summarize_changes(responses, open_state(spark, args.state).latest()))
-    return _status(ingest(responses, portal, args.state, args.raw))
+        state = open_state(spark, args.state).latest()
+        return _deliver(summarize_changes(responses, state), args.output)
+    beside_state = Location(spark, args.state).parent / "reports"
+    with default_settings(spark, {REPORTS_SETTING: beside_state.uri}):
+        report = ingest(responses, portal, args.state, args.raw)
+    if args.output:
+        store_problems(responses, report.outcomes, args.raw, args.output)
+    return _status(report)
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
@@ -80,7 +91,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Store the raw folder's numbered lines as an archive's ledger, for the named queries."""
-    lines = read_loaded_lines(spark, args.raw, visible_files(spark, args.raw))
+    lines = read_loaded_lines(visible_files(spark, args.raw), args.raw)
     _deliver(lines, table_path(args.archive, "ledger_raw"))
 
 
@@ -93,7 +104,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite silver's small files into large ones."""
-    _deliver(maintenance.compact(spark, args.silver))
+    _deliver(maintenance.compact(spark, args.silver), args.output)
+
+
+def _storage(spark: SparkSession, args: Namespace) -> None:
+    """Show how much each year of silver holds, replaced and abandoned files included."""
+    _deliver(maintenance.held_storage(spark, args.silver), args.output)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> int | None:
@@ -130,9 +146,15 @@ def _check_raw(spark: SparkSession, args: Namespace) -> None:
     quarantine_lines(spark, args.raw, f"{args.reports}/clean", f"{args.reports}/quarantine")
 
 
+def _repair(spark: SparkSession, args: Namespace) -> int:
+    """Copy the raw files with their charsets, columns, broken records and amounts mended."""
+    return 0 if repair_files(spark, args.raw, args.repaired, args.rejects).isEmpty() else INCOMPLETE
+
+
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Load every listed file into a new table with inferred types."""
-    _deliver(load_exploration_table(*_publisher(spark, args), args.downloads, args.table))
+    outcomes = load_exploration_table(*_publisher(spark, args), args.downloads, args.table)
+    _deliver(outcomes, args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -175,6 +197,7 @@ def _parser() -> ArgumentParser:
 
     option = command("ingest", _ingest, "state", "raw", publisher=True).add_argument
     option("--dry-run", action="store_true", help="only count the changes per dataset")
+    option("--output", metavar="PATH", help="store those counts, or else all problems of the run")
 
     transform = command("transform", _transform, "raw", "silver", "manifest")
     transform.set_defaults(build=silver.raw_to_silver)
@@ -193,7 +216,8 @@ def _parser() -> ArgumentParser:
     option = command("stream", _stream, "raw", "silver").add_argument
     option("--every", metavar="INTERVAL", help="keep running, such as every '10 minutes'")
 
-    command("compact", _compact, "silver")
+    command("compact", _compact, "silver").add_argument("--output", **_OUTPUT)
+    command("storage", _storage, "silver").add_argument("--output", **_OUTPUT)
 
     option = command("sql", _sql, "silver", "results").add_argument
     option("text", help="the query, with parameters written as :name")
@@ -211,13 +235,15 @@ def _parser() -> ArgumentParser:
     option("--cleaned", metavar="PATH", help="store the table without blanks and empty columns")
 
     command("check-raw", _check_raw, "raw", "reports")
+    command("repair", _repair, "raw", "repaired", "rejects")
 
     option = command("explore", _explore, "downloads", publisher=True).add_argument
     option("--table", required=True, help="name of the table to create")
+    option("--output", **_OUTPUT)
 
     option = command("query", _query, "archive").add_argument
     option("name", choices=all_queries(), metavar="NAME", help="see the list command")
-    option("--output", metavar="PATH", help="store the whole result instead of showing its start")
+    option("--output", **_OUTPUT)
 
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
     return parser

@@ -14,10 +14,12 @@ from quarterbook.quality import (
     reconciliation,
 )
 from quarterbook.quality.quarantine import quarantine_lines
+from quarterbook.quality.repair import repair_files
 from quarterbook.quality.report import check_quality
 from quarterbook.schema import LEDGER_COLUMNS
 from quarterbook.session import scratch_folder
 from quarterbook.sources.archive import load, restore_raw_folder
+from quarterbook.sources.ledger_csv import read_ledger_csv
 from quarterbook.sources.catalog import listed_resources
 
 
@@ -107,6 +109,13 @@ def quarantine_malformed_lines(spark: SparkSession, archive: str) -> DataFrame:
     return quarantine_lines(spark, raw, f"{output}/clean", f"{output}/quarantine").quarantine
 
 
+def repair_raw_files(spark: SparkSession, archive: str) -> DataFrame:
+    """Mend the raw files' charsets, columns, broken records and amounts, and read the copies."""
+    output = scratch_folder(spark, "repair")
+    repair_files(spark, restore_raw_folder(spark, archive), f"{output}/files", f"{output}/rejects")
+    return read_ledger_csv(spark, f"{output}/files")
+
+
 def header_drift(spark: SparkSession, archive: str) -> DataFrame:
     """Where raw files' headers differ from the declared columns."""
     return raw_files.header_drift(spark, restore_raw_folder(spark, archive))

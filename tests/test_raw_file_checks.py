@@ -1,10 +1,12 @@
+import re
 from itertools import zip_longest
 
 from quarterbook.quality import queries, raw_files as checks
 from quarterbook.quality.quarantine import quarantine_lines
+from quarterbook.quality.repair import repair_files
 from quarterbook.schema import LEDGER_COLUMNS
 from tests import naive
-from tests.support import assert_same_rows, raw_files, write_files
+from tests.support import assert_same_rows, raw_files, read_files, write_files
 
 
 def fault(text: str, header: str) -> str | None:
@@ -95,3 +97,54 @@ def test_duplicates_in_a_live_folder(spark, tmp_path):
         checks.duplicate_files(digests).select("file_name", "copies", "kept_file", "redundant"),
         [("a", 2, "b", True), ("b", 2, "b", False)],
     )
+
+
+def mended(files: dict[str, bytes]) -> tuple[dict[str, list], list[tuple]]:
+    """The records of each repaired file, and the name and reason of each reject."""
+    repaired, rejects = {}, []
+    number = r"\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?"
+    for name, body in naive.visible(files).items():
+        charset, rows = naive.decode(body)
+        names = [field.strip(" ").lower() for field in rows[0]] if rows else []
+        if not set(names) & set(LEDGER_COLUMNS):
+            rejects.append((name, charset if charset == "undecodable" else "no_ledger_columns"))
+            continue
+        repaired[name] = [[column.upper() for column in LEDGER_COLUMNS]]
+        for fields in rows[1:]:
+            if fields == rows[0] or len(fields) != len(names):
+                rejects.append((name, "repeated_header" if fields == rows[0] else "wrong_width"))
+                continue
+            unnamed = zip(LEDGER_COLUMNS, names, fields)
+            row = {column: field for column, own, field in unnamed if own not in LEDGER_COLUMNS}
+            row |= dict(zip(names[::-1], fields[::-1]))
+            if re.fullmatch(rf"-?{number}|\({number}\)", amount := row.get("posted_total_amt", "")):
+                row["posted_total_amt"] = re.sub("[$,)]", "", amount).replace("(", "-")
+            repaired[name].append(
+                [re.sub("\r\n|\r|\n", " ", row.get(c, "")) for c in LEDGER_COLUMNS]
+            )
+    return repaired, rejects
+
+
+def test_production_reads_the_repaired_records(spark, archive):
+    expected = [
+        naive.ledger_row(name, ",".join('"' + f.replace('"', '""') + '"' for f in fields).encode())
+        for name, rows in mended(raw_files(archive))[0].items()
+        for fields in rows[1:]
+    ]
+    assert_same_rows(queries.repair_raw_files(spark, archive), expected)
+
+
+def test_split_files_are_repaired_in_order(
+    spark, awkward_archive, tmp_path, tiny_splits, no_broadcasts
+):
+    files = raw_files(awkward_archive) | {
+        "moved": b'ROWID,x,Posted_Total_Amt ,rowid\nR,"a\r\nb","($1,234.50)",S'
+    }
+    raw = write_files(tmp_path / "raw", files)
+    stored = repair_files(spark, raw, f"{tmp_path}/repaired", f"{tmp_path}/rejects")
+    repaired, rejects = mended(files)
+    assert len({reason for _, reason in rejects}) == 4
+    assert_same_rows(stored.select("file_name", "reason"), rejects)
+    written = read_files(tmp_path / "repaired")
+    assert {name: naive.parse_csv(body.decode()) for name, body in written.items()} == repaired
+    assert read_files(raw) == files
