@@ -12,7 +12,7 @@ from quarterbook.functions.fiscal import account_family, is_served
 from quarterbook.functions.rows import fingerprint, row_count
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.cleaning import clean_year_and_period
-from quarterbook.operators.lookup import lookup
+from quarterbook.operators.lookup import LookupTable
 from quarterbook.operators.picking import commonest
 
 BASELINE_CONTEXT = ("fund_code",)
@@ -48,20 +48,25 @@ def suggest_classes(ledger: DataFrame, test_year: int) -> DataFrame:
         clean_year_and_period(ledger)
         .withColumn("row_role", role)
         .select(*line, "agencynbr", "fund_code", "deptid", "account")
+        .withColumn("family", account_family(F.col("account")))
+    )
+    contexts = {f"context{seed}": fingerprint(names, seed) for seed, names in enumerate(CONTEXTS)}
+    training = rows.where("row_role = 'train'").distinct()
+    model = LookupTable(
+        _learn(training.withColumn("context", F.explode(F.array(*contexts.values()))))
     )
-    model = _learn(rows.where("row_role = 'train'").distinct())
 
+    found = model.join_each(rows.where("row_role != 'train'").distinct(), "context", contexts)
+    confidence = F.greatest(*(F.col(name).confidence for name in contexts))
     # On equal confidence the context that is listed first wins.
-    surest = F.struct("confidence", -F.col("context_no"))
-    is_baseline = F.col("context_no") == CONTEXTS.index(BASELINE_CONTEXT)
-    return (
-        lookup(_in_contexts(rows.where("row_role != 'train'")), model, ["context"])
-        .groupBy(*line)
-        .agg(
-            F.max_by("suggestion", surest).alias("predicted_class"),
-            F.max("confidence").alias("confidence"),
-            F.max(F.when(is_baseline, F.col("suggestion"))).alias("baseline_class"),
-        )
+    surest = (
+        F.when(F.col(name).confidence == confidence, F.col(name).suggestion) for name in contexts
+    )
+    return found.where(confidence.isNotNull()).select(
+        *line,
+        F.coalesce(*surest).alias("predicted_class"),
+        confidence.alias("confidence"),
+        F.col(f"context{CONTEXTS.index(BASELINE_CONTEXT)}").suggestion.alias("baseline_class"),
     )
 
 
@@ -78,17 +83,9 @@ def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _in_contexts(rows: DataFrame) -> DataFrame:
-    contexts = F.array(*(fingerprint(names, seed) for seed, names in enumerate(CONTEXTS)))
-    return rows.withColumn("family", account_family(F.col("account"))).select(
-        "*", F.posexplode(contexts).alias("context_no", "context")
-    )
-
-
 def _learn(training: DataFrame) -> DataFrame:
     return (
-        _in_contexts(training)
-        .groupBy("context", "class_fld")
+        training.groupBy("context", "class_fld")
         .count()
         .groupBy("context")
         .agg(

@@ -1,7 +1,8 @@
 """Forecast each agency's monthly spending for a fiscal year.
 
 A forecast is the agency's usual month times a seasonal factor. Single months swing with a few large
-payments, so the usual month is a median, and the seasons are learned from all agencies together.
+payments, so the usual month is a trimean of quartiles, and the seasons are learned from all
+agencies together. Every earlier month counts, the recent ones more.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from quarterbook.functions.money import or_zero
 from quarterbook.operators.cleaning import in_months, served_actuals
 from quarterbook.session import materialize
 
-HISTORY_MONTHS = 36
+HALF_LIFE_MONTHS = 36
 
 # When learning the seasons, a month counts as at most this many of its agency's usual months.
 _LARGEST_SWING = 3
@@ -37,16 +38,20 @@ def forecast_year(ledger: DataFrame, year: int) -> DataFrame:
     agencies = monthly.withColumn("since", F.array_min(F.map_keys("spent"))).where(
         F.col("since") < start
     )
-    months = F.sequence(F.greatest("since", start - HISTORY_MONTHS), start - 1)
+    months = F.sequence("since", start - 1)
+    weight = F.ceil(10_000 * F.pow(0.5, (start - F.col("month")) / HALF_LIFE_MONTHS))
     history = agencies.withColumn("month", F.explode(months)).select(
         "agencynbr",
         period_of_month(F.col("month")).alias("accounting_period"),
         _spent_in(F.col("month")).cast("double").alias("amount"),
+        weight.alias("weight"),
     )
 
     period = F.col("accounting_period")
     season = F.element_at(F.lit(_seasonal_factors(history)), period)
-    levels = history.groupBy("agencynbr").agg(F.median(F.col("amount") / season).alias("level"))
+    quartiles = F.percentile(F.col("amount") / season, [0.25, 0.5, 0.75], F.col("weight"))
+    trimean = (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
+    levels = history.groupBy("agencynbr").agg(trimean.alias("level"))
     return (
         agencies.join(levels, "agencynbr")
         .withColumn("accounting_period", F.explode(F.lit(list(PERIODS))))

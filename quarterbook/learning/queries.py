@@ -1,9 +1,9 @@
-"""Named queries that learn from an archive's ledger and log how well they did."""
+"""Named queries that learn from an archive's ledger and report how well they did."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.learning import class_codes, forecast, peer_groups, unusual
-from quarterbook.notices import log
+from quarterbook.notices import report_figures
 from quarterbook.session import materialize
 from quarterbook.sources.archive import load
 
@@ -11,14 +11,14 @@ from quarterbook.sources.archive import load
 def impute_class_codes(spark: SparkSession, archive: str) -> DataFrame:
     """A suggested class for each row that lacks one, tested on the coded rows of 2026."""
     suggestions = materialize(class_codes.suggest_classes(load(spark, archive), test_year=2026))
-    log.info("class suggestions: %s", class_codes.held_out_accuracy(suggestions).first().asDict())
+    report_figures(class_codes.held_out_accuracy(suggestions), "class suggestion accuracy")
     return suggestions.drop("baseline_class")
 
 
 def forecast_agency_spend(spark: SparkSession, archive: str) -> DataFrame:
     """Each agency's monthly spending in 2025, forecast from earlier years, beside what happened."""
     months = materialize(forecast.forecast_year(load(spark, archive), 2025))
-    log.info("spending forecast: %s", forecast.forecast_errors(months).first().asDict())
+    report_figures(forecast.forecast_errors(months), "spending forecast error")
     return months
 
 
@@ -28,5 +28,5 @@ def cluster_departments(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def score_unusual_postings(spark: SparkSession, archive: str) -> DataFrame:
-    """Score every actual posting against its agency's habits, and list each agency's top 25."""
-    return unusual.most_unusual(unusual.score_postings(load(spark, archive)), per_agency=25)
+    """Score every posting against its agency's habits, and rank it within the agency."""
+    return unusual.rank_postings(unusual.score_postings(load(spark, archive)))

@@ -1,60 +1,78 @@
 """Score postings by how unlike the rest of their agency's they are.
 
-For each agency and trait, the model is simply how often each value occurs. A value's surprise is
-its information content, less that of the agency's average posting, in bits. So a rare account
-stands out in an agency that uses three accounts, and much less in one that uses three hundred.
+For each agency, kind of ledger and trait, the model is simply how often each value occurs. A
+value's surprise is its information content, less that of the average such posting, in bits. So a
+rare account stands out in an agency that uses three accounts, and much less in one that uses three
+hundred.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.rows import fingerprint
-from quarterbook.operators.cleaning import served_actuals
-from quarterbook.operators.lookup import lookup
-from quarterbook.operators.picking import top_per_key
+from quarterbook.functions.text import normal_spelling
+from quarterbook.operators.cleaning import postings
+from quarterbook.operators.lookup import LookupTable, lookup
+from quarterbook.operators.running import number_rows
 from quarterbook.session import materialize
 
 CODE_TRAITS = ("fund_code", "class_fld", "deptid", "account")
 
-_LINE = ("source_file", "line_no", "agencynbr", "fiscal_year", "accounting_period", "amount")
+_PEERS = ("agencynbr", "ledger")
+_LINE = ("source_file", "line_no", *_PEERS, "fiscal_year", "accounting_period", "amount")
+_PARTS = {
+    "code_score": CODE_TRAITS,
+    "timing_score": ("accounting_period",),
+    "amount_score": ("size_class",),
+}
+_BANDS_PER_BIT = 64
+_ROWS_PER_LOT = 1 << 20
 
 
 def score_postings(ledger: DataFrame) -> DataFrame:
-    """Each actual line's `score`: the sum of `code_score`, `timing_score` and `amount_score`."""
-    lines = materialize(served_actuals(ledger).select(*_LINE, *CODE_TRAITS).distinct())
-    parts = {
-        **dict.fromkeys(CODE_TRAITS, "code_score"),
-        "accounting_period": "timing_score",
-        "size_class": "amount_score",
-    }
-    traits = [
-        F.struct(
-            F.lit(part).alias("part"),
-            fingerprint(["agencynbr"], seed).alias("trait"),
-            fingerprint(["agencynbr", name], seed).alias("value"),
-        )
-        for seed, (name, part) in enumerate(parts.items())
+    """Each line's `score`: the sum of `code_score`, `timing_score` and `amount_score`."""
+    lines = postings(ledger).withColumn("ledger", normal_spelling(F.col("ledger")))
+    lines = materialize(lines.select(*_LINE, *CODE_TRAITS).distinct())
+    rows = lines.withColumn("size_class", _size_class(F.col("amount")))
+    names = [name for traits in _PARTS.values() for name in traits]
+    values = {name: fingerprint([*_PEERS, name], seed) for seed, name in enumerate(names)}
+    observed = [
+        F.struct(fingerprint(_PEERS, seed).alias("trait"), value.alias("value"))
+        for seed, value in enumerate(values.values())
     ]
-    observed = lines.withColumn("size_class", _size_class(F.col("amount"))).select(
-        *lines.columns, F.inline(F.array(*traits))
-    )
-    scores = {
-        part: F.sum(F.when(F.col("part") == part, F.col("surprise"))) for part in parts.values()
-    }
-    return (
-        lookup(observed, _surprises(observed), ["value"])
-        .groupBy(*lines.columns)
-        .agg(
-            *(F.round(score, 6).alias(part) for part, score in scores.items()),
-            F.round(F.sum("surprise"), 6).alias("score"),
-        )
+    model = LookupTable(_surprises(rows.select(F.inline(F.array(*observed)))))
+    rows = model.join_each(rows, "value", {f"of_{name}": value for name, value in values.items()})
+    scores = (
+        F.round(sum(F.col(f"of_{name}.surprise") for name in traits), 6).alias(part)
+        for part, traits in (_PARTS | {"score": names}).items()
     )
+    return rows.select(*lines.columns, *scores)
 
 
-def most_unusual(scored: DataFrame, per_agency: int = 25) -> DataFrame:
-    """A work list for auditors: each agency's highest scores, numbered by `agency_rank`."""
+def rank_postings(scored: DataFrame) -> DataFrame:
+    """A work list for auditors: all postings, numbered by falling score as `agency_rank`.
+
+    No agency is sorted in one task. It is cut into narrow bands of scores, and a score that very
+    many postings share is dealt into lots, so ties are ranked in a repeatable but arbitrary order.
+    """
+    scored = materialize(scored)
+    tie = F.struct("agencynbr", "score").alias("tie")
+    crowded = scored.groupBy(tie).agg(F.ceil(F.count("*") / _ROWS_PER_LOT).alias("lots"))
+    band = F.floor(-F.col("tie.score") * _BANDS_PER_BIT)
+    area = F.struct("tie.agencynbr", band.alias("band")).alias("area")
+    # A band with a crowded score is cut by exact score first, so that its lots stay in order.
+    areas = crowded.where("lots > 1").groupBy(area).agg(F.max("lots").alias("lots"))
+    blocks = {
+        "band": F.col("area.band"),
+        "level": F.when(F.isnotnull("lots"), -F.col("score")),
+        "lot": F.pmod(F.xxhash64("source_file", "line_no"), "lots"),
+    }
+    rows = lookup(scored.select("*", tie).select("*", area), areas, ["area"], "left")
     order = [F.desc("score"), "source_file", "line_no"]
-    return top_per_key(scored, ["agencynbr"], order, per_agency, "agency_rank")
+    ranked = number_rows(
+        rows.withColumns(blocks), ["agencynbr"], list(blocks), order, "agency_rank"
+    )
+    return ranked.select(*scored.columns, "agency_rank")
 
 
 def _size_class(amount: Column) -> Column:

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.operators.lookup import lookup
+from quarterbook.operators.lookup import LookupTable, lookup
 from quarterbook.session import materialize
 
 # The sets that hold one element look for partners in groups of about this many, each on its own.
@@ -35,9 +35,7 @@ def overlapping_sets(members: DataFrame, least_share: Fraction) -> DataFrame:
     )
     common = held.where(~is_rare).select("name", "element", "weight")
     others = merged.select(F.col("name").alias("other_name"), "element")
-    also_shared = (
-        candidates.drop("weight").join(common, "name").join(others, others.columns, "semi")
-    )
+    also_shared = _with_each(candidates.drop("weight"), common).join(others, others.columns, "semi")
     return (
         candidates.unionByName(also_shared.drop("element"))
         .groupBy(*pair)
@@ -93,5 +91,16 @@ def _partners(searching: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
+def _with_each(candidates: DataFrame, elements: DataFrame) -> DataFrame:
+    """Pair each candidate with each of its set's `elements`, a tile of candidates at a time."""
+    tiles = LookupTable(
+        candidates.groupBy("name").agg(F.ceil(F.count("*") / SETS_PER_TILE).alias("tiles"))
+    )
+    own, every = F.pmod(F.xxhash64("other_name"), "tiles"), F.sequence(F.lit(0), F.col("tiles") - 1)
+    dealt = tiles.join_to(candidates, ["name"]).withColumn("tile", own).drop("tiles")
+    repeated = tiles.join_to(elements, ["name"]).withColumn("tile", F.explode(every)).drop("tiles")
+    return dealt.join(repeated, ["name", "tile"]).drop("tile")
+
+
 def _reaches(count: Column, share: Fraction) -> Column:
     return count * share.denominator >= F.col("size") * share.numerator

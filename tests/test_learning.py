@@ -5,11 +5,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.learning import queries
+from quarterbook.learning import queries, unusual
 from quarterbook.learning.class_codes import held_out_accuracy, suggest_classes
 from quarterbook.learning.forecast import forecast_errors, forecast_year
 from quarterbook.learning.peer_groups import department_peer_groups
-from quarterbook.learning.unusual import most_unusual, score_postings
+from quarterbook.learning.unusual import rank_postings, score_postings
 from quarterbook.sources.archive import load
 from tests import naive
 from tests.support import assert_same_rows, frame, line, read_rows, records
@@ -81,6 +81,33 @@ def test_forecast_beats_repeating_last_year(spark, sample_archive, year):
     assert errors.forecast_error < errors.baseline_error
 
 
+def test_the_earliest_years_reach_the_forecast(spark):
+    early = [
+        line(fiscal_year=year, accounting_period=str(p))
+        for year in ("2020", "2021")
+        for p in range(1, 13)
+    ]
+    assert all(
+        0 < row.forecast_amount < 10 for row in forecast_year(frame(spark, early), 2025).collect()
+    )
+
+
+def test_both_models_store_their_score_beside_the_baselines(spark, sample_archive, stored_report):
+    queries.impute_class_codes(spark, sample_archive)
+    queries.forecast_agency_spend(spark, sample_archive)
+    (classes,), (errors,) = (stored_report(name).collect() for name in ("class_*", "spending_*"))
+    assert classes.accuracy > classes.baseline_accuracy
+    assert errors.forecast_error < errors.baseline_error
+
+
+def test_suggestions_are_the_same_when_the_model_is_not_broadcast(
+    spark, awkward_archive, configure
+):
+    expected = records(suggest_classes(load(spark, awkward_archive), 2026))
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_rows(suggest_classes(load(spark, awkward_archive), 2026), expected)
+
+
 def test_forecast_does_not_see_the_future(spark, sample_archive):
     ledger = load(spark, sample_archive)
     past = ledger.where(~F.col("fiscal_year").rlike("202[5-9]"))
@@ -133,14 +160,17 @@ def test_unusual_is_judged_within_the_agency(spark):
     scored = score_postings(frame(spark, usual + large + odd + odd))
     assert scored.count() == 103
     assert scored.where("agencynbr IS NULL AND score > 0").isEmpty()
-    top = records(most_unusual(scored, 3).where("agencynbr IS NOT NULL"))
+    top = records(rank_postings(scored).where("agencynbr IS NOT NULL AND agency_rank <= 3"))
     parts = {100: "amount_score", 101: "code_score", 102: "timing_score"}
     assert {row["line_no"]: max(parts.values(), key=row.get) for row in top} == parts
 
 
-def test_each_agency_gets_a_ranked_work_list(spark, archive):
+def test_each_agency_gets_a_ranked_work_list(spark, archive, monkeypatch):
+    monkeypatch.setattr(unusual, "_ROWS_PER_LOT", 5)
     result = queries.score_unusual_postings(spark, archive).collect()
+    lines = {(row["source_file"], row["line_no"]) for row in read_rows(archive)}
+    assert sorted(row[:2] for row in result) == sorted(lines)
     for rows in naive.grouped(result, lambda row: row.agencynbr).values():
         ranks, scores = zip(*sorted((row.agency_rank, row.score) for row in rows))
-        assert ranks == tuple(range(1, 26))[: len(rows)]
+        assert ranks == tuple(range(1, len(rows) + 1))
         assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)

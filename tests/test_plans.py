@@ -4,11 +4,15 @@ import re
 
 import pytest
 
+from quarterbook.learning.class_codes import suggest_classes
+from quarterbook.learning.unusual import score_postings
 from quarterbook.named_queries import all_queries
 from quarterbook.operators.cleaning import to_silver
+from quarterbook.operators.lookup import lookup
 from quarterbook.plans.restore import restore_store
 from quarterbook.plans.silver import read_silver
 from quarterbook.reports import spending
+from quarterbook.sources.archive import load
 from quarterbook.sources.ledger_csv import read_ledger_csv
 from tests.support import physical_plan
 
@@ -46,17 +50,59 @@ def test_one_pruned_scan_few_shuffles_and_no_python(spark, sample_archive, confi
 
 
 @pytest.mark.parametrize(
-    "name", ["top_accounts_per_agency", "non_integer_values", "score_unusual_postings"]
+    "name", ["top_accounts_per_agency", "non_integer_values"]
 )
 def test_rank_limits_apply_before_the_shuffle(spark, awkward_archive, name):
     plan = physical_plan(all_queries()[name](spark, awkward_archive))
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_cleaning_raw_files_shuffles_nothing(spark, awkward_archive):
+def test_cleaning_raw_files_shuffles_no_row(spark, awkward_archive):
     raw = restore_store(spark, awkward_archive, raw=True).raw
     plan = physical_plan(to_silver(read_ledger_csv(spark, raw)))
-    assert not re.search("Exchange|Python|Arrow", plan)
+    cleaning, _, dealing_out_blocks = plan.partition("MapInArrow")
+    assert not re.search("Exchange|Python|Arrow", cleaning)
+    assert re.findall(r"Exchange (\w+)", dealing_out_blocks) == ["RoundRobinPartitioning"]
+
+
+# The most Spark jobs that queries of several steps may take, restoring the archive included.
+JOB_BUDGETS = {
+    "raw_to_silver": 7,
+    "read_mixed_encoding": 9,
+    "quarantine_malformed_lines": 10,
+    "apply_file_revisions": 20,
+    "overlapping_files": 27,
+    "impute_class_codes": 12,
+    "score_unusual_postings": 20,
+}
+
+
+@pytest.mark.parametrize("name", JOB_BUDGETS)
+def test_few_jobs(spark, awkward_archive, name):
+    context = spark.sparkContext
+    context.setJobGroup(f"budget-{name}", name)
+    all_queries()[name](spark, awkward_archive).write.format("noop").mode("overwrite").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(f"budget-{name}")) <= JOB_BUDGETS[name]
+
+
+def test_models_are_applied_within_the_row(spark, awkward_archive):
+    ledger = load(spark, awkward_archive)
+    for scored in (score_postings(ledger), suggest_classes(ledger, 2026)):
+        assert "Generate" not in physical_plan(scored)
+
+
+def test_a_salted_join_computes_its_large_side_twice_at_most(spark, no_broadcasts):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000).selectExpr("id % 2 AS id").mapInArrow(counted, "id long")
+    assert lookup(rows, spark.range(2), ["id"]).count() == 1000
+    assert seen.value == 2000
 
 
 def test_reports_on_silver_push_their_filters_into_the_scan(spark, awkward_archive):
