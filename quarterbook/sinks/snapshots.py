@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,8 +45,13 @@ class Snapshots:
         """The rows of all versions (below `before`) together, for a table kept as a log."""
         return self._load(self._names(before))
 
-    def _folders(self) -> dict[int, str]:
-        markers = filter(None, map(_COMPLETE.fullmatch, self._root.names()))
+    def read(self, versions: Iterable[int]) -> DataFrame:
+        """The rows of those of these versions that exist. No other version is opened."""
+        wanted = ",".join(f"{version:010d}" for version in versions)
+        return self._load(list(self._folders(f"{{{wanted}}}-").values()))
+
+    def _folders(self, prefix: str = "") -> dict[int, str]:
+        markers = filter(None, map(_COMPLETE.fullmatch, self._root.names(f"{prefix}*.complete")))
         return {int(marker[2]): marker[1] for marker in markers}
 
     def _names(self, before: int | None) -> list[str]:

@@ -11,6 +11,7 @@ from quarterbook.schema import RESPONSE_SCHEMA, columns
 from quarterbook.session import scratch_scope
 from quarterbook.sinks.snapshots import Snapshots
 from quarterbook.sources.catalog import csv_entries, rejected_responses, with_response_status
+from quarterbook.streaming.arrivals import IndexedBatch, with_arrivals
 from quarterbook.streaming.job import StreamJob
 
 _RESPONSE = ["dataset_id", "fetched_at"]
@@ -25,8 +26,9 @@ class CatalogFeed(StreamJob):
 
     A late response falls between two known ones, and so changes the later one's comparison too.
     Listings are therefore logged, and a batch works out again just the comparisons that it has a
-    part in. In both logs every response also has a row without a `resource_id`, so that an empty
-    listing, or a comparison that now finds nothing, leaves a trace.
+    part in, opening only the log entries that those need. In both logs every response also has a
+    row without a `resource_id`, so that an empty listing, or a comparison that now finds nothing,
+    leaves a trace.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -49,30 +51,34 @@ class CatalogFeed(StreamJob):
         return self._rejected.history().distinct()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._apply)
+        indexed = with_arrivals(stream, _usable(stream), *_RESPONSE)
+        return indexed.writeStream.outputMode("update").foreachBatch(self._apply)
 
     @scratch_scope()
-    def _apply(self, responses: DataFrame, batch_id: int) -> None:
-        batch = F.lit(batch_id).cast("bigint")
-        self._rejected.write(rejected_responses(responses), batch_id)
-        self._listings.write(_listings(responses).withColumn("batch_id", batch), batch_id)
+    def _apply(self, indexed: DataFrame, batch_id: int) -> None:
+        batch, number = IndexedBatch.of(indexed), F.lit(batch_id).cast("bigint")
+        self._rejected.write(rejected_responses(batch.rows), batch_id)
+        if batch.stamp:
+            self._listings.write(_listings(batch.rows).withColumn("batch_id", number), batch.stamp)
+            listings = self._listings.read([batch.stamp, *batch.earlier])
+            changes = _compare(lookup(listings, _sides_to_compare(batch.index), _RESPONSE))
+            self._changes.write(changes.withColumn("batch_id", number), batch_id)
 
-        listings = self._listings.history(before=batch_id + 1)
-        sides = _sides_to_compare(listings.where("resource_id IS NULL"), batch_id)
-        changes = _compare(lookup(listings, sides, _RESPONSE))
-        self._changes.write(changes.withColumn("batch_id", batch), batch_id)
+
+def _usable(responses: DataFrame) -> DataFrame:
+    return with_response_status(responses).where("response_status = 'ok'").select(*_RESPONSE)
 
 
 def _listings(responses: DataFrame) -> DataFrame:
     entries = csv_entries(responses).select(*_RESPONSE, "resource_id", "entry_no", "last_modified")
-    usable = with_response_status(responses).where("response_status = 'ok'").select(*_RESPONSE)
+    usable = _usable(responses)
     rows = entries.unionByName(usable.withColumn("entry_no", F.lit(0)), allowMissingColumns=True)
     return last_per_key(rows, [*_RESPONSE, "resource_id"], ["entry_no"])
 
 
-def _sides_to_compare(responses: DataFrame, batch_id: int) -> DataFrame:
+def _sides_to_compare(responses: DataFrame) -> DataFrame:
     """The `comparison_sides` of each response that is in this batch or follows one that is."""
-    fresh = responses.where(F.col("batch_id") == batch_id)
+    fresh = responses.where("logged_as = stamp")
     pairs = with_previous_time(responses.select(*_RESPONSE).distinct(), *_RESPONSE)
     either = pairs.withColumn("either_at", F.explode(F.array("fetched_at", "previous_at")))
     fresh_times = fresh.select("dataset_id", F.col("fetched_at").alias("either_at"))

@@ -12,43 +12,68 @@ from quarterbook.functions.money import is_finite
 from quarterbook.functions.rows import row_count
 from quarterbook.functions.text import is_filled
 from quarterbook.operators.cleaning import clean_year_and_period
-from quarterbook.operators.picking import top_per_key
+from quarterbook.operators.picking import last_per_key, top_per_key
 from quarterbook.operators.reshape import stack_codes, stack_pairs
 from quarterbook.schema import AUDITED_PAIRS, DIMENSION_PAIRS, POSTED_AMOUNT, columns
-from quarterbook.session import materialize, scratch_scope
+from quarterbook.session import materialize
 from quarterbook.sinks.snapshots import Snapshots
+from quarterbook.sinks.tables import replace_table
 from quarterbook.streaming.job import StreamJob
 
 _LINE = ("source_file", "retrieved_at", "line_no")
+_FAULTS = ("bad_year_rows", "bad_period_rows", "no_amount_rows")
 _CODE = ["code_column", "code"]
 _CODE_COLUMNS = tuple(code for code, _ in DIMENSION_PAIRS)
+_LOGS_PER_COMPACTION = 16
 
 
 class Monitor(StreamJob):
-    """Keeps a running aggregate in Spark's state, and stores a report on it after every batch.
+    """Keeps a running aggregate in Spark's state, and logs the rows of it that each batch changes.
 
-    The aggregates have one row per file or per code, so they are small beside the stream. A
-    report is stored under its batch's number, which makes a repeated batch harmless.
+    So a batch's work follows its own size and not the history. It is logged under its number, which
+    makes a repeated batch harmless. The report is made from each key's latest logged row.
     """
 
     INPUT_COLUMNS: tuple[str, ...]
-    REPORT_SCHEMA: StructType
+    KEYS: StructType
+    FIGURES: dict[str, str]
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._reports = Snapshots(spark, f"{path}/report", self.REPORT_SCHEMA)
+        schema = columns(self.KEYS, **self.FIGURES, batch_id="long")
+        self._log = Snapshots(spark, f"{path}/log", schema)
+        self._compacted = Snapshots(spark, f"{path}/compacted", schema)
 
     def result(self) -> DataFrame:
-        return self._reports.latest()
+        return self._report(self._merged(self._recent()).drop("batch_id"))
+
+    def publish(self) -> DataFrame:
+        """Store the `result` as the plain table `report`, and compact the log if it has grown long.
+
+        `catch_up` ends with this. Beside a stream that keeps running, call it as often as needed.
+        """
+        if len(recent := self._recent()) >= _LOGS_PER_COMPACTION:
+            self._compacted.write(self._merged(recent), recent[-1])
+        return replace_table(self.result(), f"{self.path}/report")
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        super().catch_up(stream)
+        return self.publish()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         running = self._aggregate(stream.select(*self.INPUT_COLUMNS))
-        return running.writeStream.outputMode("complete").foreachBatch(self._store)
+        return running.writeStream.outputMode("update").foreachBatch(self._store)
 
-    @scratch_scope()
-    def _store(self, aggregate: DataFrame, batch_id: int) -> None:
-        # Reading a batch commits its state, so it is read exactly once.
-        self._reports.write(self._report(materialize(aggregate)), batch_id)
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        self._log.write(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+    def _recent(self) -> list[int]:
+        compacted = max(self._compacted.versions(), default=-1)
+        return [version for version in self._log.versions() if version > compacted]
+
+    def _merged(self, recent: list[int]) -> DataFrame:
+        logged = self._compacted.latest().union(self._log.read(recent))
+        return last_per_key(logged, self.KEYS.names, ["batch_id"])
 
     @abstractmethod
     def _aggregate(self, rows: DataFrame) -> DataFrame:
@@ -66,14 +91,8 @@ class MonthlyQuality(Monitor):
     """
 
     INPUT_COLUMNS = (*_LINE, "fiscal_year", "accounting_period", POSTED_AMOUNT)
-    REPORT_SCHEMA = columns(
-        month_start="date",
-        row_count="long",
-        file_count="long",
-        bad_year_rows="long",
-        bad_period_rows="long",
-        no_amount_rows="long",
-    )
+    KEYS = columns(month_start="date", source_file="string")
+    FIGURES = dict.fromkeys(("row_count", *_FAULTS), "long")
 
     def _aggregate(self, rows: DataFrame) -> DataFrame:
         month = F.trunc(F.to_date("retrieved_at"), "month").alias("month_start")
@@ -89,24 +108,16 @@ class MonthlyQuality(Monitor):
         )
 
     def _report(self, aggregate: DataFrame) -> DataFrame:
-        counts = aggregate.drop("month_start", "source_file").columns
-        return aggregate.groupBy("month_start").agg(
-            row_count("file_count"), *(F.sum(name).alias(name) for name in counts)
-        )
+        rows, *faults = (F.sum(name).alias(name) for name in self.FIGURES)
+        return aggregate.groupBy("month_start").agg(rows, row_count("file_count"), *faults)
 
 
 class DescriptionConflicts(Monitor):
     """One alert per code that has a second description. Late rows correct which two came first."""
 
     INPUT_COLUMNS = ("retrieved_at", *(name for pair in AUDITED_PAIRS for name in pair))
-    REPORT_SCHEMA = columns(
-        code_column="string",
-        code="string",
-        first_description="string",
-        second_description="string",
-        conflict_at="timestamp_ntz",
-        description_count="long",
-    )
+    KEYS = columns(code_column="string", code="string", description="string")
+    FIGURES = {"first_seen": "timestamp_ntz"}
 
     def _aggregate(self, rows: DataFrame) -> DataFrame:
         return (
@@ -134,14 +145,13 @@ class UnknownCodes(Monitor):
     """A register of the arriving codes that `silver` did not hold when the job was set up."""
 
     INPUT_COLUMNS = (*_LINE, *_CODE_COLUMNS)
-    REPORT_SCHEMA = columns(
-        code_column="string",
-        code="string",
-        row_count="long",
-        first_seen="timestamp_ntz",
-        last_seen="timestamp_ntz",
-        first_file="string",
-    )
+    KEYS = columns(code_column="string", code="string")
+    FIGURES = {
+        "row_count": "long",
+        "first_seen": "timestamp_ntz",
+        "last_seen": "timestamp_ntz",
+        "first_file": "string",
+    }
 
     def __init__(self, spark: SparkSession, path: str, silver: DataFrame):
         super().__init__(spark, path)

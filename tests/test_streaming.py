@@ -1,4 +1,6 @@
 import os
+from collections import Counter
+from datetime import timedelta
 from itertools import count
 from random import Random
 
@@ -18,21 +20,28 @@ from quarterbook.streaming.replay import replay_rows
 from quarterbook.streaming.silver import SilverAppender
 from quarterbook.streaming.totals import CurrentTotals
 from tests import naive
+from tests.awkward import UPLOAD_IN_PROGRESS
 from tests.support import (
+    LOADED_AT,
     Stopped,
     arrow_table,
     assert_same_rows,
     csv_file,
     line,
+    local,
     raw_files,
     read_rows,
     run_sql,
+    write_archive,
     write_files,
 )
 
+BATCHES = 30
+
 
 def test_streamed_silver_equals_one_batch(spark, archive):
-    expected = naive.silver_after(raw_files(archive), [])
+    landed = {name: body for name, body in raw_files(archive).items() if name != UPLOAD_IN_PROGRESS}
+    expected = naive.silver_after(landed, [])
     assert_same_rows(queries.stream_raw_to_silver(spark, archive), expected)
 
 
@@ -60,7 +69,7 @@ def plain(job):
     return lambda spark, path, archive: job(spark, path)
 
 
-@pytest.mark.parametrize(
+each_job = pytest.mark.parametrize(
     "query, table, make_job",
     [
         (queries.stream_catalog_changes, "catalog_history", plain(CatalogFeed)),
@@ -70,6 +79,9 @@ def plain(job):
         (queries.stream_unknown_codes, "ledger_revisions", codes_job),
     ],
 )
+
+
+@each_job
 def test_shuffled_arrival_and_crashes_change_nothing(
     spark, awkward_archive, tmp_path, monkeypatch, query, table, make_job
 ):
@@ -101,6 +113,49 @@ def test_shuffled_arrival_and_crashes_change_nothing(
     assert_same_rows(result, run_sql(result_sql(query), awkward_archive).to_pylist())
 
 
+@each_job
+def test_a_batchs_work_does_not_grow_with_history(
+    spark, empty_archive, tmp_path, monkeypatch, configure, query, table, make_job
+):
+    """Every batch brings a new file with new codes, and a new version of a known one."""
+    configure("spark.sql.shuffle.partitions", 1)
+
+    def arrivals(number: int) -> list[dict]:
+        time = LOADED_AT + timedelta(days=number)
+        body = f'{{"result": {{"resources": [{{"resource_id": "{number}", "url": "a.csv"}}]}}}}'
+        response = {"fetched_at": time, "http_status": 200, "body": body}
+        common = {"retrieved_at": time, "deptid": str(number), **response}
+        return [
+            line(number, source_file=str(n), dataset_id=n, deptdescr=str(n), **common)
+            for n in (-1, number)
+        ]
+
+    def load_and_count(snapshots, names):
+        rows, batch = load_versions(snapshots, names), len(
+            list(tmp_path.glob("job/_checkpoint/commits/[0-9]*"))
+        )
+        for file in map(local, rows.inputFiles()):
+            touched[batch] += 1 + pq.read_metadata(file).num_rows
+        return rows
+
+    load_versions, touched, batches = Snapshots._load, Counter(), [
+        arrivals(n) for n in range(BATCHES)
+    ]
+    monkeypatch.setattr(Snapshots, "_load", load_and_count)
+    (tmp_path / "inbox").mkdir()
+    for number, rows in enumerate(batches):
+        pq.write_table(arrow_table(rows, table), file := tmp_path / "inbox" / f"{number}.parquet")
+        os.utime(file, (1e9 + number, 1e9 + number))
+    stream = spark.readStream.schema(TABLES[table]).option(
+        "maxFilesPerTrigger", 1
+    ).parquet(f"{tmp_path}/inbox")
+    result = make_job(spark, f"{tmp_path}/job", empty_archive).catch_up(stream)
+
+    assert max(touched[n] for n in range(10, BATCHES)) <= max(touched[n] for n in range(10))
+    whole = write_archive(tmp_path, **{table: [row for rows in batches for row in rows]})
+    assert_same_rows(result, run_sql(result_sql(query), whole).to_pylist())
+
+
 def test_unusable_responses_are_set_aside(spark, awkward_archive, tmp_path):
     responses, feed = load(spark, awkward_archive, "catalog_history"), CatalogFeed(spark, tmp_path)
     replay_rows(responses, feed)
