@@ -40,8 +40,8 @@ def all_queries() -> dict[str, Query]:
 def result_sql(query: Query) -> str | None:
     """One statement over the archive's tables that gives the query's result, if there is one."""
     package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
+    statement = package and resources.files(package) / "sql" / f"{query.__name__}.sql"
+    if not (statement and statement.is_file()):
         return None
     terms = (resources.files("quarterbook") / "common.sql").read_text("utf-8")
     return f"{terms}SELECT * FROM (\n{statement.read_text('utf-8')})"
