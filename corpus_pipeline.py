@@ -42,7 +42,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest key, of each group of copies. Null counts as empty text."""
+    """Keep one row, that of the smallest key, of each group of copies. Null counts as empty."""
     return drop_near_duplicates(docs)
 
 
