@@ -43,7 +43,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each text, its ids as bytes of `id_type`."""
         if not self._splits_at_words:
-            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            encodings = self._tokenizer.encode_batch_fast(
+                texts.to_pylist(), add_special_tokens=False
+            )
             return pa.array(np.array(each.ids, self.id_type).tobytes() for each in encodings)
         data, offsets = flat_bytes(texts)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
@@ -92,7 +94,9 @@ def _splits_at_words(definition: dict) -> bool:
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     return (
         definition["model"]["type"] == "BPE"
-        and not any(map(definition["model"].get, ("end_of_word_suffix", "continuing_subword_prefix")))
+        and not any(
+            map(definition["model"].get, ("end_of_word_suffix", "continuing_subword_prefix"))
+        )
         and not definition["model"].get("dropout")
         and definition["normalizer"] is None
         and plain.items() <= splitter.items()
@@ -102,4 +106,6 @@ def _splits_at_words(definition: dict) -> bool:
 
 def _stays_within_a_word(token: dict) -> bool:
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return token["content"].isascii() and not looks_around and not set(token["content"]) & set(" \n.,")
+    return (
+        token["content"].isascii() and not looks_around and not set(token["content"]) & set(" \n.,")
+    )

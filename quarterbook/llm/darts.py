@@ -19,7 +19,7 @@ _AREAS_AT_A_TIME = 1 << 15
 def dart_signatures(
     elements: np.ndarray, weights: np.ndarray, sizes: np.ndarray, coordinates: int
 ) -> np.ndarray:
-    """One row of dart fingerprints for each set. The sets lie end to end; an empty one gets zeros."""
+    """A row of dart fingerprints per set. The sets lie end to end; an empty one gets zeros."""
     starts, totals = offsets_of(sizes)[:-1], np.bincount(owners(sizes), weights, len(sizes))
     signatures = np.zeros((len(sizes), coordinates), np.uint64)
     earliest = np.full(signatures.shape, np.inf)
@@ -29,7 +29,9 @@ def dart_signatures(
             some = pending[part]
             sets, members = np.repeat(some, sizes[some]), ranges(starts[some], sizes[some])
             hit, ranks, darts = _throw(elements[members], weights[members], wanted / totals[sets])
-            cells = sets.take(hit) * coordinates + ((darts >> 32) * coordinates >> 32).view(np.int64)
+            cells = sets.take(hit) * coordinates + (
+                (darts >> 32) * coordinates >> 32
+            ).view(np.int64)
             np.minimum.at(earliest.ravel(), cells, ranks)
             winners = np.flatnonzero(ranks == earliest.take(cells))
             signatures.put(cells[winners], darts[winners])
@@ -42,8 +44,8 @@ def _throw(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The element number, rank and fingerprint of every dart below a weight and a rank limit.
 
-    Region n covers the weights from 2ⁿ - 1 to 2ⁿ⁺¹ - 1. Along the ranks it is cut into areas of size
-    one, so an area holds one dart on average, and the same darts for every set.
+    Region n covers the weights from 2ⁿ - 1 to 2ⁿ⁺¹ - 1. Along the ranks it is cut into areas of
+    size one, so an area holds one dart on average, and the same darts for every set.
     """
     regions = np.ceil(np.log2(weights + 1)).astype(np.int64)
     element, region = owners(regions), ranges(0, regions)

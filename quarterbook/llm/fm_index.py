@@ -1,4 +1,4 @@
-"""An FM-index (Ferragina and Manzini, 2000) over integer symbols, queried many phrases at a time."""
+"""An FM-index (Ferragina and Manzini, 2000) over integer symbols, for many phrases at a time."""
 
 import numpy as np
 

@@ -120,7 +120,9 @@ class Network:
         log_p, errors = self._predict(weights, np.hstack(states), targets.ravel(), slopes)
 
         flow, drive_slopes = 0, []
-        for error, saved, carry in reversed(list(zip(np.hsplit(errors, len(inputs)), tape, carried))):
+        for error, saved, carry in reversed(
+            list(zip(np.hsplit(errors, len(inputs)), tape, carried))
+        ):
             before, keep, reset, recalled, proposal = saved
             flow = flow + error
             renewed = flow * (1 - keep)
@@ -151,7 +153,11 @@ class Network:
         return proposal + keep * (state - proposal), (state, keep, reset, recalled, proposal)
 
     def _predict(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
+        self,
+        weights: Weights,
+        states: np.ndarray,
+        targets: np.ndarray,
+        slopes: Weights | None = None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log probabilities. With `slopes` to fill in, also the states' gradient."""
         classes = self.class_of.take(targets)

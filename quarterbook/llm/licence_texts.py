@@ -134,7 +134,9 @@ def built_in_licences() -> list[tuple[str, str]]:
     wordings = [(RIGHTS_RESERVED, "All rights reserved."), *FULL_TEXTS.items()]
     for licence, names in NAMES.items():
         wordings.append((licence, f"SPDX-License-Identifier: {licence}"))
-        for name in [article + name for name in (licence, *names) for article in ("", "the ", "a ")]:
+        for name in [
+            article + name for name in (licence, *names) for article in ("", "the ", "a ")
+        ]:
             wordings += [(licence, f"{opening} {name}") for opening in NOTICE_OPENINGS]
             if licence in FULL_TEXTS:
                 wordings.append((licence, f"{name}\n\n{FULL_TEXTS[licence]}"))

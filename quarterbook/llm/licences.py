@@ -62,11 +62,15 @@ def scan_licences(
     under several licences, all are notices and `licence` is the first. Other columns are ignored.
     """
     catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select("licence", _run_together(canonical_lines(text_of("text"))).alias("form"))
+    known = catalogue.select(
+        "licence", _run_together(canonical_lines(text_of("text"))).alias("form")
+    )
     known = known.where("form != ''").select("licence", _digest("form").alias("part_digest"))
 
     lines = docs.select(F.col(key).alias("doc_id"), canonical_lines(text_of(text)).alias("lines"))
-    paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n")).otherwise(F.array())
+    paragraphs = F.when(
+        F.col("lines").contains("\n\n"), F.split("lines", "\n\n")
+    ).otherwise(F.array())
     parts = lines.select(
         "doc_id",
         _digest(_run_together(F.col("lines"))).alias("digest"),

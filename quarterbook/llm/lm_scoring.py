@@ -1,9 +1,9 @@
 """Score whole documents with a recurrent language model and with a unigram baseline.
 
-Word counts are exact and stay in a table. The commonest words are broadcast, and the rest is joined.
-The network predicts a shortlist of words, the end of the document, and one symbol for all other
-words, whose probability is shared out by the smoothed counts. So both models are distributions
-over the same outcomes, and their scores can be compared.
+Word counts are exact and stay in a table. The commonest words are broadcast, and the rest is
+joined. The network predicts a shortlist of words, the end of the document, and one symbol for all
+other words, whose probability is shared out by the smoothed counts. So both models are
+distributions over the same outcomes, and their scores can be compared.
 """
 
 import math
@@ -39,7 +39,7 @@ class Lexicon:
     shortlist: int
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Each word's place here or else -1, how many words each text has, and the unlisted ones."""
+        """Each word's place here or -1, how many words each text has, and the unlisted ones."""
         places, counts, unlisted = [], [], []
         for chunk in chunks(texts, _CHUNK_BYTES):
             words = _words(texts[chunk])
@@ -92,7 +92,9 @@ def fit_text_model(
     counts, documents = _word_counts(texts), texts.count()
     distinct, words = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     is_listed = (F.col("count") >= _least_count(counts, lexicon_words)) & (F.length("word") <= 64)
-    listed = counts.where(is_listed).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    listed = counts.where(is_listed).toArrow().sort_by(
+        [("count", "descending"), ("word", "ascending")]
+    )
     lexicon = Lexicon(
         listed["word"].combine_chunks().cast(pa.large_binary()),
         listed["count"].to_numpy(),
@@ -107,15 +109,17 @@ def fit_text_model(
         network.parameters = _trained_and_averaged(some, network, lexicon, steps, slowed)
     total_mass = words + documents + _PSEUDO_COUNT * (distinct + (documents > 0) + 1)
     unlisted = counts.where(~is_listed)
-    return TextModel(network, lexicon, unlisted, documents, words + documents, total_mass, other_mass)
+    return TextModel(
+        network, lexicon, unlisted, documents, words + documents, total_mass, other_mass
+    )
 
 
 @keeping_only_result
 def score_texts(docs: DataFrame, model: TextModel, *, text: str = "text") -> DataFrame:
     """Put `n_tokens`, `n_known`, `base_score` and `score` in the place of the text.
 
-    The scores are log10 probabilities of all tokens, the end included: under the counts with half an
-    occurrence added, and under the network, whose state runs through a text of any length. Null
+    The scores are log10 probabilities of all tokens, the end included: under the counts with half
+    an occurrence added, and under the network, whose state runs through a text of any length. Null
     and empty texts have just the end. Every row stays, and equal texts score alike up to rounding.
     Input columns named like the added ones are replaced.
     """

@@ -1,8 +1,8 @@
 """Classes of near-duplicate documents: DartMinHash bands propose, exact similarity decides.
 
-Identical texts are collapsed first. Within a band's bucket, every text is compared with the bucket's
-first, which joins most groups in linear work. Buckets that then still span several classes are
-compared in full, tile by tile, so no link is lost. Tiles emit spanning edges, never all pairs.
+Identical texts are collapsed first. Within a band's bucket, every text is compared with the
+bucket's first, which joins most groups in linear work. Buckets that then still span several classes
+are compared in full, tile by tile, so no link is lost. Tiles emit spanning edges, never all pairs.
 """
 
 from collections.abc import Iterator
@@ -63,7 +63,11 @@ class Similarity:
 
 @keeping_only_result
 def near_duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """For each row: `doc_id`, the `class_id` of all documents linked to it, directly or through
     others, and `is_representative` if it is the first of them, whose key is the class id.
@@ -88,7 +92,11 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Exactly one row, unchanged, for each of the `near_duplicate_classes`: its representative."""
     kept = _representatives(_texts(docs, key, text), similarity)
@@ -119,7 +127,9 @@ def shingle_counts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray,
 def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     whole = F.coalesce(text_of(text), F.lit(""))
     digest = F.unhex(F.sha2(whole, 256))
-    return docs.select(identity(key, text).alias("document"), digest.alias("digest"), whole.alias("text"))
+    return docs.select(
+        identity(key, text).alias("document"), digest.alias("digest"), whole.alias("text")
+    )
 
 
 @keeping_only_result
@@ -132,7 +142,9 @@ def _link(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     """The distinct texts as numbered nodes, and the smallest node that each is connected to."""
     contents = first_occurrences(_signed(texts, similarity), ["digest"], ["document"])
     entries = contents.select("node", "size", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.count("*").alias("nodes")
+    )
     members = materialize(lookup(entries, buckets.where("nodes > 1"), ["bucket"]))
 
     wanted = contents.join(members.select("node").distinct(), "node").select("document", "node")
@@ -208,7 +220,9 @@ def _compared(entries: DataFrame, bodies: DataFrame, similarity: Similarity) ->
 
 
 def _spanning_edges(tiles: pa.Table, similarity: Similarity) -> pa.RecordBatch:
-    shingles, counts, sizes = shingle_counts(tiles["text"].combine_chunks(), similarity.shingle_words)
+    shingles, counts, sizes = shingle_counts(
+        tiles["text"].combine_chunks(), similarity.shingle_words
+    )
     # Telling a shingle's occurrences apart turns weighted similarity into that of plain sets.
     occurrences = draw(np.repeat(shingles, counts), ranges(0, counts))
     offsets = offsets_of(counts)[offsets_of(sizes)]
@@ -216,7 +230,9 @@ def _spanning_edges(tiles: pa.Table, similarity: Similarity) -> pa.RecordBatch:
     roots, bounds = np.arange(len(tiles)), run_offsets(tiles["tile"].to_numpy())
     for start, stop in zip(bounds, bounds[1:]):
         weights = np.diff(offsets[start : stop + 1])
-        probes, members = np.flatnonzero(is_probe[start:stop]), np.flatnonzero(is_member[start:stop])
+        probes, members = (
+            np.flatnonzero(is_probe[start:stop]), np.flatnonzero(is_member[start:stop])
+        )
         shared = _overlaps(occurrences[offsets[start] : offsets[stop]], weights, probes, members)
         jaccard = shared / (weights[probes, None] + weights[members] - shared)
         probe, member = np.nonzero(jaccard >= similarity.threshold)

@@ -151,7 +151,9 @@ def _search(
     def rerank(tiles: pa.Table) -> Iterator[pa.RecordBatch]:
         bounds = run_offsets(tiles["tile"].to_numpy())
         for tile in (tiles[start:stop] for start, stop in zip(bounds, bounds[1:])):
-            yield from _nearest(tile.filter(tile["is_probe"]), tile.filter(tile["is_member"]), k, window)
+            yield from _nearest(
+                tile.filter(tile["is_probe"]), tile.filter(tile["is_member"]), k, window
+            )
 
     def page(shift: int) -> Column:
         return F.floor(F.least(F.greatest(F.col("position") + shift, F.lit(0)), last) / page_rows)
@@ -185,7 +187,9 @@ def _nearest(
         if window is not None:
             allowed &= np.abs(np.subtract.outer(some["position"], rows["position"])) <= window
         query, row = _contenders(centres, points, allowed, k)
-        parts = np.array_split(np.arange(len(row)), 1 + row.size * points[0].size // _VALUES_AT_A_TIME)
+        parts = np.array_split(
+            np.arange(len(row)), 1 + row.size * points[0].size // _VALUES_AT_A_TIME
+        )
         scores = np.concatenate(
             [np.linalg.norm(centres[query[part]] - points[row[part]], axis=1) for part in parts]
         )

@@ -17,7 +17,8 @@ from quarterbook.llm.entity_tagger import SPANS
 from quarterbook.llm.frames import bounded_sample, text_of, with_computed
 
 _GIVEN_NAMES = """Ahmed Alice Anna Carlos Chen David Elena Emma Fatima Hans James Jane John Juan
-Laura Maria Marie Mary Michael Olga Paul Peter Pierre Priya Robert Sarah Sofia Thomas Yuki""".split()
+Laura Maria Marie Mary Michael Olga Paul Peter Pierre Priya Robert Sarah Sofia Thomas
+Yuki""".split()
 _STREET_TYPES = ["Avenue", "Boulevard", "Drive", "Lane", "Road", "Street"]
 _INTRODUCTIONS = [
     "Mr. {} called yesterday.",
@@ -77,7 +78,9 @@ def _planted(background: str, chance: random.Random) -> tuple[str, list[dict]]:
     chance.shuffle(sentences)
     gaps = [0, *(gap.end() for gap in re.finditer(r"\s+", background))]
     text, spans, done = "", [], 0
-    for place, (setting, value, kind) in zip(sorted(chance.choices(gaps, k=len(sentences))), sentences):
+    for place, (setting, value, kind) in zip(
+        sorted(chance.choices(gaps, k=len(sentences))), sentences
+    ):
         before, after = setting.split("{}")
         text, done = text + background[done:place] + before, place
         if kind:
@@ -102,17 +105,23 @@ def _sentences(chance: random.Random) -> list[tuple[str, str, str | None]]:
     surname, given = word(), chance.choice([word(), chance.choice(_GIVEN_NAMES)])
     person = chance.choice([surname, f"{given} {surname}", f"{given} {surname}"])
     alphabet = chance.choice([string.hexdigits[:16], string.ascii_letters + string.digits])
+    house = chance.randint(1, 10 ** chance.randint(1, 4))
     values = {
-        "address": f"{chance.randint(1, 10 ** chance.randint(1, 4))} {word()} {chance.choice(_STREET_TYPES)}",
+        "address": f"{house} {word()} {chance.choice(_STREET_TYPES)}",
         "id_number": digits("###-##-####"),
         "local_phone": digits(chance.choice(["###-###-####", "###.###.####"])),
         "secret": digits("".join(chance.choices(alphabet, k=chance.randint(12, 48))) + "#"),
-        None: digits(chance.choice(["#", "##", "###", "####", "####-##-##", "#.##", "#,###", "####-####"])),
+        None: digits(
+            chance.choice(["#", "##", "###", "####", "####-##-##", "#.##", "#,###", "####-####"])
+        ),
     }
     return [
         (chance.choice(_INTRODUCTIONS), person, "person"),
         *mentions(chance.choice([surname, person]), "person"),
         *mentions(word(), None),
         *mentions(" ".join(word() for _ in range(chance.choice([2, 2, 3, 5]))), None),
-        *((chance.choice(_SETTINGS[kind]), values[kind], kind) for kind in chance.sample(list(values), 3)),
+        *(
+            (chance.choice(_SETTINGS[kind]), values[kind], kind)
+            for kind in chance.sample(list(values), 3)
+        ),
     ]

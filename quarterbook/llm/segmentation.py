@@ -111,4 +111,6 @@ def _choose(lattice: Lattice, shares: np.ndarray, cells: np.ndarray, luck: np.nd
 def _spell(pieces: Pieces, lists: pa.Array) -> pa.Array:
     data, offsets = flat_bytes(pieces.spellings.take(lists.flatten()).fill_null(b""))
     marked = cut_bytes(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
-    return pc.if_else(pc.starts_with(marked, " "), pc.binary_replace_slice(marked, 0, 1, ""), marked)
+    return pc.if_else(
+        pc.starts_with(marked, " "), pc.binary_replace_slice(marked, 0, 1, ""), marked
+    )

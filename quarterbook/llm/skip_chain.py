@@ -50,7 +50,9 @@ class Graph:
             return (values.take(numbers.take(tokens + shift, mode="clip")) + 1) * exists
 
         starts, ends = words.starts[tokens], words.ends[tokens]
-        opening = np.maximum(words.ends[tokens - 1] * (tokens > first), words.text_offsets[documents])
+        opening = np.maximum(
+            words.ends[tokens - 1] * (tokens > first), words.text_offsets[documents]
+        )
         following = np.append(words.starts, len(words.data))[tokens + 1]
         closing = np.minimum(following, words.text_offsets[documents + 1])
         before = hash_spans(words.data, np.maximum(opening, starts - _LONGEST_GAP), starts)
@@ -134,7 +136,7 @@ class Field:
         return unary.reshape(labels, -1), pairwise.reshape(-1, labels, labels)
 
     def beliefs(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        """The labels' probabilities at each node, and at each end of each edge without that edge."""
+        """Label probabilities at each node, and at each end of each edge without that edge."""
         unary, pairwise = self.views(self.parameters)
         local = sum(unary.take(features, axis=1) for features in graph.features)
         ends, potentials = np.hstack(graph.edges), np.exp(pairwise)
@@ -145,7 +147,9 @@ class Field:
             for potential, some in zip(potentials, map(slice, bounds, bounds[1:])):
                 messages[:, 0, some] = np.log(potential @ cavities[:, 1, some])
                 messages[:, 1, some] = np.log(potential.T @ cavities[:, 0, some])
-            received = [np.bincount(ends.ravel(), each.ravel(), total.shape[1]) for each in messages]
+            received = [
+                np.bincount(ends.ravel(), each.ravel(), total.shape[1]) for each in messages
+            ]
             total = local + np.array(received, local.dtype)
         return _softmax(total), _softmax(total.take(ends, axis=1) - messages)
 
