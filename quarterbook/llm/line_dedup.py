@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.llm.arrays import list_array
 from quarterbook.llm.frames import (
     chunks,
     first_occurrences,
@@ -21,17 +22,20 @@ from quarterbook.llm.frames import (
     share,
     sum_over_tasks,
     text_of,
+    with_computed,
 )
-from quarterbook.llm.set_filters import SUMMARY, summarize_lines, surviving_pairs
+from quarterbook.llm.set_filters import SUMMARY, summarize_lines, surviving_pairs, tokens_of
 from quarterbook.llm.tiles import in_tiles
-from quarterbook.llm.words import Words
 from quarterbook.operators.lookup import LookupTable, lookup
 from quarterbook.session import keeping_only_result, materialize
 
 _TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_ENTRY = "node long, size int, low long, high long, place int"
 
 
-def dedupe_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def dedupe_lines(
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options
+) -> DataFrame:
     """Take the later matches out of `text`, and add `n_lines` (before) and `n_removed`.
 
     Lines end at line feeds. Their tokens are the distinct lower-cased runs of letters, digits and
@@ -68,7 +72,8 @@ def drop_duplicate_lines(
 def first_lines(
     texts: DataFrame, *, threshold: float = 0.8, tile_rows: int = 4096, rarity_slots: int = 1 << 20
 ) -> DataFrame:
-    """For a table of `document` and `text`: the `firsts`, numbers of lines that match no earlier one.
+    """For a table of `document` and `text`: the `firsts`, numbers of lines that match no earlier
+    one.
 
     Rarity is counted over all texts in `rarity_slots` hashed counters, and a task compares about
     `tile_rows` lines of a bucket at a time. Neither affects the result.
@@ -81,12 +86,11 @@ def first_lines(
     entries = sets.select("node", "size", "low", "high", prefixes)
 
     leads = materialize(_leads(entries, threshold, tile_rows))
+    tokens = _tokens(sets.join(leads.select("node").distinct(), "node"), texts)
     best = leads.groupBy("node").agg(F.min_by("earlier", "differing").alias("earlier")).dropna()
-    matched = _verified(best, sets, texts, threshold)
-    unsettled = materialize(leads.join(matched, "node", "anti").select("node", "bucket").distinct())
-    if not unsettled.isEmpty():
-        rest = _all_candidates(entries, unsettled, threshold, tile_rows)
-        matched = matched.union(_verified(rest, sets, texts, threshold))
+    matched = _verified(best, tokens, threshold)
+    rest = _all_candidates(leads, matched, threshold, tile_rows)
+    matched = matched.union(_verified(rest, tokens, threshold))
     firsts = sets.join(matched, "node", "anti")
     return firsts.groupBy("document").agg(F.collect_list("line_no").alias("firsts"))
 
@@ -94,7 +98,7 @@ def first_lines(
 def _with_first_lines(docs: DataFrame, key: str, text: str, options: dict) -> DataFrame:
     """Each input `row`, its `firsts`, and its `remaining` lines."""
     document = identity(key, text).alias("document")
-    firsts = first_lines(docs.select(document, F.lower(text_of(text)).alias("text")), **options)
+    firsts = first_lines(docs.select(document, text_of(text).alias("text")), **options)
 
     def remaining(lines: Column) -> Column:
         tokenless = F.transform(lines, lambda line, number: F.when(~line.rlike(_TOKEN), number))
@@ -114,7 +118,7 @@ def _commonness(texts: DataFrame, slots: int) -> np.ndarray:
         counts = np.zeros(slots, np.int64)
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                tokens = Words.of(batch["text"][chunk]).hashes()
+                tokens = tokens_of(batch["text"][chunk]).hashes()
                 np.add.at(counts, (tokens % slots).view(np.int64), 1)
         return counts
 
@@ -135,73 +139,92 @@ def _distinct_sets(texts: DataFrame, commonness: np.ndarray, threshold: Fraction
 
 
 def _leads(entries: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
-    """A row for each line and bucket where a match may be, with one `earlier` candidate if found.
+    """The entries that may have a match, with one `earlier` candidate if one was found.
 
-    A crowded bucket is salted here, so its lines meet only some of the others and all get a row.
+    `is_probe` marks those whose match may be an earlier line. A crowded bucket is salted here, so
+    its lines meet only some of the others, and all remain probes.
     """
 
     def probe(tiles: pa.Table) -> Iterator[pa.RecordBatch]:
-        everyone = np.arange(len(tiles))
+        tile, node, everyone = (
+            tiles["tile"].to_numpy(), tiles["node"].to_numpy(), np.arange(len(tiles))
+        )
         earlier, differing = np.full(len(tiles), -1), np.full(len(tiles), 255, np.int32)
-        for rows, others, bits in surviving_pairs(tiles, everyone, everyone, threshold, every=False):
-            earlier[rows], differing[rows] = others, bits
-        tile, node = tiles["tile"].to_numpy(), tiles["node"].to_numpy()
-        columns = {
-            "node": node,
-            "bucket": tile.astype(np.int32),
-            "earlier": pa.array(node[earlier], mask=earlier < 0),
-            "differing": differing,
-        }
-        yield pa.record_batch(columns).filter((earlier >= 0) | (tile >> 32 > 0))
+        is_salted, has_partner = tile >> 32 > 0, np.zeros(len(tiles), bool)
+        for rows, others, bits in surviving_pairs(
+            tiles, everyone, everyone, threshold, every=False
+        ):
+            has_partner[rows] = True
+            best_last = np.argsort(bits)[::-1]
+            chosen = best_last[(node[others] < node[rows])[best_last]]
+            earlier[rows[chosen]], differing[rows[chosen]] = node[others[chosen]], bits[chosen]
+        leads = (
+            tiles.drop_columns("tile")
+            .append_column("bucket", pa.array(tile.astype(np.int32)))
+            .append_column("is_probe", pa.array(is_salted | (earlier >= 0)))
+            .append_column("earlier", pa.array(earlier, mask=earlier < 0))
+            .append_column("differing", pa.array(differing))
+        )
+        yield from leads.filter(is_salted | has_partner).to_batches()
 
     salts = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("salts"))
     salt = F.coalesce(F.pmod(F.xxhash64("node"), "salts") + 1, F.lit(0))
     tiled = lookup(entries, salts.where("salts > 1"), ["bucket"], "left").select(
         (F.shiftleft(salt, 32) + F.col("bucket")).alias("tile"), *entries.drop("bucket").columns
     )
-    return map_groups(tiled, "tile", probe, "node long, bucket int, earlier long, differing int")
+    schema = f"{_ENTRY}, bucket int, is_probe boolean, earlier long, differing int"
+    return map_groups(tiled, "tile", probe, schema)
 
 
 def _all_candidates(
-    entries: DataFrame, probes: DataFrame, threshold: Fraction, tile_rows: int
+    leads: DataFrame, matched: DataFrame, threshold: Fraction, tile_rows: int
 ) -> DataFrame:
+    """Each line that is not `matched` yet, with every `earlier` line that passes the filters."""
+
     def probe(tiles: pa.Table) -> Iterator[pa.RecordBatch]:
         node = tiles["node"].to_numpy()
         roles = (np.flatnonzero(tiles[role]) for role in ("is_probe", "is_member"))
         for rows, others, _ in surviving_pairs(tiles, *roles, threshold, every=True):
-            yield pa.record_batch({"node": node[rows], "earlier": node[others]})
-
-    marked = (
-        lookup(entries, probes.select("bucket").distinct(), ["bucket"], "semi")
-        .join(probes.withColumn("is_probe", F.lit(True)), ["node", "bucket"], "left")
-        .withColumns({"is_probe": F.isnotnull("is_probe"), "is_member": F.lit(True)})
+            pairs = pa.record_batch({"node": node[rows], "earlier": node[others]})
+            yield pairs.filter(node[others] < node[rows])
+
+    entries = (
+        leads.join(matched.withColumn("is_matched", F.lit(True)), "node", "left")
+        .withColumns(
+            {"is_probe": F.col("is_probe") & F.isnull("is_matched"), "is_member": F.lit(True)}
+        )
+        .drop("earlier", "differing", "is_matched")
     )
-    return map_groups(in_tiles(marked, tile_rows), "tile", probe, "node long, earlier long").distinct()
+    return map_groups(
+        in_tiles(entries, tile_rows), "tile", probe, "node long, earlier long"
+    ).distinct()
 
 
-@keeping_only_result
-def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The later `node` of each pair that reaches the threshold on the tokens themselves."""
-    pairs = materialize(pairs.select(F.col("node").alias("later"), F.col("earlier").alias("node")))
-    involved = pairs.select(F.explode(F.array("later", "node")).alias("node")).distinct()
-    wanted = (
-        sets.join(involved, "node")
-        .groupBy("document")
-        .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
-    )
+def _tokens(sets: DataFrame, texts: DataFrame) -> LookupTable:
+    """The `tokens` themselves of each `node` of these sets, fetched from their documents."""
 
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda each: each.withField("line", lines[each.line_no]))
 
+    def split(lines: pa.Array) -> list:
+        words = tokens_of(lines)
+        return [list_array(words.offsets(), words.spellings().cast(pa.string()))]
+
+    wanted = sets.groupBy("document").agg(
+        F.collect_list(F.struct("node", "line_no")).alias("wanted")
+    )
     picked = F.inline(F.transform(F.array(F.split("text", "\n")), pick)[0])
     lines = lookup(texts, wanted, ["document"]).select(picked).distinct()
-    tokens = F.array_distinct(F.regexp_extract_all("line", F.lit(_TOKEN), 0))
-    tokens = LookupTable(lines.select("node", tokens.alias("tokens")))
+    lines = with_computed(lines, [F.col("line")], split, "tokens array<string>")
+    return LookupTable(lines.select("node", F.array_distinct("tokens").alias("tokens")))
 
-    both = tokens.join_to(pairs, ["node"]).select("later", "tokens").toDF("node", "others")
-    both = both.join(tokens.rows, "node")
+
+@keeping_only_result
+def _verified(pairs: DataFrame, tokens: LookupTable, threshold: Fraction) -> DataFrame:
+    """The later `node` of each pair that reaches the threshold."""
+    pairs = materialize(pairs.select("node", "earlier")).toDF("later", "node")
+    half = tokens.join_to(pairs, ["node"]).select("later", "tokens").toDF("node", "others")
     overlap = F.size(F.array_intersect("tokens", "others")).cast("long")
-    total = F.size("tokens").cast("long") + F.size("others")
-    needed = threshold / (1 + threshold)
-    similar = both.where(overlap * needed.denominator >= total * needed.numerator)
-    return similar.select("node").distinct()
+    total, needed = F.size("tokens").cast("long") + F.size("others"), threshold / (1 + threshold)
+    is_similar = overlap * needed.denominator >= total * needed.numerator
+    return tokens.join_to(half, ["node"]).where(is_similar).select("node").distinct()

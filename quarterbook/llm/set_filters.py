@@ -1,8 +1,8 @@
 """The filters of an exact Jaccard join over the token sets of lines, as they run inside a task.
 
 Prefix, length and positional filters are those of Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection" (2008). The parity bitmap is from Sandes et al., "Bitmap Filter" (2020). None of
-them can reject a pair that reaches the threshold.
+Duplicate Detection" (2008). The parity bitmap is from Sandes et al., "Bitmap Filter" (2020). None
+of them can reject a pair that reaches the threshold.
 """
 
 from collections.abc import Iterator
@@ -10,6 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from quarterbook.llm.arrays import (
@@ -24,20 +25,27 @@ from quarterbook.llm.arrays import (
 )
 from quarterbook.llm.words import Words
 
-SUMMARY = "line_no int, digest_a long, digest_b long, size int, low long, high long, prefix array<int>"
+SUMMARY = (
+    "line_no int, digest_a long, digest_b long, size int, low long, high long, prefix array<int>"
+)
 _MEMBERS_PER_STEP = 16
 _PROBES_PER_STEP = 4096
 
 
+def tokens_of(texts: pa.Array) -> Words:
+    return Words.of(pc.utf8_lower(texts))
+
+
 def summarize_lines(
     texts: pa.Array, commonness: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, dict]:
     """The `SUMMARY` of each line that has a token, and the number of the line's text.
 
-    Tokens are ordered by `commonness[hash % slots]`, then by hash. Two sets that reach the threshold
-    share one of their `prefix` tokens. `low` and `high` are 128 bits, of which each token flips one.
+    Tokens are ordered by `commonness[hash % slots]`, then by hash. Two sets that reach the
+    threshold share one of their `prefix` tokens. `low` and `high` are 128 bits, of which each token
+    flips one.
     """
-    words = Words.of(texts)
+    words = tokens_of(texts)
     line_ends = np.flatnonzero(words.data == ord("\n"))
     lines = owners(np.diff(np.searchsorted(words.starts, line_ends), prepend=0))
     tokens = words.hashes()
@@ -67,8 +75,8 @@ def summarize_lines(
 def surviving_pairs(
     entries: pa.Table, probes: np.ndarray, members: np.ndarray, threshold: Fraction, *, every: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows of probes and of earlier members of their tile that pass all filters, and the number of
-    bits in which they differ. Unless `every`, a probe stops at its first promising member.
+    """Rows of probes and of other members of their tile that pass all filters, and the number of
+    bits in which they differ. Unless `every`, a probe stops once it has met an earlier one.
     """
     tile, node, size, place, low, high = (
         entries[name].to_numpy().astype(np.int64)
@@ -103,17 +111,16 @@ def surviving_pairs(
             member = members.take(at, mode="clip")
             passes = np.flatnonzero(
                 (at < stops[probe])
-                & (node[member] < node[probe])
+                & (node[member] != node[probe])
                 & (size[probe] <= largest[member])
                 & (bits <= _floor(size[probe] + size[member], spare))
             )
             starts[active] += _MEMBERS_PER_STEP
+            probe, member = probe[passes], member[passes]
+            if not every:
+                stops[probe[node[member] < node[probe]]] = 0
             if len(passes):
-                if not every:
-                    passes = passes[np.lexsort((bits[passes], probe[passes]))]
-                    passes = passes[run_starts(probe[passes])]
-                    stops[probe[passes]] = 0
-                yield probe[passes], member[passes], bits[passes]
+                yield probe, member, bits[passes]
 
 
 def _floor(values: np.ndarray, factor: Fraction) -> np.ndarray:
