@@ -68,13 +68,15 @@ def staged_swap(spark: SparkSession, path: str, only: set[str] | None = None) ->
 
     incoming = staging.names(_PARTITIONS)
     own.write_ids.add(_write_id(staging / incoming[0] if incoming else staging))
+    outgoing = table.names(_PARTITIONS)
     if only is None:
-        parts = [_LOOSE, *sorted({*incoming, *table.names(_PARTITIONS)})]
+        incoming.append(_LOOSE)
+        outgoing += [_LOOSE] if table.count(_VISIBLE) > len(outgoing) else []
     else:
-        parts = sorted({*incoming, *only})
-    # Once this list exists the swap is decided, and any later writer can complete it.
+        outgoing = sorted(only.union(incoming).intersection(outgoing))
+    # Once this file exists the swap is decided, and any later writer can complete it.
     draft = staging / f"{_DECIDED}.draft"
-    draft.write_text(json.dumps(parts))
+    draft.write_text(json.dumps([outgoing, incoming]))
     draft.move_to(staging / _DECIDED)
     reclaim(table)
 
@@ -125,35 +127,39 @@ def _write_id(folder: Location) -> str:
 
 def _swap(table: Location, run: str) -> None:
     staging, replaced = table / f"{_STAGING}/{run}", table / f"{_REPLACED}/{run}"
-    parts = json.loads((staging / _DECIDED).read_text())
-    for part in parts:
-        # Without this mark, a second try would take new files for old ones.
-        vacated = staging / f"_vacated-{part.replace('=', '-')}"
-        if not vacated.exists():
-            _move(table, replaced / _LOOSE if part == _LOOSE else replaced, part)
-            vacated.write_text("")
-        _move(staging, table, part)
+    outgoing, incoming = json.loads((staging / _DECIDED).read_text())
+    for part in sorted({*outgoing, *incoming}):
+        live, staged = (table, staging) if part == _LOOSE else (table / part, staging / part)
+        is_one_rename = part != _LOOSE and table.renames_folders_at_once()
+        move = _rename if is_one_rename else _move_entries
+        # A second try must not take new files for old ones. One rename is its own evidence.
+        vacated = (
+            replaced / part if is_one_rename else staging / f"_vacated-{part.replace('=', '-')}"
+        )
+        if part in outgoing and not vacated.exists():
+            move(live, replaced / part)
+            if not is_one_rename:
+                vacated.write_text("")
+        if staged.exists():
+            move(staged, live)
     (staging / _DECIDED).move_to(staging / _DONE)
 
 
-def _move(source: Location, target: Location, part: str) -> None:
-    if part == _LOOSE:
-        _move_entries(source, target)
-    elif not source.renames_folders_at_once():
-        _move_entries(source / part, target / part)
-    elif (source / part).exists():
-        (source / part).move_to(target.make_folder() / part)
+def _rename(source: Location, target: Location) -> None:
+    target.parent.make_folder()
+    source.move_to(target)
 
 
 def _move_entries(source: Location, target: Location) -> None:
     """Move all that is visible and not a partition. On an object store each move is a copy."""
     entries = source.count(_VISIBLE) - source.count(_PARTITIONS)
-    if not entries:
-        return
     target.make_folder()
-    if entries <= DIRECT_MOVES and source.renames_folders_at_once():
+    if entries <= DIRECT_MOVES:
         for name in sorted(set(source.names(_VISIBLE)).difference(source.names(_PARTITIONS))):
-            (source / name).move_to(target / name)
+            if source.renames_folders_at_once() or not (source / name).is_folder():
+                (source / name).move_to(target / name)
+            else:
+                _move_entries(source / name, target / name)
         return
     with scratch_scope():
         listed = materialize(visible_entries(source.spark, source.uri))

@@ -90,7 +90,7 @@ class SavedPortal:
     answers: DataFrame
 
     def download(self, resources: DataFrame, folder: str) -> DataFrame:
-        work = _spread(self.answers.join(resources.select("resource_id", "url"), "url"))
+        work = self.answers.join(resources.select("resource_id", "url"), "url")
         return run_file_tasks(work, _copy_saved, DOWNLOAD_SCHEMA, folder)
 
 

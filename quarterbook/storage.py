@@ -81,7 +81,7 @@ class Location:
         return self._fs.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> Location:
-        if not self._fs.mkdirs(self._path):
+        if not (self.is_folder() or self._fs.mkdirs(self._path)):
             raise OSError(f"could not create {self}")
         return self
 

@@ -104,8 +104,8 @@ def data_files(table: str | Path) -> set[str]:
 
 def run_sql(sql: str, archive: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{archive}/{table}.parquet'")
+        for table in Path(archive).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 

@@ -141,7 +141,7 @@ def publish(folder: Path, names: list[str]) -> str:
     return f"file://{site}/catalog.json"
 
 
-def test_failed_downloads_are_reported_and_leave_no_trace(spark, tmp_path, caplog):
+def test_failed_downloads_are_reported_and_leave_no_trace(spark, tmp_path, stored_report):
     listing = publish(tmp_path / "site", ["good file.csv", "busy.csv", "cut.csv", "gone.csv"])
     store = Store(str(tmp_path / "my store"))
     write_files(Path(store.raw), {"cut.csv": b"earlier version"})
@@ -155,7 +155,8 @@ def test_failed_downloads_are_reported_and_leave_no_trace(spark, tmp_path, caplo
     files, state = actual_store(spark, store)
     assert files == {"good file.csv": b"a,b\r\n\x8a\n", "cut.csv": b"earlier version"}
     assert list(state) == ["good file.csv"]
-    assert "ended after 4 of 8 bytes" in caplog.text
+    errors = dict(stored_report("failed_resources").select("resource_id", "error").collect())
+    assert len(errors) == 3 and "ended after 4 of 8 bytes" in errors["cut.csv"]
 
 
 def test_a_catalog_cannot_make_executors_read_their_own_files(spark, tmp_path):
