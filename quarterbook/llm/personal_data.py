@@ -52,8 +52,8 @@ def find_personal_data(
     shared = share(docs.sparkSession, field)
 
     def find(texts: pa.Array) -> tuple:
-        promising = pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, None)
-        proven = [pattern_spans(each) if each else [] for each in promising.to_pylist()]
+        promising = zip(texts, pc.match_substring_regex(texts, "[0-9@]").to_pylist())
+        proven = [pattern_spans(each.as_py()) if matches else [] for each, matches in promising]
         spans = list(proven)
         for number, found in groupby(tag_entities(shared.value, texts, min_belief), lambda e: e[0]):
             spans[number] = _combined(proven[number], [entity[1:] for entity in found])

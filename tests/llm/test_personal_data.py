@@ -131,6 +131,13 @@ def test_odd_rows(spark, field):
     ]
 
 
+def test_a_text_gets_the_same_spans_in_any_chunk_of_a_batch(spark, field, chance):
+    texts = [f"Dear Jane Doe, {prose(chance, 9000, 'fr')} {n}@example.com" for n in range(3)]
+    docs = table(spark, list(enumerate([*texts, None] * 15))).coalesce(1)
+    spans = [row["spans"] for row in records(find_personal_data(docs, field))]
+    assert len(spans[0]) == 2 and spans == spans[:4] * 15
+
+
 def test_empty_tables(spark, field):
     assert records(find_personal_data(table(spark, []), field)) == []
     assert found_in(spark, field, "") == []
