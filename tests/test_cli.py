@@ -20,7 +20,7 @@ def test_from_catalog_to_exported_answer(spark, tmp_path, capsys):
     assert main(["quality", "--path", store.silver, "--pair", "account", "acctdescr"]) == 0
     assert "empty_column" in capsys.readouterr().out
 
-    text = "SELECT count(*) AS n FROM general_ledger WHERE fiscal_year = :year"
+    text = "SELECT count(rowid) AS n FROM general_ledger WHERE fiscal_year = :year"
     sql = ["sql", text, "--set", "year", "2023", *silver, "--results", store.results]
     assert main([*sql, "--scan-limit", "10"]) == 1
     assert main(sql) == 0
