@@ -20,6 +20,8 @@ _FIELD = rf',((?:{_QUOTED_TEXT}"?)?[^,]*+)'
 # A record whose quotes all stand around whole fields, and the text of such a field.
 _TIDY_RECORD = r'\A(?:(?:"[^"]*+"|[^,"]*+),)*+(?:"[^"]*+"|[^,"]*+)\z'
 _TIDY_FIELD = r',"?+((?<=")[^"]*+|[^,]*+)'
+_WELL_FORMED = rf'\A(?:[^"]++|(?<![^,]){_QUOTED_TEXT}"(?![^,]))*+\z'
+_MOST_PARSED_FIELDS = 20_480
 UNCLOSED_QUOTE = rf'\A(?:[^"]++|{_AT_FIELD_START}{_QUOTED_TEXT}"|(?<=[^,\r\n])")*+"'
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _MONEY = r"\$?(?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]++)(?:\.[0-9]++)?"
@@ -35,10 +37,30 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def value_at(fields: Column, index: int, missing: Sequence[str] = ("",)) -> Column:
-    """One of the `split_fields`; null if there is none or it stands for a `missing` value."""
-    field = F.get(fields, index)
-    return F.when(~field.isin(*missing), field)
+def with_nulls(fields: Column, missing: Sequence[str]) -> Column:
+    """The fields, with null for each that stands for a `missing` value."""
+    return F.transform(fields, lambda field: F.when(~field.isin(*missing), field))
+
+
+def parse_record(record: Column, names: Sequence[str]) -> Column:
+    """The first `split_fields` as a struct with these names. Empty and missing fields are null.
+
+    Spark's parser is several times faster, but has its own ways with stray quotes, NUL, U+FFFF,
+    lone fields and very many fields. So it gets only the records on which the two agree.
+    """
+
+    def named(values: Column) -> Column:
+        return F.struct(*(F.get(values, index).alias(name) for index, name in enumerate(names)))
+
+    is_ordinary = (
+        (F.octet_length(record) < _MOST_PARSED_FIELDS)
+        & record.contains(",")
+        & ~(record.contains("\0") | record.contains("\uffff"))
+        & (~record.contains('"') | record.rlike(_WELL_FORMED))
+    )
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    values = with_nulls(split_fields(record), [""])
+    return F.when(is_ordinary, parsed).otherwise(F.transform(F.array(values), named)[0])
 
 
 def join_fields(fields: Column) -> Column:

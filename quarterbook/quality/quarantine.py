@@ -10,7 +10,7 @@ from quarterbook.functions.fiscal import clean_integer
 from quarterbook.schema import LEDGER_COLUMNS, POSTED_AMOUNT
 from quarterbook.session import scratch_scope
 from quarterbook.sinks.tables import replace_table
-from quarterbook.sources.ledger_csv import from_fields
+from quarterbook.sources.ledger_csv import parse_lines
 from quarterbook.sources.lines import numbered_lines
 from quarterbook.sources.listing import visible_files
 from quarterbook.storage import check_apart
@@ -35,7 +35,7 @@ def quarantine_lines(spark: SparkSession, raw: str, clean: str, quarantine: str)
     lines = _with_reason(numbered_lines(visible_files(spark, raw), raw))
     failed = lines.where("reason IS NOT NULL").withColumnRenamed("text", "line_text")
     return SortedLines(
-        replace_table(from_fields(lines.where("reason IS NULL")), clean),
+        replace_table(parse_lines(lines.where("reason IS NULL")), clean),
         replace_table(failed.select("file_name", "line_no", "reason", "line_text"), quarantine),
     )
 

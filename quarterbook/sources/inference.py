@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from quarterbook.functions.csv import is_decimal, value_at
+from quarterbook.functions.csv import is_decimal, with_nulls
 from quarterbook.operators.picking import commonest
 from quarterbook.schema import unique_names
 from quarterbook.sources.records import decode_folder
@@ -84,13 +84,13 @@ def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
     """Each data record's `file_name`, its `row` in an inferred schema, and whether it `fits`."""
     columns, fits = [], F.lit(True)
     for index, field in enumerate(schema):
-        value = value_at(F.col("fields"), index, MISSING_TOKENS)
-        inferred_type = field.dataType.simpleString()
+        value, inferred_type = F.get("values", index), field.dataType.simpleString()
         converted = _convert(value, inferred_type)
         columns.append(converted.alias(field.name))
         if inferred_type != "string":
             fits &= value.isNull() | converted.isNotNull()
-    data = records.where("NOT is_header")
+    values = with_nulls(F.col("fields"), MISSING_TOKENS)
+    data = records.where("NOT is_header").withColumn("values", values)
     return data.select("file_name", F.struct(*columns).alias("row"), fits.alias("fits"))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.csv import parse_amount, parse_integer, split_fields, value_at
+from quarterbook.functions.csv import parse_amount, parse_integer, parse_record
 from quarterbook.functions.text import is_hidden_name
 from quarterbook.schema import LEDGER_COLUMNS, LOADED_SCHEMA, POSTED_AMOUNT
 from quarterbook.sources.lines import data_lines, numbered_lines
@@ -77,13 +77,8 @@ def stream_ledger_csv(spark: SparkSession, folder: str, files_per_batch: int = 1
 
 def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rows of `file_name` and `text` as `read_ledger_csv` would give them, and their `keep`."""
-    return from_fields(lines.withColumn("fields", split_fields(F.col("text"))), keep)
-
-
-def from_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """`parse_lines` for lines that are split into `fields` already."""
-    values = {name: value_at(F.col("fields"), index) for index, name in enumerate(LEDGER_COLUMNS)}
+    fields = parse_record(F.col("text"), LEDGER_COLUMNS).alias("fields")
+    parsed = lines.select(fields, F.col("file_name").alias("source_file"), *keep)
+    rows = parsed.select("fields.*", "source_file", *keep)
     # Spark's own conversion would also accept `Inf`, `12d` and hexadecimal numbers.
-    values[POSTED_AMOUNT] = parse_amount(values[POSTED_AMOUNT])
-    values["source_file"] = F.col("file_name")
-    return lines.select(*(value.alias(name) for name, value in values.items()), *keep)
+    return rows.withColumn(POSTED_AMOUNT, parse_amount(F.col(POSTED_AMOUNT)))

@@ -15,7 +15,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbook.functions.csv import split_fields, value_at
+from quarterbook.functions.csv import parse_record, split_fields
 from quarterbook.notices import warn_about
 from quarterbook.schema import LEDGER_COLUMNS, columns
 from quarterbook.session import materialize
@@ -74,11 +74,9 @@ class DecodedFolder:
 
     def ledger_rows(self) -> DataFrame:
         """The data records, with their fields as untrimmed text in the ledger's columns."""
-        return self.records.where("NOT is_header").select(
-            F.col("file_name").alias("source_file"),
-            "charset",
-            *(value_at(F.col("fields"), n).alias(name) for n, name in enumerate(LEDGER_COLUMNS)),
-        )
+        values = parse_record(F.col("record"), LEDGER_COLUMNS)
+        data = self.records.where("NOT is_header").withColumn("values", values)
+        return data.select(F.col("file_name").alias("source_file"), "charset", "values.*")
 
     def warn_about_undecodable(self) -> int:
         """Report the files that were left out, and return their number."""

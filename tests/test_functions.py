@@ -1,4 +1,5 @@
 from decimal import Decimal
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,12 +74,13 @@ def test_formatted_amounts_become_plain(spark):
     check(spark, csv.plain_amount, mended | dict(zip(kept, kept)))
 
 
+def is_one_record(text: str) -> bool:
+    return len(naive.parse_csv(text)) == len(naive.parse_csv(f"x,{text},x")) == 1
+
+
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text('a ,""\r\n', max_size=14), min_size=100, max_size=200))
+@given(st.lists(st.text('a ,,""\r\n\t\\#\x00', max_size=14), min_size=100, max_size=200))
 def test_splitting_agrees_with_a_character_by_character_parser(spark, texts):
-    def is_one_record(text: str) -> bool:
-        return len(naive.parse_csv(text)) == len(naive.parse_csv(f"x,{text},x")) == 1
-
     texts = list(filter(is_one_record, texts))
     expected = [naive.parse_csv(each)[0] for each in texts]
     assert apply(spark, csv.split_fields, texts) == expected
@@ -86,6 +88,18 @@ def test_splitting_agrees_with_a_character_by_character_parser(spark, texts):
     assert apply(spark, csv.split_fields, rewritten) == expected
 
 
+def test_both_ways_of_parsing_agree_on_unusual_characters(spark):
+    random, parts = Random(1), [
+        *'a ,,,"\t\\#\0\x1a\ufeff\u2028\x85\uffff', ',"', '",', '""', ',"\r",', ',"\r\n"'
+    ]
+    texts = ["".join(random.choices(parts, k=random.randint(1, 9))) for _ in range(10_000)]
+    texts = list(filter(is_one_record, texts))
+    expected = [
+        tuple(field or None for field in [*naive.parse_csv(each)[0], "", ""][:3]) for each in texts
+    ]
+    assert apply(spark, lambda record: csv.parse_record(record, "xyz"), texts) == expected
+
+
 def test_very_long_fields_do_not_overflow_the_stack(spark):
     record = '"' + 'a""b,' * 200_000 + '",x'
     fields = apply(spark, lambda v: F.size(csv.split_fields(v)), [record, '"a",' * 200_000])
