@@ -105,6 +105,7 @@ def _sentences(chance: random.Random) -> list[tuple[str, str, str | None]]:
     surname, given = word(), chance.choice([word(), chance.choice(_GIVEN_NAMES)])
     person = chance.choice([surname, f"{given} {surname}", f"{given} {surname}"])
     alphabet = chance.choice([string.hexdigits[:16], string.ascii_letters + string.digits])
+    stutter = " ".join([chance.choice([word(), word().upper()])] * chance.randint(2, 6))
     house = chance.randint(1, 10 ** chance.randint(1, 4))
     values = {
         "address": f"{house} {word()} {chance.choice(_STREET_TYPES)}",
@@ -119,6 +120,7 @@ def _sentences(chance: random.Random) -> list[tuple[str, str, str | None]]:
         (chance.choice(_INTRODUCTIONS), person, "person"),
         *mentions(chance.choice([surname, person]), "person"),
         *mentions(word(), None),
+        (chance.choice(["{}", "{}.", "{}!"]), stutter, None),
         *mentions(" ".join(word() for _ in range(chance.choice([2, 2, 3, 5]))), None),
         *(
             (chance.choice(_SETTINGS[kind]), values[kind], kind)
