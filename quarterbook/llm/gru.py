@@ -119,10 +119,8 @@ class Network:
             states.append(state)
         log_p, errors = self._predict(weights, np.hstack(states), targets.ravel(), slopes)
 
-        flow, drive_slopes = 0, []
-        for error, saved, carry in reversed(
-            list(zip(np.hsplit(errors, len(inputs)), tape, carried))
-        ):
+        flow, drive_slopes, errors = 0, [], np.hsplit(errors, len(inputs))
+        for error, saved, carry in zip(errors[::-1], tape[::-1], carried[::-1]):
             before, keep, reset, recalled, proposal = saved
             flow = flow + error
             renewed = flow * (1 - keep)

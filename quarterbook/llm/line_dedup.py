@@ -72,8 +72,7 @@ def drop_duplicate_lines(
 def first_lines(
     texts: DataFrame, *, threshold: float = 0.8, tile_rows: int = 4096, rarity_slots: int = 1 << 20
 ) -> DataFrame:
-    """For a table of `document` and `text`: the `firsts`, numbers of lines that match no earlier
-    one.
+    """For a table of `document` and `text`: the `firsts`, lines that match no earlier one.
 
     Rarity is counted over all texts in `rarity_slots` hashed counters, and a task compares about
     `tile_rows` lines of a bucket at a time. Neither affects the result.
@@ -146,14 +145,10 @@ def _leads(entries: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame
     """
 
     def probe(tiles: pa.Table) -> Iterator[pa.RecordBatch]:
-        tile, node, everyone = (
-            tiles["tile"].to_numpy(), tiles["node"].to_numpy(), np.arange(len(tiles))
-        )
+        tile, node, each = tiles["tile"].to_numpy(), tiles["node"].to_numpy(), np.arange(len(tiles))
         earlier, differing = np.full(len(tiles), -1), np.full(len(tiles), 255, np.int32)
         is_salted, has_partner = tile >> 32 > 0, np.zeros(len(tiles), bool)
-        for rows, others, bits in surviving_pairs(
-            tiles, everyone, everyone, threshold, every=False
-        ):
+        for rows, others, bits in surviving_pairs(tiles, each, each, threshold, every=False):
             has_partner[rows] = True
             best_last = np.argsort(bits)[::-1]
             chosen = best_last[(node[others] < node[rows])[best_last]]
@@ -195,9 +190,8 @@ def _all_candidates(
         )
         .drop("earlier", "differing", "is_matched")
     )
-    return map_groups(
-        in_tiles(entries, tile_rows), "tile", probe, "node long, earlier long"
-    ).distinct()
+    tiled = in_tiles(entries, tile_rows)
+    return map_groups(tiled, "tile", probe, "node long, earlier long").distinct()
 
 
 def _tokens(sets: DataFrame, texts: DataFrame) -> LookupTable:

@@ -78,9 +78,8 @@ def _planted(background: str, chance: random.Random) -> tuple[str, list[dict]]:
     chance.shuffle(sentences)
     gaps = [0, *(gap.end() for gap in re.finditer(r"\s+", background))]
     text, spans, done = "", [], 0
-    for place, (setting, value, kind) in zip(
-        sorted(chance.choices(gaps, k=len(sentences))), sentences
-    ):
+    places = sorted(chance.choices(gaps, k=len(sentences)))
+    for place, (setting, value, kind) in zip(places, sentences):
         before, after = setting.split("{}")
         text, done = text + background[done:place] + before, place
         if kind:

@@ -87,9 +87,8 @@ def test_network_learns_word_order_on_held_out_text(spark, chance):
         start = chance.randrange(20)
         return [f"w{(start + step) % 20}" for step in range(40)]
 
-    training = table(
-        spark, [(key, " ".join(counting()) + f" {key}") for key in range(400)]
-    ).repartition(2)
+    rows = [(key, " ".join(counting()) + f" {key}") for key in range(400)]
+    training = table(spark, rows).repartition(2, "doc_id").sortWithinPartitions("doc_id")
     ordered = counting()
     held_out = table(spark, [(1, " ".join(ordered)), (2, " ".join(chance.sample(ordered, 40)))])
     fluent, shuffled = records(
