@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.dimensions import history, identity, names, star
-from quarterbook.session import scratch_folder
+from quarterbook.session import scratch_folder, scratch_scope
 from quarterbook.sinks.tables import replace_table
 from quarterbook.sources.archive import load
 
 
 def standardize_agency_names(spark: SparkSession, archive: str) -> DataFrame:
     """Store the ledger with one spelling per agency, and show each row's name before and after."""
-    standardized = names.with_standard_name(load(spark, archive))
-    return replace_table(standardized, scratch_folder(spark, "standardized")).select(
+    path = scratch_folder(spark, "standardized")
+    with scratch_scope():
+        stored = replace_table(names.with_standard_name(load(spark, archive)), path)
+    return stored.select(
         "source_file", "line_no", "agencynbr", "agencyname", "standard_name", "changed"
     )
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.revisions import differences, files, rows, totals
-from quarterbook.session import scratch_folder
+from quarterbook.session import scratch_folder, scratch_scope
 from quarterbook.sinks.tables import replace_table
 from quarterbook.sources.archive import load
 
@@ -15,8 +15,9 @@ YEAR_STARTS = tuple(date(year, 7, 1) for year in range(2022, 2027))
 
 def dedupe_ledger(spark: SparkSession, archive: str) -> DataFrame:
     """Store the ledger without rows counted twice through reloads, renamed files and extracts."""
-    distinct = rows.remove_copies(load(spark, archive))
-    return replace_table(distinct, scratch_folder(spark, "deduplicated"))
+    path = scratch_folder(spark, "deduplicated")
+    with scratch_scope():
+        return replace_table(rows.remove_copies(load(spark, archive)), path)
 
 
 def apply_file_revisions(spark: SparkSession, archive: str) -> DataFrame:

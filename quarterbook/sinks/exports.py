@@ -36,9 +36,8 @@ def export_csv(result: DataFrame, path: str) -> DataFrame:
     """
     result, options = _flatten(result), _EXPORT_DIALECT
     if len(result.columns) == 1:
-        result, options = _respelled(result, r"\A(?=\\+N\z)", r"\\"), options | {
-            "nullValue": _LONE_NULL
-        }
+        result = _respelled(result, r"\A(?=\\+N\z)", r"\\")
+        options = options | {"nullValue": _LONE_NULL}
     with staged_swap(result.sparkSession, path) as staging:
         result.write.options(**options).csv(staging)
     return read_export(result.sparkSession, path, result.schema)

@@ -51,8 +51,7 @@ def read_typed_csv(
 
 
 def read_loaded_lines(files: DataFrame, folder: str) -> DataFrame:
-    """`read_ledger_files` with each row's `line_no`, and its file's `modified_at` as
-    `retrieved_at`.
+    """`read_ledger_files` with `line_no`, and the file's `modified_at` as `retrieved_at`.
 
     This is the form that the revision and audit jobs take.
     """

@@ -64,14 +64,12 @@ def _count(block: dict, folder: TaskFolder) -> Iterable[dict]:
 
 
 def _read_numbered(block: dict, folder: TaskFolder) -> Iterable[tuple]:
-    name = block["file_name"]
+    name, modified_at = block["file_name"], block["modified_at"]
     header_at, header = find_header(folder, name)
     for number, (offset, line) in enumerate(lines_of(block, folder), block["first_no"]):
         if offset > header_at and has_content(line):
             text = line.rstrip("\r\n")
-            yield name, decode(text), number, text.removeprefix(MARK) == header, block[
-                "modified_at"
-            ]
+            yield name, decode(text), number, text.removeprefix(MARK) == header, modified_at
 
 
 def _read_header(file: dict, folder: TaskFolder) -> Iterable[tuple]:

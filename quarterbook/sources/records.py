@@ -184,9 +184,8 @@ def _read(block: dict, folder: TaskFolder) -> Iterable[tuple]:
     header_at, _ = find_header(folder, name, mark)
     for offset, record in _records_of(block, folder, mark):
         if has_content(record):
-            yield name, charset, block["start"], offset, offset == header_at, decode(
-                record, charset
-            )
+            text = decode(record, charset)
+            yield name, charset, block["start"], offset, offset == header_at, text
 
 
 def _read_header(block: dict, folder: TaskFolder) -> Iterable[tuple]:
