@@ -19,6 +19,7 @@ from quarterbook.operators.picking import top_per_key
 from quarterbook.session import materialize
 
 CHUNK_BYTES = 1 << 20
+_FILTER_WORDS = 1 << 22
 
 
 def text_of(column: str) -> Column:
@@ -110,6 +111,19 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in `wanted`, and a few more: a Bloom filter to put before a join.
+
+    The filter is broadcast as at most `_FILTER_WORDS` words of 64 bits. With hundreds of millions
+    of keys it fills up, and merely lets more rows through.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS)).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), 58)))")
+    words = materialize(wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    marked = rows.select("*", word).join(F.broadcast(words), "_word")
+    return marked.where(bit.bitwiseAND(F.col("_bits")) != 0).drop("_word", "_bits")
+
+
 def first_occurrences(rows: DataFrame, same: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row by `order` for each value of `same`, with a `node` number that rises by it."""
     firsts = top_per_key(rows, same, order, 1, "node").orderBy(*order)

@@ -32,6 +32,7 @@ from quarterbook.llm.frames import (
     first_occurrences,
     identity,
     map_groups,
+    probably_among,
     text_of,
     with_computed,
 )
@@ -147,8 +148,11 @@ def _link(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     )
     members = materialize(lookup(entries, buckets.where("nodes > 1"), ["bucket"]))
 
-    wanted = contents.join(members.select("node").distinct(), "node").select("document", "node")
-    bodies = materialize(lookup(texts, wanted, ["document"]).select("node", "text").distinct())
+    wanted = materialize(
+        contents.join(members.select("node").distinct(), "node").select("document", "node")
+    )
+    fetched = lookup(probably_among(texts, wanted, "document"), wanted, ["document"])
+    bodies = materialize(fetched.select("node", "text").distinct())
 
     is_leader = F.col("node") == F.col("leader")
     with_leaders = members.select(
