@@ -133,15 +133,18 @@ def first_occurrences(rows: DataFrame, same: Sequence[str], order: Sequence[str]
 def bounded_sample(rows: DataFrame, key: str, limit: int, per: Column | None = None) -> DataFrame:
     """A repeatable random choice of at most `limit` rows, in all or for each value of `per`.
 
-    The cut-off is found from the keys alone, so only the chosen rows' other columns are shuffled.
+    Each key draws a lot. Row counts give a cut-off that about twice as many pass as are wanted, and
+    only those are shuffled and ranked.
     """
     stratum = F.lit(0) if per is None else per
-    drawn = rows.select(
-        F.struct("*").alias("row"), stratum.alias("stratum"), F.xxhash64(key).alias("lot")
-    )
-    winners = top_per_key(drawn.drop("row"), ["stratum"], ["lot"], limit, "place")
-    cut_offs = winners.groupBy("stratum").agg(F.max("lot").alias("cut_off"))
-    chosen = lookup(drawn, cut_offs, ["stratum"]).where("lot <= cut_off")
+    lot = F.xxhash64(key) / 2.0**64 + 0.5
+    drawn = rows.select(F.struct("*").alias("row"), stratum.alias("stratum"), lot.alias("lot"))
+    cut_off = F.greatest(F.try_divide(F.lit(2 * limit + 20), F.count("*")), F.min("lot"))
+    if per is None:
+        judged = drawn.withColumn("cut_off", F.lit(drawn.agg(cut_off).first()[0]))
+    else:
+        judged = lookup(drawn, drawn.groupBy("stratum").agg(cut_off.alias("cut_off")), ["stratum"])
+    chosen = judged.where("lot <= cut_off")
     order = ["lot", F.xxhash64("row")]
     return top_per_key(chosen, ["stratum"], order, limit, "place").select("row.*")
 
