@@ -4,6 +4,9 @@ Spark range-partitions the rows along each curve. A query's candidates are the r
 of it on any curve, and they are reranked by exact distance. How wide the window must be depends on
 the data, so it is measured: some queries are answered by brute force, and the window is made just
 wide enough to hold the wanted share of their true neighbours.
+
+Equal vectors are grouped first. Ties go to the smaller key, so only the first k + 1 of a group can
+be among anyone's k nearest. They stand for it on the curves, and no group can fill a window.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,7 @@ from quarterbook.llm.hilbert import Curves
 from quarterbook.llm.tiles import in_tiles
 from quarterbook.operators.lookup import lookup
 from quarterbook.operators.picking import top_per_key
-from quarterbook.session import keeping_only_result, materialize, no_rows
+from quarterbook.session import keeping_only_result, materialize
 
 _FOUND = "query_id long, vec_id long, score double"
 _VALUES_AT_A_TIME = 1 << 20
@@ -46,20 +49,21 @@ def nearest_neighbours(
 
     The result has `query_id`, `rank` from 1, `vec_id` and the exact distance as `score`; ties go to
     the smaller integer key. The grids are scaled on at most `sample_rows` rows, and the window is
-    set to reach `recall` on at most as many queries. Every row is indexed.
+    set to reach `recall` on at most as many queries. Every vector is indexed, and a query that has
+    `k` copies or more gets its exact answer.
 
     Rows take no part if the key is null, or the vector is null, zero, has a null or non-finite
     component, or is not of the commonest length. A repeated key counts once, with its smallest
     vector. Other columns are ignored, and a table without queries gives no rows.
     """
-    vectors = _usable_vectors(rows, is_query, key, vector)
+    vectors, settled = _settle_copies(_usable_vectors(rows, is_query, key, vector), k)
     queries = _sample(vectors.where("is_query"), sample_rows)
     if not len(queries):
-        return _ranked(no_rows(rows.sparkSession, _FOUND), k)
+        return _ranked(settled, k)
     grids = Curves.around(_matrix(_sample(vectors, sample_rows)), curves, axes, seed)
     positions = _positions(vectors, grids)
     window = max(k, _window_for(recall, _brute_force(vectors, queries, k), positions))
-    return _ranked(_search(vectors, positions, window, page_rows, k).distinct(), k)
+    return _ranked(_search(vectors, positions, window, page_rows, k).distinct().union(settled), k)
 
 
 def _usable_vectors(rows: DataFrame, is_query: Column, key: str, vector: str) -> DataFrame:
@@ -76,6 +80,25 @@ def _usable_vectors(rows: DataFrame, is_query: Column, key: str, vector: str) ->
     return vectors.where(F.size("vector") == F.lit(length))
 
 
+def _settle_copies(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that go on the curves, and the neighbours of queries that have `k` copies."""
+    groups = materialize(
+        top_per_key(vectors, ["vector"], ["node"], k + 1, "copy")
+        .groupBy("vector")
+        .agg(F.collect_list(F.struct("node", "is_query")).alias("firsts"))
+    )
+    is_full = F.size("firsts") > k
+    settled = lookup(vectors.where("is_query"), groups.where(is_full), ["vector"]).select(
+        F.col("node").alias("query_id"),
+        F.explode("firsts.node").alias("vec_id"),
+        F.lit(0.0).alias("score"),
+    )
+    indexed = groups.select("*", F.inline("firsts")).select(
+        "node", "vector", (F.col("is_query") & ~is_full).alias("is_query")
+    )
+    return indexed, settled.where("query_id != vec_id")
+
+
 def _sample(vectors: DataFrame, limit: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64("node"), "node").limit(limit).toArrow()
 
@@ -126,12 +149,9 @@ def _brute_force(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
 
 
 def _window_for(recall: float, truth: DataFrame, positions: DataFrame) -> int:
-    """How far from its query the given share of true neighbours lies on their best curve.
-
-    Copies of the query are left out: they share its key, so any window finds equally near ones.
-    """
-    ends = truth.where("score > 0").select(
-        "query_id", "vec_id", F.explode(F.array("query_id", "vec_id")).alias("node")
+    """How far from its query the given share of true neighbours lies on their best curve."""
+    ends = truth.select("query_id", "vec_id").withColumn(
+        "node", F.explode(F.array("query_id", "vec_id"))
     )
     gaps = (
         positions.join(F.broadcast(ends), "node")

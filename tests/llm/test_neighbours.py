@@ -46,6 +46,18 @@ def test_recall_against_brute_force_with_a_hot_vector(spark, no_broadcasts):
     assert 0.9 <= right / len(found) < 1
 
 
+def test_ties_among_many_copies_go_to_the_smallest_keys(spark):
+    points = np.random.default_rng(0).normal(size=(600, 4)).astype(np.float32)
+    points[0::2] = points[0]
+    points[599] = points[0] + 0.001
+    rows = vectors(spark, list(enumerate(points.tolist()))).repartition(3)
+    found = nearest_neighbours(rows, F.col("vec_id").isin(2, 300, 598, 599), k=3)
+    expected = {2: [0, 4, 6], 300: [0, 2, 4], 598: [0, 2, 4], 599: [0, 2, 4]}
+    assert [(row.query_id, row.vec_id) for row in sorted(found.collect())] == [
+        (query, key) for query, keys in expected.items() for key in keys
+    ]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1], [1, 1, 1]]
     rows = [
