@@ -1,6 +1,5 @@
-"""The built-in catalogue: short licences and standard notices, by SPDX identifier.
-
-For the long licences, pass a fuller catalogue, such as the SPDX licence list, to the scan.
+"""The built-in catalogue, by SPDX identifier: short licences and standard notices as text, and the
+common long licences as digests. For others, pass a catalogue such as the SPDX list to the scan.
 """
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -98,6 +97,33 @@ FULL_TEXTS = {
     "MPL-2.0": _MOZILLA_HEADER,
 }
 
+# Canonical SHA-256 digests of the long licences, as `scan_licences` gives them for the texts in
+# Debian's common-licenses folder. They change whenever the canonical form does.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+    "Artistic-1.0-Perl": "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
+    "CC0-1.0": "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf",
+    "GFDL-1.2": "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9",
+    "GFDL-1.3": "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",
+    "GPL-1.0": "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8",
+    "GPL-2.0": "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+    "GPL-3.0": "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+    "LGPL-2.0": "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+    "LGPL-2.1": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+    "LGPL-3.0": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    "MPL-1.1": "b73c5d5a9d3901e2b35f1f580d690f4c65a814695df9d38d30010d1d5c7273a7",
+    "MPL-2.0": "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",
+}
+# The same up to "END OF TERMS AND CONDITIONS": projects often leave out the appendix after that.
+TERMS_DIGESTS = {
+    "Apache-2.0": "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    "GPL-1.0": "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b",
+    "GPL-2.0": "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    "GPL-3.0": "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+    "LGPL-2.0": "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    "LGPL-2.1": "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+}
+
 # What titles and one-line notices call each licence, besides its identifier.
 NAMES = {
     "MIT": ["MIT License", "MIT License (MIT)"],

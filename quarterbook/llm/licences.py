@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.llm.frames import text_of
-from quarterbook.llm.licence_texts import built_in_licences
+from quarterbook.llm.licence_texts import FULL_TEXT_DIGESTS, TERMS_DIGESTS, built_in_licences
 from quarterbook.operators.lookup import lookup
 
 # Spellings that count as the same, with the form that they are given.
@@ -40,7 +40,7 @@ EQUIVALENT_SPELLINGS = {
 }
 
 # A notice has a year or a copyright sign; a wrapped line that starts "copyright notice" has not.
-_COPYRIGHT = r"(?:copyright\h*(?:\(c\)|©|[\[<]?(?:[0-9]{4}|year|yyyy))|©|\(c\)\h*[0-9]{4})"
+_COPYRIGHT = r"(?:copyright\h*(?:\(c\)|©|[\[<{]?(?:[0-9]{4}|year|yyyy))|©|\(c\)\h*[0-9]{4})"
 _RIGHTS_RESERVED = r"\n[^\p{L}\n]*+all rights reserved"
 _LIST_MARKER = r"\(?(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)](?=\h)"
 _LINE_OPENING = (
@@ -61,12 +61,7 @@ def scan_licences(
     Rows with the same key, null or not, and the same digest give one row. If a wording is listed
     under several licences, all are notices and `licence` is the first. Other columns are ignored.
     """
-    catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select(
-        "licence", _run_together(canonical_lines(text_of("text"))).alias("form")
-    )
-    known = known.where("form != ''").select("licence", _digest("form").alias("part_digest"))
-
+    known = _built_in_digests(docs.sparkSession) if catalogue is None else _digests_of(catalogue)
     lines = docs.select(F.col(key).alias("doc_id"), canonical_lines(text_of(text)).alias("lines"))
     paragraphs = F.when(
         F.col("lines").contains("\n\n"), F.split("lines", "\n\n")
@@ -115,6 +110,18 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(respelled, r"[^\p{L}\p{N}\n]+", "")
 
 
+def _digests_of(catalogue: DataFrame) -> DataFrame:
+    form = _run_together(canonical_lines(text_of("text")))
+    forms = catalogue.select("licence", form.alias("form")).where("form != ''")
+    return forms.select("licence", _digest("form").alias("part_digest"))
+
+
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    listed = [*FULL_TEXT_DIGESTS.items(), *TERMS_DIGESTS.items()]
+    long = spark.createDataFrame(listed, "licence string, digest string")
+    return _digests_of(built_in_catalogue(spark)).union(long.select("licence", F.unhex("digest")))
+
+
 def _run_together(lines: Column) -> Column:
     return _replace_all(lines, {"\n": "", "copyrightowner": "copyrightholder"})
 

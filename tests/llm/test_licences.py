@@ -1,11 +1,29 @@
 import hashlib
 import textwrap
+from pathlib import Path
 
-from quarterbook.llm.licence_texts import FULL_TEXTS, RIGHTS_RESERVED
+import pytest
+
+from quarterbook.llm.licence_texts import (
+    FULL_TEXT_DIGESTS,
+    FULL_TEXTS,
+    RIGHTS_RESERVED,
+    TERMS_DIGESTS,
+)
 from quarterbook.llm.licences import read_catalogue, scan_licences
 from tests.llm.corpora import ODD_ROWS, table
 from tests.support import physical_plan, records, write_files
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
+
+def system_copy(licence: str) -> str:
+    names = [licence, licence.removesuffix(".0"), licence.removesuffix("-1.0-Perl")]
+    for path in (SYSTEM_LICENCES / name for name in names):
+        if path.exists():
+            return path.read_text()
+    pytest.skip(f"this system has no copy of {licence}")
+
 
 def scanned(spark, texts: list[str], catalogue=None) -> list[tuple]:
     found = scan_licences(table(spark, list(enumerate(texts))), catalogue).orderBy("doc_id")
@@ -16,15 +34,12 @@ def test_only_insignificant_changes_keep_the_digest(spark):
     mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
     # The copyright holders are made up.
     same = {
-        "MIT License\r\n\r\nCopyright (c) 2021 A. Nobody\r\n\r\n" + mit.replace(
-            "\n", "\r\n"
-        ): "MIT",
+        f"MIT License\n\nCopyright (c) 2021 A. Nobody\n\n{mit}".replace("\n", "\r\n"): "MIT",
         textwrap.indent(textwrap.fill(mit.upper(), 37), " * "): "MIT",
         mit.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "): "MIT",
         mit.replace("above copyright", "above\ncopyright"): "MIT",
-        "© 1999 Example Ltd\nAll rights reserved.\n" + bsd.replace(
-            "HOLDER", "OWNER"
-        ): "BSD-3-Clause",
+        f"© 1999 Example Ltd\nAll rights reserved.\n{bsd}": "BSD-3-Clause",
+        bsd.replace("HOLDER", "OWNER"): "BSD-3-Clause",
         bsd.replace("1. ", "* ").replace("2. ", "(b) ").replace("3. ", "iii) "): "BSD-3-Clause",
         **{text: licence for licence, text in FULL_TEXTS.items()},
     }
@@ -33,6 +48,20 @@ def test_only_insignificant_changes_keep_the_digest(spark):
     assert scanned(spark, [*same, *other]) == expected
 
 
+def test_long_licences_with_and_without_their_appendix(spark):
+    end, apache = "END OF TERMS AND CONDITIONS", system_copy("Apache-2.0")
+    blank = "[yyyy] [name of copyright owner]"
+    expected = {
+        **{system_copy(licence): licence for licence in FULL_TEXT_DIGESTS},
+        **{system_copy(licence).partition(end)[0] + end: licence for licence in TERMS_DIGESTS},
+        # The copyright holder and the altered terms are made up.
+        apache.replace(blank, "2021 A. Nobody"): "Apache-2.0",
+        apache.replace(blank, "{yyyy} {name of copyright owner}"): "Apache-2.0",
+        apache.replace("irrevocable", "revocable"): None,
+    }
+    assert [licence for licence, _ in scanned(spark, list(expected))] == list(expected.values())
+
+
 def test_notices_in_lines_and_paragraphs(spark):
     texts = [
         "Some prose.\nReleased under the MIT licence!\nAll rights reserved.\nMore prose.",
