@@ -1,7 +1,7 @@
 """Spread file operations that Spark has no reader or writer for over the executors."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,11 +14,11 @@ _ROWS_PER_BATCH = 4096
 
 
 def run_file_tasks(
-    work: DataFrame, action: Callable[..., Iterable[dict]], schema: StructType, *folders: str
+    work: DataFrame, action: Callable[..., Iterable], schema: StructType, *folders: str
 ) -> DataFrame:
     """Call `action(row, *folders)` for each row, in the task that holds it, and gather its rows.
 
-    The folders arrive as `TaskFolder`s, and rows are given back as dicts or, faster, as tuples.
+    The folders arrive as `TaskFolder`s, and rows are given back as dicts, tuples or Arrow batches.
     Spark may repeat a task, so `action` must be safe to repeat, and a result with side effects
     should be materialized before it is used twice.
     """
@@ -29,10 +29,18 @@ def run_file_tasks(
         opened = [TaskFolder(uri) for uri in uris]
         rows = (row for batch in batches for row in batch.to_pylist())
         results = (result for row in rows for result in action(row, *opened))
-        while some := list(islice(results, _ROWS_PER_BATCH)):
-            if isinstance(some[0], dict):
-                yield pa.RecordBatch.from_pylist(some, arrow_schema)
-            else:
-                yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+        return _in_batches(results, arrow_schema)
 
     return work.mapInArrow(run, schema)
+
+
+def _in_batches(results: Iterator, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for kind, alike in groupby(results, type):
+        if kind is pa.RecordBatch:
+            yield from alike
+            continue
+        while some := list(islice(alike, _ROWS_PER_BATCH)):
+            if issubclass(kind, dict):
+                yield pa.RecordBatch.from_pylist(some, schema)
+            else:
+                yield pa.record_batch(list(zip(*some)), schema=schema)

@@ -10,6 +10,7 @@ Inside a task a line is *byte text*, one character per byte, until its charset i
 import io
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -56,12 +57,7 @@ def lines_from(
     folder: TaskFolder, name: str, start: int, read_bytes: int = CHUNK_BYTES
 ) -> Iterator[tuple[int, str]]:
     """The offset and byte text, with its ending, of each line that starts at or after `start`."""
-    offset = max(start - 1, 0)
-    with io.BufferedReader(folder.open(name), read_bytes) as file:
-        file.seek(offset)
-        lines = io.TextIOWrapper(file, BYTE_TEXT, newline="")
-        if start:
-            offset += len(lines.readline())
+    with _opened_at_line(folder, name, start, read_bytes) as (offset, lines):
         for line in lines:
             yield offset, line
             offset += len(line)
@@ -73,6 +69,26 @@ def lines_of(block: dict, folder: TaskFolder) -> Iterator[tuple[int, str]]:
     return takewhile(lambda line: line[0] < end, lines)
 
 
+def stretches_of(
+    block: dict, folder: TaskFolder, size: int = CHUNK_BYTES
+) -> Iterator[tuple[int, str]]:
+    """The `lines_of` a block, run together into texts of about `size` bytes, for work in bulk."""
+    name, start, end = block["file_name"], block["start"], block["end"]
+    if start >= end:
+        return
+    with _opened_at_line(folder, name, start, CHUNK_BYTES) as (offset, file):
+        while offset < end and (text := file.read(min(size, end - offset) - 1) + file.readline()):
+            yield offset, text
+            offset += len(text)
+
+
+def split_after_header(block: dict, folder: TaskFolder) -> tuple[dict, dict]:
+    """The part of a block that ends with its file's header, and the rest. Either may be empty."""
+    header_at, _ = find_header(folder, block["file_name"])
+    cut = min(max(block["start"], header_at + 1), block["end"])
+    return block | {"end": cut}, block | {"start": cut}
+
+
 def find_header(folder: TaskFolder, name: str, mark: str = MARK) -> tuple[float, str | None]:
     """The offset and byte text of the first line with more than spaces and a leading `mark`."""
     for offset, line in lines_from(folder, name, 0, _HEADER_READ_BYTES):
@@ -92,7 +108,21 @@ def decode(text: str, charset: str = "utf-8") -> str:
 
 
 def ends_inside_quotes(line: str, starts_inside: bool) -> bool:
-    """Whether a quoted field is open at the end of a line, given whether one was at its start."""
+    """Whether a quoted field is open after one or more lines, given whether one was before."""
     if '"' not in line:
         return starts_inside
     return _unclosed_quote('"' + line if starts_inside else line) is not None
+
+
+@contextmanager
+def _opened_at_line(
+    folder: TaskFolder, name: str, start: int, read_bytes: int
+) -> Iterator[tuple[int, io.TextIOWrapper]]:
+    """The offset of the first line at or after `start`, and the file as byte text from there."""
+    offset = max(start - 1, 0)
+    with io.BufferedReader(folder.open(name), read_bytes) as file:
+        file.seek(offset)
+        text = io.TextIOWrapper(file, BYTE_TEXT, newline="")
+        if start:
+            offset += len(text.readline())
+        yield offset, text

@@ -2,12 +2,15 @@
 
 from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.schema import columns
 from quarterbook.session import materialize
 from quarterbook.sources.blocks import (
+    BYTE_TEXT,
     MARK,
     cut_into_blocks,
     decode,
@@ -15,6 +18,8 @@ from quarterbook.sources.blocks import (
     has_content,
     lines_of,
     read_blocks,
+    split_after_header,
+    stretches_of,
 )
 from quarterbook.sources.listing import visible_files
 from quarterbook.storage import TaskFolder
@@ -51,16 +56,17 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     return headers.withColumnRenamed("text", "header")
 
 
-def _read(block: dict, folder: TaskFolder) -> Iterable[tuple]:
-    name = block["file_name"]
-    header_at, _ = find_header(folder, name)
-    for offset, line in lines_of(block, folder):
-        if offset > header_at and has_content(line):
-            yield name, decode(line.rstrip("\r\n"))
+def _read(block: dict, folder: TaskFolder) -> Iterable[pa.RecordBatch]:
+    _, data = split_after_header(block, folder)
+    for _, text in stretches_of(data, folder):
+        lines = pa.array(decode(text).encode().splitlines(), pa.string())
+        lines = lines.filter(pc.not_equal(pc.ascii_ltrim(lines, " "), ""))
+        yield pa.record_batch([pa.repeat(block["file_name"], len(lines)), lines], _LINE.names)
 
 
 def _count(block: dict, folder: TaskFolder) -> Iterable[dict]:
-    yield {**block, "lines": sum(1 for _ in lines_of(block, folder))}
+    stretches = (text.encode(BYTE_TEXT) for _, text in stretches_of(block, folder))
+    yield {**block, "lines": sum(len(stretch.splitlines()) for stretch in stretches)}
 
 
 def _read_numbered(block: dict, folder: TaskFolder) -> Iterable[tuple]:

@@ -10,7 +10,7 @@ import codecs
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +28,9 @@ from quarterbook.sources.blocks import (
     find_header,
     has_content,
     lines_from,
-    lines_of,
     read_blocks,
+    split_after_header,
+    stretches_of,
 )
 from quarterbook.sources.listing import visible_files
 from quarterbook.storage import TaskFolder
@@ -96,9 +97,8 @@ def decode_folder(
     summaries = read_blocks(blocks, folder, partial(_summarize, fallback), _SUMMARY)
     settled = materialize(_settle(summaries, fallback))
     counts = (F.sum(name).alias(name) for name in ("data_lines", "garbled_lines"))
-    decodable, fields = (
-        settled.where(F.col("charset") != UNDECODABLE), split_fields(F.col("record"))
-    )
+    decodable = settled.where(F.col("charset") != UNDECODABLE)
+    fields = split_fields(F.col("record"))
     records = read_blocks(decodable, folder, _read, _RECORD)
     headers = read_blocks(decodable.where("start = 0"), folder, _read_header, _RECORD)
     return DecodedFolder(
@@ -122,32 +122,33 @@ def _summarize(code_page: str, block: dict, folder: TaskFolder) -> Iterable[tupl
     A file's first block has another doubt: a byte order mark is ordinary text in a code page. Its
     second trace is for that case.
     """
-    header_at, _ = find_header(folder, block["file_name"])
+    head, rest = split_after_header(block, folder)
     data = garbled = 0
     is_ascii = is_utf8 = fits = True
     outside, inside = False, True
-    for offset, line in lines_of(block, folder):
-        is_data = offset > header_at and has_content(line)
-        data += is_data
-        if not line.isascii():
-            is_ascii, fits = False, fits and _is_valid(line, code_page)
-            if not _is_valid(line, "utf-8"):
-                is_utf8, garbled = False, garbled + is_data
+    for offset, text in chain(stretches_of(head, folder), stretches_of(rest, folder)):
+        raw = text.encode(BYTE_TEXT)
+        lines = raw.splitlines() if offset >= rest["start"] else []
+        data += sum(1 for line in lines if line.strip(b" "))
+        if not text.isascii():
+            is_ascii, fits = False, fits and _is_valid(raw, code_page)
+            if not _is_valid(raw, "utf-8"):
+                is_utf8 = False
+                garbled += sum(not (line.isascii() or _is_valid(line, "utf-8")) for line in lines)
         if not offset:
-            outside, inside = (
-                ends_inside_quotes(x, False) for x in (line.removeprefix(MARK), line)
-            )
+            outside = ends_inside_quotes(text.removeprefix(MARK), False)
+            inside = ends_inside_quotes(text, False)
         elif outside == inside:
-            outside = inside = ends_inside_quotes(line, inside)
+            outside = inside = ends_inside_quotes(text, inside)
         else:
-            outside, inside = ends_inside_quotes(line, outside), ends_inside_quotes(line, inside)
+            outside, inside = ends_inside_quotes(text, outside), ends_inside_quotes(text, inside)
     place = block["file_name"], block["start"], block["end"]
     yield *place, data, garbled, is_ascii, is_utf8, fits, outside, inside
 
 
-def _is_valid(line: str, charset: str) -> bool:
+def _is_valid(raw: bytes, charset: str) -> bool:
     try:
-        line.encode(BYTE_TEXT).decode(charset)
+        raw.decode(charset)
     except UnicodeDecodeError:
         return False
     return True

@@ -1,14 +1,17 @@
 import json
+from itertools import combinations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.sources import catalog, queries
+from quarterbook.sources.blocks import BYTE_TEXT, lines_of, stretches_of
 from quarterbook.sources.inference import read_inferred_csv
 from quarterbook.sources.ledger_csv import read_ledger_csv
 from quarterbook.sources.listing import list_objects
 from quarterbook.sources.records import decode_folder
+from quarterbook.storage import TaskFolder
 from tests import naive
 from tests.support import assert_same_rows, frame, raw_files, read_rows, records, write_files
 
@@ -95,6 +98,18 @@ def test_production_reader_on_split_files(spark, awkward_archive, tmp_path, tiny
     assert_same_rows(read_ledger_csv(spark, write_files(tmp_path, files)), naive.ledger_rows(files))
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 100])
+def test_stretches_hold_the_whole_lines_of_a_block(tmp_path, size):
+    # The bytes are made up, to put every line ending on every kind of boundary.
+    body = b"A,B\r\n\r\r\n1\x85\xff\r2\n\n \r\nlast"
+    folder = TaskFolder(f"file:{write_files(tmp_path, {'a': body})}")
+    for start, end in combinations(range(len(body) + 1), 2):
+        block = {"file_name": "a", "start": start, "end": end}
+        stretches = (text.encode(BYTE_TEXT) for _, text in stretches_of(block, folder, size))
+        lines = [line for stretch in stretches for line in stretch.splitlines(keepends=True)]
+        assert lines == [line.encode(BYTE_TEXT) for _, line in lines_of(block, folder)]
+
+
 def test_a_pattern_chooses_files(spark, tmp_path):
     folder = write_files(tmp_path, dict.fromkeys(["a.csv", "b a.csv", "a.txt"], b"A\n1"))
     assert_same_rows(read_ledger_csv(spark, f"{folder}/a*.csv").select("source_file"), [("a.csv",)])
