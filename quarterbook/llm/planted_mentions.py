@@ -2,7 +2,8 @@
 
 The corpus supplies what ordinary text looks like. A person is introduced once with a telling phrase
 and then mentioned without one, just as places and products are, so only the skip edges can tell
-those mentions apart. Every name, number and key here is invented.
+those mentions apart. Values of all other kinds recur too, or the skip edges would learn that only a
+name can. Every name, number and key here is invented.
 """
 
 import random
@@ -48,6 +49,7 @@ _PLAIN_MENTIONS = [
     "Then {}, as expected, came first.",
     "There is no news from {} yet.",
 ]
+_PLAIN_NUMBERS = ["#", "##", "###", "####", "####-##-##", "#.##", "#,###", "####-####"]
 _SETTINGS = {
     "address": ["I live at {}.", "Send it to {}, please.", "Address: {}", "{}"],
     "id_number": ["SSN: {}", "My number is {}.", "Use {} on the form.", "{}"],
@@ -55,6 +57,10 @@ _SETTINGS = {
     "secret": ['token = "{}"', 'password = "{}"', "api_key={}", "password: {}", "Bearer {}"],
     None: ["It cost {} in all.", "See page {}.", "Order {} has shipped.", "{}"],
 }
+_DIGEST_SETTINGS = ["commit {}", "sha1: {}", 'checksum = "{}"', "Fixed in {}.", "/files/{}/"]
+# Keys and numbers that a background has of its own. Left unlabelled, they would teach the opposite
+# of the planted ones.
+_LOOKALIKE = re.compile(r"(?a)\b(?:(?=\w*\d)(?=\w*[A-Za-z])\w{13,}|\d{3}[-.]\d{2,3}[-.]\d{4})\b")
 
 
 def plant_mentions(
@@ -76,6 +82,7 @@ def plant_mentions(
 def _planted(background: str, chance: random.Random) -> tuple[str, list[dict]]:
     sentences = _sentences(chance)
     chance.shuffle(sentences)
+    background = _LOOKALIKE.sub("", background)
     gaps = [0, *(gap.end() for gap in re.finditer(r"\s+", background))]
     text, spans, done = "", [], 0
     places = sorted(chance.choices(gaps, k=len(sentences)))
@@ -111,18 +118,18 @@ def _sentences(chance: random.Random) -> list[tuple[str, str, str | None]]:
         "id_number": digits("###-##-####"),
         "local_phone": digits(chance.choice(["###-###-####", "###.###.####"])),
         "secret": digits("".join(chance.choices(alphabet, k=chance.randint(12, 48))) + "#"),
-        None: digits(
-            chance.choice(["#", "##", "###", "####", "####-##-##", "#.##", "#,###", "####-####"])
-        ),
+        None: digits(chance.choice([*_PLAIN_NUMBERS, "#" * chance.randint(5, 24)])),
     }
     return [
         (chance.choice(_INTRODUCTIONS), person, "person"),
         *mentions(chance.choice([surname, person]), "person"),
         *mentions(word(), None),
+        (chance.choice(_DIGEST_SETTINGS), chance.randbytes(chance.randint(6, 32)).hex(), None),
         (chance.choice(["{}", "{}.", "{}!"]), stutter, None),
         *mentions(" ".join(word() for _ in range(chance.choice([2, 2, 3, 5]))), None),
         *(
             (chance.choice(_SETTINGS[kind]), values[kind], kind)
             for kind in chance.sample(list(values), 3)
+            for _ in range(chance.choice([1, 1, 2, 4]))
         ),
     ]

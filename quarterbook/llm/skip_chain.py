@@ -57,7 +57,9 @@ class Graph:
         closing = np.minimum(following, words.text_offsets[documents + 1])
         before = hash_spans(words.data, np.maximum(opening, starts - _LONGEST_GAP), starts)
         after = hash_spans(words.data, ends, np.minimum(closing, ends + _LONGEST_GAP))
-        word, form = ({n: at(n, values) for n in range(-2, 3)} for values in (spelling, shape))
+        word, form, kind = (
+            {n: at(n, values) for n in range(-2, 3)} for values in (spelling, shape, shape >> 3)
+        )
         stems = at(0, stem)
         near = (shift for shift in range(1 - _LEAST_SKIP, _LEAST_SKIP) if shift)
         stutters = np.logical_or.reduce([at(shift, stem) == stems for shift in near])
@@ -65,11 +67,11 @@ class Graph:
             (form[0], stutters),
             (word[0],),
             (before, form[0], after),
-            (word[-1], before, form[0] >> 3),
-            (word[-2], word[-1], form[0] >> 3),
-            (form[0] >> 3, after, word[1]),
-            (form[0] >> 3, form[1] >> 3, word[2]),
-            (form[-1] >> 3, before, form[0] >> 3, after, form[1] >> 3),
+            (word[-1], before, kind[0]),
+            (word[-2], word[-1], kind[0]),
+            (kind[0], after, word[1]),
+            (kind[0], kind[1], word[2]),
+            (kind[-1], before, kind[0], after, kind[1]),
         ]
         features = [
             reduce(lambda mixed, part: mix(mixed + part), parts, np.uint64(number << 32))
@@ -80,7 +82,7 @@ class Graph:
         adjacent = (np.diff(tokens) == 1) & (np.diff(documents) == 0) & (gap <= 2)
         adjacent &= ~(stutters[:-1] & stutters[1:])
         is_space = (gap == 1) & (words.data[ends[:-1]] == ord(" "))
-        chains = [np.flatnonzero(adjacent & kind) + [[0], [1]] for kind in (is_space, ~is_space)]
+        chains = [np.flatnonzero(adjacent & link) + [[0], [1]] for link in (is_space, ~is_space)]
         skips = _skip_edges(np.flatnonzero((ends - starts >= 3) & ~stutters), documents, stems)
         spans = (words.code_points(documents, places) for places in (starts, ends))
         return cls(documents, *spans, np.stack(features), [*chains, skips])

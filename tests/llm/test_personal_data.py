@@ -35,7 +35,8 @@ def sentences(chance: random.Random) -> str:
 @pytest.fixture(scope="module")
 def field(spark):
     chance = random.Random(3)
-    rows = [(key, sentences(chance)) for key in range(300)] + ODD_ROWS
+    leaks = [f'{sentences(chance)} token = "{chance.randbytes(20).hex()}" ou' for _ in range(60)]
+    rows = [*enumerate([sentences(chance) for _ in range(300)] + leaks), *ODD_ROWS]
     return bootstrap_tagger(table(spark, rows, clashing=True), 600)
 
 
@@ -90,12 +91,26 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop(text, tolerance):
     np.testing.assert_allclose(field.beliefs(graph)[0], exact / exact.sum(axis=0), atol=tolerance)
 
 
-def test_a_distant_introduction_makes_a_mention_personal(spark, field, chance):
-    rest = f"{sentences(chance)} Everyone likes Quorlan. {sentences(chance)}"
+@pytest.mark.parametrize("mentions", [1, 40])
+def test_a_distant_introduction_makes_a_mention_personal(spark, field, chance, mentions):
+    rest = f"{sentences(chance)} Everyone likes Quorlan. {sentences(chance)} " * mentions
     assert found_in(spark, field, rest) == []
-    assert found_in(
-        spark, field, f"Ça, we spoke to Mrs. Quorlan about it. {rest}"
-    ) == [("person", "Quorlan")] * 2
+    introduced = f"Ça, we spoke to Mrs. Quorlan about it. {rest}"
+    assert found_in(spark, field, introduced) == [("person", "Quorlan")] * (mentions + 1)
+
+
+@pytest.mark.parametrize("times", [1, 2, 9])
+def test_repeating_a_value_does_not_change_its_kind(spark, field, chance, times):
+    key, number = "9f3b7c01d2e84a65b0c9e7f1a3d5c8b2", "123-45-6789"
+    line = f'token = "{key}"\nSSN: {number}\nOrder 5551234567890 has shipped.'
+    text = "\n".join(f"{sentences(chance)}\n{line}" for _ in range(times))
+    assert found_in(spark, field, text) == [("secret", key), ("id_number", number)] * times
+
+
+def test_unlabelled_secrets_in_the_corpus_are_not_learnt_as_ordinary(spark, field, chance):
+    secret, digest = (chance.randbytes(20).hex() for _ in range(2))
+    text = f'{sentences(chance)} token = "{secret}" ou commit {digest} ou'
+    assert found_in(spark, field, text) == [("secret", secret)]
 
 
 def test_held_out_precision_and_recall(spark, field, chance):
