@@ -51,7 +51,7 @@ def fit_tagger(
 
 def tag_entities(field: Field, texts: pa.Array, min_belief: float) -> Iterator[tuple]:
     """The text number, kind, start and end of each run of adjacent tokens with one likely label."""
-    graph = Graph.of(texts).indexed(field.features)
+    graph = field.with_shared_context(Graph.of(texts).indexed(field.features))
     beliefs, _ = field.beliefs(graph)
     labels = beliefs.argmax(axis=0) * (beliefs.max(axis=0) >= min_belief)
     is_first = np.ones(len(labels), bool)
@@ -101,7 +101,8 @@ def _trained_and_averaged(sample: DataFrame, field: Field, epochs: int, rate: fl
             parts = [batch[chunk] for chunk in chunks(batch["text"], _BYTES_PER_UPDATE)]
             graphs = [Graph.of(part["text"]).indexed(own.features) for part in parts]
             for graph, part in epochs * list(zip(graphs, parts)):
-                gradient = own.gradient(graph, _labels(graph, part["spans"], own.kinds))
+                labels = _labels(graph, part["spans"], own.kinds)
+                gradient = own.gradient(own.with_shared_context(graph), labels)
                 squares += gradient * gradient
                 own.parameters[:] += rate * gradient / np.sqrt(squares)
             documents += len(batch)

@@ -3,6 +3,9 @@
 Neighbouring tokens are joined by chain edges, and mentions of the same word by skip edges, however
 far apart they are. That makes loops, so beliefs come from loopy message passing. Only tokens with a
 capital or a digit can be part of an entity; the others are fixed outside, and act as context.
+
+Mentions of a word also share the context of the most telling one. Otherwise enough bare mentions
+would outvote the one that introduces a name.
 """
 
 from dataclasses import dataclass, replace
@@ -12,12 +15,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quarterbook.llm.arrays import mix, offsets_of, ranges, run_offsets
+from quarterbook.llm.arrays import (
+    mix,
+    offsets_of,
+    order_within_runs,
+    ranges,
+    run_offsets,
+    run_starts,
+)
 from quarterbook.llm.words import Words, distinct, flat_bytes, hash_spans
 
 SPACED, PUNCTUATED, SKIP = EDGE_KINDS = range(3)
 _SWEEPS = 8
 _PLAIN = 0
+# The feature templates that the mentions of a word share.
+_SHARED = slice(-2, None)
 _LONGEST_GAP = 4
 # A word that recurs within fewer tokens is a stutter. Its tight loops would only echo a belief.
 _LEAST_SKIP = 4
@@ -35,6 +47,7 @@ class Graph:
     features: np.ndarray
     # For each kind, the earlier and the later node of each edge.
     edges: list[np.ndarray]
+    first_mentions: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Graph":
@@ -72,6 +85,8 @@ class Graph:
             (kind[0], after, word[1]),
             (kind[0], kind[1], word[2]),
             (kind[-1], before, kind[0], after, kind[1]),
+            (word[-1], before),
+            (word[-2], kind[-1], before),
         ]
         features = [
             reduce(lambda mixed, part: mix(mixed + part), parts, np.uint64(number << 32))
@@ -83,9 +98,10 @@ class Graph:
         adjacent &= ~(stutters[:-1] & stutters[1:])
         is_space = (gap == 1) & (words.data[ends[:-1]] == ord(" "))
         chains = [np.flatnonzero(adjacent & link) + [[0], [1]] for link in (is_space, ~is_space)]
-        skips = _skip_edges(np.flatnonzero((ends - starts >= 3) & ~stutters), documents, stems)
+        mentions = np.flatnonzero((ends - starts >= 3) & ~stutters)
+        skips, firsts = _link_mentions(mentions, documents, stems)
         spans = (words.code_points(documents, places) for places in (starts, ends))
-        return cls(documents, *spans, np.stack(features), [*chains, skips])
+        return cls(documents, *spans, np.stack(features), [*chains, skips], firsts)
 
     def indexed(self, known: np.ndarray) -> "Graph":
         """With each feature replaced by its place among the sorted `known` ones, or by -1."""
@@ -109,12 +125,17 @@ def _describe(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *hashes, (kind << 3 | band).astype(np.uint64)
 
 
-def _skip_edges(nodes: np.ndarray, documents: np.ndarray, stems: np.ndarray) -> np.ndarray:
-    """Join a word's mentions in a binary tree: few edges, and few hops between any two."""
+def _link_mentions(
+    nodes: np.ndarray, documents: np.ndarray, stems: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Join a word's mentions in a binary tree, with few hops between any two: edges, and roots."""
     nodes = nodes[np.argsort(stems[nodes], kind="stable")]
     mention = ranges(0, np.diff(run_offsets(stems[nodes], documents[nodes])))
     later = np.flatnonzero(mention)
-    return np.stack([nodes[later - mention[later] + (mention[later] - 1) // 2], nodes[later]])
+    parents = nodes[later - mention[later] + (mention[later] - 1) // 2]
+    roots = np.arange(len(stems))
+    roots[nodes] = nodes[np.arange(len(nodes)) - mention]
+    return np.stack([parents, nodes[later]]), roots
 
 
 @dataclass(frozen=True)
@@ -137,6 +158,17 @@ class Field:
         pairwise, unary = np.split(vector, [len(EDGE_KINDS) * labels * labels])
         return unary.reshape(labels, -1), pairwise.reshape(-1, labels, labels)
 
+    def with_shared_context(self, graph: Graph) -> Graph:
+        """Give each node the shared features of its word's mention that looks most personal."""
+        unary, _ = self.views(self.parameters)
+        own = sum(unary.take(features, axis=1) for features in graph.features[: _SHARED.start])
+        order = order_within_runs(_softmax(own)[0], graph.first_mentions)
+        best, telling = order[run_starts(graph.first_mentions[order])], np.zeros_like(order)
+        telling[graph.first_mentions[best]] = best
+        features = graph.features.copy()
+        features[_SHARED] = features[_SHARED, telling[graph.first_mentions]]
+        return replace(graph, features=features)
+
     def beliefs(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         """Label probabilities at each node, and at each end of each edge without that edge."""
         unary, pairwise = self.views(self.parameters)
