@@ -46,7 +46,8 @@ def parse_record(record: Column, names: Sequence[str]) -> Column:
     """The first `split_fields` as a struct with these names. Empty and missing fields are null.
 
     Spark's parser is several times faster, but has its own ways with stray quotes, NUL, U+FFFF,
-    lone fields and very many fields. So it gets only the records on which the two agree.
+    a leading byte order mark, lone fields and very many fields. So it gets only the records on
+    which the two agree.
     """
 
     def named(values: Column) -> Column:
@@ -55,6 +56,7 @@ def parse_record(record: Column, names: Sequence[str]) -> Column:
     is_ordinary = (
         (F.octet_length(record) < _MOST_PARSED_FIELDS)
         & record.contains(",")
+        & ~record.startswith(BYTE_ORDER_MARK)
         & ~(record.contains("\0") | record.contains("\uffff"))
         & (~record.contains('"') | record.rlike(_WELL_FORMED))
     )

@@ -100,6 +100,11 @@ def test_both_ways_of_parsing_agree_on_unusual_characters(spark):
     assert apply(spark, lambda record: csv.parse_record(record, "xyz"), texts) == expected
 
 
+def test_a_tasks_first_record_keeps_its_byte_order_mark(spark):
+    parsed = apply(spark, lambda record: csv.parse_record(record, "xy"), ["\ufeffa,b"])
+    assert parsed == [("\ufeffa", "b")]
+
+
 def test_very_long_fields_do_not_overflow_the_stack(spark):
     record = '"' + 'a""b,' * 200_000 + '",x'
     fields = apply(spark, lambda v: F.size(csv.split_fields(v)), [record, '"a",' * 200_000])
