@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.csv import header_name, join_fields, plain_amount
 from quarterbook.operators.file_tasks import run_file_tasks
-from quarterbook.operators.lookup import LookupTable
 from quarterbook.schema import LEDGER_COLUMNS, POSTED_AMOUNT, columns
 from quarterbook.session import materialize, scratch_folder, scratch_scope, shuffle_width
 from quarterbook.sinks.landing import incoming_folder
@@ -33,18 +32,18 @@ def repair_files(spark: SparkSession, raw: str, repaired: str, rejects: str) ->
     """
     check_apart(spark, raw=raw, repaired=repaired, rejects=rejects)
     decoded = decode_folder(spark, raw)
-    layouts = LookupTable(_layouts(decoded.headers))
+    layouts = materialize(_layouts(decoded.headers))
     reason = (
         F.when(F.col("is_header"), None)
         .when(F.col("fields") == F.col("header"), "repeated_header")
         .when(F.size("fields") != F.size("header"), "wrong_width")
     )
-    records = layouts.join_to(decoded.records, ["file_name"]).withColumn("reason", reason)
+    records = decoded.records_with(layouts).withColumn("reason", reason)
     line = F.when(F.col("is_header"), ",".join(LEDGER_COLUMNS).upper()).otherwise(_mended_line())
     _write_files(records.where("reason IS NULL").withColumn("line", line), repaired)
 
     unusable = F.when(F.col("charset") == UNDECODABLE, UNDECODABLE).otherwise("no_ledger_columns")
-    files = decoded.files.join(layouts.rows, "file_name", "anti")
+    files = decoded.files.join(layouts.hint("merge"), "file_name", "anti")
     rejected = records.where("reason IS NOT NULL").select("file_name", "reason", "offset", "record")
     both = rejected.unionByName(files.select("file_name", unusable.alias("reason")), True)
     return replace_table(both, rejects)

@@ -12,11 +12,14 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import chain, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarterbook.functions.csv import parse_record, split_fields
 from quarterbook.notices import warn_about
+from quarterbook.operators.file_tasks import in_batches
 from quarterbook.schema import LEDGER_COLUMNS, columns
 from quarterbook.session import materialize
 from quarterbook.sources.blocks import (
@@ -72,6 +75,20 @@ class DecodedFolder:
     files: DataFrame
     records: DataFrame
     headers: DataFrame
+    _blocks: DataFrame
+    _folder: str
+
+    def records_with(self, per_file: DataFrame) -> DataFrame:
+        """The `records` of each `file_name` in `per_file`, with that table's other columns.
+
+        The table is joined to the blocks before they are read, so no record is shuffled.
+        """
+        carried = per_file.drop("file_name").schema
+        # Rows that are much alike compress so well that Spark would broadcast far too many.
+        blocks = self._blocks.join(per_file.hint("merge"), "file_name")
+        read = partial(_read_with, to_arrow_schema(_RECORD), to_arrow_schema(carried))
+        records = read_blocks(blocks, self._folder, read, columns(_RECORD, carried))
+        return records.withColumn("fields", split_fields(F.col("record")))
 
     def ledger_rows(self) -> DataFrame:
         """The data records, with their fields as untrimmed text in the ledger's columns."""
@@ -105,6 +122,8 @@ def decode_folder(
         settled.groupBy("file_name", "charset").agg(*counts),
         records.withColumn("fields", fields),
         headers.withColumn("fields", fields),
+        decodable,
+        folder,
     )
 
 
@@ -189,6 +208,15 @@ def _read(block: dict, folder: TaskFolder) -> Iterable[tuple]:
             yield name, charset, block["start"], offset, offset == header_at, text
 
 
+def _read_with(
+    own: pa.Schema, carried: pa.Schema, block: dict, folder: TaskFolder
+) -> Iterable[pa.RecordBatch]:
+    values = [pa.scalar(block[field.name], field.type) for field in carried]
+    for batch in in_batches(_read(block, folder), own):
+        repeated = [pa.repeat(value, len(batch)) for value in values]
+        yield pa.record_batch(batch.columns + repeated, own.names + carried.names)
+
+
 def _read_header(block: dict, folder: TaskFolder) -> Iterable[tuple]:
     return islice(_read(block | {"end": float("inf")}, folder), 1)
 

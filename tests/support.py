@@ -2,10 +2,13 @@
 
 import json
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -138,3 +141,26 @@ def _comparable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.12g}")
     return value
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Afterwards tells the block's `shuffles`, as rows and bytes, and its peak `task_memory`."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    work = SimpleNamespace(shuffles=[], task_memory=0)
+    context.setJobGroup(group, "measured")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if not (info := tracker.getStageInfo(number)) or not info.numCompletedTasks:
+            continue
+        stage, tasks = store.lastStageAttempt(number), store.taskList(number, 0, info.numTasks)
+        if rows := stage.shuffleWriteRecords():
+            work.shuffles.append((rows, stage.shuffleWriteBytes()))
+        for task in map(tasks.apply, range(tasks.size())):
+            work.task_memory = max(work.task_memory, task.taskMetrics().get().peakExecutionMemory())

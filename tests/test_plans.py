@@ -105,6 +105,14 @@ def test_a_salted_join_computes_its_large_side_twice_at_most(spark, no_broadcast
     assert seen.value == 2000
 
 
+def test_a_large_side_that_looks_small_is_not_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    rows = spark.range(1).selectExpr("explode(sequence(id, 49999)) AS id")
+    joined = lookup(rows, spark.range(50_000), ["id"])
+    assert not re.search("BroadcastHashJoin .* BuildLeft", physical_plan(joined))
+    assert joined.count() == 50_000
+
+
 def test_reports_on_silver_push_their_filters_into_the_scan(spark, awkward_archive):
     silver = read_silver(spark, restore_store(spark, awkward_archive, silver=True).silver)
     plan = physical_plan(spending.fund_period_crosstab(silver))

@@ -6,7 +6,7 @@ from quarterbook.quality.quarantine import quarantine_lines
 from quarterbook.quality.repair import repair_files
 from quarterbook.schema import LEDGER_COLUMNS
 from tests import naive
-from tests.support import assert_same_rows, raw_files, read_files, write_files
+from tests.support import assert_same_rows, csv_file, measured, raw_files, read_files, write_files
 
 
 def fault(text: str, header: str) -> str | None:
@@ -148,3 +148,11 @@ def test_split_files_are_repaired_in_order(
     written = read_files(tmp_path / "repaired")
     assert {name: naive.parse_csv(body.decode()) for name, body in written.items()} == repaired
     assert read_files(raw) == files
+
+
+def test_repair_moves_no_record_however_many_layouts_there_are(spark, tmp_path, no_broadcasts):
+    raw = write_files(tmp_path / "raw", dict.fromkeys("ab", csv_file(*[{"rowid": "R"}] * 500)))
+    with measured(spark) as work:
+        repair_files(spark, raw, f"{tmp_path}/repaired", f"{tmp_path}/rejects")
+    assert max(rows for rows, _ in work.shuffles) < 20
+    assert [body.count(b"\n") for body in read_files(tmp_path / "repaired").values()] == [501, 501]
