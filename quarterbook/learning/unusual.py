@@ -15,6 +15,7 @@ from quarterbook.operators.cleaning import postings
 from quarterbook.operators.lookup import LookupTable, lookup
 from quarterbook.operators.running import number_rows
 from quarterbook.session import materialize
+from quarterbook.sizing import small_tasks, tasks_for, tasks_for_stored
 
 CODE_TRAITS = ("fund_code", "class_fld", "deptid", "account")
 
@@ -25,6 +26,8 @@ _PARTS = {
     "timing_score": ("accounting_period",),
     "amount_score": ("size_class",),
 }
+_TRAITS = tuple(name for traits in _PARTS.values() for name in traits)
+_DECIMALS = 6
 _BANDS_PER_BIT = 64
 _ROWS_PER_LOT = 1 << 20
 
@@ -32,19 +35,12 @@ _ROWS_PER_LOT = 1 << 20
 def score_postings(ledger: DataFrame) -> DataFrame:
     """Each line's `score`: the sum of `code_score`, `timing_score` and `amount_score`."""
     lines = postings(ledger).withColumn("ledger", normal_spelling(F.col("ledger")))
-    lines = materialize(lines.select(*_LINE, *CODE_TRAITS).distinct())
-    rows = lines.withColumn("size_class", _size_class(F.col("amount")))
-    names = [name for traits in _PARTS.values() for name in traits]
-    values = {name: fingerprint([*_PEERS, name], seed) for seed, name in enumerate(names)}
-    observed = [
-        F.struct(fingerprint(_PEERS, seed).alias("trait"), value.alias("value"))
-        for seed, value in enumerate(values.values())
-    ]
-    model = LookupTable(_surprises(rows.select(F.inline(F.array(*observed)))))
-    rows = model.join_each(rows, "value", {f"of_{name}": value for name, value in values.items()})
+    with small_tasks(ledger.sparkSession, tasks_for(ledger)):
+        lines = materialize(lines.select(*_LINE, *CODE_TRAITS).distinct())
+        rows = _with_surprises(lines.withColumn("size_class", _size_class(F.col("amount"))))
     scores = (
-        F.round(sum(F.col(f"of_{name}.surprise") for name in traits), 6).alias(part)
-        for part, traits in (_PARTS | {"score": names}).items()
+        F.round(sum(F.col(f"of_{name}") for name in traits), _DECIMALS).alias(part)
+        for part, traits in (_PARTS | {"score": _TRAITS}).items()
     )
     return rows.select(*lines.columns, *scores)
 
@@ -56,35 +52,67 @@ def rank_postings(scored: DataFrame) -> DataFrame:
     many postings share is dealt into lots, so ties are ranked in a repeatable but arbitrary order.
     """
     scored = materialize(scored)
+    tasks = tasks_for_stored(scored)
     tie = F.struct("agencynbr", "score").alias("tie")
     crowded = scored.groupBy(tie).agg(F.ceil(F.count("*") / _ROWS_PER_LOT).alias("lots"))
     band = F.floor(-F.col("tie.score") * _BANDS_PER_BIT)
     area = F.struct("tie.agencynbr", band.alias("band")).alias("area")
     # A band with a crowded score is cut by exact score first, so that its lots stay in order.
-    areas = crowded.where("lots > 1").groupBy(area).agg(F.max("lots").alias("lots"))
+    most_lots = crowded.where("lots > 1").groupBy(area).agg(F.max("lots").alias("lots"))
+    with small_tasks(scored.sparkSession, tasks):
+        areas = LookupTable(most_lots)
     blocks = {
         "band": F.col("area.band"),
-        "level": F.when(F.isnotnull("lots"), -F.col("score")),
+        # A whole number, since Spark would shuffle a key that holds a double a second time.
+        "level": F.when(F.isnotnull("lots"), F.rint(-F.col("score") * 10**_DECIMALS).cast("long")),
         "lot": F.pmod(F.xxhash64("source_file", "line_no"), "lots"),
     }
-    rows = lookup(scored.select("*", tie).select("*", area), areas, ["area"], "left")
+    rows = areas.join_to(scored.select("*", tie).select("*", area), ["area"], "left")
     order = [F.desc("score"), "source_file", "line_no"]
     ranked = number_rows(
-        rows.withColumns(blocks), ["agencynbr"], list(blocks), order, "agency_rank"
+        rows.withColumns(blocks), ["agencynbr"], list(blocks), order, "agency_rank", tasks
     )
     return ranked.select(*scored.columns, "agency_rank")
 
 
+def _with_surprises(rows: DataFrame) -> DataFrame:
+    """Add the surprise of each trait's value as `of_<trait>`.
+
+    A large model is split by trait, so the rows are shuffled only for traits with very many
+    values, such as the department. Those come first, while the rows are still narrow.
+    """
+    values = {name: fingerprint([*_PEERS, name], seed) for seed, name in enumerate(_TRAITS)}
+    observed = [
+        F.struct(
+            F.lit(seed).alias("kind"),
+            fingerprint(_PEERS, seed).alias("trait"),
+            value.alias("value"),
+        )
+        for seed, value in enumerate(values.values())
+    ]
+    whole = LookupTable(_surprises(rows.select(F.inline(F.array(*observed)))))
+    models = {
+        name: whole if whole.is_small else LookupTable(whole.rows.where(F.col("kind") == kind))
+        for kind, name in enumerate(_TRAITS)
+    }
+    for name in sorted(models, key=lambda name: models[name].is_small):
+        model = models[name].select(F.col("value"), F.col("surprise").alias(f"of_{name}"))
+        rows = model.join_to(rows.withColumn("value", values[name]), ["value"], "left")
+        if not model.is_small:
+            rows = materialize(rows.drop("value"))
+    return rows.drop("value")
+
+
 def _size_class(amount: Column) -> Column:
     """Two classes for each power of ten, with credits apart from debits."""
     return (F.signum(amount) * F.ceil(2 * F.log10(F.abs(amount) + 1))).cast("int")
 
 
 def _surprises(observed: DataFrame) -> DataFrame:
-    counts = materialize(observed.groupBy("trait", "value").count())
+    counts = materialize(observed.groupBy("kind", "trait", "value").count())
     count = F.col("count")
     typical = counts.groupBy("trait").agg(
         (F.sum(count * F.log2(count)) / F.sum(count)).alias("typical")
     )
-    surprise = F.round(F.greatest(F.col("typical") - F.log2(count), F.lit(0.0)), 6)
-    return lookup(counts, typical, ["trait"]).select("value", surprise.alias("surprise"))
+    surprise = F.round(F.greatest(F.col("typical") - F.log2(count), F.lit(0.0)), _DECIMALS)
+    return lookup(counts, typical, ["trait"]).select("kind", "value", surprise.alias("surprise"))

@@ -37,11 +37,17 @@ def block_sums(
     )
 
 
-def rows_in_blocks(rows: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the given blocks, each with its block's sums. Null keys match each other."""
+def rows_in_blocks(
+    rows: DataFrame, blocks: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """The rows of the given blocks, each with its block's sums. Null keys match each other.
+
+    The blocks are dealt out to so many `tasks`, or else to as many as the session chooses.
+    """
     packed = F.struct(*keys)
     sums = blocks.withColumn("_block", packed).drop(*keys)
-    return rows.withColumn("_block", packed).join(sums, "_block")
+    rows = rows.withColumn("_block", packed)
+    return (rows.repartition(tasks, "_block") if tasks else rows).join(sums, "_block")
 
 
 def running_sum(weight: Column, order: Sequence[str]) -> Column:
@@ -55,10 +61,15 @@ def running_sum(weight: Column, order: Sequence[str]) -> Column:
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], block: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    block: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `row_number()` per group, ordered by the block columns and then by `order`."""
     blocks = block_sums(rows, group, block, F.lit(1))
-    return rows_in_blocks(rows, blocks, [*group, *block]).select(
+    return rows_in_blocks(rows, blocks, [*group, *block], tasks).select(
         *rows.columns, running_sum(F.lit(1), order).alias(name)
     )

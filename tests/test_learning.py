@@ -12,7 +12,7 @@ from quarterbook.learning.peer_groups import department_peer_groups
 from quarterbook.learning.unusual import rank_postings, score_postings
 from quarterbook.sources.archive import load
 from tests import naive
-from tests.support import assert_same_rows, frame, line, read_rows, records
+from tests.support import assert_same_rows, frame, line, measured, read_rows, records
 
 
 def role(row: dict) -> str | None:
@@ -174,3 +174,16 @@ def test_each_agency_gets_a_ranked_work_list(spark, archive, monkeypatch):
         ranks, scores = zip(*sorted((row.agency_rank, row.score) for row in rows))
         assert ranks == tuple(range(1, len(rows) + 1))
         assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)
+
+
+def test_postings_are_shuffled_only_for_the_trait_with_many_values(spark, configure):
+    lines = [line(n, deptid=str(n % 2500), account=str(n % 7 // 6)) for n in range(6000)]
+    ledger = frame(spark, lines)
+    expected = records(score_postings(ledger))
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    with measured(spark) as work:
+        ranked = rank_postings(score_postings(ledger))
+        records(ranked)
+    # To drop repeated lines, to look up the department, and to rank.
+    assert sum(rows >= len(lines) for rows, _ in work.shuffles) == 3
+    assert_same_rows(ranked.drop("agency_rank"), expected)
