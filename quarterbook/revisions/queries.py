@@ -33,8 +33,9 @@ def upsert_ledger_rows(spark: SparkSession, archive: str) -> DataFrame:
     table.start(load(spark, archive))
     actions = table.merge(load(spark, archive, "ledger_revisions"))
     merged = table.rows()
+    changed = actions.where("merge_action != 'unchanged'").hint("shuffle_hash")
     return (
-        merged.join(actions.where("merge_action != 'unchanged'"), "rowid", "left")
+        merged.join(changed, "rowid", "left")
         .select(*merged.columns, "merge_action")
         .fillna({"merge_action": "unchanged"})
     )

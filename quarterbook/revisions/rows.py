@@ -1,5 +1,7 @@
 """Ledger tables with one row per posting: without copies, or keyed by rowid."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,21 +9,28 @@ from quarterbook.functions.fiscal import clean_integer
 from quarterbook.functions.rows import row_count
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.picking import last_per_key
-from quarterbook.schema import LEDGER_COLUMNS, LOADED_SCHEMA, columns
-from quarterbook.session import materialize
-from quarterbook.sinks.snapshots import Snapshots
-from quarterbook.sinks.tables import (
-    in_partitions,
-    partitions_of,
-    read_for_update,
-    read_table,
-    replace_partitions,
-    replace_table,
+from quarterbook.schema import (
+    DIMENSION_PAIRS,
+    DROPPED_COLUMNS,
+    LEDGER_COLUMNS,
+    LOADED_SCHEMA,
+    columns,
 )
+from quarterbook.session import scratch_folder
+from quarterbook.sinks.buckets import BucketedTable
+from quarterbook.sinks.snapshots import Snapshots
+from quarterbook.sinks.tables import in_partitions, partitions_of, read_for_update
+from quarterbook.sizing import exactly_tasks, tasks_for
 
 # Orders loaded rows from the oldest to the newest.
 _LOAD_ORDER = ("retrieved_at", "source_file", "line_no")
 _PARTITION = "posting_year"
+# A shuffled row notes where each of its texts starts. With the texts of varying length last, most
+# of those positions repeat from row to row and compress well.
+_SHORT_FIRST = sorted(
+    LEDGER_COLUMNS,
+    key=lambda name: (name in dict(DIMENSION_PAIRS).values(), name not in DROPPED_COLUMNS),
+)
 
 
 def remove_copies(ledger: DataFrame) -> DataFrame:
@@ -44,18 +53,19 @@ def remove_copies(ledger: DataFrame) -> DataFrame:
 class KeyedLedger:
     """A stored ledger with the newest row of each rowid, in `rows` below its path.
 
-    It is partitioned by cleaned year, so that a merge rewrites only the years it touches. Rows
-    without a rowid cannot be keyed and go to `quarantine`.
+    It is partitioned by cleaned year, so that a merge rewrites only the years it touches, and
+    bucketed by rowid, so that joins on the rowid shuffle no stored row. Rows without a rowid cannot
+    be keyed and go to `quarantine`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = f"{path}/rows"
-        self._schema = columns(LOADED_SCHEMA, **{_PARTITION: "integer"})
+        schema = columns(LOADED_SCHEMA, **{_PARTITION: "integer"})
+        self._table = BucketedTable(spark, f"{path}/rows", schema, "rowid", _PARTITION)
         self._quarantine = Snapshots(spark, f"{path}/quarantine", LOADED_SCHEMA)
 
     def rows(self) -> DataFrame:
-        return read_table(self._spark, self._table, self._schema).drop(_PARTITION)
+        return self._table.read().drop(_PARTITION)
 
     def quarantined(self) -> DataFrame:
         """Every line that was ever set aside, once."""
@@ -63,7 +73,9 @@ class KeyedLedger:
 
     def start(self, ledger: DataFrame) -> None:
         """Make the newest row of each of the ledger's rowids the table's whole content."""
-        replace_table(self._admit(ledger), self._table, _PARTITION)
+        buckets = tasks_for(ledger)
+        with exactly_tasks(self._spark, buckets):
+            self._table.write(self._admit(ledger), buckets)
 
     def merge(self, revisions: DataFrame) -> DataFrame:
         """Let each revised row replace an older or equally old one. Nothing is deleted.
@@ -71,20 +83,36 @@ class KeyedLedger:
         Returns the `merge_action` for each `rowid` whose row was written: `inserted`, `updated`, or
         `unchanged` if it only came from a newer load.
         """
-        stored = read_for_update(self._spark, self._table, self._schema)
-        offered = materialize(self._admit(revisions))
-        winners = materialize(_winners(stored.join(offered, "rowid", "semi"), offered))
-        if years := partitions_of(winners, F.explode("touched_years")):
-            kept = stored.where(in_partitions(_PARTITION, years)).join(winners, "rowid", "anti")
-            rows = winners.select(*stored.columns).unionByName(kept)
-            replace_partitions(rows, self._table, _PARTITION, also=years)
+        buckets = self._make_room(revisions)
+        stored = self._table.read()
+        with exactly_tasks(self._spark, buckets):
+            changes = _winners(stored, self._admit(revisions))
+            folder = scratch_folder(self._spark, "winners")
+            aside = replace(self._table, path=folder, schema=changes.schema.toNullable())
+            aside.write(changes, buckets)
+            winners = aside.read()
+            if years := partitions_of(winners, F.explode("touched_years")):
+                touched = stored.where(in_partitions(_PARTITION, years))
+                kept = touched.join(winners.hint("shuffle_hash"), "rowid", "anti")
+                self._table.write(winners.select(*stored.columns).unionByName(kept), buckets, years)
         return winners.select("rowid", "merge_action")
 
+    def _make_room(self, revisions: DataFrame) -> int:
+        """The number of buckets. A table with none, or far too few, is dealt out anew first."""
+        stored = read_for_update(self._spark, self._table.path, self._table.schema)
+        needed = tasks_for(stored.select("rowid").union(revisions.select("rowid")))
+        buckets = self._table.buckets()
+        if buckets and needed <= 2 * buckets:
+            return buckets
+        self._table.write(stored.repartition(needed, "rowid"), needed)
+        return needed
+
     def _admit(self, rows: DataFrame) -> DataFrame:
         """Quarantine the rows without a rowid, and return the newest of each other rowid."""
         lacks_rowid = is_blank(F.col("rowid"))
         self._quarantine.write(rows.where(lacks_rowid))
-        newest = last_per_key(rows.where(~lacks_rowid), ["rowid"], _LOAD_ORDER)
+        keyed = rows.where(~lacks_rowid).select(*_SHORT_FIRST, *_LOAD_ORDER)
+        newest = last_per_key(keyed, ["rowid"], _LOAD_ORDER).select(*LOADED_SCHEMA.names)
         return newest.withColumn(_PARTITION, clean_integer(F.col("fiscal_year")))
 
 
@@ -102,7 +130,7 @@ def _winners(stored: DataFrame, offered: DataFrame) -> DataFrame:
     )
     touched = F.when(is_new, F.array(_PARTITION)).otherwise(F.array(_PARTITION, "held_year"))
     return (
-        offered.join(held, "rowid", "left")
+        offered.join(held.hint("merge"), "rowid", "left")
         .select(*offered.columns, action.alias("merge_action"), touched.alias("touched_years"))
         .where("merge_action IS NOT NULL")
     )

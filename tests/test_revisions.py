@@ -2,11 +2,12 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterbook.revisions.files import apply_revisions, start_table
 from quarterbook.revisions.rows import KeyedLedger
 from quarterbook.revisions.totals import PublishedTotals
-from tests.support import LOADED_AT, assert_same_rows, data_files, frame, line
+from tests.support import LOADED_AT, assert_same_rows, data_files, frame, line, measured
 
 EARLIER, LATER = LOADED_AT - timedelta(days=1), LOADED_AT + timedelta(days=1)
 
@@ -88,6 +89,32 @@ def test_merge_moves_rows_between_years_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(table.quarantined().select("line_no"), [(10,), (11,)])
 
 
+def test_merge_shuffles_no_stored_row(spark, tmp_path, no_broadcasts):
+    table = KeyedLedger(spark, f"{tmp_path}/auditor's copy")
+    table.start(frame(spark, map(line, range(1000))))
+    with measured(spark) as work:
+        actions = table.merge(frame(spark, [line(1, account="2"), line(1000)]))
+        changed = table.rows().join(actions, "rowid").select("account", "merge_action")
+        assert_same_rows(changed, [("2", "updated"), ("511000", "inserted")])
+    assert max(rows for rows, _ in work.shuffles) < 100
+    assert table.rows().count() == 1001
+
+
+@pytest.mark.parametrize("buckets", [None, 1, 5])
+def test_merge_finds_its_rows_however_they_were_stored(spark, tmp_path, configure, buckets):
+    table, ledger = KeyedLedger(spark, str(tmp_path)), frame(spark, map(line, range(20)))
+    if buckets:
+        configure("spark.sql.shuffle.partitions", buckets)
+        table.start(ledger)
+    else:
+        plain = ledger.withColumn("posting_year", F.lit(2023))
+        plain.write.parquet(f"{tmp_path}/rows", partitionBy="posting_year")
+    configure("spark.sql.shuffle.partitions", 8)
+    revised = [line(n, account="2") for n in range(10, 30)]
+    table.merge(frame(spark, revised))
+    assert_same_rows(table.rows(), frame(spark, [*map(line, range(10)), *revised]))
+
+
 def test_restating_updates_stored_totals_once(spark, tmp_path):
     totals = PublishedTotals(spark, str(tmp_path))
     totals.start(frame(spark, LEDGER))
