@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.plans.ingest import open_state
 from quarterbook.plans.store import Store
 from quarterbook.session import scratch_folder
+from quarterbook.sinks.tables import write_table
 from quarterbook.sources.archive import load, restore_raw_folder
 from quarterbook.sources.portal import SavedPortal
 
@@ -24,7 +25,7 @@ def restore_store(
     if state:
         open_state(spark, store.state).write(load(spark, archive, "ingest_state"))
     if silver:
-        load(spark, archive, "silver_ledger").write.parquet(store.silver, partitionBy="fiscal_year")
+        write_table(load(spark, archive, "silver_ledger"), store.silver, "fiscal_year")
     return store
 
 

@@ -18,6 +18,7 @@ from tests.support import (
     frame,
     line,
     local,
+    measured,
     publisher_of,
     raw_files,
     read_rows,
@@ -95,6 +96,16 @@ def test_typed_rebuild_stores_a_small_year_in_one_file(spark, sample_archive):
     assert set(Counter(Path(name).parent for name in data_files(store.silver)).values()) == {1}
 
 
+def test_typed_rebuild_holds_no_year_in_memory(spark, tmp_path):
+    store = Store(str(tmp_path))
+    lines = [line(n, fiscal_year=2020 + n % 3) for n in range(300)]
+    raw = write_files(local(store.raw), {"a.csv": csv_file(*lines)})
+    with measured(spark) as work:
+        stored = silver.rebuild_typed(spark, raw, store.silver, store.manifest)
+    assert work.task_memory == 0
+    assert (stored.count(), len(data_files(store.silver))) == (300, 3)
+
+
 def test_one_filled_value_keeps_a_column(spark, tmp_path):
     store = Store(str(tmp_path))
     rows = [line(1, fiscal_year=None, rcat=" "), line(2, fiscal_year="", restype="x")]
