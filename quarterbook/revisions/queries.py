@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.revisions import differences, files, rows, totals
 from quarterbook.session import scratch_folder, scratch_scope
-from quarterbook.sinks.tables import replace_table
 from quarterbook.sources.archive import load
 
 # The first days of fiscal 2023 to 2027.
@@ -17,7 +16,7 @@ def dedupe_ledger(spark: SparkSession, archive: str) -> DataFrame:
     """Store the ledger without rows counted twice through reloads, renamed files and extracts."""
     path = scratch_folder(spark, "deduplicated")
     with scratch_scope():
-        return replace_table(rows.remove_copies(load(spark, archive)), path)
+        return rows.store_without_copies(load(spark, archive), path)
 
 
 def apply_file_revisions(spark: SparkSession, archive: str) -> DataFrame:

@@ -19,8 +19,8 @@ from quarterbook.schema import (
 from quarterbook.session import scratch_folder
 from quarterbook.sinks.buckets import BucketedTable
 from quarterbook.sinks.snapshots import Snapshots
-from quarterbook.sinks.tables import in_partitions, partitions_of, read_for_update
-from quarterbook.sizing import exactly_tasks, tasks_for
+from quarterbook.sinks.tables import in_partitions, partitions_of, read_for_update, replace_table
+from quarterbook.sizing import exactly_tasks, small_tasks, tasks_for
 
 # Orders loaded rows from the oldest to the newest.
 _LOAD_ORDER = ("retrieved_at", "source_file", "line_no")
@@ -40,16 +40,24 @@ def remove_copies(ledger: DataFrame) -> DataFrame:
     without one may be separate but equal postings, so they must also be the same line of a file.
     """
     own_line = F.when(is_blank(F.col("rowid")), F.struct("source_file", "line_no"))
-    # Leading with a hash lets the sort behind this aggregation decide on one number.
-    content_hash = F.xxhash64(*LEDGER_COLUMNS)
+    # The sort behind this aggregation puts a department's rows side by side, where they compress
+    # well, and seldom needs to look beyond the hash.
+    content_hash = F.hash(*LEDGER_COLUMNS)
+    others = (name for name in _SHORT_FIRST if name != "deptid")
     return (
-        ledger.groupBy(content_hash, own_line, *LEDGER_COLUMNS)
+        ledger.groupBy("deptid", content_hash, own_line, *others)
         .agg(F.min(F.struct(*_LOAD_ORDER)).alias("earliest"), row_count("copies"))
         .select("*", "earliest.*")
         .select(*LOADED_SCHEMA.names, "copies")
     )
 
 
+def store_without_copies(ledger: DataFrame, path: str) -> DataFrame:
+    """Make `remove_copies` the table at `path`, in tasks that need not spill, and return it."""
+    with small_tasks(ledger.sparkSession, tasks_for(ledger)):
+        return replace_table(remove_copies(ledger), path)
+
+
 class KeyedLedger:
     """A stored ledger with the newest row of each rowid, in `rows` below its path.
 

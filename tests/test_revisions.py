@@ -4,8 +4,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook import sizing
 from quarterbook.revisions.files import apply_revisions, start_table
-from quarterbook.revisions.rows import KeyedLedger
+from quarterbook.revisions.rows import KeyedLedger, store_without_copies
 from quarterbook.revisions.totals import PublishedTotals
 from tests.support import LOADED_AT, assert_same_rows, data_files, frame, line, measured
 
@@ -126,3 +127,17 @@ def test_restating_updates_stored_totals_once(spark, tmp_path):
     assert_same_rows(
         totals.current().select("fiscal_year", "row_count"), [(2022, 1), (2023, 2), (2024, 1)]
     )
+
+
+def test_copies_are_removed_in_as_many_tasks_as_the_ledger_needs(
+    spark, tmp_path, configure, monkeypatch
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+    lines, settings = list(map(line, range(250))), spark.conf.getAll
+    stored = store_without_copies(frame(spark, lines * 2), str(tmp_path))
+    assert len(stored.inputFiles()) == 5
+    assert_same_rows(stored.select("line_no", "copies"), [(n, 2) for n in range(250)])
+    assert spark.conf.getAll == settings
