@@ -9,12 +9,13 @@ from quarterbook.plans import maintenance
 from quarterbook.schema import columns
 from quarterbook.session import materialize, scratch_folder, scratch_scope
 from quarterbook.sinks import swaps
+from quarterbook.sinks.landing import unpack_files
 from quarterbook.sinks.snapshots import Snapshots
 from quarterbook.sinks.tables import read_for_update, read_table, replace_partitions, replace_table
 from quarterbook.sources.archive import load
 from quarterbook.sources.listing import list_objects
-from quarterbook.storage import Location
-from tests.support import Stopped, assert_same_rows, data_files, local, records
+from quarterbook.storage import CHUNK_BYTES, Location
+from tests.support import Stopped, assert_same_rows, data_files, local, read_files, records
 
 SCHEMA = columns(value="string", year="integer")
 OLD = [("old", None), ("old", 1), ("old", 2), ("old", 3)]
@@ -196,3 +197,22 @@ def test_compaction_keeps_the_old_files_if_the_new_ones_differ(spark, fragmented
     with pytest.raises(RuntimeError, match="would change"):
         maintenance.compact(spark, fragmented)
     assert data_files(fragmented) == files
+
+
+def test_files_are_unpacked_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    bodies = {"empty": b"", "exact": b"x" * CHUNK_BYTES, "large": bytes(range(251)) * 50_000}
+    bodies |= {f"small-{n}": bytes([n]) * 100_000 for n in range(100)}
+    files = spark.createDataFrame(list(bodies.items()), "file_name string, body binary").coalesce(1)
+    map_in_arrow, limit = type(files).mapInArrow, 6 * CHUNK_BYTES
+
+    def checked(batch):
+        if batch.nbytes > limit:
+            raise MemoryError(batch.nbytes)
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", watched)
+    unpack_files(files, f"{tmp_path}/raw")
+    assert read_files(tmp_path / "raw") == bodies
