@@ -117,6 +117,22 @@ def test_one_filled_value_keeps_a_column(spark, tmp_path):
     assert local(store.manifest).read_text().lower().split() == dropped
 
 
+def test_dropping_empty_columns_holds_no_row_in_memory(spark, tmp_path):
+    store = Store(str(tmp_path))
+    ledger = frame(spark, [line(n, fiscal_year=str(2020 + n % 3)) for n in range(300)])
+    with measured(spark) as work:
+        silver.rebuild_without_empty_columns(ledger, store.silver, store.manifest)
+    assert work.task_memory == 0
+    assert silver.read_silver(spark, store.silver).count() == 300
+
+
+def test_a_task_with_very_many_years_stores_them_all(spark, tmp_path):
+    store, years = Store(str(tmp_path)), [*range(2000, 2030)] * 2
+    ledger = frame(spark, [line(fiscal_year=str(year)) for year in years]).coalesce(1)
+    silver.rebuild_without_empty_columns(ledger, store.silver, store.manifest)
+    assert_same_rows(silver.read_silver(spark, store.silver).select("fiscal_year"), zip(years))
+
+
 def test_refresh_totals(spark, archive):
     key = ("fiscal_year", "source_file", "extracted_quarter")
     groups = naive.grouped(served_after_refresh(archive), lambda row: tuple(row[k] for k in key))
