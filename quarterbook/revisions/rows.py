@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.fiscal import clean_integer
+from quarterbook.functions.packing import PACKED, pack_texts, unpack_texts
 from quarterbook.functions.rows import row_count
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.picking import last_per_key
@@ -25,6 +26,12 @@ from quarterbook.sizing import exactly_tasks, small_tasks, tasks_for
 # Orders loaded rows from the oldest to the newest.
 _LOAD_ORDER = ("retrieved_at", "source_file", "line_no")
 _PARTITION = "posting_year"
+_AMOUNT = "posted_total_amt"
+# The columns that are mostly blank stand together, and so compress as one.
+_TEXTS = sorted(
+    (name for name in LEDGER_COLUMNS if name not in ("rowid", _AMOUNT)),
+    key=lambda name: name not in DROPPED_COLUMNS,
+)
 # A shuffled row notes where each of its texts starts. With the texts of varying length last, most
 # of those positions repeat from row to row and compress well.
 _SHORT_FIRST = sorted(
@@ -83,7 +90,7 @@ class KeyedLedger:
         """Make the newest row of each of the ledger's rowids the table's whole content."""
         buckets = tasks_for(ledger)
         with exactly_tasks(self._spark, buckets):
-            self._table.write(self._admit(ledger), buckets)
+            self._table.write(_unpacked(self._admit(ledger)), buckets)
 
     def merge(self, revisions: DataFrame) -> DataFrame:
         """Let each revised row replace an older or equally old one. Nothing is deleted.
@@ -94,7 +101,8 @@ class KeyedLedger:
         buckets = self._make_room(revisions)
         stored = self._table.read()
         with exactly_tasks(self._spark, buckets):
-            changes = _winners(stored, self._admit(revisions))
+            changes = _winners(pack_texts(stored, _TEXTS), self._admit(revisions))
+            changes = _unpacked(changes, "merge_action", "touched_years")
             folder = scratch_folder(self._spark, "winners")
             aside = replace(self._table, path=folder, schema=changes.schema.toNullable())
             aside.write(changes, buckets)
@@ -116,17 +124,21 @@ class KeyedLedger:
         return needed
 
     def _admit(self, rows: DataFrame) -> DataFrame:
-        """Quarantine the rows without a rowid, and return the newest of each other rowid."""
+        """Quarantine the rows without a rowid, and return each rowid's newest row, packed."""
         lacks_rowid = is_blank(F.col("rowid"))
         self._quarantine.write(rows.where(lacks_rowid))
-        keyed = rows.where(~lacks_rowid).select(*_SHORT_FIRST, *_LOAD_ORDER)
-        newest = last_per_key(keyed, ["rowid"], _LOAD_ORDER).select(*LOADED_SCHEMA.names)
-        return newest.withColumn(_PARTITION, clean_integer(F.col("fiscal_year")))
+        year = clean_integer(F.col("fiscal_year")).alias(_PARTITION)
+        keyed = rows.where(~lacks_rowid).select(*LOADED_SCHEMA.names, year)
+        return last_per_key(pack_texts(keyed, _TEXTS), ["rowid"], _LOAD_ORDER)
+
+
+def _unpacked(packed: DataFrame, *further: str) -> DataFrame:
+    return unpack_texts(packed, _TEXTS).select(*LOADED_SCHEMA.names, _PARTITION, *further)
 
 
 def _winners(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The offered rows that change the table, with their action and the years they touch."""
-    loaded, content = F.struct(*_LOAD_ORDER), F.struct(*LEDGER_COLUMNS)
+    """Of packed rows, the offered ones that change the table, with their action and years."""
+    loaded, content = F.struct(*_LOAD_ORDER), F.struct(*PACKED, _AMOUNT)
     held = stored.select("rowid", loaded, content, _PARTITION).toDF(
         "rowid", "held_loaded", "held_content", "held_year"
     )

@@ -1,5 +1,7 @@
+import random
 from datetime import timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from quarterbook import sizing
 from quarterbook.revisions.files import apply_revisions, start_table
 from quarterbook.revisions.rows import KeyedLedger, store_without_copies
 from quarterbook.revisions.totals import PublishedTotals
+from quarterbook.schema import LEDGER_COLUMNS
 from tests.support import LOADED_AT, assert_same_rows, data_files, frame, line, measured
 
 EARLIER, LATER = LOADED_AT - timedelta(days=1), LOADED_AT + timedelta(days=1)
@@ -101,6 +104,39 @@ def test_merge_shuffles_no_stored_row(spark, tmp_path, no_broadcasts):
     assert table.rows().count() == 1001
 
 
+def test_rows_are_shuffled_in_fewer_bytes_than_their_fields_take(spark, tmp_path):
+    texts = [name for name in LEDGER_COLUMNS if name not in line()]
+    chance = random.Random(1)
+    codes = [None, " ", "1", "22", "333"]
+    lines = [line(n, **{name: chance.choice(codes) for name in texts}) for n in range(4000)]
+    ledger = frame(spark, lines)
+    with measured(spark) as plain:
+        ledger.repartition(8, "rowid").write.format("noop").mode("append").save()
+    table = KeyedLedger(spark, str(tmp_path))
+    with measured(spark) as work:
+        table.start(ledger)
+    assert sum(size for _, size in work.shuffles) < 0.7 * sum(size for _, size in plain.shuffles)
+    assert_same_rows(table.rows(), ledger)
+
+
+def test_merge_keeps_and_tells_apart_any_texts(spark, tmp_path):
+    # Control characters and stray bytes, made up for the test.
+    texts = [None, b"", b"\x1e", b"\x1f", b"a\x1f", b"\xff", b"\xfe", b"\xc3", "é".encode()]
+    pairs = list(enumerate(product(texts, repeat=2)))
+
+    def ledger(side: int):
+        coded = [None if pair[side] is None else pair[side].hex() for _, pair in pairs]
+        rows = frame(spark, [line(n, deptid=text) for n, text in enumerate(coded)])
+        return rows.withColumn("deptid", F.unhex("deptid").cast("string"))
+
+    table = KeyedLedger(spark, str(tmp_path))
+    table.start(ledger(0))
+    actions = table.merge(ledger(1))
+    assert_same_rows(actions, [(f"R{n}", "updated") for n, (old, new) in pairs if old != new])
+    stored = table.rows().select("line_no", F.col("deptid").cast("binary"), "deptdescr", "account")
+    assert_same_rows(stored, [(n, new, None, "511000") for n, (_, new) in pairs])
+
+
 @pytest.mark.parametrize("buckets", [None, 1, 5])
 def test_merge_finds_its_rows_however_they_were_stored(spark, tmp_path, configure, buckets):
     table, ledger = KeyedLedger(spark, str(tmp_path)), frame(spark, map(line, range(20)))
