@@ -2,6 +2,7 @@
 
 import pickle
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -20,6 +21,7 @@ from quarterbook.session import materialize
 
 CHUNK_BYTES = 1 << 20
 _FILTER_WORDS = 1 << 22
+_BLOCK_SLOTS = 1 << 13
 
 
 def text_of(column: str) -> Column:
@@ -166,3 +168,36 @@ def sum_over_tasks(
     total = np.zeros(size)
     total[sums[0].to_numpy()] = sums[1].to_numpy()
     return total
+
+
+def count_slots(
+    rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarray]], slots: int
+) -> np.ndarray:
+    """How many of the `hashes` of all batches leave each remainder when divided by `slots`.
+
+    A task touches most slots, so its counts are shuffled and summed in blocks, not one by one.
+    """
+
+    def block(start: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"start": [start], "counts": [counts.tobytes()]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(slots, "<i8")
+        for values in (each for batch in batches for each in hashes(batch)):
+            np.add.at(counts, (values % slots).astype(np.int64), 1)
+        for start in range(0, slots, _BLOCK_SLOTS):
+            if (part := counts[start : start + _BLOCK_SLOTS]).any():
+                yield block(start, part)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(int)
+        for batch in batches:
+            for start, counts in zip(batch["start"].to_pylist(), batch["counts"]):
+                sums[start] += np.frombuffer(counts.as_buffer(), "<i8")
+        return (block(*each) for each in sums.items())
+
+    schema, total = "start long, counts binary", np.zeros(slots, np.int64)
+    summed = rows.mapInArrow(count, schema).repartition("start").mapInArrow(add, schema)
+    for start, counts in summed.collect():
+        total[start : start + _BLOCK_SLOTS] = np.frombuffer(counts, "<i8")
+    return total

@@ -23,7 +23,7 @@ from quarterbook.llm.arrays import (
     run_offsets,
     run_starts,
 )
-from quarterbook.llm.words import Words
+from quarterbook.llm.words import Words, distinct
 
 SUMMARY = (
     "line_no int, digest_a long, digest_b long, size int, low long, high long, prefix array<int>"
@@ -123,6 +123,18 @@ def surviving_pairs(
                 yield probe, member, bits[passes]
 
 
+def are_similar(lines: pa.Array, others: pa.Array, threshold: Fraction) -> np.ndarray:
+    """Whether each line and its other reach the threshold, by their tokens' own spellings."""
+    words = tokens_of(pa.concat_arrays([lines, others]))
+    side, pair = (np.repeat(each, words.counts()) for each in np.indices((2, len(lines))))
+    token = distinct(words.spellings())[1].astype(np.int64)
+    members = np.sort(pair << 32 | token << 1 | side)
+    members = members.compress(run_starts(members))
+    total = np.bincount(members >> 32, minlength=len(lines))
+    union = np.bincount(members.compress(run_starts(members >> 1)) >> 32, minlength=len(lines))
+    return total - union >= _ceiling(union, threshold)
+
+
 def _floor(values: np.ndarray, factor: Fraction) -> np.ndarray:
     return values * factor.numerator // factor.denominator
 

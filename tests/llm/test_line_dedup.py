@@ -5,7 +5,7 @@ import pytest
 
 from quarterbook.llm.line_dedup import dedupe_lines, drop_duplicate_lines
 from tests.llm.corpora import ODD_ROWS, edited, prose, table, words_of
-from tests.support import records
+from tests.support import measured, records
 
 
 def brute_force(texts: list[str], threshold: Fraction) -> list[str]:
@@ -37,6 +37,15 @@ def test_join_is_exact(spark, chance, configure, threshold, tile_rows):
     assert [row["text"] for row in records(found)] == brute_force(texts, Fraction(threshold))
 
 
+def test_no_shuffle_has_a_row_for_each_token(spark):
+    texts = [" ".join(f"w{line}x{word}" for word in range(500)) for line in range(100)]
+    docs = table(spark, [*enumerate(texts), (100, f"{texts[0]} more")]).coalesce(2)
+    with measured(spark) as work:
+        found = records(dedupe_lines(docs))
+    assert [row["doc_id"] for row in found if row["n_removed"]] == [100]
+    assert max(rows for rows, _ in work.shuffles) < 2000
+
+
 def test_odd_rows(spark):
     long = ODD_ROWS[-1][1]
     added = [(1, "a b c d\n\na b c d e\nb c d e"), (None, f"{long} more\nnew")]
