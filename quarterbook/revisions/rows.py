@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.fiscal import clean_integer
@@ -88,7 +88,7 @@ class KeyedLedger:
 
     def start(self, ledger: DataFrame) -> None:
         """Make the newest row of each of the ledger's rowids the table's whole content."""
-        buckets = tasks_for(ledger)
+        buckets = tasks_for(ledger, count=self._screen(ledger))
         with exactly_tasks(self._spark, buckets):
             self._table.write(_unpacked(self._admit(ledger)), buckets)
 
@@ -98,37 +98,46 @@ class KeyedLedger:
         Returns the `merge_action` for each `rowid` whose row was written: `inserted`, `updated`, or
         `unchanged` if it only came from a newer load.
         """
-        buckets = self._make_room(revisions)
-        stored = self._table.read()
+        buckets = self._make_room(incoming=self._screen(revisions))
+        stored = self._table.read(buckets)
         with exactly_tasks(self._spark, buckets):
             changes = _winners(pack_texts(stored, _TEXTS), self._admit(revisions))
             changes = _unpacked(changes, "merge_action", "touched_years")
-            folder = scratch_folder(self._spark, "winners")
-            aside = replace(self._table, path=folder, schema=changes.schema.toNullable())
+            # Stored by action, so that a reader who wants only some actions skips the others.
+            folder, schema = scratch_folder(self._spark, "winners"), changes.schema.toNullable()
+            aside = replace(self._table, path=folder, schema=schema, partition_by="merge_action")
             aside.write(changes, buckets)
-            winners = aside.read()
+            winners = aside.read(buckets)
             if years := partitions_of(winners, F.explode("touched_years")):
                 touched = stored.where(in_partitions(_PARTITION, years))
-                kept = touched.join(winners.hint("shuffle_hash"), "rowid", "anti")
+                replacing = winners.where("merge_action != 'inserted'")
+                kept = touched.join(replacing.hint("shuffle_hash"), "rowid", "anti")
                 self._table.write(winners.select(*stored.columns).unionByName(kept), buckets, years)
         return winners.select("rowid", "merge_action")
 
-    def _make_room(self, revisions: DataFrame) -> int:
+    def _make_room(self, incoming: int) -> int:
         """The number of buckets. A table with none, or far too few, is dealt out anew first."""
         stored = read_for_update(self._spark, self._table.path, self._table.schema)
-        needed = tasks_for(stored.select("rowid").union(revisions.select("rowid")))
+        needed = tasks_for(stored, count=self._table.count() + incoming)
         buckets = self._table.buckets()
         if buckets and needed <= 2 * buckets:
             return buckets
         self._table.write(stored.repartition(needed, "rowid"), needed)
         return needed
 
+    def _screen(self, rows: DataFrame) -> int:
+        """Quarantine the rows without a rowid, and return how many rows that pass met in all."""
+        # Spark copies each row that it observes, so those with a rowid go by as a mere null.
+        unkeyed = F.when(is_blank(F.col("rowid")), F.struct(*LOADED_SCHEMA.names))
+        seen = Observation()
+        lines = rows.select(unkeyed.alias("line")).observe(seen, row_count())
+        self._quarantine.write(lines.where("line IS NOT NULL").select("line.*"))
+        return seen.get["row_count"]
+
     def _admit(self, rows: DataFrame) -> DataFrame:
-        """Quarantine the rows without a rowid, and return each rowid's newest row, packed."""
-        lacks_rowid = is_blank(F.col("rowid"))
-        self._quarantine.write(rows.where(lacks_rowid))
+        """Each rowid's newest row, packed."""
         year = clean_integer(F.col("fiscal_year")).alias(_PARTITION)
-        keyed = rows.where(~lacks_rowid).select(*LOADED_SCHEMA.names, year)
+        keyed = rows.where(~is_blank(F.col("rowid"))).select(*LOADED_SCHEMA.names, year)
         return last_per_key(pack_texts(keyed, _TEXTS), ["rowid"], _LOAD_ORDER)
 
 

@@ -145,9 +145,9 @@ def _comparable(value):
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Afterwards tells the block's `shuffles`, as rows and bytes, and its peak `task_memory`."""
+    """Afterwards tells the `shuffles` (rows and bytes), `rows_read` and peak `task_memory`."""
     context, group = spark.sparkContext, uuid.uuid4().hex
-    work = SimpleNamespace(shuffles=[], task_memory=0)
+    work = SimpleNamespace(shuffles=[], rows_read=0, task_memory=0)
     context.setJobGroup(group, "measured")
     try:
         yield work
@@ -160,6 +160,7 @@ def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
         if not (info := tracker.getStageInfo(number)) or not info.numCompletedTasks:
             continue
         stage, tasks = store.lastStageAttempt(number), store.taskList(number, 0, info.numTasks)
+        work.rows_read += stage.inputRecords()
         if rows := stage.shuffleWriteRecords():
             work.shuffles.append((rows, stage.shuffleWriteBytes()))
         for task in map(tasks.apply, range(tasks.size())):

@@ -11,7 +11,16 @@ from quarterbook.revisions.files import apply_revisions, start_table
 from quarterbook.revisions.rows import KeyedLedger, store_without_copies
 from quarterbook.revisions.totals import PublishedTotals
 from quarterbook.schema import LEDGER_COLUMNS
-from tests.support import LOADED_AT, assert_same_rows, data_files, frame, line, measured
+from quarterbook.sources.archive import load
+from tests.support import (
+    LOADED_AT,
+    assert_same_rows,
+    data_files,
+    frame,
+    line,
+    measured,
+    write_archive,
+)
 
 EARLIER, LATER = LOADED_AT - timedelta(days=1), LOADED_AT + timedelta(days=1)
 
@@ -104,6 +113,51 @@ def test_merge_shuffles_no_stored_row(spark, tmp_path, no_broadcasts):
     assert table.rows().count() == 1001
 
 
+def test_no_row_is_read_just_to_be_counted_or_skipped(spark, tmp_path):
+    reloaded = [line(n, retrieved_at=LATER) for n in range(499)]
+    archive = write_archive(
+        tmp_path, ledger_raw=map(line, range(2000)), ledger_revisions=[*reloaded, line(2000)]
+    )
+    table, settings = KeyedLedger(spark, f"{tmp_path}/keyed"), spark.conf.getAll
+    with measured(spark) as start:
+        table.start(load(spark, archive))
+    with measured(spark) as merge:
+        actions = table.merge(load(spark, archive, "ledger_revisions"))
+    with measured(spark) as changes:
+        assert_same_rows(actions.where("merge_action != 'unchanged'"), [("R2000", "inserted")])
+    assert start.rows_read == 2 * 2000
+    assert merge.rows_read < 2 * 2000 + 6 * 500
+    assert changes.rows_read == 1
+    assert len(data_files(tmp_path / "keyed/rows")) == 8
+    assert spark.conf.getAll == settings
+
+
+def test_buckets_follow_the_stored_and_the_arriving_rows(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    configure("spark.sql.shuffle.partitions", 1)
+    table = KeyedLedger(spark, str(tmp_path))
+    table.start(frame(spark, map(line, range(200))))
+    assert len(data_files(tmp_path / "rows")) == 2
+    table.merge(frame(spark, map(line, range(200, 401))))
+    assert len(data_files(tmp_path / "rows")) == 5
+    assert_same_rows(table.rows(), frame(spark, map(line, range(401))))
+
+
+@pytest.mark.parametrize("ledger", [[], [line(1, rowid=None)] * 2])
+def test_merge_of_blank_repeated_and_no_rows_into_an_empty_table(spark, tmp_path, ledger):
+    blank = [line(n, rowid=rowid) for n, rowid in enumerate([None, "", "\u2003"], 1)]
+    keyed = [line(4, fiscal_year=None, retrieved_at=None), line(5, account=None)]
+    table = KeyedLedger(spark, str(tmp_path))
+    table.start(frame(spark, ledger))
+    assert table.merge(frame(spark, keyed).limit(0)).isEmpty()
+    assert table.merge(frame(spark, blank)).isEmpty()
+    actions = table.merge(frame(spark, (blank + keyed) * 2))
+    assert_same_rows(actions, [("R4", "inserted"), ("R5", "inserted")])
+    assert table.merge(frame(spark, keyed[1:]).withColumn("rowid", F.lit("R5"))).isEmpty()
+    assert_same_rows(table.rows(), frame(spark, keyed))
+    assert_same_rows(table.quarantined(), frame(spark, blank))
+
+
 def test_rows_are_shuffled_in_fewer_bytes_than_their_fields_take(spark, tmp_path):
     texts = [name for name in LEDGER_COLUMNS if name not in line()]
     chance = random.Random(1)
