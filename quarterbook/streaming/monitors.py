@@ -25,6 +25,8 @@ _FAULTS = ("bad_year_rows", "bad_period_rows", "no_amount_rows")
 _CODE = ["code_column", "code"]
 _CODE_COLUMNS = tuple(code for code, _ in DIMENSION_PAIRS)
 _LOGS_PER_COMPACTION = 16
+# So many codes take about the 10 MB that Spark broadcasts by default, however large silver is.
+_COMMON_CODES = 100_000
 
 
 class Monitor(StreamJob):
@@ -142,7 +144,12 @@ class DescriptionConflicts(Monitor):
 
 
 class UnknownCodes(Monitor):
-    """A register of the arriving codes that `silver` did not hold when the job was set up."""
+    """A register of the arriving codes that `silver` did not hold when the job was set up.
+
+    Silver's commonest codes are passed over for good as they arrive, so a line that has no other
+    never enters the state. Any rarer ones are counted along with the unknown, and left out of the
+    report.
+    """
 
     INPUT_COLUMNS = (*_LINE, *_CODE_COLUMNS)
     KEYS = columns(code_column="string", code="string")
@@ -155,12 +162,23 @@ class UnknownCodes(Monitor):
 
     def __init__(self, spark: SparkSession, path: str, silver: DataFrame):
         super().__init__(spark, path)
-        self._known = materialize(stack_codes(silver, _CODE_COLUMNS, "code_column").distinct())
+        codes = stack_codes(silver, _CODE_COLUMNS, "code_column")
+        self._known = materialize(codes.groupBy(*_CODE).agg(row_count("uses")))
+        by_use = self._known.orderBy(F.desc("uses"), *_CODE)
+        self._common = materialize(by_use.limit(_COMMON_CODES).select(*_CODE))
 
-    def _aggregate(self, rows: DataFrame) -> DataFrame:
+    def _uncommon_codes(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every code of it that is neither blank nor common in silver."""
         return (
-            stack_codes(rows.dropDuplicates(list(_LINE)), _CODE_COLUMNS, "code_column", _LINE)
+            stack_codes(rows, _CODE_COLUMNS, "code_column", self.INPUT_COLUMNS)
             .where(is_filled(F.col("code")))
+            .join(F.broadcast(self._common), _CODE, "anti")
+        )
+
+    def _aggregate(self, rows: DataFrame) -> DataFrame:
+        lines = self._uncommon_codes(rows).drop(*_CODE).dropDuplicates(list(_LINE))
+        return (
+            self._uncommon_codes(lines)
             .groupBy(*_CODE)
             .agg(
                 row_count(),

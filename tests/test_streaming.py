@@ -13,7 +13,7 @@ from quarterbook.sinks.snapshots import Snapshots
 from quarterbook.sources.archive import TABLES, load
 from quarterbook.sources.catalog import rejected_responses
 from quarterbook.sources.ledger_csv import stream_ledger_csv
-from quarterbook.streaming import queries
+from quarterbook.streaming import monitors, queries
 from quarterbook.streaming.catalog_feed import CatalogFeed
 from quarterbook.streaming.monitors import DescriptionConflicts, MonthlyQuality, UnknownCodes
 from quarterbook.streaming.replay import replay_rows
@@ -27,6 +27,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     csv_file,
+    frame,
     line,
     local,
     raw_files,
@@ -156,6 +157,42 @@ def test_a_batchs_work_does_not_grow_with_history(
     assert_same_rows(result, run_sql(result_sql(query), whole).to_pylist())
 
 
+def test_lines_with_known_codes_stay_out_of_the_state(spark, tmp_path):
+    lines = [*map(line, range(500)), line(500, deptid="7", account="8")]
+    pq.write_table(arrow_table(lines, "ledger_revisions"), tmp_path / "0.parquet")
+    stream = spark.readStream.schema(TABLES["ledger_revisions"]).parquet(f"{tmp_path}/*.parquet")
+    job = UnknownCodes(spark, f"{tmp_path}/job", frame(spark, [line()]))
+    run = job.start(stream, availableNow=True)
+    run.awaitTermination()
+    assert sorted(state.numRowsTotal for state in run.lastProgress.stateOperators) == [1, 2]
+    assert_same_rows(job.result().select("code", "row_count"), [("7", 1), ("8", 1)])
+
+
+@pytest.mark.parametrize("common_codes", [0, 2, 100])
+def test_register_is_the_same_however_many_codes_are_common(
+    spark, tmp_path, monkeypatch, common_codes
+):
+    monkeypatch.setattr(monitors, "_COMMON_CODES", common_codes)
+    later = LOADED_AT + timedelta(days=1)
+    silver = frame(spark, [line(), line(deptid="1"), line(account=None, fund_code="")])
+    lines = [
+        line(1, deptid="1", class_fld="\u2003", fund_code=""),
+        line(2, agencynbr=None, account=None),
+        line(3, source_file="b", deptid="1 ", account="1"),
+        line(3, source_file="a", retrieved_at=later, deptid="1", account="1"),
+        line(None, source_file=None, retrieved_at=None, fund_code="9"),
+    ]
+    repeated = frame(spark, lines * 3).coalesce(1)
+    assert_same_rows(
+        replay_rows(repeated, UnknownCodes(spark, str(tmp_path), silver)),
+        [
+            ("deptid", "1 ", 1, LOADED_AT, LOADED_AT, "b"),
+            ("account", "1", 2, LOADED_AT, later, "b"),
+            ("fund_code", "9", 1, None, None, None),
+        ],
+    )
+
+
 def test_unusable_responses_are_set_aside(spark, awkward_archive, tmp_path):
     responses, feed = load(spark, awkward_archive, "catalog_history"), CatalogFeed(spark, tmp_path)
     replay_rows(responses, feed)
