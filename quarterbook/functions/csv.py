@@ -21,6 +21,8 @@ _FIELD = rf',((?:{_QUOTED_TEXT}"?)?[^,]*+)'
 _TIDY_RECORD = r'\A(?:(?:"[^"]*+"|[^,"]*+),)*+(?:"[^"]*+"|[^,"]*+)\z'
 _TIDY_FIELD = r',"?+((?<=")[^"]*+|[^,]*+)'
 _WELL_FORMED = rf'\A(?:[^"]++|(?<![^,]){_QUOTED_TEXT}"(?![^,]))*+\z'
+# A field without line breaks that is in quotes just if it holds a comma or a quote.
+_CLEAN_FIELD = r'(?:"[^",\r\n]*+(?:,|"")(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 _MOST_PARSED_FIELDS = 20_480
 UNCLOSED_QUOTE = rf'\A(?:[^"]++|{_AT_FIELD_START}{_QUOTED_TEXT}"|(?<=[^,\r\n])")*+"'
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -70,11 +72,23 @@ def join_fields(fields: Column) -> Column:
 
     def written(field: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+        has_break = field.contains("\r") | field.contains("\n")
+        needs_quotes = field.contains(",") | field.contains('"') | has_break
+        return F.when(needs_quotes, quoted).otherwise(field)
 
     return F.array_join(F.transform(fields, written), ",", "")
 
 
+def is_clean_record(record: Column, width: int, amount_at: int) -> Column:
+    """One line of `width` fields, quoted only where needed, with a plain or a blank amount.
+
+    Splitting such a record, making its amount plain and joining it again would change nothing.
+    """
+    before, behind = f"{{{amount_at}}}+", f"{{{width - amount_at - 1}}}+"
+    amount = r"(?:-?+[0-9.]++| *+)"
+    return record.rlike(rf"\A(?:{_CLEAN_FIELD},){before}{amount}(?:,{_CLEAN_FIELD}){behind}\z")
+
+
 def header_name(field: Column) -> Column:
     """A header's field as it is compared with column names: no outer spaces or ASCII capitals."""
     return F.translate(F.trim(field), ascii_uppercase, ascii_lowercase)

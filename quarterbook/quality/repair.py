@@ -2,14 +2,23 @@
 
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from quarterbook.functions.csv import header_name, join_fields, plain_amount
-from quarterbook.operators.file_tasks import run_file_tasks
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from quarterbook.functions.csv import (
+    header_name,
+    is_clean_record,
+    join_fields,
+    plain_amount,
+    split_fields,
+)
+from quarterbook.operators.file_tasks import in_batches, run_file_tasks
 from quarterbook.schema import LEDGER_COLUMNS, POSTED_AMOUNT, columns
 from quarterbook.session import materialize, scratch_folder, scratch_scope, shuffle_width
 from quarterbook.sinks.landing import incoming_folder
@@ -17,6 +26,10 @@ from quarterbook.sinks.tables import replace_table
 from quarterbook.sources.records import UNDECODABLE, decode_folder
 from quarterbook.storage import Location, TaskFolder, check_apart
 
+_PART_OR_REJECT = columns(
+    file_name="string", offset="long", part="string", reason="string", record="string"
+)
+
 
 @scratch_scope()
 def repair_files(spark: SparkSession, raw: str, repaired: str, rejects: str) -> DataFrame:
@@ -33,24 +46,20 @@ def repair_files(spark: SparkSession, raw: str, repaired: str, rejects: str) ->
     check_apart(spark, raw=raw, repaired=repaired, rejects=rejects)
     decoded = decode_folder(spark, raw)
     layouts = materialize(_layouts(decoded.headers))
-    reason = (
-        F.when(F.col("is_header"), None)
-        .when(F.col("fields") == F.col("header"), "repeated_header")
-        .when(F.size("fields") != F.size("header"), "wrong_width")
-    )
-    records = decoded.records_with(layouts).withColumn("reason", reason)
-    line = F.when(F.col("is_header"), ",".join(LEDGER_COLUMNS).upper()).otherwise(_mended_line())
-    _write_files(records.where("reason IS NULL").withColumn("line", line), repaired)
+    rejected = _write_files(_mended(decoded.records_with(layouts)), repaired)
 
     unusable = F.when(F.col("charset") == UNDECODABLE, UNDECODABLE).otherwise("no_ledger_columns")
     files = decoded.files.join(layouts.hint("merge"), "file_name", "anti")
-    rejected = records.where("reason IS NOT NULL").select("file_name", "reason", "offset", "record")
     both = rejected.unionByName(files.select("file_name", unusable.alias("reason")), True)
     return replace_table(both, rejects)
 
 
 def _layouts(headers: DataFrame) -> DataFrame:
-    """Each usable `header`, and for each ledger column the index of its field, as `sources`."""
+    """Each usable `header`, and for each ledger column the index of its field, as `sources`.
+
+    Every record carries its file's row, so the header stays one text, beside what is asked of it
+    most: its `width`, its `first_name` and whether it `is_declared`.
+    """
     declared, names = F.lit(list(LEDGER_COLUMNS)), F.col("names")
 
     def source(name: Column, position: Column) -> Column:
@@ -61,8 +70,41 @@ def _layouts(headers: DataFrame) -> DataFrame:
     return (
         headers.withColumn("names", F.transform("fields", header_name))
         .where(F.arrays_overlap(names, declared))
-        .select("file_name", "fields", F.transform(declared, source))
-        .toDF("file_name", "header", "sources")
+        .select(
+            "file_name",
+            F.col("record").alias("header"),
+            F.size("fields").alias("width"),
+            F.get("fields", 0).alias("first_name"),
+            (names == declared).alias("is_declared"),
+            F.transform(declared, source).alias("sources"),
+        )
+    )
+
+
+def _mended(records: DataFrame) -> DataFrame:
+    """Add the `reason` to reject each record, and as `text` its mended line or else the record.
+
+    A record that is clean already, in a file with the declared header, is not taken apart.
+    """
+    record, fields = F.col("record"), F.col("fields")
+    is_clean = F.col("is_declared") & is_clean_record(
+        record, len(LEDGER_COLUMNS), LEDGER_COLUMNS.index(POSTED_AMOUNT)
+    )
+    starts_like_header = F.get(fields, 0) == F.col("first_name")
+    reason = (
+        F.when(F.col("is_header") | fields.isNull(), None)
+        .when(F.size(fields) != F.col("width"), "wrong_width")
+        .when(starts_like_header & (fields == split_fields(F.col("header"))), "repeated_header")
+    )
+    text = (
+        F.when(F.col("is_header"), ",".join(LEDGER_COLUMNS).upper())
+        .when(fields.isNull() | F.isnotnull("reason"), record)
+        .otherwise(_mended_line())
+    )
+    return (
+        records.withColumn("fields", F.when(~is_clean, fields))
+        .withColumn("reason", reason)
+        .withColumn("text", text)
     )
 
 
@@ -72,28 +114,48 @@ def _mended_line() -> Column:
     return F.regexp_replace(join_fields(F.array(*values.values())), r"\r\n|[\r\n]", " ")
 
 
-def _write_files(lines: DataFrame, folder: str) -> None:
-    """Each block's lines lie in one partition, which writes them as one part of their file."""
-    spark = lines.sparkSession
-    parts = scratch_folder(spark, "parts")
-
-    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (name, block), some in groupby(rows, lambda row: row[:2]):
-            part = uuid.uuid4().hex
-            TaskFolder(parts).write_chunks(part, (f"{line}\n".encode() for *_, line in some))
-            yield pa.record_batch({"file_name": [name], "block": [block], "part": [part]})
+def _write_files(records: DataFrame, folder: str) -> DataFrame:
+    """Write the records that have no `reason` against them, and return the others, in one pass.
 
-    ordered = lines.sortWithinPartitions("file_name", "offset").select("file_name", "block", "line")
-    written = materialize(
-        ordered.mapInArrow(write_parts, "file_name string, block long, part string")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "part")))["part"].alias("parts")
+    A task has each of its blocks' records in order, and writes them as parts of their file.
+    """
+    spark = records.sparkSession
+    parts = scratch_folder(spark, "parts")
+    texts = records.select("file_name", "block", "reason", "offset", "text")
+    outcome = materialize(texts.mapInArrow(partial(_write_parts, parts), _PART_OR_REJECT))
+    written = outcome.where("part IS NOT NULL")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "part")))["part"].alias("parts")
     files = (
         written.repartition(shuffle_width(spark), "file_name").groupBy("file_name").agg(in_order)
     )
     folders = parts, incoming_folder(spark, folder), Location(spark, folder).make_folder().uri
     run_file_tasks(files, _join_parts, columns(file_name="string"), *folders).count()
+    return outcome.where("reason IS NOT NULL").select("file_name", "reason", "offset", "record")
+
+
+def _write_parts(parts_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = TaskFolder(parts_uri)
+    rows = (row for batch in batches for row in _write_batch(batch, parts))
+    return in_batches(rows, to_arrow_schema(_PART_OR_REJECT))
+
+
+def _write_batch(batch: pa.RecordBatch, parts: TaskFolder) -> Iterable[dict]:
+    """Write a part for each block in the batch, and give a row for each part and each reject.
+
+    A part has the offset of the last record met for it, which puts a file's parts in order.
+    """
+    records = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+    for (name, _), some in groupby(records, itemgetter(0, 1)):
+        lines = []
+        for _, _, reason, offset, text in some:
+            if reason:
+                yield {"file_name": name, "offset": offset, "reason": reason, "record": text}
+            else:
+                lines.append(text)
+        if lines:
+            part = uuid.uuid4().hex
+            parts.write_chunks(part, ["\n".join(lines).encode(), b"\n"])
+            yield {"file_name": name, "offset": offset, "part": part}
 
 
 def _join_parts(

@@ -88,6 +88,22 @@ def test_splitting_agrees_with_a_character_by_character_parser(spark, texts):
     assert apply(spark, csv.split_fields, rewritten) == expected
 
 
+def test_a_clean_record_is_its_own_rewriting(spark):
+    random, parts = Random(1), [*'a ,"\r\n$1.-(', '""', '","', '"a""b"', "", "", "1"]
+    texts = [
+        ",".join("".join(random.choices(parts, k=random.randint(0, 2))) for _ in range(3))
+        for _ in range(20_000)
+    ]
+    verdicts = apply(spark, lambda record: csv.is_clean_record(record, 3, 1), texts)
+    clean = [text for text, is_clean in zip(texts, verdicts) if is_clean]
+    assert {'",",1,a', '"a""b",,', ", ,$"} <= set(clean)
+    fields = apply(spark, csv.split_fields, clean)
+    amounts = [amount for _, amount, _ in fields]
+    assert apply(spark, csv.plain_amount, amounts) == amounts
+    assert apply(spark, csv.join_fields, fields, "array<string>") == clean
+    assert not {"\r", "\n"} & set("".join(clean))
+
+
 def test_both_ways_of_parsing_agree_on_unusual_characters(spark):
     random, parts = Random(1), [
         *'a ,,,"\t\\#\0\x1a\ufeff\u2028\x85\uffff', ',"', '",', '""', ',"\r",', ',"\r\n"'
@@ -109,3 +125,4 @@ def test_very_long_fields_do_not_overflow_the_stack(spark):
     record = '"' + 'a""b,' * 200_000 + '",x'
     fields = apply(spark, lambda v: F.size(csv.split_fields(v)), [record, '"a",' * 200_000])
     assert fields == [2, 200_001]
+    assert apply(spark, lambda v: csv.is_clean_record(v, 3, 2), [f"{record},1"]) == [True]

@@ -1,10 +1,13 @@
 import re
 from itertools import zip_longest
 
+import pytest
+
 from quarterbook.quality import queries, raw_files as checks
 from quarterbook.quality.quarantine import quarantine_lines
 from quarterbook.quality.repair import repair_files
 from quarterbook.schema import LEDGER_COLUMNS
+from quarterbook.sources.records import DecodedFolder
 from tests import naive
 from tests.support import assert_same_rows, csv_file, measured, raw_files, read_files, write_files
 
@@ -156,3 +159,56 @@ def test_repair_moves_no_record_however_many_layouts_there_are(spark, tmp_path,
         repair_files(spark, raw, f"{tmp_path}/repaired", f"{tmp_path}/rejects")
     assert max(rows for rows, _ in work.shuffles) < 20
     assert [body.count(b"\n") for body in read_files(tmp_path / "repaired").values()] == [501, 501]
+
+
+def test_repair_reads_each_record_once(spark, tmp_path, monkeypatch):
+    seen, records_with = spark.sparkContext.accumulator(0), DecodedFolder.records_with
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def counted_records(decoded, per_file):
+        records = records_with(decoded, per_file)
+        return records.mapInArrow(counted, records.schema)
+
+    monkeypatch.setattr(DecodedFolder, "records_with", counted_records)
+    raw = write_files(tmp_path / "raw", {"a": csv_file(*[{"rowid": "R"}] * 98) + b"short"})
+    stored = repair_files(spark, raw, f"{tmp_path}/repaired", f"{tmp_path}/rejects")
+    assert_same_rows(stored.select("reason", "record"), [("wrong_width", "short")])
+    assert seen.value == 100
+
+
+@pytest.mark.parametrize("batch_rows", [2, 1000])
+def test_repair_of_empty_repeated_and_nearly_clean_records(spark, tmp_path, configure, batch_rows):
+    def record(first: str = "", amount: str = "") -> str:
+        return ",".join([first, *[""] * 25, amount, *[""] * 9])
+
+    # Damaged records, made up for the test.
+    header = ",".join(LEDGER_COLUMNS).upper()
+    clean = [record(), record(), record('"é,"', "-1.5"), record('""""', " "), record("AGENCYNBR")]
+    damaged = {
+        record('"a"', '""'): record("a"),
+        record('a"b', "$1"): record('"a""b"', "1"),
+        record('"a\r\nb"', '"(1,000)"'): record('"a b"', "-1000"),
+    }
+    rejected = {
+        header: "repeated_header",
+        header.replace("ROWID", '"ROWID"'): "repeated_header",
+        f"{record()},": "wrong_width",
+        record()[1:]: "wrong_width",
+    }
+    body = "\n".join([header, *clean, "", *rejected, *damaged, *clean]).encode()
+    raw = write_files(tmp_path / "raw", {"a": body, "bare": header.encode(), "empty": b""})
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+
+    stored = repair_files(spark, raw, f"{tmp_path}/repaired", f"{tmp_path}/rejects")
+
+    kept = "\n".join([header, *clean, *damaged.values(), *clean, ""])
+    assert read_files(tmp_path / "repaired") == {"a": kept.encode(), "bare": f"{header}\n".encode()}
+    rejects = [
+        ("a", reason, body.index(f"\n{text}\n".encode()) + 1, text)
+        for text, reason in rejected.items()
+    ]
+    assert_same_rows(stored, [*rejects, ("empty", "no_ledger_columns", None, None)])
